@@ -1,4 +1,4 @@
-"""Business keys, hash keys and change fingerprints.
+"""Business keys, hash keys and change fingerprints of named columns.
 
 Values are hashed as Spark prints them: integers in decimal, timestamps as ``yyyy-MM-dd HH:mm:ss``
 plus any fraction without trailing zeros. Nothing is trimmed, case-folded or normalised.
@@ -6,34 +6,33 @@ plus any fraction without trailing zeros. Nothing is trimmed, case-folded or nor
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_text(value: Column | str) -> Column:
+def as_text(column: str) -> Column:
     """The text form of a value, which is also its business key."""
-    return (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.expr(_text(column))
 
 
-def hash_key(value: Column | str) -> Column:
+def hash_key(column: str) -> Column:
     """The lower-case hex MD5 of one value; null for null."""
-    return F.md5(as_text(value))
-
-
-def joined_text(*values: Column | str) -> Column:
-    """The values run together, skipping nulls, so ('ab', 'c') reads like ('a', 'bc')."""
-    return F.concat_ws("", *map(as_text, values))
+    return F.expr(f"md5({_text(column)})")
 
 
-def delimited_text(*values: Column | str) -> Column:
-    """The values with their lengths in front and nulls marked, so no two tuples read alike."""
-    parts = [F.concat(as_text(F.length(text)), F.lit(":"), text) for text in map(as_text, values)]
-    return F.concat(*(F.coalesce(part, F.lit("-")) for part in parts))
+def composite_key(*columns: str, delimited: bool = False, prehashed: Collection[str] = ()) -> Column:
+    """The MD5 of several values, the ``prehashed`` ones standing in as their own MD5; never null.
 
+    Existing vaults run the values together and skip nulls, so ('ab', 'c') and ('a', 'bc') share a key.
+    ``delimited`` puts each value's length in front and marks nulls, so no two tuples read alike.
+    """
+    texts = [f"md5({_text(column)})" if column in prehashed else _text(column) for column in columns]
+    if delimited:
+        texts = [f"coalesce(concat(length({text}), ':', {text}), '-')" for text in texts]
+    return F.expr(f"md5(concat_ws('', {', '.join(texts)}))")
 
-def composite_key(*values: Column | str, delimited: bool = False) -> Column:
-    """The MD5 of several values; never null. Link keys and row hashes are made this way.
 
-    The undelimited form is what existing vaults hold. New models should ask for ``delimited``.
-    """
-    return F.md5(delimited_text(*values) if delimited else joined_text(*values))
+def _text(column: str) -> str:
+    return f"CAST(`{column}` AS STRING)"

@@ -19,6 +19,22 @@ def differs(left: str, right: str) -> Column:
     return ~F.col(left).eqNullSafe(F.col(right))
 
 
+def changed_attributes(*columns: str) -> Column:
+    """One row of ``attribute_name``, ``old_value`` and ``new_value`` per column that differs from ``previous``."""
+    changes = (
+        F.when(
+            differs(column, f"previous.{column}"),
+            F.struct(
+                F.lit(column).alias("attribute_name"),
+                F.col(f"previous.{column}").cast("string").alias("old_value"),
+                F.col(column).cast("string").alias("new_value"),
+            ),
+        )
+        for column in columns
+    )
+    return F.inline(F.array_compact(F.array(*changes)))
+
+
 def summable(amount: str) -> Column:
     """An amount that can be negated and added up safely: 64 bits wide, and 0 for null."""
     return F.coalesce(F.col(amount).cast("bigint"), F.lit(0))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.model import CHANGE_TIME, ROW_HASH, VaultModel
 from vaultwright.operators.mapping import map_changes, with_row_hash, with_vault_columns
-from vaultwright.operators.ordering import last_per_key
-from vaultwright.operators.skew import prune_to_batch
+from vaultwright.operators.ordering import first_per_key, last_per_key
+from vaultwright.operators.skew import prune_to_batch, spread
 from vaultwright.operators.timeline import Timeline
 
 ALREADY_STORED = "already_stored"
@@ -17,14 +20,23 @@ ALREADY_STORED = "already_stored"
 def change_timeline(feed: DataFrame, model: VaultModel, key: str) -> Timeline:
     """Each key's feed rows that have a change time, in change order and with their fingerprints."""
     timed = model.feed.conform(feed).where(F.col(model.change_time).isNotNull())
-    return Timeline.of(with_row_hash(timed, model), [key], model.change_order)
+    return Timeline.of(timed, [key], model.change_order, derive=partial(with_row_hash, model=model))
+
+
+def first_changes(feed: DataFrame, model: VaultModel, key: str) -> DataFrame:
+    """The first feed row in change order of every non-null key."""
+    return _one_change_per_key(first_per_key, feed, model, key)
 
 
 def last_changes(feed: DataFrame, model: VaultModel, key: str) -> DataFrame:
     """The last feed row in change order of every non-null key, deletes included."""
-    rows = with_row_hash(feed.dropna(subset=[key, model.change_time]), model)
+    return _one_change_per_key(last_per_key, feed, model, key)
+
+
+def _one_change_per_key(pick: Callable[..., DataFrame], feed: DataFrame, model: VaultModel, key: str) -> DataFrame:
+    rows = spread(feed.dropna(subset=[key, model.change_time]), key)
     order = [column for column in model.change_order if column != key]
-    return last_per_key(rows, [key], order).select(*model.feed.columns)
+    return pick(with_row_hash(rows, model), [key], order).select(*model.feed.columns)
 
 
 def latest_versions(satellite: DataFrame, model: VaultModel, **aggregates: Column) -> DataFrame:
@@ -48,16 +60,17 @@ def compare_with_history(
     are never compared with the store, and a null key matches nothing there.
     """
     key = model.history.key
-    stored = prune_to_batch(satellite, with_vault_columns(batch, model), key, batch_rows)
-    newest_first = list(dict.fromkeys([CHANGE_TIME, model.sequence or ROW_HASH, ROW_HASH]))
-    latest = last_per_key(stored, [key], newest_first).select(key, F.col(ROW_HASH).alias("_stored_hash"))
-
     # The other keys are derived afterwards, so they aren't shuffled, nor computed for dropped rows.
-    narrow = with_vault_columns(batch, model).select(*model.feed.columns, key, ROW_HASH)
-    timeline = Timeline.of(narrow, [key], model.change_order, row_count=batch_rows)
+    keyed = with_vault_columns(batch, model).select(*model.feed.columns, key)
+    stored = prune_to_batch(satellite, keyed, key, batch_rows)
+    order = list(dict.fromkeys([CHANGE_TIME, model.sequence or ROW_HASH, ROW_HASH]))
+    latest = last_per_key(stored, [key], order).select(key, F.col(ROW_HASH).alias("_stored_hash"))
+
+    fingerprint = partial(with_row_hash, model=model)
+    timeline = Timeline.of(keyed, [key], model.change_order, derive=fingerprint, row_count=batch_rows)
     changes = timeline.first_of_runs(ROW_HASH).lookup(latest).rows
     repeats_store = F.col("previous").isNull() & F.col(ROW_HASH).eqNullSafe(F.col("_stored_hash"))
-    return changes.select(*narrow.columns, repeats_store.alias(ALREADY_STORED))
+    return changes.withColumn(ALREADY_STORED, repeats_store).drop("previous", "_stored_hash")
 
 
 def detect_changes(

@@ -26,8 +26,7 @@ def key_of(target: Hub | Link | Reference, model: VaultModel) -> Column:
 
 def row_hash(model: VaultModel) -> Column:
     """The fingerprint of the tracked columns; never null."""
-    values = [hash_key(column) if column in model.prehashed else column for column in model.tracked]
-    return composite_key(*values, delimited=model.delimited)
+    return composite_key(*model.tracked, delimited=model.delimited, prehashed=model.prehashed)
 
 
 def with_vault_columns(feed: DataFrame, model: VaultModel, known: Collection[str] = ()) -> DataFrame:

@@ -37,7 +37,8 @@ def with_position(rows: DataFrame, name: str, value: Column, ascending: str, lon
     for power in reversed(range(longest.bit_length())):
         ahead = position + (1 << power)
         rows = rows.withColumn(name, F.when(F.get(ascending, ahead - 1) <= F.col("_sought"), ahead).otherwise(position))
-    return rows.drop("_sought")
+    # A generator stops later filters, which would triple in size with each projection they were pushed through.
+    return rows.drop("_sought").withColumn(name, F.explode(F.array(position)))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vaultwright.model import ROW_HASH
 from vaultwright.operators import mapping
 from vaultwright.operators.changes import change_timeline, latest_versions
+from vaultwright.operators.skew import spread
 from vaultwright.plans.transactions import DATABASE_SOURCE, DELIVERED_FEED, HISTORY_TABLE, TRANSACTION_FEED, TRANSACTIONS
 from vaultwright.sources.folder import read_table
 
@@ -29,7 +30,8 @@ EVERY_ATTRIBUTE = replace(
 
 def map_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business keys, hash keys and fingerprint of every row of the change log."""
-    return mapping.map_changes(read_table(spark, data_dir, TRANSACTION_FEED), TRANSACTIONS, DATABASE_SOURCE)
+    feed = spread(read_table(spark, data_dir, TRANSACTION_FEED), "stamp")
+    return mapping.map_changes(feed, TRANSACTIONS, DATABASE_SOURCE)
 
 
 def drop_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:

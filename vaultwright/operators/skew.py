@@ -14,13 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.runtime import estimated_bytes, shuffle_width
+from vaultwright.runtime import estimated_bytes, shuffle_width, will_broadcast
 from vaultwright.settings import MAX_BROADCAST_KEYS, MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 
 SAMPLES_PER_SLICE = 40
 SAMPLE_SEED = 1
 SLICES_PER_PARTITION = 2
 HASH_KEY_BYTES = 32
+ROW_GROUP_BYTES = 128 << 20
+MIN_TASK_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class HotKeys:
         spark = rows.sparkSession
         smallest = MIN_SLICE_ROWS.get(spark)
         too_few = row_count is not None and row_count <= smallest * SLICES_PER_PARTITION
-        if too_few or estimated_bytes(rows) <= SMALL_INPUT_BYTES.get(spark):
+        if too_few or is_small(rows):
             return cls(tuple(key), {}, smallest)
 
         width = shuffle_width(spark)
@@ -87,13 +89,38 @@ class HotKeys:
         return rows.join(other, [*self.key, "_salt"], how).drop("_salt")
 
 
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal out a file that is too small to be split but worth several cores. Large inputs aren't shuffled."""
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if size > ROW_GROUP_BYTES or tasks <= max(1, len(rows.inputFiles())):
+        return rows
+    return rows.repartition(tasks, by)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows would fit one task, so that no key among them can be too hot."""
+    return estimated_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
+
+
 def lookup(
     rows: DataFrame, unique: DataFrame, key: Sequence[str], how: str = "left", row_count: int | None = None
 ) -> DataFrame:
     """Join possibly skewed rows, which are cheap to read twice, to a side with one row per key."""
+    if will_broadcast(unique):
+        return rows.join(unique, list(key), how)
     return HotKeys.of(rows, key, row_count).lookup(rows, unique, how)
 
 
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, *, spread_by: Sequence[str], skewed_like: DataFrame
+) -> DataFrame:
+    """Join rows that are costly to compute, taking their hot keys from the cheaper ``skewed_like``."""
+    if will_broadcast(other):
+        return rows.join(other, list(key), how)
+    return HotKeys.of(skewed_like, key).salted_join(rows, other, how, spread_by)
+
+
 def join_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str, batch_rows: int) -> DataFrame:
     """Join a large table to a counted batch with one row per key, by broadcast if the count allows."""
     if batch_rows <= MAX_BROADCAST_KEYS.get(stored.sparkSession):

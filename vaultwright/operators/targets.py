@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.model import CHANGE_TIME, FIRST_LOAD, SRC_SYSTEM, Hub, Link, Reference, Satellite, Target
 from vaultwright.operators.skew import lookup, prune_to_batch
+from vaultwright.runtime import will_broadcast
 
 
 def first_seen(delta: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
@@ -18,7 +19,7 @@ def first_seen(delta: DataFrame, columns: Sequence[str], name: str) -> DataFrame
 
 def new_keys(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Of candidates with one row per key, those whose key isn't stored. A null key never is."""
-    return candidates.join(_distinct_keys(stored, key), key, "left_anti")
+    return candidates.join(_stored_keys(stored, key), key, "left_anti")
 
 
 def hub_rows(delta: DataFrame, stored: DataFrame, hub: Hub) -> DataFrame:
@@ -46,7 +47,7 @@ def link_rows(delta: DataFrame, stored: DataFrame, link: Link, delta_rows: int |
     if link.deduplicate:
         return new_keys(first_seen(delta, [link.key, *link.hub_keys], FIRST_LOAD), stored, link.key)
     changes = delta.select(link.key, *link.hub_keys, SRC_SYSTEM, F.col(CHANGE_TIME).alias(FIRST_LOAD))
-    return lookup(changes, _distinct_keys(stored, link.key), [link.key], "left_anti", delta_rows)
+    return lookup(changes, _stored_keys(stored, link.key), [link.key], "left_anti", delta_rows)
 
 
 def rows_to_add(delta: DataFrame, stored: DataFrame, target: Target, delta_rows: int | None = None) -> DataFrame:
@@ -63,5 +64,6 @@ def rows_to_add(delta: DataFrame, stored: DataFrame, target: Target, delta_rows:
             return reference_rows(delta, stored, target)
 
 
-def _distinct_keys(stored: DataFrame, key: str) -> DataFrame:
-    return stored.select(key).where(F.col(key).isNotNull()).distinct()
+def _stored_keys(stored: DataFrame, key: str) -> DataFrame:
+    keys = stored.select(key)
+    return keys if will_broadcast(keys) else keys.distinct()

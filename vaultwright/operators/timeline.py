@@ -35,21 +35,25 @@ class Timeline:
         key: Sequence[str],
         order: Sequence[str],
         copies: str | None = None,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         row_count: int | None = None,
     ) -> Timeline:
         """Arrange rows by ``order``, under which only exact copies may tie.
 
         No cut could separate a hot key's exact copies, so they are merged into one row.
         Callers that count rows name a ``copies`` column, which says how many each row stands for.
+        ``derive`` adds columns, which the order may use, after the shuffle so that they don't widen it.
         """
         hot_keys = HotKeys.of(rows, key, row_count)
-        ordinary = rows.withColumn(copies, F.lit(1).cast("bigint")) if copies else rows
+        ordinary = derive((rows.where(~hot_keys.matches) if hot_keys else rows).repartition(*key))
+        if copies:
+            ordinary = ordinary.withColumn(copies, F.lit(1).cast("bigint"))
         if not hot_keys:
             return cls(tuple(order), hot_keys, ordinary, None)
         hot = rows.where(hot_keys.matches)
         merged = hot.groupBy(*hot.columns).agg(F.count("*").alias(copies)) if copies else hot.distinct()
-        sliced = _with_slices(merged, _cuts(hot, hot_keys, order), hot_keys, order)
-        return cls(tuple(order), hot_keys, ordinary.where(~hot_keys.matches), sliced)
+        sliced = _with_slices(derive(merged), _cuts(derive(hot), hot_keys, order), hot_keys, order)
+        return cls(tuple(order), hot_keys, ordinary, sliced)
 
     @property
     def rows(self) -> DataFrame:

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.hashing import as_text
 from vaultwright.functions.values import total
-from vaultwright.model import FIRST_LOAD, SRC_SYSTEM, Target, VaultModel
+from vaultwright.model import Target, VaultModel
 from vaultwright.operators.ordering import union_all
+from vaultwright.plans.load import LoadReport
 from vaultwright.runtime import local_rows
-from vaultwright.sources.vault import Snapshot
+from vaultwright.sources.vault import Snapshot, Vault
 
-# Common column names for tables of one kind.
-HUB_COLUMNS = ("hub_sk", "hub_bk", SRC_SYSTEM, FIRST_LOAD)
-LINK_COLUMNS = ("link_sk", "transactions_sk", "other_sk", SRC_SYSTEM, FIRST_LOAD)
+
+def per_run(
+    vault: Vault, reports: Sequence[LoadReport], read: Callable[[Snapshot], DataFrame], number: str
+) -> DataFrame:
+    """What ``read`` finds among the rows that each load appended, with the load's number from 1."""
+    return union_all(
+        read(vault.added(report.version)).withColumn(number, F.lit(run)) for run, report in enumerate(reports, start=1)
+    )
 
 
 def stack(named: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,21 +55,22 @@ def keys_and_times(tables: Snapshot, model: VaultModel) -> dict[str, DataFrame]:
     }
 
 
-def _weighted(named: Mapping[str, DataFrame]) -> DataFrame:
+def stack_weighted(named: Mapping[str, DataFrame]) -> DataFrame:
     """The stacked rows with weight 1, plus one of weight 0 per table so that empty tables are reported."""
     rows = stack(named).withColumn("weight", F.lit(1))
     placeholders = local_rows(rows.sparkSession, [(name, 0) for name in named], "target string, weight int")
     return union_all([rows, placeholders])
 
 
-def row_counts(named: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """One row per table with its number of rows."""
-    return _weighted(named).groupBy("target").agg(F.sum("weight").alias(name))
+def row_counts(named: Mapping[str, DataFrame], name: str, **aggregates: Column) -> DataFrame:
+    """One row per table with its number of rows, and any further aggregates that skip nulls."""
+    others = [aggregate.alias(alias) for alias, aggregate in aggregates.items()]
+    return stack_weighted(named).groupBy("target").agg(F.sum("weight").alias(name), *others)
 
 
 def key_summary(named: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table of ``key`` and ``time``: its rows, distinct and null keys, and first and last time."""
-    per_key = _weighted(named).groupBy("target", "key").agg(
+    per_key = stack_weighted(named).groupBy("target", "key").agg(
         F.sum("weight").alias("rows"), F.min("time").alias("first_dtm"), F.max("time").alias("last_dtm")
     )
     return per_key.groupBy("target").agg(

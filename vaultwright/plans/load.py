@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vaultwright.model import CHANGE_TIME, ModelError, Target, VaultModel
 from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.mapping import map_changes
+from vaultwright.operators.skew import spread
 from vaultwright.operators.targets import rows_to_add
 from vaultwright.plans.ledger import ORIGIN, LoadWindow, next_window, record_load
 from vaultwright.runtime import concurrently, local_rows
@@ -85,7 +86,7 @@ def stage_window(
     if isinstance(feed, SourceTable):
         rows = feed.read_window(transaction.spark, model.feed, model.change_time, window.begin, window.end)
     else:
-        rows = window_of(feed, model, window)
+        rows = spread(window_of(feed, model, window), model.change_time)
     return transaction.replace(model.feed, rows, latest=F.max(model.change_time))
 
 

@@ -5,7 +5,7 @@ Each runs a job on a working vault that starts from the folder's tables, and ret
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -14,18 +14,10 @@ from pyspark.sql import functions as F
 
 from vaultwright.model import ACTION, CHANGE_TIME, FIRST_LOAD, ROW_HASH, SRC_SYSTEM, Target, VaultModel
 from vaultwright.operators.ordering import union_all
-from vaultwright.operators.skew import HotKeys, lookup
+from vaultwright.operators.skew import lookup, salted_join
 from vaultwright.plans import load
 from vaultwright.plans.examples import ORDER_LINES, USER_EVENTS
-from vaultwright.plans.inspection import (
-    HUB_COLUMNS,
-    LINK_COLUMNS,
-    key_summary,
-    keys_and_times,
-    row_counts,
-    row_listing,
-    stack_alike,
-)
+from vaultwright.plans.inspection import key_summary, keys_and_times, per_run, row_counts, row_listing, stack_alike
 from vaultwright.plans.ledger import LEDGER, latest_time, next_window
 from vaultwright.plans.periods import LOAD_END, MONTH_ENDS
 from vaultwright.plans.split_load import NARROW_QUARANTINE, NARROW_STAGE, load_hub_and_satellite, stage_valid_changes
@@ -40,6 +32,8 @@ from vaultwright.plans.transactions import (
     EXPORT_SOURCE,
     HISTORY,
     HISTORY_TABLE,
+    HUB_COLUMNS,
+    LINK_COLUMNS,
     LINK_HISTORIES,
     TRANSACTION_FEED,
     TRANSACTION_HUB,
@@ -48,7 +42,7 @@ from vaultwright.plans.transactions import (
 )
 from vaultwright.runtime import local_rows
 from vaultwright.sources.exports import EXPORT_LINES, Intake
-from vaultwright.sources.folder import empty_vault, read_table, working_vault
+from vaultwright.sources.folder import empty_vault, read_table, stored_tables, working_vault
 from vaultwright.sources.vault import Snapshot, Vault
 
 
@@ -58,13 +52,10 @@ def stored_vault(spark: SparkSession, data_dir: str, targets: Sequence[Target] =
     return working_vault(spark, data_dir, [LEDGER, *tables])
 
 
-def per_run(
-    vault: Vault, reports: Sequence[load.LoadReport], read: Callable[[Snapshot], DataFrame], number: str
-) -> DataFrame:
-    """What ``read`` finds among the rows that each load appended, with the load's number from 1."""
-    return union_all(
-        read(vault.added(report.version)).withColumn(number, F.lit(run)) for run, report in enumerate(reports, start=1)
-    )
+def stored_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
+    """The folder's ledger and vault tables, for jobs that only read."""
+    tables = [TRANSACTIONS.table(target) for target in TRANSACTIONS.targets if target not in LINK_HISTORIES]
+    return stored_tables(spark, data_dir, [LEDGER, *tables])
 
 
 def stage_transactions(spark: SparkSession, data_dir: str, end: datetime = LOAD_END) -> DataFrame:
@@ -267,5 +258,5 @@ def load_lineitem_model(spark: SparkSession, data_dir: str, cut: datetime = date
     dated, date_columns = stored, [hub.key.removesuffix("_sk") + "_first_dtm" for hub in ORDER_LINES.hubs]
     for hub, name in zip(ORDER_LINES.hubs, date_columns, strict=True):
         dates = vault.read(ORDER_LINES.table(hub)).select(hub.key, F.col(FIRST_LOAD).alias(name))
-        dated = HotKeys.of(stored, [hub.key]).salted_join(dated, dates, "left", spread_by=[link.key])
+        dated = salted_join(dated, dates, [hub.key], "left", spread_by=[link.key], skewed_like=stored)
     return dated.select(*stored.columns, *date_columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vaultwright.model import ACTION, Hub, Link, Reference, Satellite, VaultModel
+from vaultwright.model import ACTION, FIRST_LOAD, SRC_SYSTEM, Hub, Link, Reference, Satellite, VaultModel
 from vaultwright.sources.tables import Table
 
 # The source systems: the transaction database and the point-of-sale exports.
@@ -76,6 +76,10 @@ TRANSACTIONS = VaultModel(
 
 HISTORY_TABLE = TRANSACTIONS.table(HISTORY)
 
+# Column names under which the hubs, and the links, can be listed together.
+HUB_COLUMNS = ("hub_sk", "hub_bk", SRC_SYSTEM, FIRST_LOAD)
+LINK_COLUMNS = ("link_sk", TRANSACTION_HUB.key, "other_sk", SRC_SYSTEM, FIRST_LOAD)
+
 # The category list shares its hub with the transactions and has a history of its own.
 CATEGORIES = VaultModel(
     name="hs_categories",

@@ -57,6 +57,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are under the session's own size limit for broadcasting a side of a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

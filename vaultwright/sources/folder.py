@@ -11,7 +11,7 @@ from vaultwright.sources.tables import Table
 from vaultwright.sources.vault import Snapshot, Vault
 
 # The most input that one micro-batch takes, so that a backlog is committed in steps.
-BATCH_SIZE = "256g"
+BATCH_BYTES = 256 << 30
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -27,7 +27,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One table as a file stream with its declared schema. Fails if a declared column is missing."""
     read_table(spark, data_dir, table)
     # The braces make the path a glob, which unlike a plain path may name a single file.
-    return table.read_stream(spark, f"{data_dir}/{{{table.name}.parquet}}", maxBytesPerTrigger=BATCH_SIZE)
+    return table.read_stream(spark, f"{data_dir}/{{{table.name}.parquet}}", maxBytesPerTrigger=BATCH_BYTES)
 
 
 def stored_tables(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> Snapshot:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,6 +32,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
+    def plus(self, **types: str) -> Table:
+        """The same table with further columns, which readers of the declared ones never see."""
+        return replace(self, types={**self.types, **types})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns, in their order and types. Fails if one is missing."""
         present = set(rows.columns)
@@ -54,7 +58,7 @@ class Table:
             return self.empty(spark)
         reader = spark.read.schema(self.ddl)
         if not self.partition_by:
-            return reader.parquet(*paths)
+            return reader.parquet(*paths, recursiveFileLookup=True)
         # Spark discovers partition folders under one root at a time.
         return reduce(DataFrame.unionByName, map(reader.parquet, paths)).select(*self.columns)
 

@@ -101,6 +101,11 @@ class Vault:
         yield transaction
         transaction.commit()
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of a derived table, and return them as written."""
+        with self.transaction() as transaction:
+            return transaction.replace(Table(name, dict(rows.dtypes)), rows).rows
+
     def attach(self, sources: Sequence[tuple[Table, str]]) -> None:
         """Start tables from existing Parquet data, which stays where it is and is only ever read."""
         concurrently(self.spark, {table.name: partial(table.read, self.spark, path) for table, path in sources})
