@@ -39,8 +39,8 @@ def predict_deletion(
     stamp = F.col("stamp")
     inserts = labelled_inserts(read_table(spark, data_dir, TRANSACTION_FEED), horizon)
     examples = materialize(inserts.where(stamp < moment(score_before)), "labelled_inserts").rows
-    score = train_deletions(examples.where(stamp < moment(train_before)))
-    return score(examples.where(stamp >= moment(train_before))).select("id", "was_deleted", "delete_probability")
+    model = train_deletions(examples.where(stamp < moment(train_before)))
+    return model.score(examples.where(stamp >= moment(train_before))).select("id", "was_deleted", "delete_probability")
 
 
 def client_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:

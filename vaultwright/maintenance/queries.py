@@ -19,7 +19,7 @@ from vaultwright.plans.inspection import keys_and_times, per_run, row_counts, st
 from vaultwright.plans.ledger import LEDGER, LoadWindow, high_water_mark
 from vaultwright.plans.load import load_vault
 from vaultwright.plans.periods import LOAD_END, MONTH_ENDS
-from vaultwright.plans.queries import stored_vault
+from vaultwright.plans.stored import stored_vault
 from vaultwright.plans.transactions import (
     DATABASE_SOURCE,
     DELIVERED_FEED,

@@ -12,7 +12,7 @@ from vaultwright.marts import categories, history, incremental, navigation, repo
 from vaultwright.plans.ledger import LoadWindow, high_water_mark, latest_time
 from vaultwright.plans.load import load_targets
 from vaultwright.plans.periods import LOAD_END, MONTH_ENDS
-from vaultwright.plans.queries import stored_snapshot, stored_vault
+from vaultwright.plans.stored import stored_snapshot, stored_vault
 from vaultwright.plans.transactions import (
     CATEGORY_FEED,
     DATABASE_SOURCE,

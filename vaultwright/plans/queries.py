@@ -22,6 +22,7 @@ from vaultwright.plans.ledger import LEDGER, latest_time, next_window
 from vaultwright.plans.periods import LOAD_END, MONTH_ENDS
 from vaultwright.plans.split_load import NARROW_QUARANTINE, NARROW_STAGE, load_hub_and_satellite, stage_valid_changes
 from vaultwright.plans.staging import land_window, preview_delta
+from vaultwright.plans.stored import stored_vault
 from vaultwright.plans.tasks import TASKS, run_all_tasks
 from vaultwright.plans.transactions import (
     CATEGORIES,
@@ -42,22 +43,10 @@ from vaultwright.plans.transactions import (
 )
 from vaultwright.runtime import local_rows
 from vaultwright.sources.exports import EXPORT_LINES, Intake
-from vaultwright.sources.folder import empty_vault, read_table, stored_tables, working_vault
+from vaultwright.sources.folder import empty_vault, read_table, working_vault
 from vaultwright.sources.vault import Snapshot, Vault
 
 
-def stored_vault(spark: SparkSession, data_dir: str, targets: Sequence[Target] = TRANSACTIONS.targets) -> Vault:
-    """A working vault with the folder's ledger and tables. No load reads the link satellites; they start empty."""
-    tables = [TRANSACTIONS.table(target) for target in targets if target not in LINK_HISTORIES]
-    return working_vault(spark, data_dir, [LEDGER, *tables])
-
-
-def stored_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
-    """The folder's ledger and vault tables, for jobs that only read."""
-    tables = [TRANSACTIONS.table(target) for target in TRANSACTIONS.targets if target not in LINK_HISTORIES]
-    return stored_tables(spark, data_dir, [LEDGER, *tables])
-
-
 def stage_transactions(spark: SparkSession, data_dir: str, end: datetime = LOAD_END) -> DataFrame:
     """The raw stage, holding the next window of the transaction change log."""
     vault = stored_vault(spark, data_dir, targets=[])

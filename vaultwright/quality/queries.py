@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultwright.operators.skew import spread
 from vaultwright.plans.ledger import LEDGER, is_load_of, next_window
 from vaultwright.plans.periods import LOAD_END
-from vaultwright.plans.queries import stored_snapshot
+from vaultwright.plans.stored import stored_snapshot
 from vaultwright.plans.transactions import (
     DATABASE_SOURCE,
     DELIVERED_FEED,
