@@ -49,4 +49,4 @@ def map_changes(feed: DataFrame, model: VaultModel, src_system: str, known: Coll
 
 def with_row_hash(feed: DataFrame, model: VaultModel) -> DataFrame:
     """The rows under their feed names, with the fingerprint added."""
-    return with_vault_columns(feed, model).select(*feed.columns, ROW_HASH)
+    return with_vault_columns(feed, model, known=feed.columns).select(*feed.columns, ROW_HASH)
