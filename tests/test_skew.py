@@ -55,7 +55,7 @@ def test_small_input_is_not_searched_or_split(spark, rows):
 
 def test_no_window_holds_much_of_a_hot_key(skewed, rows):
     timeline = Timeline.of(skewed, ["key"], ["time", "value"], copies="copies")
-    assert max(bag(timeline.sliced.select(SLICE)).values()) < len(rows) / 8
+    assert max(bag(timeline.sliced.select("key", SLICE)).values()) < len(rows) / 8
     assert max(bag(timeline.ordinary.select("key")).values()) < len(rows) / 8
     counted = timeline.rows.groupBy("key", "time", "value").agg(F.sum("copies"))
     assert {row[:3]: row[3] for row in bag(counted)} == Counter(rows)

@@ -1,7 +1,7 @@
 """Proposing a category for transactions that have none.
 
-The model is a table of counts, so training is one aggregation and scoring a few joins, for any number
-of merchants. It answers from the most specific context that it has seen often enough.
+The model is a table of counts, so training is an aggregation and scoring a few joins, for any number
+of merchants. A transaction lies in several contexts; each has a favourite category, and the surest wins.
 """
 
 from __future__ import annotations
@@ -9,41 +9,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.matching.companies import tidy_name
 from vaultwright.operators.ordering import first_per_key
 from vaultwright.operators.skew import salted_join
 
-# The contexts, most specific first, and the training rows that each needs before it is believed.
-MIN_SUPPORT = {"exact_name": 3, "any_spelling": 1, "kind_and_size": 1000, "overall": 1}
+# Per kind of context, the dissenting rows that are imagined beside the real ones. A merchant is believed
+# at once, whereas a broad context must outweigh much chance before it overrules the overall favourite.
+DOUBT = {"merchant": 1, "kind_and_size": 1000, "overall": 0}
 
 
 def _contexts() -> dict[str, Column]:
-    name = F.col("product_company")
     digits = F.length(F.abs(F.col("amount").cast("bigint")).cast("string"))
     return {
-        "exact_name": name,
-        "any_spelling": tidy_name(F.lower(name)),
+        "merchant": F.col("product_company"),
         "kind_and_size": F.to_json(F.struct("transaction_type", "subtype", digits)),
-        "overall": F.lit(""),
+        "overall": F.isnotnull("id").cast("string"),
     }
 
 
 def train_categories(examples: DataFrame) -> DataFrame:
-    """The most frequent ``product_category`` of each well-supported context; ties go to the least."""
+    """Each context's most frequent ``product_category``, ties going to the least, and the ``confidence`` in it."""
     contexts = [
-        F.struct(F.lit(level).alias("level"), F.lit(MIN_SUPPORT[level]).alias("needed"), context.alias("context"))
+        F.struct(F.lit(level).alias("level"), F.lit(DOUBT[level]).alias("doubt"), context.alias("context"))
         for level, context in _contexts().items()
     ]
     seen = examples.select(F.inline(F.array(*contexts)), "product_category").dropna()
-    votes = seen.groupBy(*seen.columns).agg((-F.count("*")).alias("rarity"))
-    winners = first_per_key(votes, ["level", "needed", "context"], ["rarity", "product_category"], support=-F.sum("rarity"))
-    return winners.where("support >= needed").select("level", "context", "product_category")
+    votes = seen.groupBy(*seen.columns).count().withColumn("rarity", -F.col("count"))
+    favourites = first_per_key(votes, ["level", "doubt", "context"], ["rarity", "product_category"], seen=F.sum("count"))
+    return favourites.selectExpr("level", "context", "product_category", "-rarity / (seen + doubt) AS confidence")
 
 
 def with_predicted_category(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_category`` to rows with a distinct ``id``. It is null only if the model is empty."""
     described = answered = rows.withColumns(_contexts())
-    for level in MIN_SUPPORT:
-        answers = model.where(F.col("level") == level).select("context", "product_category").toDF(level, f"by_{level}")
+    for level in DOUBT:
+        answers = model.where(F.col("level") == level).select(
+            F.col("context").alias(level), F.struct("confidence", "product_category").alias(f"by_{level}")
+        )
         answered = salted_join(answered, answers, [level], "left", spread_by=["id"], skewed_like=described)
-    return answered.select(*rows.columns, F.coalesce(*(f"by_{level}" for level in MIN_SUPPORT)).alias("predicted_category"))
+    surest = F.greatest(*(f"by_{level}" for level in DOUBT))
+    return answered.select(*rows.columns, surest["product_category"].alias("predicted_category"))

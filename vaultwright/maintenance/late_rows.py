@@ -11,15 +11,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.model import CHANGE_TIME, ROW_HASH, VaultModel
+from vaultwright.model import CHANGE_TIME, ROW_HASH, SRC_SYSTEM, VaultModel
 from vaultwright.operators.mapping import map_changes
 from vaultwright.operators.merge import take_out_keys
 from vaultwright.operators.ordering import last_per_key, union_all
-from vaultwright.operators.skew import prune_to_batch, spread
+from vaultwright.operators.skew import prune_to_batch
 from vaultwright.operators.timeline import Timeline
 from vaultwright.plans.ledger import LoadWindow, high_water_mark, record_load
-from vaultwright.plans.load import RAW_STAGE, LoadReport, claim_fingerprint, report_load, window_of
-from vaultwright.sources.tables import Written, materialize
+from vaultwright.plans.load import LoadReport, claim_fingerprint, report_load, window_of
+from vaultwright.sources.tables import materialize
 from vaultwright.sources.vault import Vault
 
 IS_NEW = "is_new"
@@ -35,7 +35,8 @@ def backfill(vault: Vault, feed: DataFrame, model: VaultModel, src_system: str)
     with vault.transaction() as transaction:
         claim_fingerprint(transaction, model)
         closed = LoadWindow(None, high_water_mark(transaction, model.name, src_system))
-        late = _as_versions(feed, model, src_system, closed)
+        mapped = map_changes(window_of(feed, model, closed), model, src_system)
+        late = materialize(table.conform(mapped).dropna(subset=[key]), "late_versions")
         stored, bystanders = take_out_keys(transaction, table, late, [key])
         timeline = Timeline.of(_flagged(stored, late.rows), [key], [*model.version_order, IS_NEW])
         versions = timeline.first_of_runs(ROW_HASH).numbered("version_no").rows
@@ -54,24 +55,26 @@ def load_with_lookback(
     """
     key, table = model.history.key, model.table(model.history)
     reach = LoadWindow(window.begin - lookback, window.end)
+    place = [CHANGE_TIME, *filter(None, [model.sequence]), ROW_HASH]
+
+    def as_versions(rows: DataFrame) -> DataFrame:
+        derived = with_vault_columns(rows.withColumn(SRC_SYSTEM, F.lit(src_system)), model, known=rows.columns)
+        return derived.withColumn(ROW_HASH, F.coalesce("_stored_hash", ROW_HASH)).select(*table.columns, IS_NEW)
+
     with vault.transaction() as transaction:
         claim_fingerprint(transaction, model)
-        read = _as_versions(feed, model, src_system, reach)
-        place = [CHANGE_TIME, *filter(None, [model.sequence]), ROW_HASH]
-        stored = prune_to_batch(transaction.read(table).select(key, *place), read.rows, key, read.count)
+        read = with_vault_columns(window_of(feed, model, reach), model).select(*model.feed.columns, key, CHANGE_TIME)
+        read_rows = read.count()
+        stored = prune_to_batch(transaction.read(table).select(key, *place), read, key, read_rows)
         # Of the history before the reach, only each key's last version can be a predecessor.
         earlier = last_per_key(stored.where(LoadWindow(None, reach.begin).holds(CHANGE_TIME)), [key], place)
         neighbours = earlier.unionByName(stored.where(reach.holds(CHANGE_TIME)))
+        rows = _flagged(neighbours.withColumnRenamed(ROW_HASH, "_stored_hash"), read)
         order = list(dict.fromkeys([*place, IS_NEW, *model.version_order]))
-        changes = Timeline.of(_flagged(neighbours, read.rows), [key], order).first_of_runs(ROW_HASH).rows
+        changes = Timeline.of(rows, [key], order, derive=as_versions).first_of_runs(ROW_HASH).rows
         appended = transaction.append(table, changes.where(IS_NEW))
         record_load(transaction, model.name, src_system, window)
-    return report_load(window, {RAW_STAGE: read.count, table.name: appended.count}, transaction)
-
-
-def _as_versions(feed: DataFrame, model: VaultModel, src_system: str, window: LoadWindow) -> Written:
-    changes = map_changes(spread(window_of(feed, model, window), model.change_time), model, src_system)
-    return materialize(model.table(model.history).conform(changes).dropna(subset=[model.history.key]), "versions")
+    return report_load(window, {"read": read_rows, table.name: appended.count}, transaction)
 
 
 def _flagged(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -18,20 +18,17 @@ from vaultwright.sources.tables import materialize
 MIN_LENGTH_FOR_TYPOS = 12
 
 
-def tidy_name(name: Column) -> Column:
-    """A name with each run of white space as one space, trimmed, and without a final branch number like ' #12'."""
-    spaced = F.trim(F.regexp_replace(name, r"\p{IsWhite_Space}+", " "))
-    return F.regexp_replace(spaced, r" #[0-9]+\z", "")
-
-
 def plain_form(name: Column) -> Column:
-    """A name composed (NFC), in lower case and tidied. Spark has no built-in for Unicode composition."""
+    """A name composed (NFC) and in lower case, with single spaces and no final branch number like ' #12'."""
 
+    # Spark has no built-in for Unicode composition. This sees each distinct name once.
     @F.arrow_udf("string")
     def compose_and_lower(names: pa.Array) -> pa.Array:
-        return pa.array([name and unicodedata.normalize("NFC", name).lower() for name in names.to_pylist()], pa.string())
+        composed = [name and unicodedata.normalize("NFC", name).lower() for name in names.to_pylist()]
+        return pa.array(composed, pa.string())
 
-    return tidy_name(compose_and_lower(name))
+    spaced = F.trim(F.regexp_replace(compose_and_lower(name), r"\p{IsWhite_Space}+", " "))
+    return F.regexp_replace(spaced, r" #[0-9]+\z", "")
 
 
 def one_edit_edges(forms: DataFrame) -> DataFrame:

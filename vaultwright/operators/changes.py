@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from vaultwright.model import CHANGE_TIME, ROW_HASH, VaultModel
 from vaultwright.operators.mapping import map_changes, with_row_hash, with_vault_columns
 from vaultwright.operators.ordering import first_per_key, last_per_key
-from vaultwright.operators.skew import prune_to_batch, spread
+from vaultwright.operators.skew import prune_to_batch
 from vaultwright.operators.timeline import Timeline
+from vaultwright.runtime import spread
 
 ALREADY_STORED = "already_stored"
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from vaultwright.model import ROW_HASH
 from vaultwright.operators import mapping
 from vaultwright.operators.changes import change_timeline, latest_versions
-from vaultwright.operators.skew import spread
 from vaultwright.plans.transactions import DATABASE_SOURCE, DELIVERED_FEED, HISTORY_TABLE, TRANSACTION_FEED, TRANSACTIONS
+from vaultwright.runtime import spread
 from vaultwright.sources.folder import read_table
 
 # Stands in for the fingerprint before a key's first change.

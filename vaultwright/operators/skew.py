@@ -14,15 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.runtime import estimated_bytes, shuffle_width, will_broadcast
+from vaultwright.runtime import estimated_bytes, is_small, shuffle_width, will_broadcast
 from vaultwright.settings import MAX_BROADCAST_KEYS, MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 
 SAMPLES_PER_SLICE = 40
 SAMPLE_SEED = 1
-SLICES_PER_PARTITION = 2
+SLICES_PER_PARTITION = 4
 HASH_KEY_BYTES = 32
-ROW_GROUP_BYTES = 128 << 20
-MIN_TASK_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -42,7 +40,7 @@ class HotKeys:
         """Find the hot keys, null included. A known ``row_count`` can save the search."""
         spark = rows.sparkSession
         smallest = MIN_SLICE_ROWS.get(spark)
-        too_few = row_count is not None and row_count <= smallest * SLICES_PER_PARTITION
+        too_few = row_count is not None and row_count <= 2 * smallest
         if too_few or is_small(rows):
             return cls(tuple(key), {}, smallest)
 
@@ -51,9 +49,10 @@ class HotKeys:
         digests = rows.select(F.xxhash64(*key).alias("digest")).sample(fraction, SAMPLE_SEED)
         heaviest = digests.rollup("digest").count().orderBy(F.desc("count")).limit(width + 1).collect()
         estimates = {digest: sampled / fraction for digest, sampled in heaviest}
-        slice_rows = max(smallest, estimates.pop(None, 0) / (width * SLICES_PER_PARTITION))
-        slices = {digest: math.ceil(estimate / slice_rows) for digest, estimate in estimates.items()}
-        return cls(tuple(key), {digest: n for digest, n in slices.items() if n > SLICES_PER_PARTITION}, slice_rows)
+        fair_share = estimates.pop(None, 0) / width
+        slice_rows = max(smallest, fair_share / SLICES_PER_PARTITION)
+        hot = {digest: estimate for digest, estimate in estimates.items() if estimate > max(fair_share, 2 * smallest)}
+        return cls(tuple(key), {digest: math.ceil(size / slice_rows) for digest, size in hot.items()}, slice_rows)
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -89,20 +88,6 @@ class HotKeys:
         return rows.join(other, [*self.key, "_salt"], how).drop("_salt")
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal out a file that is too small to be split but worth several cores. Large inputs aren't shuffled."""
-    size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    if size > ROW_GROUP_BYTES or tasks <= max(1, len(rows.inputFiles())):
-        return rows
-    return rows.repartition(tasks, by)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows would fit one task, so that no key among them can be too hot."""
-    return estimated_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
-
-
 def lookup(
     rows: DataFrame, unique: DataFrame, key: Sequence[str], how: str = "left", row_count: int | None = None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.operators.ordering import with_position
 from vaultwright.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, HotKeys
+from vaultwright.runtime import shuffle_width
 
 SLICE = "_slice"
 
@@ -40,20 +41,26 @@ class Timeline:
     ) -> Timeline:
         """Arrange rows by ``order``, under which only exact copies may tie.
 
-        No cut could separate a hot key's exact copies, so they are merged into one row.
+        No cut can separate exact copies, so they are merged into one row where they would overfill a slice.
         Callers that count rows name a ``copies`` column, which says how many each row stands for.
         ``derive`` adds columns, which the order may use, after the shuffle so that they don't widen it.
         """
+
+        def single(part: DataFrame) -> DataFrame:
+            return part.withColumn(copies, F.lit(1).cast("bigint")) if copies else part
+
+        def merged(part: DataFrame) -> DataFrame:
+            return part.groupBy(*part.columns).agg(F.count("*").alias(copies)) if copies else part.distinct()
+
         hot_keys = HotKeys.of(rows, key, row_count)
-        ordinary = derive((rows.where(~hot_keys.matches) if hot_keys else rows).repartition(*key))
-        if copies:
-            ordinary = ordinary.withColumn(copies, F.lit(1).cast("bigint"))
         if not hot_keys:
-            return cls(tuple(order), hot_keys, ordinary, None)
-        hot = rows.where(hot_keys.matches)
-        merged = hot.groupBy(*hot.columns).agg(F.count("*").alias(copies)) if copies else hot.distinct()
-        sliced = _with_slices(derive(merged), _cuts(derive(hot), hot_keys, order), hot_keys, order)
-        return cls(tuple(order), hot_keys, ordinary, sliced)
+            return cls(tuple(order), hot_keys, single(derive(rows.repartition(*key))), None)
+        ordinary, hot = rows.where(~hot_keys.matches), rows.where(hot_keys.matches)
+        cuts = _Cuts.sampled(derive(hot), hot_keys, order)
+        sliced = cuts.apply(derive(merged(hot) if cuts.repeat else single(hot)))
+        # One key's rows compress so well that adaptive execution, given the choice, would gather them again.
+        sliced = sliced.repartition(shuffle_width(rows.sparkSession), SLICE, *key)
+        return cls(tuple(order), hot_keys, single(derive(ordinary.repartition(*key))), sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -143,13 +150,14 @@ class Timeline:
         if self.sliced is None:
             return replace(self, ordinary=ordinary)
 
-        # One row per slice, and the shuffle width bounds the slices.
-        summaries = self.sliced.groupBy(SLICE).agg(summary.alias("summary"))
-        slices_in_order = Window.partitionBy(f"{SLICE}.key").orderBy(f"{SLICE}.position")
-        carried = summaries.select(SLICE, across(slices_in_order).alias("_carried"))
-        own = self.sliced.withColumn(name, within(Window.partitionBy(SLICE).orderBy(*self.order)))
-        sliced = own.join(F.broadcast(carried), SLICE, "left").withColumn(name, combine(F.col(name), F.col("_carried")))
-        return replace(self, ordinary=ordinary, sliced=sliced.drop("_carried"))
+        # One row per slice, and the shuffle width bounds the slices. The struct lets null keys meet.
+        summaries = self.sliced.groupBy(SLICE, *key).agg(summary.alias("summary"))
+        place = F.struct(SLICE, *key).alias("_place")
+        carried = summaries.select(place, across(Window.partitionBy(*key).orderBy(SLICE)).alias("_carried"))
+        own = self.sliced.withColumn(name, within(Window.partitionBy(SLICE, *key).orderBy(*self.order)))
+        joined = own.select("*", place).join(F.broadcast(carried), "_place", "left")
+        sliced = joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_place", "_carried")
+        return replace(self, ordinary=ordinary, sliced=sliced)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -160,20 +168,32 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cuts(hot: DataFrame, hot_keys: HotKeys, order: Sequence[str]) -> DataFrame:
-    """The rows at which the slices of each hot key begin, from a fixed number of samples per slice."""
-    fraction = min(1.0, SAMPLES_PER_SLICE / hot_keys.slice_rows)
-    sample = hot.select(hot_keys.digest.alias("_digest"), F.struct(*order).alias("cut")).sample(fraction, SAMPLE_SEED)
-    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("_digest").orderBy("cut")))
-    return ranked.where(F.col("rank") % int(hot_keys.slice_rows * fraction) == 0).drop("rank")
+@dataclass(frozen=True)
+class _Cuts:
+    """The rows at which the hot keys' slices begin.
+
+    They are fixed once, outside the plan, so a task that is run again puts every row in the same slice.
+    """
 
+    digest: Column
+    place: Column
+    rows: DataFrame
+    count: int
+    repeat: bool
 
-def _with_slices(hot: DataFrame, cuts: DataFrame, hot_keys: HotKeys, order: Sequence[str]) -> DataFrame:
-    # The cuts are fixed here, so a task that is run again puts every row in the same slice.
-    fixed = cuts.toArrow()
-    cuts = hot.sparkSession.createDataFrame(fixed, cuts.schema)
-    per_key = cuts.groupBy("_digest").agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
-    rows = hot.withColumn("_digest", hot_keys.digest).join(F.broadcast(per_key), "_digest", "left")
-    rows = with_position(rows, "_position", F.struct(*order), "_cuts", fixed.num_rows)
-    place = F.struct(F.struct(*hot_keys.key).alias("key"), F.col("_position").alias("position"))
-    return rows.select(*hot.columns, place.alias(SLICE))
+    @classmethod
+    def sampled(cls, hot: DataFrame, hot_keys: HotKeys, order: Sequence[str]) -> _Cuts:
+        """Choose the cuts from a fixed number of samples per slice. They ``repeat`` if one row fills a slice."""
+        place, fraction = F.struct(*order), min(1.0, SAMPLES_PER_SLICE / hot_keys.slice_rows)
+        sample = hot.select(hot_keys.digest.alias("_digest"), place.alias("cut")).sample(fraction, SAMPLE_SEED)
+        ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("_digest").orderBy("cut")))
+        chosen = ranked.where(F.col("rank") % int(hot_keys.slice_rows * fraction) == 0).groupBy("_digest", "cut").count()
+        fixed = chosen.toArrow()
+        repeat = max(fixed["count"].to_pylist(), default=1) > 1
+        return cls(hot_keys.digest, place, hot.sparkSession.createDataFrame(fixed, chosen.schema), len(fixed), repeat)
+
+    def apply(self, hot: DataFrame) -> DataFrame:
+        """Add each row's slice: the number of its key's cuts at or before it."""
+        per_key = self.rows.groupBy("_digest").agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+        rows = hot.withColumn("_digest", self.digest).join(F.broadcast(per_key), "_digest", "left")
+        return with_position(rows, SLICE, self.place, "_cuts", self.count).select(*hot.columns, SLICE)

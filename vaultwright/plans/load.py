@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from vaultwright.model import CHANGE_TIME, ModelError, Target, VaultModel
 from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.mapping import map_changes
-from vaultwright.operators.skew import spread
 from vaultwright.operators.targets import rows_to_add
 from vaultwright.plans.ledger import ORIGIN, LoadWindow, next_window, record_load
-from vaultwright.runtime import concurrently, local_rows
+from vaultwright.runtime import concurrently, local_rows, spread
 from vaultwright.sources.database import SourceTable
 from vaultwright.sources.tables import Written, materialize
 from vaultwright.sources.vault import Transaction, Vault

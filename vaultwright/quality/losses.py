@@ -49,8 +49,9 @@ def late_changes(feed: DataFrame, load_ends: DataFrame) -> DataFrame:
     ``has_timely_copy`` tells whether the same change also came in time, in which case nothing was lost.
     """
     # Looking ahead to the next end is an as-of join with time running backwards.
-    ends = load_ends.select("end_dtm").distinct().select(F.lit(0), -epoch_micros(F.col("end_dtm")), "end_dtm")
-    due = as_of_join(feed, F.lit(0), -epoch_micros(F.col("stamp")), ends.toDF("key", "time", "value"), "due_dtm")
+    ends = load_ends.select(F.isnotnull("end_dtm"), -epoch_micros(F.col("end_dtm")), "end_dtm").distinct()
+    history = ends.toDF("key", "time", "value")
+    due = as_of_join(feed, F.isnotnull("stamp"), -epoch_micros(F.col("stamp")), history, "due_dtm")
     change = F.struct(*TRANSACTION_FEED.columns).alias("change")
     late = materialize(due.where("arrived_at > due_dtm").select(change, "arrived_at", "due_dtm"), "late_changes")
 

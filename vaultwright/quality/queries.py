@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultwright.operators.skew import spread
 from vaultwright.plans.ledger import LEDGER, is_load_of, next_window
 from vaultwright.plans.periods import LOAD_END
 from vaultwright.plans.stored import stored_snapshot
@@ -19,7 +18,7 @@ from vaultwright.plans.transactions import (
     TRANSACTIONS,
 )
 from vaultwright.quality import feed, integrity, losses
-from vaultwright.runtime import local_rows
+from vaultwright.runtime import local_rows, spread
 from vaultwright.sources.folder import read_table
 
 

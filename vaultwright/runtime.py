@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vaultwright.settings import SMALL_INPUT_BYTES
+
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
+MIN_TASK_BYTES = 512 << 10
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -57,6 +60,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal out a file that is too small for Spark to split but worth several cores. Others aren't shuffled."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if size > SMALL_INPUT_BYTES.get(spark) or tasks <= max(1, len(rows.inputFiles())):
+        return rows
+    return rows.repartition(tasks, by)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows would fit one task, so that no key among them can be too hot."""
+    return estimated_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
+
+
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are under the session's own size limit for broadcasting a side of a join."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

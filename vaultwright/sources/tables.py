@@ -9,7 +9,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.runtime import scratch_folder
+from vaultwright.runtime import local_rows, scratch_folder
 
 
 class SchemaError(ValueError):
@@ -45,8 +45,7 @@ class Table:
         return rows.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in self.types.items()))
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in self.types.items())
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        return local_rows(spark, [], self.ddl)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read files that someone else wrote, checking their columns first."""
