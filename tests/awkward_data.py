@@ -28,9 +28,15 @@ NUDGES = [timedelta(0), timedelta(microseconds=1), timedelta(microseconds=-1), t
 
 OPERATIONS = ["I", "I", "U", "U", "U", "U", "D", "D", None, "", "u", "DEL"]
 COMPANIES = ["Acme", "Acme", "acme ", "", None, 'Quote "and", comma', "Café", "Café", "Ａ", "\U0001f600"]
-KINDS = [("debit", "card"), ("debit", "online"), ("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), (None, None), ("", "")]
+LOOKALIKE_KINDS = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), (None, None), ("", "")]
+KINDS = [("debit", "card"), ("debit", "online"), *LOOKALIKE_KINDS]
 AMOUNTS = [100, 100, 100, -50, 0, None, 2**31 - 1, -(2**31)]
-DATES = [datetime(2024, 1, 31, 10), datetime(2024, 3, 10, 2, 30, 0, 120000), datetime(1969, 12, 31, 23, 59, 59, 5), None]
+DATES = [
+    datetime(2024, 1, 31, 10),
+    datetime(2024, 3, 10, 2, 30, 0, 120000),
+    datetime(1969, 12, 31, 23, 59, 59, 5),
+    None,
+]
 
 HOT_ID = 7
 
@@ -109,7 +115,11 @@ def _changes(rng, count, bounds, ids):
 def delivered_changes(rng):
     delays = [timedelta(0), timedelta(seconds=-3), timedelta(hours=1), timedelta(days=3), timedelta(days=20)]
     rows = [
-        {**change, "arrived_at": change["stamp"] + rng.choice(delays), **({"stamp": None} if rng.random() < 0.02 else {})}
+        {
+            **change,
+            "arrived_at": change["stamp"] + rng.choice(delays),
+            "stamp": None if rng.random() < 0.02 else change["stamp"],
+        }
         for change in _changes(rng, 600, BOUNDS, range(-5, 90))
     ]
     return rng.sample(rows, len(rows))
@@ -118,9 +128,9 @@ def delivered_changes(rng):
 def _stored_vault(rng, feed):
     changes = _changes(rng, 240, STORED_BOUNDS, range(40))
     # Some stored versions equal the first change that the next load will see.
-    due = sorted((row for row in feed if row["stamp"] and row["stamp"] > MARK), key=lambda row: row["stamp"], reverse=True)
-    firsts = {row["id"]: row for row in due}
-    changes += [{**firsts[key], "stamp": datetime(2024, 3, 4)} for key in firsts if key in (None, HOT_ID, *range(10, 25))]
+    due = sorted((row for row in feed if row["stamp"] and row["stamp"] > MARK), key=lambda row: row["stamp"])
+    firsts = {row["id"]: row for row in reversed(due) if row["id"] in (None, HOT_ID, *range(10, 25))}
+    changes += [{**row, "stamp": datetime(2024, 3, 4)} for row in firsts.values()]
     rows = [vault_columns(change, rng.choice(["PG", "PG", "PG", "POS"])) for change in changes]
     for target in TRANSACTIONS.targets:
         table = TRANSACTIONS.table(target)
@@ -140,7 +150,7 @@ def _ledger():
     windows = [*zip(ends, ends[1:]), (ends[1], ends[2]), (ends[1], ends[3]), (ends[3], ends[2]), (ends[2], ends[2])]
     entries = [("hs_transactions", "PG", *window) for window in windows]
     entries += [("hs_transactions", "POS", ends[0], ends[1]), ("hs_transactions", "POS", ends[3], datetime(2024, 3, 9))]
-    entries += [("hs_transactions", "pg", ends[0], datetime(2024, 4, 2)), ("hs_other", "PG", ends[1], datetime(2024, 5, 2))]
+    entries += [("hs_transactions", "pg", ends[0], BOUNDS[2]), ("hs_other", "PG", ends[1], BOUNDS[3])]
     return [dict(zip(LEDGER.columns, entry, strict=True)) for entry in entries]
 
 
@@ -189,7 +199,8 @@ def _order_lines(rng):
     dates = [None, datetime(1850, 1, 1), datetime(1998, 5, 5), datetime(1999, 1, 1), datetime(2100, 1, 1)]
     keys = ORDER_LINES.feed.columns[:3]
     return [
-        {**{key: rng.choice([1, 1, None, rng.randrange(9), rng.randrange(9)]) for key in keys}, "l_shipdate": rng.choice(dates)}
+        {key: rng.choice([1, 1, None, rng.randrange(9), rng.randrange(9)]) for key in keys}
+        | {"l_shipdate": rng.choice(dates)}
         for _ in range(300)
     ]
 

@@ -34,7 +34,12 @@ def spark_at_scale(spark):
     session = spark.newSession()
     session.conf.set(settings.MIN_SLICE_ROWS.name, "5")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    for limit in (settings.SMALL_INPUT_BYTES, settings.MAX_BROADCAST_KEYS, settings.MAX_BROADCAST_BYTES):
+    for limit in (
+        settings.SMALL_INPUT_BYTES,
+        settings.MAX_BROADCAST_KEYS,
+        settings.MAX_BROADCAST_BYTES,
+        settings.MIN_FILTERED_BYTES_PER_KEY,
+    ):
         session.conf.set(limit.name, "0")
     return session
 

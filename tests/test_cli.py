@@ -35,8 +35,8 @@ def test_life_of_a_vault(run, sample_dir, tmp_path):
 def test_exports_load_into_a_named_model(run, tmp_path):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports" / "a.jsonl").write_text('{"id": 1, "stamp": "2024-01-01 00:00:00"}\n')
-    model = "vaultwright:CATEGORIES"
-    assert "hs_categories=1" in run("load", "--vault", tmp_path / "vault", "--exports", tmp_path / "exports", "--model", model)
+    places = "--vault", tmp_path / "vault", "--exports", tmp_path / "exports"
+    assert "hs_categories=1" in run("load", *places, "--model", "vaultwright:CATEGORIES")
 
 
 def test_query_is_written_to_a_folder(spark, run, sample_dir, tmp_path):

@@ -19,7 +19,8 @@ from vaultwright.plans.transactions import TRANSACTION_FEED
 
 APRIL, MAY = datetime(2024, 4, 1), datetime(2024, 5, 1)
 
-FIRST_CHANGES = f"SELECT id, product_company, product_category FROM {IDENTIFIED_CHANGES} QUALIFY row_number() OVER {BY_CHANGE} = 1"
+FIRST_CHANGES = f"""
+    SELECT id, product_company, product_category FROM {IDENTIFIED_CHANGES} QUALIFY row_number() OVER {BY_CHANGE} = 1"""
 
 LABELLED_INSERTS = f"""
     SELECT id, stamp, transaction_type, subtype, EXISTS (
@@ -54,7 +55,7 @@ def test_categories_match_the_merchant_baseline_without_seeing_the_answers(spark
         if category is not None and key % 5:
             for context in {company, None}:
                 votes[context][category] += 1
-    favourite = {context: min(count, key=lambda category: (-count[category], category)) for context, count in votes.items()}
+    favourite = {context: max(sorted(count), key=count.get) for context, count in votes.items()}
     held_out = [row for row in firsts if row[2] is None or row[0] % 5 == 0]
     baseline_hits = sum(favourite.get(company, favourite[None]) == category for _, company, category in held_out)
 
@@ -115,7 +116,8 @@ def test_planted_histories_score_highest(spark_at_scale):
 
     def history(key, **second):
         later = start + timedelta(seconds=rng.randrange(1000, 90_000))
-        return [change(id=key, operation="I", stamp=start), change(id=key, stamp=later, amount=rng.randrange(90, 99)) | second]
+        correction = change(id=key, stamp=later, amount=rng.randrange(90, 99))
+        return [change(id=key, operation="I", stamp=start), correction | second]
 
     ordinary = [row for key in range(300) for row in history(key)]
     planted = [*history(-1, amount=900_000), *history(-2, client_id=99), *history(-3, operation="I")]

@@ -39,7 +39,8 @@ def loaded_at_once(spark, feed, tmp_path_factory):
 
 
 def test_hashes_match_known_values(spark):
-    rows = map_changes(frame(spark, [*CHANGES, change(transaction_type=None, subtype=None)]), TRANSACTIONS, "PG").collect()
+    feed = frame(spark, [*CHANGES, change(transaction_type=None, subtype=None)])
+    rows = map_changes(feed, TRANSACTIONS, "PG").collect()
     assert rows[0].transactions_sk == "c4ca4238a0b923820dcc509a6f75849b"
     assert rows[0].transactions_clients_sk == "8f6a7871957ba64f88c7829ff7ded81b"
     assert rows[0].row_hash == "c80076ede72cf5ad89c3968f60168297"
@@ -59,7 +60,8 @@ def test_one_load_of_both_days(loaded_at_once):
 
 
 def test_loads_resume_from_the_ledger(vault, feed, loaded_at_once):
-    first, second, third = (load_vault(vault, feed, TRANSACTIONS, "PG", end) for end in (FIRST_END, SECOND_END, SECOND_END))
+    ends = FIRST_END, SECOND_END, SECOND_END
+    first, second, third = (load_vault(vault, feed, TRANSACTIONS, "PG", end) for end in ends)
     assert first.rows == expected_rows(raw=6, delta=5, hubs=(3, 2, 2), links=5, companies=3, types=2)
     assert second.rows == expected_rows(raw=6, delta=4, hubs=(1, 1, 0), links=1, companies=1, types=0)
     assert second.window == LoadWindow(FIRST_END, SECOND_END)

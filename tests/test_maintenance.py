@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.awkward_data import MARK
+from tests.awkward_data import MARK, md5
 from tests.support import bag, change, contents, frame
 from tests.worked_example import CHANGES, FIRST_END, SECOND_END, at
 from vaultwright import TRANSACTIONS, load_vault
@@ -13,7 +13,9 @@ from vaultwright.maintenance.archive import archive_satellite, archive_table
 from vaultwright.maintenance.compaction import compact_links, compact_satellite
 from vaultwright.maintenance.late_rows import backfill, load_with_lookback
 from vaultwright.maintenance.migration import migrate_row_hash
+from vaultwright.maintenance.orphans import restore_missing_keys
 from vaultwright.maintenance.queries import SUBTYPE_TRACKED
+from vaultwright.maintenance.retention import purge_deleted
 from vaultwright.maintenance.rollback import roll_back
 from vaultwright.marts.incremental import CURRENT_STATE, DAILY_TOTALS, merge_current_state, merge_daily_totals
 from vaultwright.model import ModelError
@@ -38,7 +40,12 @@ JOBS = {
         lambda vault, feed: load_with_lookback(vault, feed, TRANSACTIONS, "PG", MARCH, timedelta(days=7)),
         [HISTORY_TABLE],
     ),
-    "rollback": (lambda vault, feed: roll_back(vault, TRANSACTIONS, "PG", datetime(2024, 2, 9)), [HISTORY_TABLE, LEDGER]),
+    "rollback": (
+        lambda vault, feed: roll_back(vault, TRANSACTIONS, "PG", datetime(2024, 2, 9)),
+        [HISTORY_TABLE, LEDGER],
+    ),
+    "purge": (lambda vault, feed: purge_deleted(vault, TRANSACTIONS, MARK), [HISTORY_TABLE]),
+    "restore_keys": (lambda vault, feed: restore_missing_keys(vault, feed, TRANSACTIONS, "PG"), TRANSACTIONS.tables),
     "current_state": (lambda vault, feed: merge_current_state(vault, feed, "PG", MARCH), [CURRENT_STATE]),
     "daily_totals": (lambda vault, feed: merge_daily_totals(vault, feed, "PG", MARCH.end), [DAILY_TOTALS]),
 }
@@ -58,12 +65,12 @@ def test_second_run_changes_nothing(spark, awkward_dir, name):
 def test_archiving_in_steps_keeps_every_row_in_monthly_folders(spark, awkward_dir):
     vault = stored_vault(spark, awkward_dir, [HISTORY])
     stored = bag(vault.read(HISTORY_TABLE))
-    moved = [archive_satellite(vault, TRANSACTIONS, cutoff) for cutoff in (datetime(2024, 1, 20), datetime(2024, 2, 20))]
+    moved = [archive_satellite(vault, TRANSACTIONS, datetime(2024, month, 20)) for month in (1, 2)]
     archived = vault.read(ARCHIVE)
     assert all(moved) and archived.count() == sum(moved)
     assert bag(vault.read(HISTORY_TABLE)) + bag(archived.drop("archive_month")) == stored
     assert {name.split("/")[-2] for name in archived.inputFiles()} == {
-        f"archive_month={month}" for month in ("2023-12", "2024-01", "2024-02")
+        f"by_archive_month={month}" for month in ("2023-12", "2024-01", "2024-02")
     }
 
 
@@ -77,12 +84,27 @@ def test_rolled_back_window_can_be_loaded_again(spark, vault):
     assert load_vault(vault, feed, TRANSACTIONS, "PG", SECOND_END).rows == second.rows
 
 
+def test_purge_reaches_the_archive_and_the_link_satellites(spark, vault):
+    tables = [*TRANSACTIONS.tables, ARCHIVE]
+    load_vault(vault, frame(spark, CHANGES), TRANSACTIONS, "PG", SECOND_END)
+    archive_satellite(vault, TRANSACTIONS, SECOND_END)
+    before = contents(vault, tables)
+    removed = purge_deleted(vault, TRANSACTIONS, deleted_by=at(2, 9))
+    traces = {md5(2), md5(md5(2) + md5(10)), md5(md5(2) + md5(2))}
+    assert contents(vault, tables) == {
+        name: {row: copies for row, copies in rows.items() if name not in removed or row[0] not in traces}
+        for name, rows in before.items()
+    }
+    assert len(removed) == 7 and all(bag(rows) for rows in removed.values())
+
+
 def test_backfill_leaves_other_keys_alone(spark, vault):
     load_vault(vault, frame(spark, CHANGES), TRANSACTIONS, "PG", SECOND_END, targets=[HISTORY])
     before = bag(vault.read(HISTORY_TABLE))
     repaired = backfill(vault, frame(spark, [change(stamp=at(1, 12), amount=7)]), TRANSACTIONS, "PG")
     assert [row.amount for row in repaired.orderBy("version_no").collect()] == [100, 100, 7, 150, 100]
-    assert bag(vault.read(HISTORY_TABLE)) == before + bag(repaired.where("origin = 'late'").select(HISTORY_TABLE.columns))
+    woven_in = bag(repaired.where("origin = 'late'").select(HISTORY_TABLE.columns))
+    assert bag(vault.read(HISTORY_TABLE)) == before + woven_in
 
 
 def test_migration_causes_no_false_changes(spark, vault):

@@ -9,7 +9,7 @@ from tests.support import bag, plan_of
 from vaultwright import TRANSACTIONS, settings
 from vaultwright.catalog import ready_made_queries
 from vaultwright.operators.changes import detect_changes
-from vaultwright.operators.skew import prune_to_batch
+from vaultwright.operators.pruning import prune_to_batch
 from vaultwright.plans.ledger import LoadWindow
 from vaultwright.plans.load import window_of
 from vaultwright.plans.transactions import HISTORY_TABLE, TRANSACTION_FEED
@@ -60,13 +60,12 @@ def test_steps_over_one_history_share_one_shuffle(no_broadcasts, sample_dir, nam
     assert shuffles(ready_made_queries()[name](no_broadcasts, sample_dir)) == 1
 
 
-def test_batch_keys_are_broadcast_only_if_counted_and_few(no_broadcasts, sample_dir):
-    spark = no_broadcasts.newSession()
-    spark.conf.set(settings.SMALL_INPUT_BYTES.name, "0")
-    stored = read_table(spark, sample_dir, HISTORY_TABLE)
+def test_small_batch_prunes_a_large_table_before_any_shuffle(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set(settings.SMALL_INPUT_BYTES.name, "0")
+    stored = read_table(session, sample_dir, HISTORY_TABLE)
     batch = stored.where("transactions_sk < '1'")
-    pruned = prune_to_batch(stored, batch, "transactions_sk", batch.count())
+    pruned = prune_to_batch(stored, batch, ["transactions_sk"])
     assert "BroadcastHashJoin" in plan_of(pruned)
-    assert bag(pruned) == bag(batch)
-    assert prune_to_batch(stored, batch, "transactions_sk", None) is stored
-    assert prune_to_batch(stored, batch, "transactions_sk", settings.MAX_BROADCAST_KEYS.default + 1) is stored
+    assert bag(batch) <= bag(pruned) and pruned.count() < 1.1 * batch.count()
+    assert prune_to_batch(stored, batch, ["transactions_sk"], settings.MAX_FILTER_KEYS.default + 1) is stored

@@ -33,7 +33,7 @@ def test_distinct_keys(spark, data_dir, rows):
             for period in (("day", day), ("month", day.replace(day=1)), ("all", None)):
                 periods[period].append(row)
     estimates = queries.approx_distinct_keys(spark, data_dir).collect()
-    assert Counter(estimate[:3] for estimate in estimates) == Counter((*key, len(held)) for key, held in periods.items())
+    assert Counter(row[:3] for row in estimates) == Counter((*key, len(held)) for key, held in periods.items())
     for estimate in estimates:
         for column, count in (("id", estimate.approx_transactions), ("client_id", estimate.approx_clients)):
             assert count == pytest.approx(len({row[column] for row in periods[estimate[:2]]} - {None}), rel=0.03, abs=1)
@@ -52,19 +52,22 @@ def test_arrival_lag(spark, data_dir, rows):
     lags = defaultdict(list)
     for row in rows:
         if row["stamp"]:
-            lags[row["stamp"].date().replace(day=1)].append((row["arrived_at"] - row["stamp"]) // row["stamp"].resolution)
+            lag = row["arrived_at"] - row["stamp"]
+            lags[row["stamp"].date().replace(day=1)].append(lag // lag.resolution)
     quantiles = queries.approx_arrival_lag(spark, data_dir).collect()
     assert len(quantiles) == 5 * len(lags)
     for month, permille, count, lag in quantiles:
         ascending, slack = sorted(lags[month]), 0.0005 * count + 1
         assert count == len(ascending) and lag in ascending
-        assert bisect_left(ascending, lag) + 1 - slack <= count * permille / 1000 <= bisect_right(ascending, lag) + slack
+        first, last = bisect_left(ascending, lag) + 1, bisect_right(ascending, lag)
+        assert first - slack <= count * permille / 1000 <= last + slack
 
 
 def test_new_key_screen(spark, data_dir, rows):
     stored = set(pq.read_table(f"{data_dir}/h_transactions.parquet")["transactions_sk"].to_pylist())
     screened = queries.approx_new_key_screen(spark, data_dir).collect()
-    assert sorted(row[:2] for row in screened) == sorted((key, md5(key)) for key in {row["id"] for row in rows} - {None})
+    ids = {row["id"] for row in rows} - {None}
+    assert sorted(row[:2] for row in screened) == sorted((key, md5(key)) for key in ids)
     verdicts = Counter((row.transactions_sk in stored, row.maybe_stored) for row in screened)
     assert verdicts[True, True] and not verdicts[True, False]
     assert verdicts[False, True] <= 0.01 * len(screened) + 1
@@ -77,7 +80,8 @@ def test_key_filter_is_small_and_screens_without_the_hub(spark, vault):
     files = vault.read(filter_table(hub)).inputFiles()
     assert sum(Path(urlsplit(name).path).stat().st_size for name in files) < 2.5 * 200_000
 
-    screened = screen_keys(vault.snapshot(), hub, spark.range(150_000, 250_000).selectExpr("id", "md5(string(id)) AS key"))
+    half_new = spark.range(150_000, 250_000).selectExpr("id", "md5(string(id)) AS key")
+    screened = screen_keys(vault.snapshot(), hub, half_new)
     assert set(screened.inputFiles()) == set(files)
     verdicts = bag(screened.selectExpr("id < 200000", "maybe_stored"))
     assert verdicts[True, True] == 50_000 and verdicts[False, True] < 150

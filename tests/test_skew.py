@@ -77,7 +77,8 @@ def test_every_step_sees_across_slices(distinct_timeline, rows):
         "known": distinct_timeline.with_last_known("known", "value"),
     }
     for place, (name, step) in enumerate(steps.items(), start=3):
-        assert bag(step.rows.select("key", "time", "value", name)) == Counter((*row[:3], row[place]) for row in expected)
+        found = bag(step.rows.select("key", "time", "value", name))
+        assert found == Counter((*row[:3], row[place]) for row in expected)
 
 
 def test_chained_steps_skip_slices_that_a_filter_emptied(distinct_timeline, rows):

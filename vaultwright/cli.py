@@ -10,14 +10,17 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from vaultwright.catalog import ready_made_queries
 from vaultwright.maintenance import compaction
 from vaultwright.maintenance.archive import archive_satellite
 from vaultwright.maintenance.late_rows import backfill
 from vaultwright.maintenance.migration import migrate_row_hash
+from vaultwright.maintenance.orphans import restore_missing_keys
+from vaultwright.maintenance.retention import purge_deleted
 from vaultwright.maintenance.rollback import roll_back
+from vaultwright.plans.inspection import row_counts
 from vaultwright.plans.ledger import LEDGER
 from vaultwright.plans.load import load_vault
 from vaultwright.plans.tasks import TASKS, TaskRun
@@ -103,6 +106,16 @@ def archive(vault: Vault, args: Namespace) -> None:
     print(archive_satellite(vault, args.model, args.cutoff), "versions archived")
 
 
+def purge(vault: Vault, args: Namespace) -> None:
+    """Remove every row of the records that the source had deleted by a time."""
+    row_counts(purge_deleted(vault, args.model, args.deleted_by), "rows_removed").show(truncate=False)
+
+
+def restore_keys(vault: Vault, args: Namespace) -> None:
+    """Rebuild the missing hub and reference rows of orphaned keys from the feed."""
+    print(restore_missing_keys(vault, args.model.feed.read(vault.spark, args.feed), args.model, args.source))
+
+
 def migrate(vault: Vault, args: Namespace) -> None:
     """Hash the stored history again after the model's tracked columns have changed."""
     print(migrate_row_hash(vault, args.model), "versions hashed again")
@@ -169,6 +182,8 @@ def _parser() -> ArgumentParser:
     command(rollback, modelled, sourced).add_argument("--to", required=True, **time)
     command(compact, modelled).add_argument("what", choices=["satellite", "links", "files"])
     command(archive, modelled).add_argument("--cutoff", required=True, **time)
+    command(purge, modelled).add_argument("--deleted-by", required=True, **time)
+    command(restore_keys, modelled, sourced).add_argument("--feed", required=True, help="a Parquet file or folder")
     command(migrate, modelled)
     command(audit, modelled, delivered).add_argument("what", choices=AUDITS)
     command(unused).add_argument("--keep", type=int, default=1, metavar="VERSIONS")

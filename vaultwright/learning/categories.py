@@ -34,7 +34,8 @@ def train_categories(examples: DataFrame) -> DataFrame:
     ]
     seen = examples.select(F.inline(F.array(*contexts)), "product_category").dropna()
     votes = seen.groupBy(*seen.columns).count().withColumn("rarity", -F.col("count"))
-    favourites = first_per_key(votes, ["level", "doubt", "context"], ["rarity", "product_category"], seen=F.sum("count"))
+    context = ["level", "doubt", "context"]
+    favourites = first_per_key(votes, context, ["rarity", "product_category"], seen=F.sum("count"))
     return favourites.selectExpr("level", "context", "product_category", "-rarity / (seen + doubt) AS confidence")
 
 

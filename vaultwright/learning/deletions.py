@@ -31,8 +31,8 @@ def labelled_inserts(feed: DataFrame, horizon: timedelta) -> DataFrame:
     inserts = feed.where(F.col("operation") == INSERT)
     born = inserts.groupBy("id").agg(F.min("stamp").alias("born"))
     deletes = lookup(feed.where(is_delete("operation")).select("id", "stamp"), born, ["id"], "inner")
-    deleted = deletes.where(F.col("stamp").between(F.col("born"), F.col("born") + F.lit(horizon))).select("id").distinct()
-    flags = deleted.withColumn("was_deleted", F.lit(True))
+    deleted = deletes.where(F.col("stamp").between(F.col("born"), F.col("born") + F.lit(horizon)))
+    flags = deleted.select("id").distinct().withColumn("was_deleted", F.lit(True))
     return first_changes(inserts, TRANSACTIONS, "id").join(flags, "id", "left").fillna({"was_deleted": False})
 
 
@@ -59,7 +59,9 @@ def train_deletions(examples: DataFrame) -> DeletionModel:
 
     # A fixed row order makes the floating-point sums, and so the model, repeatable.
     arranged = examples.repartition(math.ceil(count / ROWS_PER_TRAINING_TASK), "id").sortWithinPartitions("id")
-    learner = LogisticRegression(regParam=PRIOR_PRECISION / count, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
+    learner = LogisticRegression(
+        regParam=PRIOR_PRECISION / count, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+    )
     fitted = learner.fit(_with_features(arranged).withColumn("label", F.col("was_deleted").cast("double")))
     return DeletionModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 

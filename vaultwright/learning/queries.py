@@ -21,7 +21,8 @@ from vaultwright.sources.tables import materialize
 
 def predict_missing_category(spark: SparkSession, data_dir: str, hold_out_every: int = 5) -> DataFrame:
     """A proposed category for every transaction without one, and for a held-out share of the others."""
-    firsts = materialize(first_changes(read_table(spark, data_dir, TRANSACTION_FEED), TRANSACTIONS, "id"), "firsts").rows
+    feed = read_table(spark, data_dir, TRANSACTION_FEED)
+    firsts = materialize(first_changes(feed, TRANSACTIONS, "id").drop("stamp", "date", "client_id"), "firsts").rows
     for_training = F.isnotnull("product_category") & (F.col("id") % hold_out_every != 0)
     model = materialize(train_categories(firsts.where(for_training)), "category_model").rows
     predicted = with_predicted_category(firsts.where(~for_training), model)

@@ -19,7 +19,7 @@ MONTH = "archive_month"
 def archive_table(model: VaultModel) -> Table:
     """The archive of a model's history, with one folder per month of change time."""
     active = model.table(model.history)
-    return Table(f"{active.name}_archive", {**active.types, MONTH: "string"}, partition_by=(MONTH,))
+    return Table(f"{active.name}_archive", {**active.types, MONTH: "string"}, folders_by=(MONTH,))
 
 
 def archive_satellite(vault: Vault, model: VaultModel, cutoff: datetime) -> int:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.model import CHANGE_TIME, ROW_HASH, SRC_SYSTEM, VaultModel
-from vaultwright.operators.mapping import map_changes
+from vaultwright.operators.mapping import map_changes, with_vault_columns
 from vaultwright.operators.merge import take_out_keys
 from vaultwright.operators.ordering import last_per_key, union_all
-from vaultwright.operators.skew import prune_to_batch
+from vaultwright.operators.pruning import prune_to_batch
 from vaultwright.operators.timeline import Timeline
 from vaultwright.plans.ledger import LoadWindow, high_water_mark, record_load
 from vaultwright.plans.load import LoadReport, claim_fingerprint, report_load, window_of
@@ -63,9 +63,10 @@ def load_with_lookback(
 
     with vault.transaction() as transaction:
         claim_fingerprint(transaction, model)
-        read = with_vault_columns(window_of(feed, model, reach), model).select(*model.feed.columns, key, CHANGE_TIME)
+        keyed = with_vault_columns(window_of(feed, model, reach), model).dropna(subset=[key])
+        read = keyed.select(*model.feed.columns, key, CHANGE_TIME)
         read_rows = read.count()
-        stored = prune_to_batch(transaction.read(table).select(key, *place), read, key, read_rows)
+        stored = prune_to_batch(transaction.read(table).select(key, *place), read, [key], read_rows)
         # Of the history before the reach, only each key's last version can be a predecessor.
         earlier = last_per_key(stored.where(LoadWindow(None, reach.begin).holds(CHANGE_TIME)), [key], place)
         neighbours = earlier.unionByName(stored.where(reach.holds(CHANGE_TIME)))

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from vaultwright.functions.times import moment
 from vaultwright.maintenance import archive, compaction, late_rows, migration
+from vaultwright.maintenance.orphans import restore_missing_keys
+from vaultwright.maintenance.retention import purge_deleted
 from vaultwright.maintenance.rollback import roll_back
 from vaultwright.model import ACTION
 from vaultwright.operators.ordering import union_all
-from vaultwright.plans.inspection import keys_and_times, per_run, row_counts, stack
+from vaultwright.plans.inspection import keys_and_times, per_run, row_counts, row_listing, stack
 from vaultwright.plans.ledger import LEDGER, LoadWindow, high_water_mark
 from vaultwright.plans.load import load_vault
 from vaultwright.plans.periods import LOAD_END, MONTH_ENDS
@@ -28,6 +30,7 @@ from vaultwright.plans.transactions import (
     LINK_COLUMNS,
     LINK_HISTORIES,
     TRANSACTION_FEED,
+    TRANSACTION_HUB,
     TRANSACTIONS,
 )
 from vaultwright.sources.folder import read_table, working_vault
@@ -103,3 +106,19 @@ def migrate_row_hash(spark: SparkSession, data_dir: str, end: datetime = LOAD_EN
     report = load_vault(vault, feed, SUBTYPE_TRACKED, DATABASE_SOURCE, end, targets=[HISTORY])
     parts = {"migrated": migrated, "loaded": vault.added(report.version)}
     return union_all(part.read(HISTORY_TABLE).withColumn("origin", F.lit(origin)) for origin, part in parts.items())
+
+
+def purge_deleted_transactions(spark: SparkSession, data_dir: str, deleted_by: datetime = MID_FEBRUARY) -> DataFrame:
+    """The rows kept and removed in each stored table when long-deleted transactions are purged."""
+    targets = [TRANSACTION_HUB, *TRANSACTIONS.links, HISTORY]
+    vault = stored_vault(spark, data_dir, targets)
+    removed = purge_deleted(vault, TRANSACTIONS, deleted_by)
+    kept = row_counts({target.name: vault.read(TRANSACTIONS.table(target)) for target in targets}, "rows_kept")
+    return kept.join(row_counts({target.name: removed[target.name] for target in targets}, "rows_removed"), "target")
+
+
+def restore_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing hub and reference rows that can be rebuilt from the change log, as they were appended."""
+    vault = stored_vault(spark, data_dir)
+    restore_missing_keys(vault, read_table(spark, data_dir, TRANSACTION_FEED), TRANSACTIONS, DATABASE_SOURCE)
+    return row_listing(vault.added(vault.snapshot().version), TRANSACTIONS)

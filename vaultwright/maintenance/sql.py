@@ -9,7 +9,8 @@ from vaultwright.operators.sql import (
     keyed,
     newest,
 )
-from vaultwright.plans.sql import APRIL, JUNE, LINKS, MAY, STORED_TABLES, mark, time_column, union
+from vaultwright.plans.sql import APRIL, JUNE, LINKS, MAY, STORED_TABLES, key_column, mark, time_column, union
+from vaultwright.quality.sql import VAULT_ORPHANS
 
 COMPACT_SATELLITE = f"""
     WITH placed AS (
@@ -20,7 +21,8 @@ COMPACT_SATELLITE = f"""
         QUALIFY transactions_sk IS NULL
             OR row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY transactions_sk ORDER BY place))
     SELECT {SATELLITE_COLUMNS},
-           coalesce(lead(place) OVER (PARTITION BY transactions_sk ORDER BY place) - 1, key_rows) - place AS rows_absorbed
+           coalesce(lead(place) OVER (PARTITION BY transactions_sk ORDER BY place) - 1, key_rows) - place
+               AS rows_absorbed
     FROM kept"""
 
 COMPACT_LINKS = union(
@@ -94,3 +96,29 @@ MIGRATE_ROW_HASH = f"""
     FROM batch LEFT JOIN (SELECT transactions_sk, row_hash AS stored_hash FROM {newest("migrated")})
         USING (transactions_sk)
     QUALIFY row_hash IS DISTINCT FROM coalesce(lag(row_hash) OVER {BY_VERSION}, stored_hash)"""
+
+PURGE_DELETED_TRANSACTIONS = f"""
+    WITH expired AS (
+        SELECT transactions_sk AS expired_sk FROM {newest()}
+        WHERE src_action_type = 'D' AND src_change_dtm <= TIMESTAMP '2024-02-15')""" + union(
+    f"""
+    SELECT '{table}' AS target, count(*) - count(expired_sk) AS rows_kept, count(expired_sk) AS rows_removed
+    FROM {table} LEFT JOIN expired ON transactions_sk = expired_sk"""
+    for table in ("h_transactions", *LINKS, "hs_transactions")
+)
+
+_RESTORED_VALUES = {
+    "h_transactions": "min(transactions_bk)",
+    "h_clients": "min(clients_bk)",
+    "h_categories": "min(categories_bk)",
+    "r_companies": "min(company_name)",
+    "r_transaction_types": "concat(min(subtype), '|', min(transaction_type))",
+}
+
+RESTORE_ORPHAN_KEYS = f"WITH orphans AS ({VAULT_ORPHANS})" + union(
+    f"""
+    SELECT parent_table AS target, missing_key AS hash_key, min(first_dtm) AS change_dtm, {values} || '|PG' AS payload
+    FROM orphans JOIN {keyed()} ON missing_key = {key_column(table)} AND parent_table = '{table}'
+    GROUP BY parent_table, missing_key"""
+    for table, values in _RESTORED_VALUES.items()
+)

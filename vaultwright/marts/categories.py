@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.times import epoch_micros
 from vaultwright.functions.values import is_delete
 from vaultwright.operators.as_of import as_of_join
+from vaultwright.operators.ordering import union_all
 from vaultwright.operators.timeline import Timeline
 
 TEXTS = ("name", "description", "mcc_code")
@@ -27,11 +28,17 @@ def with_category_as_of(feed: DataFrame, category_feed: DataFrame) -> DataFrame:
     exist yet, or 'deleted'.
     """
     changes = _state_changes(category_feed).rows.where(F.isnotnull("state") | F.isnotnull("previous"))
-    status = F.when(F.isnull("state"), "deleted").otherwise("matched")
-    entries = changes.select("id", epoch_micros(F.col("stamp")), _answer(status, F.col("state.name"), F.col("state.mcc_code")))
-    nothing = F.lit(None).cast("string")
-    prologues = changes.select("id").distinct().select("id", F.lit(BEFORE_ALL_TIME), _answer(F.lit("early"), nothing, nothing))
-    history = entries.union(prologues).toDF("key", "time", "value")
+    entries = changes.select(
+        "id",
+        epoch_micros(F.col("stamp")).alias("time"),
+        F.when(F.isnull("state"), "deleted").otherwise("matched").alias("status"),
+        F.col("state.name").alias("category_name"),
+        "state.mcc_code",
+    )
+    prologues = changes.select("id").distinct().withColumns({"time": F.lit(BEFORE_ALL_TIME), "status": F.lit("early")})
+    history = union_all([entries, prologues]).selectExpr(
+        "id AS key", "time", "struct(status, category_name, mcc_code) AS value"
+    )
 
     matched = as_of_join(feed, F.col("product_category"), epoch_micros(F.col("stamp")), history, "category")
     no_key = F.when(F.isnull("product_category") | F.isnull("stamp"), "no_key")
@@ -39,12 +46,9 @@ def with_category_as_of(feed: DataFrame, category_feed: DataFrame) -> DataFrame:
     return matched.select(*feed.columns, "category.category_name", "category.mcc_code", match_status)
 
 
-def _answer(status: Column, name: Column, code: Column) -> Column:
-    return F.struct(status.alias("status"), name.alias("category_name"), code.alias("mcc_code"))
-
-
 def _state_changes(category_feed: DataFrame) -> Timeline:
     """The moments at which a category's ``state`` changes. A delete sets it to null and wins a tie."""
-    rows = category_feed.dropna(subset=["id", "stamp"]).select("id", "stamp", is_delete("operation").alias("gone"), *TEXTS)
+    dated = category_feed.dropna(subset=["id", "stamp"])
+    rows = dated.select("id", "stamp", is_delete("operation").alias("gone"), *TEXTS)
     settled = Timeline.of(rows, ["id"], ["stamp", "gone", *TEXTS]).last_of_runs("stamp")
     return settled.with_columns(state=F.when(~F.col("gone"), F.struct(*TEXTS))).first_of_runs("state")

@@ -76,7 +76,9 @@ def client_category_bridge(tables: Snapshot) -> DataFrame:
         return complete(link).groupBy(*link.hub_keys).agg(F.min(FIRST_LOAD).alias(since))
 
     clients, categories = pairs(CLIENT_LINK, "client_since"), pairs(CATEGORY_LINK, "category_since")
-    paths = salted_join(clients, categories, [KEY], "inner", spread_by=[CLIENT_HUB.key], skewed_like=complete(CLIENT_LINK))
+    paths = salted_join(
+        clients, categories, [KEY], "inner", spread_by=[CLIENT_HUB.key], skewed_like=complete(CLIENT_LINK)
+    )
     linked = F.greatest("client_since", "category_since")
     return paths.groupBy(CLIENT_HUB.key, CATEGORY_HUB.key).agg(
         F.count("*").alias("transaction_count"),

@@ -88,7 +88,8 @@ def category_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes_with_category_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction change with the category name and merchant code that were valid when it was made."""
-    feed = read_table(spark, data_dir, TRANSACTION_FEED).select("id", "stamp", "operation", "amount", "product_category")
+    columns = ["id", "stamp", "operation", "amount", "product_category"]
+    feed = read_table(spark, data_dir, TRANSACTION_FEED).select(*columns)
     return categories.with_category_as_of(feed, read_table(spark, data_dir, CATEGORY_FEED))
 
 

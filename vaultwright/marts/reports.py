@@ -25,9 +25,11 @@ def type_totals(tables: Snapshot) -> DataFrame:
     )
     # A rollup of no rows has no overall row, so it is given one that counts for nothing.
     padded = union_all([per_key, tables.spark.range(1).select(F.lit(0).alias("transactions"))])
-    level = F.when(F.grouping("transaction_type") == 1, "all").when(F.grouping("subtype") == 1, "type").otherwise("subtype")
+    level = F.when(F.grouping("transaction_type") == 1, "all").when(F.grouping("subtype") == 1, "type")
     totals = padded.rollup("transaction_type", "subtype").agg(
-        level.alias("total_level"), total("transactions").alias("transaction_count"), total("amount").alias("amount_sum")
+        level.otherwise("subtype").alias("total_level"),
+        total("transactions").alias("transaction_count"),
+        total("amount").alias("amount_sum"),
     )
     real = totals.where("transaction_count > 0 OR total_level = 'all'")
     return real.select("total_level", "transaction_type", "subtype", "transaction_count", "amount_sum")
@@ -62,10 +64,10 @@ def client_balances(feed: DataFrame) -> DataFrame:
     postings = timeline.with_previous("client_id", "value").rows.select(
         day_of("stamp").alias("change_day"), F.inline(F.array(F.struct("client_id", "value"), reversal))
     )
-    daily = postings.dropna(subset=["client_id"]).groupBy("client_id", "change_day").agg(F.sum("value").alias("net_change"))
+    daily = postings.groupBy("client_id", "change_day").agg(F.sum("value").alias("net_change"))
     # By now even the busiest client has one row per calendar day.
     balance = F.sum("net_change").over(Window.partitionBy("client_id").orderBy("change_day"))
-    return daily.where("net_change != 0").withColumn("balance", balance)
+    return daily.where("client_id IS NOT NULL AND net_change != 0").withColumn("balance", balance)
 
 
 def restated_daily_totals(satellite: DataFrame) -> DataFrame:

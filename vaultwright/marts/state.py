@@ -53,7 +53,8 @@ def current_transactions(tables: Snapshot) -> DataFrame:
         .join(_latest_partner(clients, CLIENT_LINK), KEY, "left")
         .join(_latest_partner(categories, CATEGORY_LINK), KEY, "left")
     )
-    for target, origin in ((CLIENT_HUB, clients), (CATEGORY_HUB, categories), (COMPANIES, satellite), (TYPES, satellite)):
+    origins = {CLIENT_HUB: clients, CATEGORY_HUB: categories, COMPANIES: satellite, TYPES: satellite}
+    for target, origin in origins.items():
         rows = _decode(rows, tables, target, origin)
     keys = [KEY, *(hub.business_key for hub in TRANSACTIONS.hubs)]
     return rows.select(*keys, "company_name", "transaction_type", "subtype", "amount", "transaction_dtm", CHANGE_TIME)
@@ -74,7 +75,8 @@ def snapshot_diff(satellite: DataFrame, old: datetime, new: datetime) -> DataFra
         return F.max(F.when(F.col(CHANGE_TIME) <= moment(when), F.struct(*TRANSACTIONS.version_order)))
 
     def state(side: str) -> Column:
-        return F.when(F.isnotnull(side) & ~is_delete(f"{side}.{ACTION}"), F.struct(*(f"{side}.{name}" for name in HISTORY.attributes)))
+        is_live = F.isnotnull(side) & ~is_delete(f"{side}.{ACTION}")
+        return F.when(is_live, F.struct(*(f"{side}.{name}" for name in HISTORY.attributes)))
 
     known = satellite.where(F.isnotnull(KEY) & (F.col(CHANGE_TIME) <= moment(max(old, new))))
     versions = known.groupBy(KEY).agg(last_version(old).alias("old"), last_version(new).alias("new"))

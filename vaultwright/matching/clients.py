@@ -16,7 +16,8 @@ def transfer_groups(feed: DataFrame) -> DataFrame:
     edges = star_edges(feed.select("id", "client_id").dropna(), ["id"], "client_id")
     members = connected_components(edges).toDF("client_id", "component")
     groups = members.groupBy("component").agg(F.min("client_id").alias("least"), F.count("*").alias("size"))
-    clients = feed.select("client_id").dropna().distinct().join(lookup(members, groups, ["component"]), "client_id", "left")
+    connected = lookup(members, groups, ["component"])
+    clients = feed.select("client_id").dropna().distinct().join(connected, "client_id", "left")
     return clients.selectExpr("client_id", "coalesce(least, client_id) AS group_id", "coalesce(size, 1) AS group_size")
 
 

@@ -176,7 +176,8 @@ class VaultModel:
         lookups = [column for table in self.references for column in (table.key, *table.hashed, *table.attributes)]
         attributes = [column for table in self.satellites for column in table.attributes if column not in lookups]
         links = [link.key for link in self.links]
-        return self.table_of(self.mapped_stage, hubs[:2] + self._change_columns + hubs[2:] + links + attributes + lookups)
+        columns = [*hubs[:2], *self._change_columns, *hubs[2:], *links, *attributes, *lookups]
+        return self.table_of(self.mapped_stage, columns)
 
     @property
     def change_order(self) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vaultwright.model import CHANGE_TIME, ROW_HASH, VaultModel
 from vaultwright.operators.mapping import map_changes, with_row_hash, with_vault_columns
 from vaultwright.operators.ordering import first_per_key, last_per_key
-from vaultwright.operators.skew import prune_to_batch
+from vaultwright.operators.pruning import prune_to_batch
 from vaultwright.operators.timeline import Timeline
 from vaultwright.runtime import spread
 
@@ -52,6 +52,14 @@ def version_timeline(satellite: DataFrame, model: VaultModel, copies: str | None
     return Timeline.of(satellite.where(F.col(key).isNotNull()), [key], model.version_order, copies)
 
 
+def ranked_versions(satellite: DataFrame, model: VaultModel) -> DataFrame:
+    """The distinct versions of every non-null key with their ``version_rank``, which is 1 for the newest."""
+    key = model.history.key
+    totals = satellite.distinct().groupBy(key).agg(F.count("*").alias("_versions"))
+    numbered = version_timeline(satellite, model).first_of_runs(*model.version_order).numbered("_number")
+    return numbered.lookup(totals).rows.selectExpr(*satellite.columns, "_versions - _number + 1 AS version_rank")
+
+
 def compare_with_history(
     batch: DataFrame, satellite: DataFrame, model: VaultModel, batch_rows: int | None = None
 ) -> DataFrame:
@@ -63,8 +71,8 @@ def compare_with_history(
     key = model.history.key
     # The other keys are derived afterwards, so they aren't shuffled, nor computed for dropped rows.
     keyed = with_vault_columns(batch, model).select(*model.feed.columns, key)
-    stored = prune_to_batch(satellite, keyed, key, batch_rows)
-    order = list(dict.fromkeys([CHANGE_TIME, model.sequence or ROW_HASH, ROW_HASH]))
+    order = [CHANGE_TIME, *filter(None, [model.sequence]), ROW_HASH]
+    stored = prune_to_batch(satellite.select(key, *order), keyed, [key], batch_rows)
     latest = last_per_key(stored, [key], order).select(key, F.col(ROW_HASH).alias("_stored_hash"))
 
     fingerprint = partial(with_row_hash, model=model)

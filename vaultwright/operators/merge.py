@@ -7,11 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.operators.skew import join_to_batch
+from vaultwright.operators.pruning import join_to_batch
 from vaultwright.sources.tables import Table, Written, materialize
 from vaultwright.sources.vault import Transaction
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that aren't among ``seen``. Unlike EXCEPT, this merges copies before it shuffles."""
+    flagged = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    return flagged.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+
+
 def take_out_keys(
     transaction: Transaction, table: Table, batch: Written, key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from vaultwright.model import ROW_HASH
 from vaultwright.operators import mapping
-from vaultwright.operators.changes import change_timeline, latest_versions
-from vaultwright.plans.transactions import DATABASE_SOURCE, DELIVERED_FEED, HISTORY_TABLE, TRANSACTION_FEED, TRANSACTIONS
+from vaultwright.operators.changes import change_timeline, latest_versions, ranked_versions
+from vaultwright.plans.transactions import (
+    DATABASE_SOURCE,
+    DELIVERED_FEED,
+    HISTORY_TABLE,
+    TRANSACTION_FEED,
+    TRANSACTIONS,
+)
 from vaultwright.runtime import spread
 from vaultwright.sources.folder import read_table
 
@@ -52,3 +58,8 @@ def changes_all_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current satellite row of every transaction, deletes included, and how many rows it has."""
     return latest_versions(read_table(spark, data_dir, HISTORY_TABLE), TRANSACTIONS, version_count=F.count("*"))
+
+
+def version_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's distinct stored versions, numbered back from the current one."""
+    return ranked_versions(read_table(spark, data_dir, HISTORY_TABLE), TRANSACTIONS)

@@ -14,13 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.runtime import estimated_bytes, is_small, shuffle_width, will_broadcast
-from vaultwright.settings import MAX_BROADCAST_KEYS, MIN_SLICE_ROWS, SMALL_INPUT_BYTES
+from vaultwright.runtime import is_small, shuffle_width, will_broadcast
+from vaultwright.settings import MIN_SLICE_ROWS
 
 SAMPLES_PER_SLICE = 40
 SAMPLE_SEED = 1
 SLICES_PER_PARTITION = 4
-HASH_KEY_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -104,24 +103,3 @@ def salted_join(
     if will_broadcast(other):
         return rows.join(other, list(key), how)
     return HotKeys.of(skewed_like, key).salted_join(rows, other, how, spread_by)
-
-
-def join_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str, batch_rows: int) -> DataFrame:
-    """Join a large table to a counted batch with one row per key, by broadcast if the count allows."""
-    if batch_rows <= MAX_BROADCAST_KEYS.get(stored.sparkSession):
-        return stored.join(F.broadcast(batch), list(key), how)
-    return lookup(stored, batch, key, how)
-
-
-def prune_to_batch(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int | None) -> DataFrame:
-    """Shrink a stored table before it is joined to a batch, where that spares it the shuffle.
-
-    If the batch is counted, few enough to broadcast and small beside the table, only stored rows
-    with one of its keys leave the scan. Otherwise the table is returned whole.
-    """
-    spark = stored.sparkSession
-    if batch_rows is None or batch_rows > MAX_BROADCAST_KEYS.get(spark):
-        return stored
-    if estimated_bytes(stored) <= max(SMALL_INPUT_BYTES.get(spark), batch_rows * HASH_KEY_BYTES):
-        return stored
-    return stored.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")

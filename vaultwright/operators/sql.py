@@ -97,3 +97,7 @@ CHANGES_ALL_ATTRIBUTES = f"""
 LATEST_VERSION = f"""
     SELECT {SATELLITE_COLUMNS}, version_count
     FROM {newest("(SELECT *, count(*) OVER (PARTITION BY transactions_sk) AS version_count FROM hs_transactions)")}"""
+
+VERSION_RANK = f"""
+    SELECT *, row_number() OVER (PARTITION BY transactions_sk ORDER BY {descending(VERSION_ORDER)}) AS version_rank
+    FROM (SELECT DISTINCT * FROM hs_transactions WHERE transactions_sk IS NOT NULL)"""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.model import CHANGE_TIME, FIRST_LOAD, SRC_SYSTEM, Hub, Link, Reference, Satellite, Target
-from vaultwright.operators.skew import lookup, prune_to_batch
+from vaultwright.operators.pruning import prune_to_batch
+from vaultwright.operators.skew import lookup
 from vaultwright.runtime import will_broadcast
 
 
@@ -54,7 +55,7 @@ def rows_to_add(delta: DataFrame, stored: DataFrame, target: Target, delta_rows:
     """What the delta of one source system adds to a table. A satellite takes every change."""
     if isinstance(target, Satellite):
         return delta
-    stored = prune_to_batch(stored.select(target.key), delta, target.key, delta_rows)
+    stored = prune_to_batch(stored.select(target.key), delta, [target.key], delta_rows)
     match target:
         case Hub():
             return hub_rows(delta, stored, target)

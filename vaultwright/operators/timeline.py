@@ -56,7 +56,7 @@ class Timeline:
         if not hot_keys:
             return cls(tuple(order), hot_keys, single(derive(rows.repartition(*key))), None)
         ordinary, hot = rows.where(~hot_keys.matches), rows.where(hot_keys.matches)
-        cuts = _Cuts.sampled(derive(hot), hot_keys, order)
+        cuts = _Cuts.sampled(hot, derive, hot_keys, order)
         sliced = cuts.apply(derive(merged(hot) if cuts.repeat else single(hot)))
         # One key's rows compress so well that adaptive execution, given the choice, would gather them again.
         sliced = sliced.repartition(shuffle_width(rows.sparkSession), SLICE, *key)
@@ -182,12 +182,15 @@ class _Cuts:
     repeat: bool
 
     @classmethod
-    def sampled(cls, hot: DataFrame, hot_keys: HotKeys, order: Sequence[str]) -> _Cuts:
+    def sampled(
+        cls, hot: DataFrame, derive: Callable[[DataFrame], DataFrame], hot_keys: HotKeys, order: Sequence[str]
+    ) -> _Cuts:
         """Choose the cuts from a fixed number of samples per slice. They ``repeat`` if one row fills a slice."""
-        place, fraction = F.struct(*order), min(1.0, SAMPLES_PER_SLICE / hot_keys.slice_rows)
-        sample = hot.select(hot_keys.digest.alias("_digest"), place.alias("cut")).sample(fraction, SAMPLE_SEED)
-        ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("_digest").orderBy("cut")))
-        chosen = ranked.where(F.col("rank") % int(hot_keys.slice_rows * fraction) == 0).groupBy("_digest", "cut").count()
+        place, per_slice = F.struct(*order), min(SAMPLES_PER_SLICE, int(hot_keys.slice_rows))
+        sample = derive(hot.sample(per_slice / hot_keys.slice_rows, SAMPLE_SEED))
+        places = sample.select(hot_keys.digest.alias("_digest"), place.alias("cut"))
+        ranked = places.withColumn("rank", F.row_number().over(Window.partitionBy("_digest").orderBy("cut")))
+        chosen = ranked.where(F.col("rank") % per_slice == 0).groupBy("_digest", "cut").count()
         fixed = chosen.toArrow()
         repeat = max(fixed["count"].to_pylist(), default=1) > 1
         return cls(hot_keys.digest, place, hot.sparkSession.createDataFrame(fixed, chosen.schema), len(fixed), repeat)

@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 RAW_STAGE, DELTA = "raw_stage", "delta"
 
+Feed = DataFrame | SourceTable
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -75,9 +77,7 @@ def window_of(feed: DataFrame, model: VaultModel, window: LoadWindow) -> DataFra
     return model.feed.conform(feed).where(window.holds(model.change_time))
 
 
-def stage_window(
-    transaction: Transaction, feed: DataFrame | SourceTable, model: VaultModel, window: LoadWindow
-) -> Written:
+def stage_window(transaction: Transaction, feed: Feed, model: VaultModel, window: LoadWindow) -> Written:
     """Replace the raw stage with one window of the feed, measuring its ``latest`` change time.
 
     This is the only time that a load reads its source.
@@ -122,7 +122,7 @@ def append_targets(
 
 def load_vault(
     vault: Vault,
-    feed: DataFrame | SourceTable,
+    feed: Feed,
     model: VaultModel,
     src_system: str,
     end: datetime | None = None,

@@ -157,7 +157,7 @@ def load_hub_satellite(spark: SparkSession, data_dir: str, end: datetime = LOAD_
 
 
 def _load_only(spark: SparkSession, data_dir: str, targets: Sequence[Target], end: datetime) -> Snapshot:
-    vault = stored_vault(spark, data_dir, [HISTORY, *targets])
+    vault = stored_vault(spark, data_dir, list({HISTORY, *targets}))
     feed = read_table(spark, data_dir, TRANSACTION_FEED)
     return vault.added(load.load_targets(vault, feed, TRANSACTIONS, DATABASE_SOURCE, targets, end).version)
 
@@ -174,6 +174,11 @@ def load_links(spark: SparkSession, data_dir: str, end: datetime = LOAD_END) ->
     return stack_alike(added, TRANSACTIONS, TRANSACTIONS.links, LINK_COLUMNS)
 
 
+def sat_transactions(spark: SparkSession, data_dir: str, end: datetime = LOAD_END) -> DataFrame:
+    """The versions that the next window adds to the transaction satellite: one per real change."""
+    return _load_only(spark, data_dir, [HISTORY], end).read(HISTORY_TABLE)
+
+
 def load_link_satellites(spark: SparkSession, data_dir: str, end: datetime = LOAD_END) -> DataFrame:
     """The next window's real changes, as recorded under their client link and their category link."""
     added = _load_only(spark, data_dir, LINK_HISTORIES, end)
@@ -220,7 +225,8 @@ def load_category_model(
     reports = [load.load_vault(vault, feed, CATEGORIES, DATABASE_SOURCE, end) for end in ends]
     versions = per_run(vault, reports, lambda added: added.read(history).drop(SRC_SYSTEM), "load_no")
     new_keys = per_run(vault, reports, lambda added: added.read(hub).select(CATEGORY_HUB.key), "added_by")
-    return lookup(versions, new_keys, [CATEGORY_HUB.key]).withColumn("is_new_key", F.isnotnull("added_by")).drop("added_by")
+    marked = lookup(versions, new_keys, [CATEGORY_HUB.key])
+    return marked.select(*versions.columns, F.isnotnull("added_by").alias("is_new_key"))
 
 
 def _load_in_two(vault: Vault, feed: DataFrame, model: VaultModel, cut: datetime) -> list[load.LoadReport]:

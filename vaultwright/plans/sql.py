@@ -17,7 +17,10 @@ from vaultwright.sources.sql import SCAN_CSV_CHANGES, SCAN_JSON_CHANGES
 
 APRIL, MAY, JUNE = "TIMESTAMP '2024-04-01'", "TIMESTAMP '2024-05-01'", "TIMESTAMP '2024-06-01'"
 
-HUBS = {f"h_{name}": f"{name}_sk, {name}_bk, src_system, first_load_dtm" for name in ("transactions", "clients", "categories")}
+HUBS = {
+    f"h_{name}": f"{name}_sk, {name}_bk, src_system, first_load_dtm"
+    for name in ("transactions", "clients", "categories")
+}
 LINKS = {
     f"l_transactions_{name}": f"transactions_{name}_sk, transactions_sk, {name}_sk, src_system, first_load_dtm"
     for name in ("clients", "categories")
@@ -76,7 +79,8 @@ def _new_rows(table: str, n: int) -> str:
 def _load(n: int, feed: str, end: str, src_system: str) -> list[str]:
     steps = [
         f"window_{n} AS (SELECT greatest(w.begin_dtm, w.end_dtm) AS begin_dtm, {end} AS end_dtm FROM window_{n - 1} w)",
-        f"raw_stage_{n} AS (SELECT {FEED_COLUMNS} FROM {feed} JOIN window_{n} ON stamp > begin_dtm AND stamp <= end_dtm)",
+        f"""raw_stage_{n} AS (
+            SELECT {FEED_COLUMNS} FROM {feed} JOIN window_{n} ON stamp > begin_dtm AND stamp <= end_dtm)""",
         f"changes_{n} AS MATERIALIZED {real_changes(keyed(f'raw_stage_{n}', src_system))}",
         f"""delta_{n} AS MATERIALIZED (
             SELECT c.*, stamp AS first_load_dtm FROM changes_{n} c
@@ -190,6 +194,8 @@ LOAD_LINKS = f"{loads(JUNE)} {_stacked(LINKS, 'link_sk, transactions_sk, other_s
 
 LOAD_LINK_SATELLITES = f"{loads(JUNE)} {_stacked(LINK_SATELLITES, 'link_sk')}"
 
+SAT_TRANSACTIONS = f"{loads(JUNE)} SELECT * FROM new_hs_transactions_1"
+
 REF_COMPANIES = f"{loads(JUNE)} SELECT * FROM new_r_companies_1"
 
 REF_TRANSACTION_TYPES = f"{loads(JUNE)} SELECT * FROM new_r_transaction_types_1"

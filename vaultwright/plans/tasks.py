@@ -6,10 +6,17 @@ import uuid
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from vaultwright.plans.ledger import LoadWindow, next_window, record_load
-from vaultwright.plans.load import DELTA, RAW_STAGE, LoadReport, append_targets, report_load, stage_delta, stage_window
+from vaultwright.plans.load import (
+    DELTA,
+    RAW_STAGE,
+    Feed,
+    LoadReport,
+    append_targets,
+    report_load,
+    stage_delta,
+    stage_window,
+)
 from vaultwright.plans.transactions import (
     CATEGORY_HUB,
     CLIENT_HUB,
@@ -19,7 +26,6 @@ from vaultwright.plans.transactions import (
     TRANSACTIONS,
 )
 from vaultwright.runtime import concurrently
-from vaultwright.sources.database import SourceTable
 from vaultwright.sources.vault import RESERVED_BY, Vault
 
 TASKS = {
@@ -55,7 +61,7 @@ class TaskRun:
         self.window = LoadWindow(*map(datetime.fromisoformat, notes[RUN_NOTE]["window"]))
 
     @classmethod
-    def start(cls, vault: Vault, feed: DataFrame | SourceTable, src_system: str, end: datetime | None = None) -> TaskRun:
+    def start(cls, vault: Vault, feed: Feed, src_system: str, end: datetime | None = None) -> TaskRun:
         """Stage the next window and reserve the vault. Refused while another run is active."""
         with vault.transaction() as transaction:
             window = next_window(transaction, TRANSACTIONS.name, src_system, end)
@@ -108,7 +114,7 @@ class TaskRun:
         return f"_runs/{self.run_id}/{name}.json"
 
 
-def run_all_tasks(vault: Vault, feed: DataFrame | SourceTable, src_system: str, end: datetime | None = None) -> LoadReport:
+def run_all_tasks(vault: Vault, feed: Feed, src_system: str, end: datetime | None = None) -> LoadReport:
     """A whole run in this process, with the tasks side by side. If one fails, nothing is loaded."""
     run = TaskRun.start(vault, feed, src_system, end)
     try:

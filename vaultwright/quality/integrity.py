@@ -72,14 +72,19 @@ def ledger_continuity(tables: Snapshot, model: VaultModel) -> DataFrame:
     earlier = feed.orderBy("begin_dtm", "end_dtm").rowsBetween(Window.unboundedPreceding, -1)
     begin, reached = F.col("begin_dtm"), F.max("end_dtm").over(earlier)
     continuity = (
-        F.when(begin == reached, "contiguous").when(begin > reached, "gap").when(begin < reached, "overlap").otherwise("first")
+        F.when(begin == reached, "contiguous")
+        .when(begin > reached, "gap")
+        .when(begin < reached, "overlap")
+        .otherwise("first")
     )
     audited = loads.withColumns({"continuity": continuity, "is_mark": F.col("end_dtm") == F.max("end_dtm").over(feed)})
 
     counted, so_far = audited, _versions_up_to_bounds(tables, model)
     for side in ("begin", "end"):
-        counted = counted.join(so_far.toDF(SRC_SYSTEM, f"{side}_dtm", f"by_{side}"), [SRC_SYSTEM, f"{side}_dtm"], "left")
-    inside = F.when(F.col("table_name") == model.name, F.greatest(F.col("by_end") - F.col("by_begin"), F.lit(0)))
+        bound = [SRC_SYSTEM, f"{side}_dtm"]
+        counted = counted.join(so_far.toDF(*bound, f"by_{side}"), bound, "left")
+    between = F.greatest(F.col("by_end") - F.coalesce("by_begin", F.lit(0)), F.lit(0))
+    inside = F.when(F.col("table_name") == model.name, between)
     return counted.select(*audited.columns, inside.alias("satellite_rows"))
 
 

@@ -7,8 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright.plans.ledger import LEDGER, is_load_of, next_window
+from vaultwright.plans.load import load_vault
 from vaultwright.plans.periods import LOAD_END
-from vaultwright.plans.stored import stored_snapshot
+from vaultwright.plans.stored import stored_snapshot, stored_vault
 from vaultwright.plans.transactions import (
     DATABASE_SOURCE,
     DELIVERED_FEED,
@@ -65,6 +66,13 @@ def type_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.type_key_collisions(read_table(spark, data_dir, TRANSACTION_FEED), stored_snapshot(spark, data_dir))
 
 
+def vault_source_drift(spark: SparkSession, data_dir: str, end: datetime = LOAD_END) -> DataFrame:
+    """An end-to-end check: load the next window, then list where the vault disagrees with that window's log."""
+    vault, changes = stored_vault(spark, data_dir), read_table(spark, data_dir, TRANSACTION_FEED)
+    load_vault(vault, changes, TRANSACTIONS, DATABASE_SOURCE, end)
+    return losses.drift_from_source(vault.snapshot(), vault.read(TRANSACTION_FEED))
+
+
 def vault_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the satellite and the links use but no hub or reference table holds."""
     return integrity.orphans(stored_snapshot(spark, data_dir), TRANSACTIONS)

@@ -1,7 +1,17 @@
 """The audits in DuckDB SQL, against which the tests check them."""
 
-from vaultwright.operators.sql import BY_CHANGE, CHANGE_ORDER, FEED_COLUMNS, IDENTIFIED_CHANGES, ascending, keyed, newest
-from vaultwright.plans.sql import JUNE, key_column, mark, time_column, union
+from vaultwright.marts.sql import CURRENT_TRANSACTIONS
+from vaultwright.operators.sql import (
+    BY_CHANGE,
+    CHANGE_ORDER,
+    FEED_COLUMNS,
+    IDENTIFIED_CHANGES,
+    ascending,
+    descending,
+    keyed,
+    newest,
+)
+from vaultwright.plans.sql import JUNE, STORED_TABLES, key_column, loads, mark, time_column, union
 
 FEED_PROFILE = union(
     f"""
@@ -130,3 +140,23 @@ LEDGER_CONTINUITY = """
     FROM (SELECT *, max(end_dtm) OVER (PARTITION BY table_name, src_system ORDER BY begin_dtm, end_dtm
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
           FROM (SELECT *, count(*) AS copies FROM t_loads GROUP BY ALL)) entry"""
+
+_COMPARED = ("clients_bk", "categories_bk", "company_name", "transaction_type", "subtype", "amount", "transaction_dtm")
+_DIFFERENCES = union(
+    f"SELECT id, '{name}', logged.{name}::VARCHAR, held.{name}::VARCHAR FROM pairs WHERE in_source AND in_vault"
+    for name in _COMPARED
+)
+
+VAULT_SOURCE_DRIFT = f"""{loads(JUNE)},
+    held AS (WITH {", ".join(f"{table} AS (FROM {table}_1)" for table in STORED_TABLES)} {CURRENT_TRANSACTIONS}),
+    logged AS (
+        SELECT * FROM {keyed("raw_stage_1")} WHERE id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY {descending(CHANGE_ORDER)}) = 1),
+    pairs AS MATERIALIZED (
+        SELECT id, logged, held, operation IS DISTINCT FROM 'D' AS in_source,
+               held.transactions_sk IS NOT NULL AS in_vault
+        FROM logged LEFT JOIN held USING (transactions_sk))
+    SELECT * FROM (
+        SELECT id, 'is_live' AS attribute_name, in_source::VARCHAR AS source_value, in_vault::VARCHAR AS vault_value
+        FROM pairs UNION ALL {_DIFFERENCES})
+    WHERE source_value IS DISTINCT FROM vault_value"""

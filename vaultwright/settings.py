@@ -27,5 +27,11 @@ SMALL_INPUT_BYTES = Setting("spark.vaultwright.smallInputBytes", 8 << 20)
 # The most keys that a batch may hold for them to be broadcast to the scan of a stored table.
 MAX_BROADCAST_KEYS = Setting("spark.vaultwright.maxBroadcastKeys", 1_000_000)
 
+# The most keys that a batch may hold for a Bloom filter of them, at 2 to 3 bytes each, to be broadcast instead.
+MAX_FILTER_KEYS = Setting("spark.vaultwright.maxFilterKeys", 100_000_000)
+
+# Such a filter is built only for a stored table of at least this many bytes per row of the batch.
+MIN_FILTERED_BYTES_PER_KEY = Setting("spark.vaultwright.minFilteredBytesPerKey", 32)
+
 # The greatest measured size of a history that an as-of join broadcasts.
 MAX_BROADCAST_BYTES = Setting("spark.vaultwright.maxBroadcastBytes", 32 << 20)

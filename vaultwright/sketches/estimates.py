@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.hashing import as_text
@@ -35,11 +35,12 @@ def distinct_keys_by_period(daily: DataFrame) -> DataFrame:
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name, kind in daily.dtypes if kind == "binary"
     ]
-    periods = {"day": [F.col("day").alias("period_start")], "month": [F.trunc("day", "month").alias("period_start")], "all": []}
-    return union_all(
-        daily.groupBy(*period).agg(total("row_count").alias("row_count"), *estimates).select(F.lit(grain).alias("grain"), "*")
-        for grain, period in periods.items()
-    )
+
+    def at_grain(grain: str, *period: Column) -> DataFrame:
+        totals = daily.groupBy(*(start.alias("period_start") for start in period))
+        return totals.agg(total("row_count").alias("row_count"), *estimates).select(F.lit(grain).alias("grain"), "*")
+
+    return union_all([at_grain("day", F.col("day")), at_grain("month", F.trunc("day", "month")), at_grain("all")])
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -48,8 +49,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     Each task sketches its own rows, and the sketches are merged in two levels so that no task gets them all.
     """
     tracked, reported = math.ceil(8 * FREQUENT_ITEMS_ERROR / share), math.ceil(2 / share)
-    texts = rows.select(*(as_text(column).alias(column) for column in columns)).unpivot([], columns, "column_name", "value")
-    partial = texts.groupBy("column_name", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
+    texts = rows.select(*(as_text(column).alias(column) for column in columns))
+    values = texts.unpivot([], columns, "column_name", "value")
+    partial = values.groupBy("column_name", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
         F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
     merged = partial.groupBy("column_name").agg(
@@ -67,5 +69,6 @@ def arrival_lag_quantiles(feed: DataFrame, time: str, arrival: str, permilles: S
         F.count("*").alias("row_count"),
         F.percentile_approx(lag, [permille / 1000 for permille in permilles], QUANTILE_ACCURACY).alias("lags"),
     )
-    quantiles = months.select("*", F.inline(F.arrays_zip(F.lit(list(permilles)), "lags")).alias("permille", "lag_micros"))
+    labelled = F.arrays_zip(F.lit(list(permilles)), "lags")
+    quantiles = months.select("*", F.inline(labelled).alias("permille", "lag_micros"))
     return quantiles.select("month_start", "permille", "row_count", "lag_micros")

@@ -1,58 +1,30 @@
-"""A Bloom filter of a hub's keys, kept as a table so that it can be any size.
-
-It is a split-block filter (Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom
-Filters"): a key picks one block, a table row, and sets one bit in each of the block's words.
-Building it is an aggregation and asking it is a join; nothing is ever gathered in one place.
-"""
+"""A stored Bloom filter of a hub's keys, which spares surely new keys the lookup in the hub."""
 
 from __future__ import annotations
 
-import math
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from vaultwright.operators.bloom import BLOCK_TYPES, BloomFilter
 from vaultwright.sources.tables import Table
 from vaultwright.sources.vault import Snapshot, Vault
 
-# 32 keys in 512 bits: a little over 2 bytes per key, and about 1 false alarm in 1,000.
-WORDS = [f"word_{number}" for number in range(8)]
-KEYS_PER_BLOCK = 32
-BITS_PER_WORD_ADDRESS = 6
-
 
 def filter_table(hub: Table) -> Table:
-    return Table(f"{hub.name}_key_filter", {"block": "bigint", **dict.fromkeys(WORDS, "bigint")})
+    return Table(f"{hub.name}_key_filter", BLOCK_TYPES)
 
 
 def build_key_filter(vault: Vault, hub: Table) -> None:
-    """Write the summary of a hub's keys, sized by its number of rows."""
-    key, summary = hub.columns[0], filter_table(hub)
+    """Write the summary of a hub's keys, at a little over 2 bytes per hub row."""
+    key, summary = hub.columns[:1], filter_table(hub)
     with vault.transaction() as transaction:
         stored = transaction.read(hub)
-        blocks = math.ceil((stored.count() + 1) / KEYS_PER_BLOCK)
-        words = [F.bit_or(bit).alias(word) for word, bit in _bits(key).items()]
-        transaction.replace(summary, stored.dropna(subset=[key]).groupBy(_block(key, blocks)).agg(*words))
-        transaction.notes[summary.name] = blocks
+        bloom = BloomFilter.sized_for(key, stored.count())
+        transaction.replace(summary, bloom.build(stored.dropna(subset=key)))
+        transaction.notes[summary.name] = bloom.blocks
 
 
 def screen_keys(tables: Snapshot, hub: Table, keys: DataFrame) -> DataFrame:
     """Add ``maybe_stored`` to distinct keys, reading only the summary. False means that the hub lacked the key."""
-    key, summary = hub.columns[0], filter_table(hub)
-    placed = keys.select("*", _block(key, tables.notes[summary.name])).join(tables.read(summary), "block", "left")
-    all_set = reduce(operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items()))
-    return placed.select(*keys.columns, F.coalesce(all_set, F.lit(False)).alias("maybe_stored"))
-
-
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
-
-
-def _bits(key: str) -> dict[str, Column]:
-    # Successive six-bit pieces of a second hash say which bit of each word is the key's.
-    return {
-        word: F.expr(f"shiftleft(1L, int(shiftright(xxhash64('bits', `{key}`), {BITS_PER_WORD_ADDRESS * place}) & 63))")
-        for place, word in enumerate(WORDS)
-    }
+    summary = filter_table(hub)
+    bloom = BloomFilter(hub.columns[:1], tables.notes[summary.name])
+    return bloom.probe(keys, tables.read(summary), "maybe_stored")

@@ -31,7 +31,8 @@ def approx_arrival_lag(
     spark: SparkSession, data_dir: str, permilles: Sequence[int] = (500, 900, 950, 990, 999)
 ) -> DataFrame:
     """Monthly quantiles of the delay between a change and its arrival, which tell how far loads must look back."""
-    return estimates.arrival_lag_quantiles(read_table(spark, data_dir, DELIVERED_FEED), "stamp", "arrived_at", permilles)
+    feed = read_table(spark, data_dir, DELIVERED_FEED)
+    return estimates.arrival_lag_quantiles(feed, "stamp", "arrived_at", permilles)
 
 
 def approx_new_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ class SourceTable:
     connections: int = 8
     log_starts: datetime = datetime.min
 
-    def read_window(self, spark: SparkSession, feed: Table, time: str, begin: datetime | None, end: datetime) -> DataFrame:
+    def read_window(
+        self, spark: SparkSession, feed: Table, time: str, begin: datetime | None, end: datetime
+    ) -> DataFrame:
         """The rows with ``begin < time <= end``, each connection fetching its own stretch of time."""
         begin = begin or datetime.min
         busy_from = min(max(begin, self.log_starts), end)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,15 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and its columns' SQL types, in table order."""
+    """A table's name and its columns' SQL types, in table order.
+
+    Rows are written to one folder per value of ``folders_by``. The files keep those columns too, so
+    any set of them can be read without regard to where they lie.
+    """
 
     name: str
     types: Mapping[str, str]
-    partition_by: tuple[str, ...] = ()
+    folders_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -52,14 +56,10 @@ class Table:
         return self.conform(spark.read.parquet(path))
 
     def read_unchecked(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """Read files that are known to hold the declared columns. No paths make an empty table."""
+        """Read files and folders that are known to hold the declared columns. No paths make an empty table."""
         if not paths:
             return self.empty(spark)
-        reader = spark.read.schema(self.ddl)
-        if not self.partition_by:
-            return reader.parquet(*paths, recursiveFileLookup=True)
-        # Spark discovers partition folders under one root at a time.
-        return reduce(DataFrame.unionByName, map(reader.parquet, paths)).select(*self.columns)
+        return spark.read.schema(self.ddl).parquet(*paths, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession, path: str, **options: object) -> DataFrame:
         """Follow a folder of Parquet files, or a glob, as a stream."""
@@ -86,7 +86,8 @@ def write_table(table: Table, rows: DataFrame, path: str, **measures: Column) ->
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     observed = table.conform(rows).observe(observation, F.count("*").alias("_rows"), *aggregates)
-    observed.write.partitionBy(*table.partition_by).parquet(path)
+    folders = {f"by_{column}": F.col(column) for column in table.folders_by}
+    observed.withColumns(folders).write.partitionBy(*folders).parquet(path)
     measured = dict(observation.get)
     return Written(rows.sparkSession, table, [path], measured.pop("_rows"), measured)
 

@@ -181,17 +181,17 @@ class Transaction(Snapshot):
     def route(self, rows: DataFrame, destination: Column, tables: Sequence[Table]) -> Mapping[str, Written]:
         """Append each row to the table that ``destination`` names, in a single pass over the rows."""
         types = {column: kind for table in tables for column, kind in table.types.items()}
-        partition_by = (DESTINATION, *(column for table in tables for column in table.partition_by))
+        folders_by = (DESTINATION, *(column for table in tables for column in table.folders_by))
         folder = self.new_folder(tables[0].name)
         counts = write_table(
-            Table(tables[0].name, {**types, DESTINATION: "string"}, partition_by),
+            Table(tables[0].name, {**types, DESTINATION: "string"}, folders_by),
             rows.withColumn(DESTINATION, destination),
             folder,
             **{table.name: F.count_if(F.col(DESTINATION) == table.name) for table in tables},
         ).measures
         written = {}
         for table in tables:
-            paths = [f"{folder}/{DESTINATION}={table.name}"] if counts[table.name] else []
+            paths = [f"{folder}/by_{DESTINATION}={table.name}"] if counts[table.name] else []
             self.include(table.name, paths)
             written[table.name] = Written(self.spark, table, paths, counts[table.name], {})
         return written

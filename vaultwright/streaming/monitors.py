@@ -11,21 +11,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vaultwright.functions.times import MICROSECOND, epoch_micros, hour_start, micros_between
 from vaultwright.functions.values import DELETE, INSERT, UPDATE
-from vaultwright.operators.merge import merge_by_key
-from vaultwright.operators.skew import prune_to_batch, salted_join
+from vaultwright.operators.merge import merge_by_key, unseen_rows
+from vaultwright.operators.pruning import prune_to_batch
+from vaultwright.operators.skew import salted_join
 from vaultwright.runtime import concurrently
 from vaultwright.sources.tables import Table, Written
 from vaultwright.sources.vault import Transaction, Vault
 from vaultwright.streaming.sink import into_vault
 
-HOUR_MEASURES = ("change", "insert", "update", "delete", "other", "delayed")
 HOURLY_CHANGES = Table(
     "hourly_changes",
-    {"hour_start": "timestamp_ntz", **{f"{name}_count": "bigint" for name in HOUR_MEASURES}, "max_lag_micros": "bigint"},
+    {
+        "hour_start": "timestamp_ntz",
+        **{f"{name}_count": "bigint" for name in ("change", "insert", "update", "delete", "other", "delayed")},
+        "max_lag_micros": "bigint",
+    },
 )
 
-SEEN_INSERTS = Table("quick_deletes_inserts", {"id": "bigint", "stamp": "timestamp_ntz", "client_id": "bigint", "amount": "int"})
 SEEN_DELETES = Table("quick_deletes_deletes", {"id": "bigint", "stamp": "timestamp_ntz"})
+SEEN_INSERTS = Table("quick_deletes_inserts", {**SEEN_DELETES.types, "client_id": "bigint", "amount": "int"})
 QUICK_DELETES = Table(
     "quick_deletes",
     {
@@ -68,7 +72,8 @@ def detect_quick_deletes(stream: DataFrame, vault: Vault, within: timedelta = ti
     """
 
     def remember(transaction: Transaction, table: Table, rows: DataFrame) -> Written:
-        return transaction.append(table, table.conform(rows).distinct().subtract(transaction.read(table)))
+        seen = prune_to_batch(transaction.read(table), rows, ["id", "stamp"])
+        return transaction.append(table, unseen_rows(table.conform(rows), seen))
 
     def match(transaction: Transaction, batch: DataFrame, _: int) -> None:
         rows = batch.dropna(subset=["id", "stamp"])
@@ -77,8 +82,8 @@ def detect_quick_deletes(stream: DataFrame, vault: Vault, within: timedelta = ti
             for operation, table in ((INSERT, SEEN_INSERTS), (DELETE, SEEN_DELETES))
         }
         inserts, deletes = concurrently(transaction.spark, writes).values()
-        all_deletes = prune_to_batch(transaction.read(SEEN_DELETES), inserts.rows, "id", inserts.count)
-        old_inserts = prune_to_batch(transaction.before.read(SEEN_INSERTS), deletes.rows, "id", deletes.count)
+        all_deletes = prune_to_batch(transaction.read(SEEN_DELETES), inserts.rows, ["id"], inserts.count)
+        old_inserts = prune_to_batch(transaction.before.read(SEEN_INSERTS), deletes.rows, ["id"], deletes.count)
         pairs = _pairs(inserts.rows, all_deletes, within).unionByName(_pairs(old_inserts, deletes.rows, within))
         transaction.append(QUICK_DELETES, pairs)
 

@@ -16,11 +16,12 @@ from vaultwright.functions.values import is_delete
 from vaultwright.model import CHANGE_TIME, FIRST_LOAD, Hub, VaultModel
 from vaultwright.operators.changes import detect_changes, last_changes
 from vaultwright.operators.mapping import with_vault_columns
-from vaultwright.operators.merge import merge_by_key
-from vaultwright.operators.skew import join_to_batch
+from vaultwright.operators.merge import merge_by_key, unseen_rows
+from vaultwright.operators.pruning import join_to_batch, prune_to_batch
 from vaultwright.operators.targets import new_keys
 from vaultwright.plans.inspection import stack
-from vaultwright.sources.tables import Table, materialize
+from vaultwright.runtime import spread
+from vaultwright.sources.tables import Table, Written, materialize
 from vaultwright.sources.vault import Snapshot, Transaction, Vault
 from vaultwright.streaming.sink import into_vault
 
@@ -67,30 +68,33 @@ def revise_history(stream: DataFrame, vault: Vault, model: VaultModel, src_syste
     log = Table(f"{history.name}_log", {**model.feed.types, key: "string"})
 
     def revise(transaction: Transaction, batch: DataFrame, _: int) -> None:
-        arrived = transaction.append(
-            log, with_vault_columns(batch, model).dropna(subset=[key, model.change_time]), start=F.min(model.change_time)
-        )
-        if arrived.count == 0:
-            return
-        replayed = arrived.rows
-        if transaction.holds(history):
-            starts = materialize(arrived.rows.groupBy(key).agg(F.min(model.change_time).alias("_start")), "replay_starts")
-
-            def with_start(rows: DataFrame) -> DataFrame:
-                return join_to_batch(rows, starts.rows, [key], "left", starts.count)
-
-            def from_start(rows: DataFrame, time: str) -> DataFrame:
-                recent = rows.where(F.col(time) >= moment(arrived.measures["start"]))
-                return with_start(recent).where(F.col(time) >= F.col("_start"))
-
-            taken = transaction.take_out(history, lambda stored: from_start(stored, CHANGE_TIME))
-            transaction.append(history, with_start(taken).where(f"_start IS NULL OR {CHANGE_TIME} < _start"))
-            replayed = from_start(transaction.read(log), model.change_time)
-        transaction.append(history, detect_changes(replayed, transaction.read(history), model, src_system))
+        rows = with_vault_columns(spread(batch, model.change_time), model).dropna(subset=[key, model.change_time])
+        replayed = transaction.append(log, rows, start=F.min(model.change_time))
+        if replayed.count and transaction.holds(history):
+            replayed = _rewind(transaction, history, log, replayed, model)
+        changes = detect_changes(replayed.rows, transaction.read(history), model, src_system, replayed.count)
+        transaction.append(history, changes)
 
     return into_vault(stream, vault, history.name, revise)
 
 
+def _rewind(transaction: Transaction, history: Table, log: Table, arrived: Written, model: VaultModel) -> Written:
+    """Cut each arrived key's history back to before its earliest new row, and return its log from there on."""
+    key = model.history.key
+    starts = materialize(arrived.rows.groupBy(key).agg(F.min(model.change_time).alias("_start")), "replay_starts")
+
+    def with_start(rows: DataFrame) -> DataFrame:
+        return join_to_batch(rows, starts.rows, [key], "left", starts.count)
+
+    def from_start(rows: DataFrame, time: str) -> DataFrame:
+        recent = rows.where(F.col(time) >= moment(arrived.measures["start"]))
+        return with_start(recent).where(F.col(time) >= F.col("_start"))
+
+    taken = transaction.take_out(history, lambda stored: from_start(stored, CHANGE_TIME))
+    transaction.append(history, with_start(taken).where(f"_start IS NULL OR {CHANGE_TIME} < _start"))
+    return materialize(log.conform(from_start(transaction.read(log), model.change_time)), "replayed")
+
+
 def discover_hub_keys(stream: DataFrame, vault: Vault, model: VaultModel) -> DataStreamWriter:
     """Keep ``NEW_HUB_KEYS``: the stream's keys that the vault's hubs lack, each with its earliest time."""
 
@@ -98,10 +102,13 @@ def discover_hub_keys(stream: DataFrame, vault: Vault, model: VaultModel) -> Dat
         dated = batch.dropna(subset=[hub.source, model.change_time])
         seen = dated.groupBy(hub.source).agg(F.min(model.change_time).alias(FIRST_LOAD))
         hashed = seen.select(hash_key(hub.source).alias(hub.key), as_text(hub.source), FIRST_LOAD)
-        return new_keys(hashed, tables.read(model.table(hub)), hub.key).toDF(*NEW_HUB_KEYS.columns[1:])
+        arrivals = dated.select(hash_key(hub.source).alias(hub.key))
+        stored = prune_to_batch(tables.read(model.table(hub)).select(hub.key), arrivals, [hub.key])
+        return new_keys(hashed, stored, hub.key).toDF(*NEW_HUB_KEYS.columns[1:])
 
     def earliest(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return stored.unionByName(updates).groupBy("target", "hub_sk", "hub_bk").agg(F.min(FIRST_LOAD).alias(FIRST_LOAD))
+        sightings = stored.unionByName(updates)
+        return sightings.groupBy("target", "hub_sk", "hub_bk").agg(F.min(FIRST_LOAD).alias(FIRST_LOAD))
 
     def merge(transaction: Transaction, batch: DataFrame, _: int) -> None:
         found = stack({hub.name: unknown_keys(transaction, batch, hub) for hub in model.hubs})
@@ -122,16 +129,12 @@ def deduplicate(stream: DataFrame, vault: Vault, model: VaultModel) -> DataStrea
     """
     table, time = distinct_table(model), F.col(model.change_time)
 
-    def whole(rows: DataFrame) -> DataFrame:
-        return rows.select(F.struct(*table.columns).alias("change"))
-
     def land(transaction: Transaction, batch: DataFrame, _: int) -> None:
-        changes = table.conform(batch).distinct()
+        changes, landed = table.conform(batch), transaction.read(table)
         if transaction.holds(table):
-            arrived = materialize(changes, "arrived", start=F.min(time))
-            rivals = transaction.read(table).where(time.isNull() | (time >= moment(arrived.measures["start"])))
-            copies = join_to_batch(whole(rivals), whole(arrived.rows), ["change"], "left_semi", arrived.count)
-            changes = whole(arrived.rows).join(copies, "change", "left_anti").select("change.*")
-        transaction.append(table, changes)
+            count, start = changes.agg(F.count("*"), F.min(time)).first()
+            rivals = landed.where(time.isNull() | (time >= moment(start)))
+            landed = prune_to_batch(rivals, changes, table.columns, count)
+        transaction.append(table, unseen_rows(changes, landed))
 
     return into_vault(stream, vault, table.name, land)

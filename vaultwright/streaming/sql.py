@@ -1,6 +1,13 @@
 """The final results of the streams in DuckDB SQL, against which the tests check them."""
 
-from vaultwright.operators.sql import FEED_COLUMNS, IDENTIFIED_CHANGES, LIVE_CHANGES, SATELLITE_COLUMNS, keyed, real_changes
+from vaultwright.operators.sql import (
+    FEED_COLUMNS,
+    IDENTIFIED_CHANGES,
+    LIVE_CHANGES,
+    SATELLITE_COLUMNS,
+    keyed,
+    real_changes,
+)
 from vaultwright.plans.sql import union
 from vaultwright.sources.sql import SCAN_CSV_CHANGES, SCAN_JSON_CHANGES
 
