@@ -16,7 +16,7 @@ ZONE_WITH_A_GAP = "America/New_York"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    session = local_session(
+    return local_session(
         min(os.cpu_count(), 8),
         {
             "spark.sql.shuffle.partitions": "8",
@@ -24,8 +24,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
     )
-    session._jvm.java.lang.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
-    return session
 
 
 @pytest.fixture(scope="session")

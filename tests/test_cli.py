@@ -29,6 +29,7 @@ def test_life_of_a_vault(run, sample_dir, tmp_path):
     assert "late" in run("repair", *vault, *feed)
     run("compact", *vault, "links")
     assert "l_transactions_clients" in run("audit", *vault, "keys")
+    assert "2024-05-01" in run("sql", *vault, "--version", 4, "SELECT max(end_dtm) FROM t_loads")
     assert "/m_transactions/batch-" in run("unused", *vault)
 
 

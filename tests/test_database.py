@@ -29,8 +29,12 @@ def literal(value):
 
 
 @pytest.fixture(scope="module")
-def source(spark):
-    connection = spark._jvm.java.sql.DriverManager.getConnection(f"{URL};create=true")
+def source(spark, tmp_path_factory):
+    java = spark._jvm.java
+    java.lang.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
+    # Derby can't store a time that the JVM's own zone skips. The session's zone still has its gap.
+    java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("UTC"))
+    connection = java.sql.DriverManager.getConnection(f"{URL};create=true")
     statement = connection.createStatement()
     statement.execute(
         'CREATE TABLE LOG ("operation" CHAR(1), "stamp" TIMESTAMP, "id" BIGINT, '

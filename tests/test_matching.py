@@ -58,7 +58,11 @@ def holdings(request, spark, spark_at_scale, sample_rows):
 def test_transfer_groups(holdings):
     feed, rows, clients = holdings
     neighbours = network(clients.values())
-    groups = {client: distances_from(client, neighbours) for client in {row["client_id"] for row in rows} - {None}}
+    groups = {}
+    for client in {row["client_id"] for row in rows} - {None}:
+        if client not in groups:
+            group = distances_from(client, neighbours)
+            groups |= dict.fromkeys(group, group)
     assert bag(transfer_groups(feed)) == Counter((client, min(group), len(group)) for client, group in groups.items())
 
 

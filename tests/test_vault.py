@@ -46,7 +46,8 @@ def test_only_one_of_several_racing_writers_commits(spark, vault):
     assert Counter(type(attempt.exception()) for attempt in attempts) == {type(None): 1, VaultBusyError: 5}
 
 
-def test_merge_rewrites_only_the_files_with_its_keys(spark, tmp_path):
+def test_merge_rewrites_only_the_files_with_its_keys(spark_at_scale, tmp_path):
+    spark = spark_at_scale
     vault = Vault(spark, str(tmp_path / "a name with spaces, é and 100%"))
     untouched = append(vault, (1, "a"), (2, "b"))
     touched = append(vault, (3, "c"), (None, "d"))
@@ -58,7 +59,8 @@ def test_merge_rewrites_only_the_files_with_its_keys(spark, tmp_path):
     assert vault.unused_folders(keep_versions=2) == []
 
 
-def test_small_files_are_merged_without_changing_rows(vault):
+def test_small_files_are_merged_without_changing_rows(spark_at_scale, tmp_path):
+    vault = Vault(spark_at_scale, str(tmp_path))
     for key in (1, 1, 2):
         append(vault, (key, None))
     assert merge_small_files(vault, [PAIRS]) == {"pairs": 3}

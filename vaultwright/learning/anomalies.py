@@ -63,7 +63,8 @@ def learn_surprises(changes: DataFrame) -> DataFrame:
 
     A transaction counts once per pattern, so that a single busy one can't make its own habits normal.
     """
-    patterns = changes.groupBy(STEP, *FACETS).agg(F.count_distinct("id").alias("seen"))
+    counted = changes.groupBy(STEP, *FACETS).agg(F.count_distinct("id").alias("seen"))
+    patterns = materialize(counted, "change_patterns", seen=F.sum("seen"))
 
     def seen(*given: str) -> Column:
         return F.sum("seen").over(Window.partitionBy(*given))
@@ -71,9 +72,10 @@ def learn_surprises(changes: DataFrame) -> DataFrame:
     def part(name: str, share: Column) -> Column:
         return F.struct((-F.log2(share)).alias("bits"), F.concat_ws(": ", F.lit(name), name).alias("reason"))
 
-    # The facets allow fewer than 200,000 patterns however long the log is, so these windows stay small.
-    parts = [part(STEP, seen(STEP) / seen()), *(part(facet, seen(STEP, facet) / seen(STEP)) for facet in FACETS)]
-    weighed = patterns.withColumn("parts", F.array(*parts))
+    # The facets allow fewer than 200,000 patterns however long the log is, which bounds windows and broadcast.
+    of_step = part(STEP, seen(STEP) / patterns.measures["seen"])
+    of_facets = [part(facet, seen(STEP, facet) / seen(STEP)) for facet in FACETS]
+    weighed = patterns.rows.withColumn("parts", F.array(of_step, *of_facets))
     surprise = F.aggregate("parts.bits", F.lit(0.0), lambda so_far, bits: so_far + bits)
     return weighed.select(STEP, *FACETS, surprise.alias("surprise"), F.array_max("parts")["reason"].alias("reason"))
 

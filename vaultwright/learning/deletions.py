@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.values import INSERT, is_delete, summable
+from vaultwright.learning.training import in_fixed_order
 from vaultwright.operators.changes import first_changes
 from vaultwright.operators.skew import lookup
 from vaultwright.plans.transactions import TRANSACTIONS
 
 HASHED_FEATURES = 1 << 14
-ROWS_PER_TRAINING_TASK = 500_000
 MAX_ITERATIONS = 25
 
 # The L2 penalty as a prior: a value seen in only a few rows can't move the odds far.
@@ -57,8 +57,7 @@ def train_deletions(examples: DataFrame) -> DeletionModel:
     if deleted in (0, count):
         return DeletionModel(math.log((deleted + 1) / (count - deleted + 1)), [0.0] * HASHED_FEATURES)
 
-    # A fixed row order makes the floating-point sums, and so the model, repeatable.
-    arranged = examples.repartition(math.ceil(count / ROWS_PER_TRAINING_TASK), "id").sortWithinPartitions("id")
+    arranged = in_fixed_order(examples, "id", count)
     learner = LogisticRegression(
         regParam=PRIOR_PRECISION / count, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.values import is_delete, summable
+from vaultwright.learning.training import in_fixed_order
 from vaultwright.operators.changes import last_changes
 from vaultwright.plans.transactions import TRANSACTIONS
 from vaultwright.sources.tables import materialize
 
-ROWS_PER_TRAINING_TASK = 1_000_000
 MAX_ITERATIONS = 100
 SEED = 7
 
@@ -35,9 +33,7 @@ def segment_clients(feed: DataFrame, segments: int) -> DataFrame:
     if profiles.count == 0:
         return profiles.rows.withColumn("segment_no", F.lit(0))
 
-    # A fixed row order and seed make the starting centres, and so the segments, repeatable.
-    tasks = math.ceil(profiles.count / ROWS_PER_TRAINING_TASK)
-    points = profiles.rows.repartition(tasks, "client_id").sortWithinPartitions("client_id")
+    points = in_fixed_order(profiles.rows, "client_id", profiles.count)
     learner = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=1e-3)
     model = learner.fit(points.select(array_to_vector(F.array("activity", "typical_size")).alias("features")))
     centres = sorted(centre.tolist() for centre in model.clusterCenters())

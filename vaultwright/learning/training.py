@@ -1,0 +1,20 @@
+"""Laying out examples for Spark's iterative learners."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+
+from vaultwright.runtime import shuffle_width
+
+MIN_ROWS_PER_TASK = 50_000
+
+
+def in_fixed_order(examples: DataFrame, key: str, count: int) -> DataFrame:
+    """Examples partitioned and sorted by a unique key, so that a model doesn't depend on their files' order.
+
+    Every iteration is a job of its own, so few examples get few tasks.
+    """
+    tasks = min(math.ceil(count / MIN_ROWS_PER_TASK), shuffle_width(examples.sparkSession))
+    return examples.repartition(tasks, key).sortWithinPartitions(key)

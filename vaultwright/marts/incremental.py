@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from vaultwright.operators.merge import merge_by_key, take_out_keys
 from vaultwright.plans.ledger import LoadWindow, next_window, record_load
 from vaultwright.plans.load import window_of
 from vaultwright.plans.transactions import HISTORY_TABLE, TRANSACTIONS
+from vaultwright.runtime import concurrently
 from vaultwright.sources.tables import Table, materialize
 from vaultwright.sources.vault import Vault
 
-CURRENT_STATE = Table("current_transactions", HISTORY_TABLE.types)
+CURRENT_STATE = HISTORY_TABLE.named("current_transactions")
 
 GROUP = {"business_day": "date", "product_category": "bigint"}
 DAILY_TOTALS = Table("daily_totals", {**GROUP, "transaction_count": "bigint", "amount_sum": "bigint"})
@@ -66,9 +68,12 @@ def merge_daily_totals(vault: Vault, feed: DataFrame, src_system: str, end: date
         batch = materialize(latest, "latest_changes")
         added = batch.rows.where(~F.col("deleted")).drop("deleted")
         taken_back, bystanders = take_out_keys(transaction, CONTRIBUTIONS, batch, ["id"])
-        transaction.append(CONTRIBUTIONS, bystanders.unionByName(added))
         movements = _add_up(_signed(added, 1), _signed(taken_back, -1))
-        merge_by_key(transaction, DAILY_TOTALS, movements, list(GROUP), _add_up)
+        writes = {
+            CONTRIBUTIONS.name: partial(transaction.append, CONTRIBUTIONS, bystanders.unionByName(added)),
+            DAILY_TOTALS.name: partial(merge_by_key, transaction, DAILY_TOTALS, movements, list(GROUP), _add_up),
+        }
+        concurrently(vault.spark, writes)
         record_load(transaction, DAILY_TOTALS.name, src_system, window)
 
 

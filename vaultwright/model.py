@@ -163,7 +163,11 @@ class VaultModel:
         return self.table_of(target.name, [target.key, *rest])
 
     def table_of(self, name: str, columns: list[str]) -> Table:
-        return Table(name, {column: self.types[column] for column in columns})
+        """A table of some of the model's columns."""
+        first_hub = [column for hub in self.hubs[:1] for column in (hub.key, hub.business_key)]
+        varied = {ROW_HASH, CHANGE_TIME, FIRST_LOAD, *first_hub, *(link.key for link in self.links)}
+        types = {column: self.types[column] for column in columns}
+        return Table(name, types, rarely_repeated=tuple(column for column in types if column in varied))
 
     @property
     def tables(self) -> list[Table]:

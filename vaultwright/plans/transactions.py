@@ -23,10 +23,11 @@ TRANSACTION_FEED = Table(
         "date": "timestamp_ntz",
         "transaction_type": "string",
     },
+    rarely_repeated=("stamp", "id", "date"),
 )
 
 # The same feed with the moment at which each row became readable.
-DELIVERED_FEED = Table(TRANSACTION_FEED.name, {**TRANSACTION_FEED.types, "arrived_at": "timestamp_ntz"})
+DELIVERED_FEED = TRANSACTION_FEED.plus(arrived_at="timestamp_ntz")
 
 CATEGORY_FEED = Table(
     "categories_changes",

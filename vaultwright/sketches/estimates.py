@@ -18,10 +18,11 @@ REGISTER_BITS = 15
 
 # A frequent-items sketch that tracks m values miscounts by less than 3 / m of all rows.
 FREQUENT_ITEMS_ERROR = 3
-MERGE_GROUPS = 256
 
-# Quantiles are off by at most the rows divided by this.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size places a quantile within about 0.015% of the rows.
+QUANTILE_SKETCH_SIZE = 20_000
+
+MERGE_GROUPS = 256
 
 
 def daily_key_sketches(feed: DataFrame, time: str, keys: Mapping[str, str]) -> DataFrame:
@@ -44,14 +45,11 @@ def distinct_keys_by_period(daily: DataFrame) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """Every non-null value that fills ``share`` of the rows of a column, and none that fills under half that.
-
-    Each task sketches its own rows, and the sketches are merged in two levels so that no task gets them all.
-    """
+    """Every non-null value that fills ``share`` of the rows of a column, and none that fills under half that."""
     tracked, reported = math.ceil(8 * FREQUENT_ITEMS_ERROR / share), math.ceil(2 / share)
     texts = rows.select(*(as_text(column).alias(column) for column in columns))
     values = texts.unpivot([], columns, "column_name", "value")
-    partial = values.groupBy("column_name", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
+    partial = values.groupBy("column_name", _merge_group()).agg(
         F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
     merged = partial.groupBy("column_name").agg(
@@ -64,11 +62,20 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 
 def arrival_lag_quantiles(feed: DataFrame, time: str, arrival: str, permilles: Sequence[int]) -> DataFrame:
     """Per month of change time, quantiles of the delay until a row arrived. Each is a delay that occurred."""
-    lag = micros_between(F.col(time), F.col(arrival))
-    months = feed.dropna(subset=[time]).groupBy(F.trunc(day_of(time), "month").alias("month_start")).agg(
-        F.count("*").alias("row_count"),
-        F.percentile_approx(lag, [permille / 1000 for permille in permilles], QUANTILE_ACCURACY).alias("lags"),
+    lag, month = micros_between(F.col(time), F.col(arrival)), F.trunc(day_of(time), "month").alias("month_start")
+    partial = feed.dropna(subset=[time]).groupBy(month, _merge_group()).agg(
+        F.count("*").alias("rows"), F.kll_sketch_agg_bigint(lag, QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    months = partial.groupBy("month_start").agg(
+        F.sum("rows").alias("row_count"),
+        F.kll_sketch_get_quantile_bigint(merged, F.lit([permille / 1000 for permille in permilles])).alias("lags"),
     )
     labelled = F.arrays_zip(F.lit(list(permilles)), "lags")
     quantiles = months.select("*", F.inline(labelled).alias("permille", "lag_micros"))
     return quantiles.select("month_start", "permille", "row_count", "lag_micros")
+
+
+def _merge_group() -> Column:
+    """Each task sketches its own rows. Merging them by this first means that no task gets all the sketches."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

@@ -29,6 +29,9 @@ class SourceTable:
 
     A first window reaches back long before the first row. Say roughly when the ``log_starts`` to
     spread the connections over the part that has rows; earlier rows are still fetched.
+
+    Times travel as text, because JDBC would pass them through the reading machine's time zone.
+    ``time_as_text`` is the database's way of printing one in ISO form; the default suits PostgreSQL.
     """
 
     url: str = field(repr=False)
@@ -37,6 +40,7 @@ class SourceTable:
     source_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
     log_starts: datetime = datetime.min
+    time_as_text: str = "CAST({0} AS VARCHAR(32))"
 
     def read_window(
         self, spark: SparkSession, feed: Table, time: str, begin: datetime | None, end: datetime
@@ -55,14 +59,13 @@ class SourceTable:
         return feed.conform(rows)
 
     def _query(self, feed: Table, time: str) -> str:
-        # Times travel as text, because JDBC would pass them through the reading machine's time zone.
-        selected = [
-            f'CAST({self._quoted(name)} AS VARCHAR(32)) AS "{name}"'
-            if kind == "timestamp_ntz"
-            else f'{self._quoted(name)} AS "{name}"'
-            for name, kind in feed.types.items()
-        ]
-        return f'(SELECT {", ".join(selected)}, {self._quoted(time)} AS "_time" FROM {self.table}) change_log'
+        def selected(name: str) -> str:
+            column = self._quoted(name)
+            value = self.time_as_text.format(column) if feed.types[name] == "timestamp_ntz" else column
+            return f'{value} AS "{name}"'
+
+        columns = ", ".join(map(selected, feed.columns))
+        return f'(SELECT {columns}, {self._quoted(time)} AS "_time" FROM {self.table}) change_log'
 
     def _quoted(self, column: str) -> str:
         name = self.source_names.get(column, column).replace('"', '""')

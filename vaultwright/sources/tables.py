@@ -21,12 +21,14 @@ class Table:
     """A table's name and its columns' SQL types, in table order.
 
     Rows are written to one folder per value of ``folders_by``. The files keep those columns too, so
-    any set of them can be read without regard to where they lie.
+    any set of them can be read without regard to where they lie. ``rarely_repeated`` names the columns
+    for which Parquet needn't try a dictionary, only to give it up.
     """
 
     name: str
     types: Mapping[str, str]
     folders_by: tuple[str, ...] = ()
+    rarely_repeated: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -36,6 +38,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
+    def named(self, name: str) -> Table:
+        """Another table of the same shape."""
+        return replace(self, name=name)
+
     def plus(self, **types: str) -> Table:
         """The same table with further columns, which readers of the declared ones never see."""
         return replace(self, types={**self.types, **types})
@@ -87,7 +93,8 @@ def write_table(table: Table, rows: DataFrame, path: str, **measures: Column) ->
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     observed = table.conform(rows).observe(observation, F.count("*").alias("_rows"), *aggregates)
     folders = {f"by_{column}": F.col(column) for column in table.folders_by}
-    observed.withColumns(folders).write.partitionBy(*folders).parquet(path)
+    plain = {f"parquet.enable.dictionary#{column}": False for column in table.rarely_repeated}
+    observed.withColumns(folders).write.options(**plain).partitionBy(*folders).parquet(path)
     measured = dict(observation.get)
     return Written(rows.sparkSession, table, [path], measured.pop("_rows"), measured)
 

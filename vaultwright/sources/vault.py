@@ -8,7 +8,7 @@ A job that stops before publishing its list has therefore changed nothing, and n
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +17,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.runtime import concurrently
+from vaultwright.runtime import concurrently, is_small
 from vaultwright.sources.files import Folder
 from vaultwright.sources.tables import Table, Written, write_table
 
@@ -47,6 +47,11 @@ class Snapshot:
         """The table's rows. A table that was never written is empty."""
         return table.read_unchecked(self.spark, self.paths.get(table.name, []))
 
+    def create_views(self, tables: Iterable[Table]) -> None:
+        """Make tables available to ``spark.sql`` under their names, as they are in this snapshot."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def read_located(self, table: Table) -> DataFrame:
         """The table's rows with the file and position of each, which tell exact copies apart."""
         if not self.holds(table):
@@ -199,10 +204,13 @@ class Transaction(Snapshot):
     def take_out(self, table: Table, affected: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Drop from the table the files holding a row that ``affected`` selects, and return all their rows.
 
-        The caller appends what should become of them. Files without such a row aren't rewritten.
+        The caller appends what should become of them. Files without such a row aren't rewritten,
+        unless the table is so small that looking for them would cost more.
         """
-        if not self.holds(table):
-            return table.empty(self.spark)
+        whole = self.read(table)
+        if not self.holds(table) or is_small(whole):
+            self.clear(table)
+            return whole
         stored = self.read_located(table)
         # One name per file reaches Python, as it does whenever Spark lists the table.
         touched = {_plain_path(row[0]) for row in affected(stored).select(FILE).distinct().collect()}

@@ -33,7 +33,7 @@ DELIVERY_STEPS = Table(
 
 def set_aside_table(model: VaultModel) -> Table:
     """The feed rows that came without a change time, or after the mark had passed it."""
-    return Table(f"{model.feed.name}_set_aside", {**model.feed.types, "src_system": "string", "delivery_no": "int"})
+    return model.feed.named(f"{model.feed.name}_set_aside").plus(src_system="string", delivery_no="int")
 
 
 def stream_vault(stream: DataFrame, vault: Vault, model: VaultModel, src_system: str) -> DataStreamWriter:

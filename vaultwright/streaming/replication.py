@@ -32,7 +32,7 @@ NEW_HUB_KEYS = Table(
 
 def replica_table(model: VaultModel) -> Table:
     """Each key's last change. Deletes stay, so that an older change arriving late can't revive their key."""
-    return Table(f"{model.feed.name}_replica", model.feed.types)
+    return model.feed.named(f"{model.feed.name}_replica")
 
 
 def read_replica(tables: Snapshot, model: VaultModel) -> DataFrame:
@@ -55,7 +55,7 @@ def replicate(stream: DataFrame, vault: Vault, model: VaultModel, key: str) -> D
 
 def revised_history_table(model: VaultModel) -> Table:
     """A history satellite that takes late changes in their proper place."""
-    return Table(f"{model.history.name}_revised", model.table(model.history).types)
+    return model.table(model.history).named(f"{model.history.name}_revised")
 
 
 def revise_history(stream: DataFrame, vault: Vault, model: VaultModel, src_system: str) -> DataStreamWriter:
@@ -65,7 +65,7 @@ def revise_history(stream: DataFrame, vault: Vault, model: VaultModel, src_syste
     replays each of its keys from its earliest change in the batch; in-order rows are merely appended.
     """
     key, history = model.history.key, revised_history_table(model)
-    log = Table(f"{history.name}_log", {**model.feed.types, key: "string"})
+    log = model.feed.named(f"{history.name}_log").plus(**{key: "string"})
 
     def revise(transaction: Transaction, batch: DataFrame, _: int) -> None:
         rows = with_vault_columns(spread(batch, model.change_time), model).dropna(subset=[key, model.change_time])
@@ -119,7 +119,7 @@ def discover_hub_keys(stream: DataFrame, vault: Vault, model: VaultModel) -> Dat
 
 def distinct_table(model: VaultModel) -> Table:
     """An append-only copy of the feed that holds every change once."""
-    return Table(f"{model.feed.name}_distinct", model.feed.types)
+    return model.feed.named(f"{model.feed.name}_distinct")
 
 
 def deduplicate(stream: DataFrame, vault: Vault, model: VaultModel) -> DataStreamWriter:
