@@ -13,6 +13,7 @@ from vaultwright import TRANSACTIONS, Vault, load_vault
 from vaultwright.model import ModelError
 from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.mapping import map_changes
+from vaultwright.plans.examples import USER_EVENTS
 from vaultwright.plans.ledger import LEDGER, ORIGIN, LoadWindow, high_water_mark, now
 from vaultwright.plans.load import load_targets
 from vaultwright.plans.transactions import HISTORY_TABLE, TRANSACTION_FEED
@@ -135,3 +136,14 @@ def test_missing_feed_column_fails_the_load(vault, feed):
     with pytest.raises(SchemaError, match="subtype"):
         load_vault(vault, feed.drop("subtype"), TRANSACTIONS, "PG", FIRST_END)
     assert vault.snapshot().version == 0
+
+
+def test_rows_tied_in_time_and_sequence_are_stored_in_the_order_they_were_compared(spark, vault):
+    def event(user, day, kind):
+        return {"event_id": 1, "ts": at(day, 9), "user_id": user, "event_type": kind}
+
+    # 'b' follows 'a' and 'c' follows 'b', but only the first pair's hashes are in that order too.
+    kinds = {1: "abb", 2: "bcc"}
+    events = [event(user, day, kind) for user, order in kinds.items() for day, kind in zip((1, 1, 2), order)]
+    feed = frame(spark, events, USER_EVENTS.feed)
+    assert [load_vault(vault, feed, USER_EVENTS, "PG", end).rows["delta"] for end in (FIRST_END, SECOND_END)] == [4, 0]

@@ -18,6 +18,7 @@ from vaultwright.maintenance.queries import SUBTYPE_TRACKED
 from vaultwright.maintenance.retention import purge_deleted
 from vaultwright.maintenance.rollback import roll_back
 from vaultwright.marts.incremental import CURRENT_STATE, DAILY_TOTALS, merge_current_state, merge_daily_totals
+from vaultwright.marts.state import current_transactions
 from vaultwright.model import ModelError
 from vaultwright.plans.ledger import LEDGER, LoadWindow
 from vaultwright.plans.stored import stored_vault
@@ -107,6 +108,19 @@ def test_backfill_leaves_other_keys_alone(spark, vault):
     assert bag(vault.read(HISTORY_TABLE)) == before + woven_in
 
 
+@pytest.mark.parametrize("remedy", ["backfill", "lookback"])
+def test_late_transaction_gets_its_hub_and_link_rows(spark, vault, remedy):
+    load_vault(vault, frame(spark, [change()]), TRANSACTIONS, "PG", FIRST_END)
+    feed = frame(spark, [change(), change(id=2, client_id=20, product_company="Bolt")])
+    if remedy == "backfill":
+        backfill(vault, feed, TRANSACTIONS, "PG")
+    else:
+        load_with_lookback(vault, feed, TRANSACTIONS, "PG", LoadWindow(FIRST_END, SECOND_END), timedelta(days=1))
+    current = current_transactions(vault.snapshot()).select("transactions_bk", "clients_bk", "company_name")
+    assert sorted(bag(current)) == [("1", "10", "Acme"), ("2", "20", "Bolt")]
+    assert vault.read(HISTORY_TABLE).count() == 2
+
+
 def test_migration_causes_no_false_changes(spark, vault):
     feed = frame(spark, [change(), change(stamp=at(2, 9)), change(stamp=at(2, 10), subtype="online")])
     load_vault(vault, feed, TRANSACTIONS, "PG", FIRST_END, targets=[HISTORY])

@@ -45,6 +45,7 @@ def test_tables_follow_from_the_declaration():
     assert len(TRANSACTIONS.tables) == 10
 
 
-def test_sequence_column_takes_the_place_of_the_hash_in_breaking_ties():
-    assert USER_EVENTS.change_order == ["ts", "event_id", "user_id", "event_type"]
+def test_feed_and_satellite_break_ties_alike():
+    assert USER_EVENTS.change_order == ["ts", "event_id", "event_type", "row_hash", "user_id"]
+    assert USER_EVENTS.version_order == ["src_change_dtm", "event_id", "event_type", "row_hash", "src_system"]
     assert TRANSACTIONS.change_order[:3] == ["stamp", "row_hash", "operation"]

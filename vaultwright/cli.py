@@ -23,12 +23,13 @@ from vaultwright.maintenance.rollback import roll_back
 from vaultwright.plans.inspection import row_counts
 from vaultwright.plans.ledger import LEDGER
 from vaultwright.plans.load import load_vault
+from vaultwright.plans.staging import stage_exports
 from vaultwright.plans.tasks import TASKS, TaskRun
 from vaultwright.plans.transactions import DATABASE_SOURCE, TRANSACTIONS
 from vaultwright.quality import integrity
 from vaultwright.session import local_session, submitted_session
 from vaultwright.sources.database import SourceTable
-from vaultwright.sources.exports import VALID, Intake, read_export_folder
+from vaultwright.sources.exports import read_export_folder
 from vaultwright.sources.files import Folder
 from vaultwright.sources.folder import table_path
 from vaultwright.sources.vault import Vault
@@ -141,8 +142,7 @@ def _feed(vault: Vault, args: Namespace) -> DataFrame | SourceTable:
     if args.database:
         return SourceTable(**json.loads(args.database.read_text()))
     if args.exports:
-        with vault.transaction() as transaction:
-            return Intake(args.model.feed).land(transaction, read_export_folder(vault.spark, args.exports))[VALID].rows
+        return stage_exports(vault, read_export_folder(vault.spark, args.exports), args.model)
     return args.model.feed.read(vault.spark, args.feed)
 
 

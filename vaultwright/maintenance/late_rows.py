@@ -1,81 +1,101 @@
 """Two remedies for changes that become readable only after their window has closed.
 
 Both put such a change into its proper place in the history, rather than after the latest version.
-They write the history satellite only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.model import CHANGE_TIME, ROW_HASH, SRC_SYSTEM, VaultModel
+from vaultwright.model import CHANGE_TIME, ROW_HASH, SRC_SYSTEM, Satellite, Target, VaultModel
 from vaultwright.operators.mapping import map_changes, with_vault_columns
 from vaultwright.operators.merge import take_out_keys
 from vaultwright.operators.ordering import last_per_key, union_all
 from vaultwright.operators.pruning import prune_to_batch
 from vaultwright.operators.timeline import Timeline
 from vaultwright.plans.ledger import LoadWindow, high_water_mark, record_load
-from vaultwright.plans.load import LoadReport, claim_fingerprint, report_load, window_of
+from vaultwright.plans.load import (
+    LoadReport,
+    append_targets,
+    append_unstaged,
+    claim_fingerprint,
+    report_load,
+    window_of,
+)
 from vaultwright.sources.tables import materialize
 from vaultwright.sources.vault import Vault
 
 IS_NEW = "is_new"
 
 
-def backfill(vault: Vault, feed: DataFrame, model: VaultModel, src_system: str) -> DataFrame:
+def backfill(
+    vault: Vault, feed: DataFrame, model: VaultModel, src_system: str, targets: Sequence[Target] | None = None
+) -> DataFrame:
     """Weave the feed's rows at or before the mark into the histories of their keys; the mark stays.
 
+    Hubs, links and reference tables gain the keys that they lack. Other satellites aren't rewritten.
     Returns the repaired histories, each row with its ``version_no`` and its ``origin``, 'stored' or
-    'late'. Other keys keep their rows, and repeating the repair changes nothing.
+    'late'. Other keys keep their rows, and repeating the repair changes no history.
     """
     key, table = model.history.key, model.table(model.history)
     with vault.transaction() as transaction:
         claim_fingerprint(transaction, model)
         closed = LoadWindow(None, high_water_mark(transaction, model.name, src_system))
         mapped = map_changes(window_of(feed, model, closed), model, src_system)
-        late = materialize(table.conform(mapped).dropna(subset=[key]), "late_versions")
+        late = materialize(mapped.dropna(subset=[key]), "late_changes")
+        keyed = [target for target in targets or model.targets if not isinstance(target, Satellite)]
+        append_targets(transaction, late.rows, late.count, model, keyed)
+
         stored, bystanders = take_out_keys(transaction, table, late, [key])
-        timeline = Timeline.of(_flagged(stored, late.rows), [key], [*model.version_order, IS_NEW])
-        versions = timeline.first_of_runs(ROW_HASH).numbered("version_no").rows
-        origin = F.when(F.col(IS_NEW), "late").otherwise("stored")
         transaction.append(table, bystanders)
-        annotated = table.plus(version_no="bigint", origin="string")
-        return transaction.append(annotated, versions.withColumn("origin", origin)).rows
+        timeline = Timeline.of(_flagged(stored, table.conform(late.rows)), [key], [*model.version_order, IS_NEW])
+        versions = timeline.first_of_runs(ROW_HASH).numbered("version_no").rows
+        annotated = versions.withColumn("origin", F.when(F.col(IS_NEW), "late").otherwise("stored"))
+        return transaction.append(table.plus(version_no="bigint", origin="string"), annotated).rows
 
 
 def load_with_lookback(
-    vault: Vault, feed: DataFrame, model: VaultModel, src_system: str, window: LoadWindow, lookback: timedelta
+    vault: Vault,
+    feed: DataFrame,
+    model: VaultModel,
+    src_system: str,
+    window: LoadWindow,
+    lookback: timedelta,
+    targets: Sequence[Target] | None = None,
 ) -> LoadReport:
-    """Load a window and the ``lookback`` before it, appending only rows that differ from their predecessor.
-
-    A row that is read again sorts just after its stored copy, so overlapping windows store nothing twice.
-    """
-    key, table = model.history.key, model.table(model.history)
-    reach = LoadWindow(window.begin - lookback, window.end)
-    place = [CHANGE_TIME, *filter(None, [model.sequence]), ROW_HASH]
-
-    def as_versions(rows: DataFrame) -> DataFrame:
-        derived = with_vault_columns(rows.withColumn(SRC_SYSTEM, F.lit(src_system)), model, known=rows.columns)
-        return derived.withColumn(ROW_HASH, F.coalesce("_stored_hash", ROW_HASH)).select(*table.columns, IS_NEW)
-
+    """Load a window and the ``lookback`` before it, appending only rows that differ from their predecessor."""
     with vault.transaction() as transaction:
         claim_fingerprint(transaction, model)
-        keyed = with_vault_columns(window_of(feed, model, reach), model).dropna(subset=[key])
-        read = keyed.select(*model.feed.columns, key, CHANGE_TIME)
-        read_rows = read.count()
-        stored = prune_to_batch(transaction.read(table).select(key, *place), read, [key], read_rows)
-        # Of the history before the reach, only each key's last version can be a predecessor.
-        earlier = last_per_key(stored.where(LoadWindow(None, reach.begin).holds(CHANGE_TIME)), [key], place)
-        neighbours = earlier.unionByName(stored.where(reach.holds(CHANGE_TIME)))
-        rows = _flagged(neighbours.withColumnRenamed(ROW_HASH, "_stored_hash"), read)
-        order = list(dict.fromkeys([*place, IS_NEW, *model.version_order]))
-        changes = Timeline.of(rows, [key], order, derive=as_versions).first_of_runs(ROW_HASH).rows
-        appended = transaction.append(table, changes.where(IS_NEW))
+        reach = LoadWindow(window.begin - lookback, window.end)
+        changes = _changes_among_history(feed, transaction.read(model.table(model.history)), model, src_system, reach)
+        appended = append_unstaged(transaction, changes, model, targets or model.targets)
         record_load(transaction, model.name, src_system, window)
-    return report_load(window, {"read": read_rows, table.name: appended.count}, transaction)
+    return report_load(window, appended, transaction)
+
+
+def _changes_among_history(
+    feed: DataFrame, satellite: DataFrame, model: VaultModel, src_system: str, reach: LoadWindow
+) -> DataFrame:
+    """The real changes in a window that overlaps the history. A row read again sorts just after its stored copy."""
+    key, place = model.history.key, [CHANGE_TIME, *model.tie_breakers]
+    keyed = with_vault_columns(window_of(feed, model, reach), model).dropna(subset=[key])
+    read = keyed.select(*dict.fromkeys([*model.feed.columns, key, *place])).drop(ROW_HASH)
+    stored = prune_to_batch(satellite.select(key, *place), read, [key])
+    # Of the history before the window, only each key's last version can be a predecessor.
+    earlier = last_per_key(stored.where(LoadWindow(None, reach.begin).holds(CHANGE_TIME)), [key], place)
+    neighbours = earlier.unionByName(stored.where(reach.holds(CHANGE_TIME))).withColumnRenamed(ROW_HASH, "_stored_hash")
+
+    def derive(rows: DataFrame) -> DataFrame:
+        derived = with_vault_columns(rows.withColumn(SRC_SYSTEM, F.lit(src_system)), model, known=rows.columns)
+        return derived.withColumn(ROW_HASH, F.coalesce("_stored_hash", ROW_HASH))
+
+    order = list(dict.fromkeys([*place, IS_NEW, *model.version_order, *model.feed.columns]))
+    timeline = Timeline.of(_flagged(neighbours, read), [key], order, derive=derive)
+    return timeline.first_of_runs(ROW_HASH).rows.where(IS_NEW)
 
 
 def _flagged(stored: DataFrame, new: DataFrame) -> DataFrame:

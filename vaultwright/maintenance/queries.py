@@ -81,7 +81,8 @@ def rollback_loads(spark: SparkSession, data_dir: str, to: datetime = MID_FEBRUA
 def backfill_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired history of every transaction that has changes from before the mark."""
     vault = stored_vault(spark, data_dir, [HISTORY])
-    return late_rows.backfill(vault, read_table(spark, data_dir, TRANSACTION_FEED), TRANSACTIONS, DATABASE_SOURCE)
+    feed = read_table(spark, data_dir, TRANSACTION_FEED)
+    return late_rows.backfill(vault, feed, TRANSACTIONS, DATABASE_SOURCE, targets=[HISTORY])
 
 
 def load_with_lookback(
@@ -93,7 +94,9 @@ def load_with_lookback(
     reports = []
     for begin, end in pairwise([high_water_mark(vault.snapshot(), TRANSACTIONS.name, DATABASE_SOURCE), *ends]):
         arrived, window = feed.where(F.col("arrived_at") <= moment(end)), LoadWindow(begin, end)
-        reports.append(late_rows.load_with_lookback(vault, arrived, TRANSACTIONS, DATABASE_SOURCE, window, lookback))
+        reports.append(
+            late_rows.load_with_lookback(vault, arrived, TRANSACTIONS, DATABASE_SOURCE, window, lookback, [HISTORY])
+        )
     return per_run(vault, reports, lambda added: added.read(HISTORY_TABLE), "run_no")
 
 

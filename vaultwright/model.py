@@ -183,15 +183,21 @@ class VaultModel:
         columns = [*hubs[:2], *self._change_columns, *hubs[2:], *links, *attributes, *lookups]
         return self.table_of(self.mapped_stage, columns)
 
+    @property
+    def tie_breakers(self) -> list[str]:
+        """What orders a key's rows of equal time. All of it is stored, so a later load finds the same last row."""
+        preferred = [self.sequence, *self.history.attributes] if self.sequence else []
+        return list(dict.fromkeys([*preferred, ROW_HASH]))
+
     @property
     def change_order(self) -> list[str]:
-        """The order of a key's feed rows: time, the sequence column or else the hash, then the rest."""
-        return list(dict.fromkeys([self.change_time, self.sequence or ROW_HASH, *self.feed.columns]))
+        """The order of a key's feed rows: time, the tie-breakers, then the other columns."""
+        return list(dict.fromkeys([self.change_time, *self.tie_breakers, *self.feed.columns]))
 
     @property
     def version_order(self) -> list[str]:
         """The same order for a key's rows in the history satellite."""
-        return list(dict.fromkeys([CHANGE_TIME, self.sequence or ROW_HASH, *self.table(self.history).columns[1:]]))
+        return list(dict.fromkeys([CHANGE_TIME, *self.tie_breakers, *self.table(self.history).columns[1:]]))
 
     @property
     def _change_columns(self) -> list[str]:

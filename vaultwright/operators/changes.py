@@ -71,7 +71,7 @@ def compare_with_history(
     key = model.history.key
     # The other keys are derived afterwards, so they aren't shuffled, nor computed for dropped rows.
     keyed = with_vault_columns(batch, model).select(*model.feed.columns, key)
-    order = [CHANGE_TIME, *filter(None, [model.sequence]), ROW_HASH]
+    order = [CHANGE_TIME, *model.tie_breakers]
     stored = prune_to_batch(satellite.select(key, *order), keyed, [key], batch_rows)
     latest = last_per_key(stored, [key], order).select(key, F.col(ROW_HASH).alias("_stored_hash"))
 

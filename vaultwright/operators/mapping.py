@@ -48,5 +48,6 @@ def map_changes(feed: DataFrame, model: VaultModel, src_system: str, known: Coll
 
 
 def with_row_hash(feed: DataFrame, model: VaultModel) -> DataFrame:
-    """The rows under their feed names, with the fingerprint added."""
-    return with_vault_columns(feed, model, known=feed.columns).select(*feed.columns, ROW_HASH)
+    """The rows under their feed names, with the fingerprint and any other tie-breakers added."""
+    columns = dict.fromkeys([*feed.columns, *model.tie_breakers])
+    return with_vault_columns(feed, model, known=feed.columns).select(*columns)

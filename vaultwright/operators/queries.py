@@ -13,6 +13,7 @@ from vaultwright.operators.changes import change_timeline, latest_versions, rank
 from vaultwright.plans.transactions import (
     DATABASE_SOURCE,
     DELIVERED_FEED,
+    HISTORY,
     HISTORY_TABLE,
     TRANSACTION_FEED,
     TRANSACTIONS,
@@ -23,12 +24,15 @@ from vaultwright.sources.folder import read_table
 # Stands in for the fingerprint before a key's first change.
 NO_PREVIOUS_HASH = "0"
 
+ROW_IMAGE = tuple(column for column in TRANSACTION_FEED.columns if column not in ("id", "stamp"))
+
 # The transactions model with nothing left out of the fingerprint, and equal stamps ordered by arrival.
 EVERY_ATTRIBUTE = replace(
     TRANSACTIONS,
     feed=DELIVERED_FEED,
     sequence="arrived_at",
-    tracked=tuple(column for column in TRANSACTION_FEED.columns if column not in ("id", "stamp")),
+    satellites=(replace(HISTORY, attributes=ROW_IMAGE),),
+    tracked=ROW_IMAGE,
     prehashed=(),
     delimited=True,
 )

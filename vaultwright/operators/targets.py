@@ -1,4 +1,4 @@
-"""The rows that a delta adds to each kind of vault table. Nothing here writes."""
+"""The rows that a delta adds to hubs, links and reference tables. Nothing here writes."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.model import CHANGE_TIME, FIRST_LOAD, SRC_SYSTEM, Hub, Link, Reference, Satellite, Target
+from vaultwright.model import CHANGE_TIME, FIRST_LOAD, SRC_SYSTEM, Hub, Link, Reference
 from vaultwright.operators.pruning import prune_to_batch
 from vaultwright.operators.skew import lookup
 from vaultwright.runtime import will_broadcast
@@ -51,10 +51,10 @@ def link_rows(delta: DataFrame, stored: DataFrame, link: Link, delta_rows: int |
     return lookup(changes, _stored_keys(stored, link.key), [link.key], "left_anti", delta_rows)
 
 
-def rows_to_add(delta: DataFrame, stored: DataFrame, target: Target, delta_rows: int | None = None) -> DataFrame:
-    """What the delta of one source system adds to a table. A satellite takes every change."""
-    if isinstance(target, Satellite):
-        return delta
+def rows_to_add(
+    delta: DataFrame, stored: DataFrame, target: Hub | Link | Reference, delta_rows: int | None = None
+) -> DataFrame:
+    """What the delta of one source system adds to a hub, link or reference table."""
     stored = prune_to_batch(stored.select(target.key), delta, [target.key], delta_rows)
     match target:
         case Hub():

@@ -103,24 +103,24 @@ class Timeline:
         )
 
     def with_running_sum(self, name: str, value: Column) -> Timeline:
-        """Add the sum of a non-null value up to and including each row."""
+        """Add the sum of a non-null value up to and including each row and its exact copies."""
         return self._scan(
             name,
-            within=lambda window: F.sum(value).over(_so_far(window)),
+            within=F.sum(value).over,
             summary=F.sum(value),
             across=lambda window: F.sum("summary").over(_before(window)),
             combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
         )
 
     def numbered(self, name: str) -> Timeline:
-        """Number each key's rows from 1."""
+        """Number each key's rows from 1, once its copies are gone."""
         return self.with_running_sum(name, F.lit(1))
 
     def with_last_known(self, name: str, column: str) -> Timeline:
         """Add the latest non-null value of a column up to and including each row."""
         return self._scan(
             name,
-            within=lambda window: F.last(column, ignorenulls=True).over(_so_far(window)),
+            within=F.last(column, ignorenulls=True).over,
             summary=F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*self.order))),
             across=lambda window: F.last("summary", ignorenulls=True).over(_before(window)),
         )
@@ -160,10 +160,6 @@ class Timeline:
         return replace(self, ordinary=ordinary, sliced=sliced)
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

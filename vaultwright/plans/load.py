@@ -11,14 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.model import CHANGE_TIME, ModelError, Target, VaultModel
+from vaultwright.model import CHANGE_TIME, ModelError, Satellite, Target, VaultModel
 from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.mapping import map_changes
 from vaultwright.operators.targets import rows_to_add
 from vaultwright.plans.ledger import ORIGIN, LoadWindow, next_window, record_load
-from vaultwright.runtime import concurrently, local_rows, spread
+from vaultwright.runtime import concurrently, local_rows, scratch_folder, spread
 from vaultwright.sources.database import SourceTable
-from vaultwright.sources.tables import Written, materialize
+from vaultwright.sources.tables import Written, write_table
 from vaultwright.sources.vault import Transaction, Vault
 
 log = logging.getLogger(__name__)
@@ -112,14 +112,28 @@ def append_targets(
 
     def append(target: Target) -> int:
         table = model.table(target)
-        rows = rows_to_add(delta, transaction.before.read(table), target, delta_rows)
-        return transaction.append(table, rows).count
+        if isinstance(target, Satellite):
+            return transaction.append(table, delta).count
+        return transaction.append(table, rows_to_add(delta, transaction.before.read(table), target, delta_rows)).count
 
     if delta_rows == 0:
         return {target.name: 0 for target in targets}
     return concurrently(transaction.spark, {target.name: partial(append, target) for target in targets})
 
 
+def append_unstaged(
+    transaction: Transaction, changes: DataFrame, model: VaultModel, targets: Sequence[Target]
+) -> dict[str, int]:
+    """Append a delta that isn't in the mapped stage. It is computed once, with only the keys that are needed."""
+    if len(targets) == 1 and isinstance(targets[0], Satellite):
+        count = transaction.append(model.table(targets[0]), changes).count
+        return {DELTA: count, targets[0].name: count}
+    needed = {CHANGE_TIME, *(column for target in targets for column in model.table(target).columns)}
+    shape = model.table_of(DELTA, [column for column in model.mapped.columns if column in needed])
+    delta = write_table(shape, changes, scratch_folder(transaction.spark, DELTA))
+    return {DELTA: delta.count, **append_targets(transaction, delta.rows, delta.count, model, targets)}
+
+
 def load_vault(
     vault: Vault,
     feed: Feed,
@@ -156,12 +170,10 @@ def load_targets(
     """Load the next window into some tables only, leaving the stages and the mark as they are.
 
     Hubs, links and reference tables can be filled ahead of the full load in this way, as they never
-    take a stored key again. Only the keys that these tables need are computed.
+    take a stored key again.
     """
-    needed = {CHANGE_TIME, *(column for target in targets for column in model.table(target).columns)}
     with vault.transaction() as transaction:
         window = next_window(transaction, model.name, src_system, end)
         changes = find_delta(transaction, window_of(feed, model, window), model, src_system)
-        delta = materialize(changes.select(*(column for column in changes.columns if column in needed)), DELTA)
-        appended = append_targets(transaction, delta.rows, delta.count, model, targets)
-    return report_load(window, {DELTA: delta.count, **appended}, transaction)
+        appended = append_unstaged(transaction, changes, model, targets)
+    return report_load(window, appended, transaction)

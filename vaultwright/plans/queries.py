@@ -21,7 +21,7 @@ from vaultwright.plans.inspection import key_summary, keys_and_times, per_run, r
 from vaultwright.plans.ledger import LEDGER, latest_time, next_window
 from vaultwright.plans.periods import LOAD_END, MONTH_ENDS
 from vaultwright.plans.split_load import NARROW_QUARANTINE, NARROW_STAGE, load_hub_and_satellite, stage_valid_changes
-from vaultwright.plans.staging import land_window, preview_delta
+from vaultwright.plans.staging import land_window, preview_delta, stage_exports
 from vaultwright.plans.stored import stored_vault
 from vaultwright.plans.tasks import TASKS, run_all_tasks
 from vaultwright.plans.transactions import (
@@ -42,7 +42,7 @@ from vaultwright.plans.transactions import (
     TYPES,
 )
 from vaultwright.runtime import local_rows
-from vaultwright.sources.exports import EXPORT_LINES, Intake
+from vaultwright.sources.exports import EXPORT_LINES
 from vaultwright.sources.folder import empty_vault, read_table, working_vault
 from vaultwright.sources.vault import Snapshot, Vault
 
@@ -208,10 +208,8 @@ def load_links_deduplicated(spark: SparkSession, data_dir: str, ends: Sequence[d
 def load_second_source(spark: SparkSession, data_dir: str, end: datetime = LOAD_END) -> DataFrame:
     """Every row that the point-of-sale exports add to the vault, loaded from a mark of their own."""
     vault = stored_vault(spark, data_dir)
-    intake = Intake(TRANSACTION_FEED)
-    with vault.transaction() as transaction:
-        intake.land(transaction, read_table(spark, data_dir, EXPORT_LINES))
-    report = load.load_vault(vault, vault.read(intake.landed), TRANSACTIONS, EXPORT_SOURCE, end)
+    feed = stage_exports(vault, read_table(spark, data_dir, EXPORT_LINES), TRANSACTIONS)
+    report = load.load_vault(vault, feed, TRANSACTIONS, EXPORT_SOURCE, end)
     return row_listing(vault.added(report.version), TRANSACTIONS)
 
 
