@@ -3,6 +3,8 @@
 import shutil
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -12,7 +14,7 @@ from vaultwright import Table, Vault
 from vaultwright.maintenance.compaction import merge_small_files
 from vaultwright.operators.merge import merge_by_key
 from vaultwright.runtime import local_rows, scratch_folder
-from vaultwright.sources.tables import SchemaError
+from vaultwright.sources.tables import SchemaError, materialize
 from vaultwright.sources.vault import VaultBusyError
 
 PAIRS = Table("pairs", {"key": "int", "value": "string"})
@@ -94,3 +96,12 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def test_intermediate_result_takes_only_its_own_folder_with_it(spark):
+    kept = materialize(spark.range(3), "kept")
+    with materialize(spark.range(2), "passing") as passing:
+        folder = Path(urlsplit(passing.paths[0]).path)
+        assert folder.exists() and passing.count == 2
+    assert not folder.exists()
+    assert kept.rows.count() == 3

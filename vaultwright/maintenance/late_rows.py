@@ -26,8 +26,8 @@ from vaultwright.plans.load import (
     report_load,
     window_of,
 )
-from vaultwright.sources.tables import materialize
-from vaultwright.sources.vault import Vault
+from vaultwright.sources.tables import Written, materialize
+from vaultwright.sources.vault import Transaction, Vault
 
 IS_NEW = "is_new"
 
@@ -41,21 +41,24 @@ def backfill(
     Returns the repaired histories, each row with its ``version_no`` and its ``origin``, 'stored' or
     'late'. Other keys keep their rows, and repeating the repair changes no history.
     """
-    key, table = model.history.key, model.table(model.history)
+    keyed = [target for target in targets or model.targets if not isinstance(target, Satellite)]
     with vault.transaction() as transaction:
         claim_fingerprint(transaction, model)
         closed = LoadWindow(None, high_water_mark(transaction, model.name, src_system))
         mapped = map_changes(window_of(feed, model, closed), model, src_system)
-        late = materialize(mapped.dropna(subset=[key]), "late_changes")
-        keyed = [target for target in targets or model.targets if not isinstance(target, Satellite)]
-        append_targets(transaction, late.rows, late.count, model, keyed)
-
-        stored, bystanders = take_out_keys(transaction, table, late, [key])
-        transaction.append(table, bystanders)
-        timeline = Timeline.of(_flagged(stored, table.conform(late.rows)), [key], [*model.version_order, IS_NEW])
-        versions = timeline.first_of_runs(ROW_HASH).numbered("version_no").rows
-        annotated = versions.withColumn("origin", F.when(F.col(IS_NEW), "late").otherwise("stored"))
-        return transaction.append(table.plus(version_no="bigint", origin="string"), annotated).rows
+        with materialize(mapped.dropna(subset=[model.history.key]), model.mapped) as late:
+            append_targets(transaction, late.rows, late.count, model, keyed)
+            return _weave_in(transaction, late, model)
+
+
+def _weave_in(transaction: Transaction, late: Written, model: VaultModel) -> DataFrame:
+    key, table = model.history.key, model.table(model.history)
+    stored, bystanders = take_out_keys(transaction, table, late, [key])
+    transaction.append(table, bystanders)
+    timeline = Timeline.of(_flagged(stored, table.conform(late.rows)), [key], [*model.version_order, IS_NEW])
+    versions = timeline.first_of_runs(ROW_HASH).numbered("version_no").rows
+    annotated = versions.withColumn("origin", F.when(F.col(IS_NEW), "late").otherwise("stored"))
+    return transaction.append(table.plus(version_no="bigint", origin="string"), annotated).rows
 
 
 def load_with_lookback(

@@ -26,7 +26,7 @@ def restore_missing_keys(vault: Vault, feed: DataFrame, model: VaultModel, src_s
     def restore(parent: Hub | Reference) -> int:
         table = model.table(parent)
         first_uses = (
-            missing.where(F.col("parent_table") == parent.name)
+            missing.rows.where(F.col("parent_table") == parent.name)
             .groupBy(F.col("missing_key").alias(parent.key))
             .agg(F.min("first_dtm").alias(CHANGE_TIME))
         )
@@ -36,7 +36,6 @@ def restore_missing_keys(vault: Vault, feed: DataFrame, model: VaultModel, src_s
         found = keyed.join(first_uses, parent.key)
         return transaction.append(table, rows_to_add(found, table.empty(vault.spark), parent)).count
 
-    with vault.transaction() as transaction:
-        missing = materialize(orphans(transaction, model), "orphans").rows
+    with vault.transaction() as transaction, materialize(orphans(transaction, model), "orphans") as missing:
         parents = (*model.hubs, *model.references)
         return concurrently(vault.spark, {parent.name: partial(restore, parent) for parent in parents})

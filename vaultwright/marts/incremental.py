@@ -19,8 +19,8 @@ from vaultwright.plans.ledger import LoadWindow, next_window, record_load
 from vaultwright.plans.load import window_of
 from vaultwright.plans.transactions import HISTORY_TABLE, TRANSACTIONS
 from vaultwright.runtime import concurrently
-from vaultwright.sources.tables import Table, materialize
-from vaultwright.sources.vault import Vault
+from vaultwright.sources.tables import Table, Written, materialize
+from vaultwright.sources.vault import Transaction, Vault
 
 CURRENT_STATE = HISTORY_TABLE.named("current_transactions")
 
@@ -65,18 +65,22 @@ def merge_daily_totals(vault: Vault, feed: DataFrame, src_system: str, end: date
             summable("amount").alias("amount"),
             is_delete("operation").alias("deleted"),
         )
-        batch = materialize(latest, "latest_changes")
-        added = batch.rows.where(~F.col("deleted")).drop("deleted")
-        taken_back, bystanders = take_out_keys(transaction, CONTRIBUTIONS, batch, ["id"])
-        movements = _add_up(_signed(added, 1), _signed(taken_back, -1))
-        writes = {
-            CONTRIBUTIONS.name: partial(transaction.append, CONTRIBUTIONS, bystanders.unionByName(added)),
-            DAILY_TOTALS.name: partial(merge_by_key, transaction, DAILY_TOTALS, movements, list(GROUP), _add_up),
-        }
-        concurrently(vault.spark, writes)
+        with materialize(latest, "latest_changes") as batch:
+            _move_contributions(transaction, batch)
         record_load(transaction, DAILY_TOTALS.name, src_system, window)
 
 
+def _move_contributions(transaction: Transaction, batch: Written) -> None:
+    added = batch.rows.where(~F.col("deleted")).drop("deleted")
+    taken_back, bystanders = take_out_keys(transaction, CONTRIBUTIONS, batch, ["id"])
+    movements = _add_up(_signed(added, 1), _signed(taken_back, -1))
+    writes = {
+        CONTRIBUTIONS.name: partial(transaction.append, CONTRIBUTIONS, bystanders.unionByName(added)),
+        DAILY_TOTALS.name: partial(merge_by_key, transaction, DAILY_TOTALS, movements, list(GROUP), _add_up),
+    }
+    concurrently(transaction.spark, writes)
+
+
 def _signed(contributions: DataFrame, sign: int) -> DataFrame:
     return contributions.selectExpr(*GROUP, f"{sign} AS transaction_count", f"{sign} * amount AS amount_sum")
 

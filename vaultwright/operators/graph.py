@@ -8,6 +8,7 @@ one hop and often many. Every pass is written to the shared scratch folder, whic
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from itertools import count
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from vaultwright.operators import graph_chunks
 from vaultwright.operators.ordering import first_per_key
 from vaultwright.operators.skew import lookup, salted_join
+from vaultwright.runtime import local_rows
 from vaultwright.sources.tables import materialize
 
 EDGES_PER_CHUNK = 2_000_000
@@ -41,17 +43,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     kind = dict(edges.dtypes)["a"]
     merges = []
-    for seed in count():
-        remaining = materialize(_simple(edges), "edges")
-        if remaining.count == 0:
-            break
-        ranked = remaining.rows.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        seen = _per_chunk(ranked, graph_chunks.nearest_leaders, f"node {kind}, rank bigint, leader {kind}")
-        merges.append(materialize(first_per_key(seen, ["node"], ["rank", "leader"]).drop("rank"), "leaders").rows)
-        edges = _label_ends(remaining.rows, merges[-1], "leader").selectExpr("a_leader AS a", "b_leader AS b")
+    with ExitStack() as passes:
+        for seed in count():
+            remaining = passes.enter_context(materialize(_simple(edges), "edges"))
+            if remaining.count == 0:
+                break
+            ranked = remaining.rows.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+            seen = _per_chunk(ranked, graph_chunks.nearest_leaders, f"node {kind}, rank bigint, leader {kind}")
+            merges.append(materialize(first_per_key(seen, ["node"], ["rank", "leader"]).drop("rank"), "leaders").rows)
+            edges = _label_ends(remaining.rows, merges[-1], "leader").selectExpr("a_leader AS a", "b_leader AS b")
 
     if not merges:
-        return remaining.rows.toDF("node", "component")
+        return local_rows(edges.sparkSession, [], f"node {kind}, component {kind}")
     components = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
         followed = lookup(merge, components.toDF("leader", "component"), ["leader"])
@@ -63,16 +66,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` that the nodes in ``starts`` can reach, with its ``distance`` in edges from the nearest."""
     kind = dict(edges.dtypes)["a"]
-    known = starts.select("node", F.lit(0).cast("bigint").alias("distance"))
-    while True:
-        labelled = _label_ends(edges, known, "distance")
-        offers = _per_chunk(labelled, graph_chunks.shorter_distances, f"node {kind}, distance bigint")
-        candidates = known.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
-        best = candidates.groupBy("node").agg(F.min("distance").alias("distance"), F.max("improved").alias("improved"))
-        written = materialize(best, "distances", improved=F.count_if("improved"))
-        known = written.rows.drop("improved")
-        if written.measures["improved"] == 0:
-            return known
+    known = materialize(starts.selectExpr("node", "0L AS distance"), "distances", improved=F.count("*"))
+    while known.measures["improved"]:
+        with known as before:
+            labelled = _label_ends(edges, before.rows, "distance")
+            offers = _per_chunk(labelled, graph_chunks.shorter_distances, f"node {kind}, distance bigint")
+            best = (
+                before.rows.withColumn("improved", F.lit(False))
+                .unionByName(offers.withColumn("improved", F.lit(True)))
+                .groupBy("node")
+                .agg(F.min("distance").alias("distance"), F.max("improved").alias("improved"))
+            )
+            known = materialize(best, "distances", improved=F.count_if("improved"))
+    return known.rows.drop("improved")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

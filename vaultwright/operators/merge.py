@@ -46,7 +46,7 @@ def merge_by_key(
     if not transaction.holds(table):
         transaction.append(table, combine(table.empty(transaction.spark), updates))
         return
-    batch = materialize(updates, "updates")
-    if batch.count:
-        stored, bystanders = take_out_keys(transaction, table, batch, key)
-        transaction.append(table, bystanders.unionByName(table.conform(combine(stored, batch.rows))))
+    with materialize(updates, table) as batch:
+        if batch.count:
+            stored, bystanders = take_out_keys(transaction, table, batch, key)
+            transaction.append(table, bystanders.unionByName(table.conform(combine(stored, batch.rows))))

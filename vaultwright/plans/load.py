@@ -16,9 +16,9 @@ from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.mapping import map_changes
 from vaultwright.operators.targets import rows_to_add
 from vaultwright.plans.ledger import ORIGIN, LoadWindow, next_window, record_load
-from vaultwright.runtime import concurrently, local_rows, scratch_folder, spread
+from vaultwright.runtime import concurrently, local_rows, spread
 from vaultwright.sources.database import SourceTable
-from vaultwright.sources.tables import Written, write_table
+from vaultwright.sources.tables import Written, materialize
 from vaultwright.sources.vault import Transaction, Vault
 
 log = logging.getLogger(__name__)
@@ -130,8 +130,8 @@ def append_unstaged(
         return {DELTA: count, targets[0].name: count}
     needed = {CHANGE_TIME, *(column for target in targets for column in model.table(target).columns)}
     shape = model.table_of(DELTA, [column for column in model.mapped.columns if column in needed])
-    delta = write_table(shape, changes, scratch_folder(transaction.spark, DELTA))
-    return {DELTA: delta.count, **append_targets(transaction, delta.rows, delta.count, model, targets)}
+    with materialize(changes, shape) as delta:
+        return {DELTA: delta.count, **append_targets(transaction, delta.rows, delta.count, model, targets)}
 
 
 def load_vault(

@@ -18,9 +18,9 @@ from vaultwright.sources.vault import Snapshot
 
 
 def orphans(tables: Snapshot, model: VaultModel) -> DataFrame:
-    """The keys that satellite and link rows use but their hub or reference table lacks. Null is no orphan."""
+    """The keys that satellite and link rows use but the table they point to lacks. Null is no orphan."""
 
-    def missing(child: Target, parent: Hub | Reference) -> DataFrame:
+    def missing(child: Target, parent: Hub | Link | Reference) -> DataFrame:
         used = (
             tables.read(model.table(child))
             .where(F.isnotnull(parent.key))
@@ -39,8 +39,8 @@ def orphans(tables: Snapshot, model: VaultModel) -> DataFrame:
     return union_all(
         missing(child, parent)
         for child in (*model.satellites, *model.links)
-        for parent in (*model.hubs, *model.references)
-        if parent.key in model.table(child).types
+        for parent in (*model.hubs, *model.references, *model.links)
+        if parent != child and parent.key in model.table(child).types
     )
 
 

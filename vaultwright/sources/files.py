@@ -30,6 +30,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
 
+    def remove(self, name: str) -> None:
+        self._fs.delete(self._path(name), True)
+
     def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._path(name))
         try:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.runtime import local_rows, scratch_folder
+from vaultwright.sources.files import Folder
 
 
 class SchemaError(ValueError):
@@ -99,7 +100,26 @@ def write_table(table: Table, rows: DataFrame, path: str, **measures: Column) ->
     return Written(rows.sparkSession, table, [path], measured.pop("_rows"), measured)
 
 
-def materialize(rows: DataFrame, purpose: str, **measures: Column) -> Written:
-    """Cut the lineage by writing rows to the shared scratch folder, where they outlive any executor."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    return write_table(Table(purpose, dict(rows.dtypes)), rows, path, **measures)
+class Scratch(Written):
+    """An intermediate result in a folder of its own. Used as a context manager, it ends with the block."""
+
+    def discard(self) -> None:
+        """Remove the folder that :func:`materialize` made for these rows."""
+        parent, _, name = self.paths[0].rpartition("/")
+        Folder(self.spark, parent).remove(name)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
+
+def materialize(rows: DataFrame, shape: Table | str, **measures: Column) -> Scratch:
+    """Cut the lineage by writing rows to the shared scratch folder, where they outlive any executor.
+
+    ``shape`` is the table to write, or just a name if the rows are to be written as they are.
+    """
+    table = shape if isinstance(shape, Table) else Table(shape, dict(rows.dtypes))
+    written = write_table(table, rows, scratch_folder(rows.sparkSession, table.name), **measures)
+    return Scratch(written.spark, table, written.paths, written.count, written.measures)

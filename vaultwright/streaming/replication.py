@@ -21,7 +21,7 @@ from vaultwright.operators.pruning import join_to_batch, prune_to_batch
 from vaultwright.operators.targets import new_keys
 from vaultwright.plans.inspection import stack
 from vaultwright.runtime import spread
-from vaultwright.sources.tables import Table, Written, materialize
+from vaultwright.sources.tables import Scratch, Table, Written, materialize
 from vaultwright.sources.vault import Snapshot, Transaction, Vault
 from vaultwright.streaming.sink import into_vault
 
@@ -67,21 +67,24 @@ def revise_history(stream: DataFrame, vault: Vault, model: VaultModel, src_syste
     key, history = model.history.key, revised_history_table(model)
     log = model.feed.named(f"{history.name}_log").plus(**{key: "string"})
 
+    def extend(transaction: Transaction, rows: Written) -> None:
+        transaction.append(history, detect_changes(rows.rows, transaction.read(history), model, src_system, rows.count))
+
     def revise(transaction: Transaction, batch: DataFrame, _: int) -> None:
         rows = with_vault_columns(spread(batch, model.change_time), model).dropna(subset=[key, model.change_time])
-        replayed = transaction.append(log, rows, start=F.min(model.change_time))
-        if replayed.count and transaction.holds(history):
-            replayed = _rewind(transaction, history, log, replayed, model)
-        changes = detect_changes(replayed.rows, transaction.read(history), model, src_system, replayed.count)
-        transaction.append(history, changes)
+        arrived = transaction.append(log, rows, start=F.min(model.change_time))
+        if arrived.count and transaction.holds(history):
+            with _rewind(transaction, history, log, arrived, model) as replayed:
+                extend(transaction, replayed)
+        else:
+            extend(transaction, arrived)
 
     return into_vault(stream, vault, history.name, revise)
 
 
-def _rewind(transaction: Transaction, history: Table, log: Table, arrived: Written, model: VaultModel) -> Written:
+def _rewind(transaction: Transaction, history: Table, log: Table, arrived: Written, model: VaultModel) -> Scratch:
     """Cut each arrived key's history back to before its earliest new row, and return its log from there on."""
     key = model.history.key
-    starts = materialize(arrived.rows.groupBy(key).agg(F.min(model.change_time).alias("_start")), "replay_starts")
 
     def with_start(rows: DataFrame) -> DataFrame:
         return join_to_batch(rows, starts.rows, [key], "left", starts.count)
@@ -90,9 +93,10 @@ def _rewind(transaction: Transaction, history: Table, log: Table, arrived: Writt
         recent = rows.where(F.col(time) >= moment(arrived.measures["start"]))
         return with_start(recent).where(F.col(time) >= F.col("_start"))
 
-    taken = transaction.take_out(history, lambda stored: from_start(stored, CHANGE_TIME))
-    transaction.append(history, with_start(taken).where(f"_start IS NULL OR {CHANGE_TIME} < _start"))
-    return materialize(log.conform(from_start(transaction.read(log), model.change_time)), "replayed")
+    with materialize(arrived.rows.groupBy(key).agg(F.min(model.change_time).alias("_start")), "starts") as starts:
+        taken = transaction.take_out(history, lambda stored: from_start(stored, CHANGE_TIME))
+        transaction.append(history, with_start(taken).where(f"_start IS NULL OR {CHANGE_TIME} < _start"))
+        return materialize(from_start(transaction.read(log), model.change_time), log)
 
 
 def discover_hub_keys(stream: DataFrame, vault: Vault, model: VaultModel) -> DataStreamWriter:
