@@ -105,6 +105,7 @@ def test_failed_load_leaves_no_trace(spark, vault, feed, loaded_at_once, monkeyp
 def test_each_source_has_its_own_mark_and_ends_now_by_default(spark, vault, feed):
     before = now(spark)
     report = load_vault(vault, feed.limit(0), TRANSACTIONS, "POS")
+    assert vault.snapshot().schemas == {table.name: table.types for table in EVERY_TABLE}
     assert before <= report.window.end <= now(spark)
     assert high_water_mark(vault.snapshot(), TRANSACTIONS.name, "POS") == report.window.end
     assert high_water_mark(vault.snapshot(), TRANSACTIONS.name, "pos") == ORIGIN

@@ -80,6 +80,7 @@ def test_graph_that_no_task_sees_whole(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
     monkeypatch.setattr(graph, "EDGES_PER_CHUNK", 10)
+    monkeypatch.setattr(graph, "PASSES_BETWEEN_NARROWINGS", 5)
     rng = random.Random(8)
     pairs = [(rng.randrange(70), rng.randrange(70)) for _ in range(75)]
     edges, neighbours = local_rows(session, pairs, "a int, b int"), network(pairs)
@@ -95,6 +96,17 @@ def test_graph_that_no_task_sees_whole(spark, monkeypatch):
     assert dict(reached.collect()) == distances_from(start, neighbours)
 
 
+def test_long_chain_spread_over_many_tasks_takes_few_passes(spark, monkeypatch):
+    passes, improve = [], graph._improve
+    monkeypatch.setattr(graph, "PASSES_BETWEEN_NARROWINGS", 2)
+    monkeypatch.setattr(graph, "_improve", lambda *given: passes.append(1) or improve(*given))
+    pairs = [(node, node + 1) for node in range(3000) if node != 2000] + [(0, 10)]
+    edges = local_rows(spark, pairs, "a int, b int").repartition(4, "a")
+    reached = graph.shortest_distances(edges, local_rows(spark, [(0,)], "node int"))
+    assert dict(reached.collect()) == distances_from(0, network(pairs))
+    assert len(passes) == 4
+
+
 def plain(name):
     return re.sub(r" #[0-9]+$", "", " ".join(unicodedata.normalize("NFC", name).lower().split()))
 

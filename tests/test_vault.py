@@ -41,6 +41,13 @@ def test_readers_see_a_change_only_once_it_is_committed(spark, vault):
     assert list(bag(vault.snapshot(1).read(PAIRS))) == [(1, "old")]
 
 
+def test_vault_remembers_schemas_and_refuses_rows_of_other_types(spark, vault):
+    append(vault)
+    assert Vault(spark, vault.folder.location).snapshot().tables == {"pairs": PAIRS}
+    with pytest.raises(SchemaError, match="key"), vault.transaction() as transaction:
+        transaction.append(PAIRS.plus(key="string"), PAIRS.empty(spark))
+
+
 def test_only_one_of_several_racing_writers_commits(spark, vault):
     rivals = [Vault(spark, vault.folder.location).begin() for _ in range(6)]
     with ThreadPoolExecutor(len(rivals)) as pool:
@@ -85,6 +92,20 @@ def test_attached_data_is_checked_and_never_changed(spark, vault, tmp_path):
     assert source.read_bytes() == original
 
 
+def test_vault_on_another_hadoop_file_system(spark_at_scale, tmp_path):
+    spark = spark_at_scale
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    vault = Vault(spark, "viewfs://cluster/shared/vault")
+    overtaken = vault.begin()
+    append(vault, (1, "a"))
+    append(vault, (2, "b"))
+    with pytest.raises(VaultBusyError):
+        overtaken.commit()
+    with vault.transaction() as transaction:
+        merge_by_key(transaction, PAIRS, local_rows(spark, [(2, "B")], PAIRS.ddl), ["key"])
+    assert sorted(bag(vault.read(PAIRS))) == [(1, "a"), (2, "B")]
+
+
 def test_copy_of_a_vault_reads_its_own_files(spark, vault, tmp_path):
     append(vault, (1, "a"))
     copy = Vault(spark, str(shutil.copytree(tmp_path / "vault", tmp_path / "elsewhere")))

@@ -129,7 +129,7 @@ def audit(vault: Vault, args: Namespace) -> None:
 
 def sql(vault: Vault, args: Namespace) -> None:
     """Run Spark SQL over the vault's tables, stages and ledger."""
-    vault.snapshot(args.version).create_views([LEDGER, args.model.feed, args.model.mapped, *args.model.tables])
+    vault.snapshot(args.version).create_views()
     _deliver(vault.spark.sql(args.statement), args)
 
 
@@ -192,7 +192,7 @@ def _parser() -> ArgumentParser:
     command(restore_keys, modelled, sourced).add_argument("--feed", required=True, help="a Parquet file or folder")
     command(migrate, modelled)
     command(audit, modelled, delivered).add_argument("what", choices=AUDITS)
-    asked = command(sql, modelled, delivered)
+    asked = command(sql, delivered)
     asked.add_argument("statement")
     asked.add_argument("--version", type=int, help="the vault version to read; default: the newest")
     command(unused).add_argument("--keep", type=int, default=1, metavar="VERSIONS")

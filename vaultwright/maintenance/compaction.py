@@ -33,8 +33,9 @@ def compact_satellite(vault: Vault, model: VaultModel) -> DataFrame:
     """Rewrite the history without replayed rows and versions that change nothing, and return it as written."""
     table = model.table(model.history)
     with vault.transaction() as transaction:
-        written = transaction.replace(table.plus(rows_absorbed="bigint"), collapse_runs(transaction.read(table), model))
-    return written.rows
+        collapsed = collapse_runs(transaction.read(table), model)
+        transaction.clear(table)
+        return transaction.append(table.plus(rows_absorbed="bigint"), collapsed).rows
 
 
 def compact_links(vault: Vault, model: VaultModel) -> dict[str, DataFrame]:
@@ -43,7 +44,8 @@ def compact_links(vault: Vault, model: VaultModel) -> dict[str, DataFrame]:
     def compact(link: Link) -> DataFrame:
         table, order = model.table(link), [FIRST_LOAD, *link.hub_keys, SRC_SYSTEM]
         earliest = first_per_key(transaction.read(table), [link.key], order, stored_rows=F.count("*"))
-        return transaction.replace(table.plus(stored_rows="bigint"), earliest).rows
+        transaction.clear(table)
+        return transaction.append(table.plus(stored_rows="bigint"), earliest).rows
 
     with vault.transaction() as transaction:
         return concurrently(vault.spark, {link.name: partial(compact, link) for link in model.links})

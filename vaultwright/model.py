@@ -5,7 +5,7 @@ Every table begins with its hash key. Columns are named as in the feed unless ``
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import ClassVar
@@ -183,6 +183,11 @@ class VaultModel:
         columns = [*hubs[:2], *self._change_columns, *hubs[2:], *links, *attributes, *lookups]
         return self.table_of(self.mapped_stage, columns)
 
+    def mapped_for(self, targets: Sequence[Target]) -> Table:
+        """A mapped stage for only some of the tables, without the keys that they don't need."""
+        needed = {CHANGE_TIME, *(column for target in targets for column in self.table(target).columns)}
+        return self.table_of(f"{self.mapped_stage}_part", [name for name in self.mapped.columns if name in needed])
+
     @property
     def tie_breakers(self) -> list[str]:
         """What orders a key's rows of equal time. All of it is stored, so a later load finds the same last row."""

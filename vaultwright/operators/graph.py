@@ -20,9 +20,10 @@ from vaultwright.operators import graph_chunks
 from vaultwright.operators.ordering import first_per_key
 from vaultwright.operators.skew import lookup, salted_join
 from vaultwright.runtime import local_rows
-from vaultwright.sources.tables import materialize
+from vaultwright.sources.tables import Scratch, materialize
 
 EDGES_PER_CHUNK = 2_000_000
+PASSES_BETWEEN_NARROWINGS = 12
 
 # The helpers travel with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(graph_chunks)
@@ -65,20 +66,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` that the nodes in ``starts`` can reach, with its ``distance`` in edges from the nearest."""
-    kind = dict(edges.dtypes)["a"]
-    known = materialize(starts.selectExpr("node", "0L AS distance"), "distances", improved=F.count("*"))
-    while known.measures["improved"]:
+    known = materialize(starts.selectExpr("node", "0L AS distance", "true AS improved"), "distances")
+    for number in count(1):
         with known as before:
-            labelled = _label_ends(edges, before.rows, "distance")
-            offers = _per_chunk(labelled, graph_chunks.shorter_distances, f"node {kind}, distance bigint")
-            best = (
-                before.rows.withColumn("improved", F.lit(False))
-                .unionByName(offers.withColumn("improved", F.lit(True)))
-                .groupBy("node")
-                .agg(F.min("distance").alias("distance"), F.max("improved").alias("improved"))
-            )
-            known = materialize(best, "distances", improved=F.count_if("improved"))
-    return known.rows.drop("improved")
+            known = _improve(edges, before.rows)
+        if known.measures["nearest_news"] is None:
+            return known.rows.drop("improved")
+        if number % PASSES_BETWEEN_NARROWINGS == 0:
+            edges = _unsettled_edges(edges, known)
+
+
+def _improve(edges: DataFrame, known: DataFrame) -> Scratch:
+    schema = f"node {dict(edges.dtypes)['a']}, distance bigint"
+    offers = _per_chunk(_label_ends(edges, known, "distance"), graph_chunks.shorter_distances, schema)
+    candidates = known.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
+    best = candidates.groupBy("node").agg(F.min("distance").alias("distance"), F.max("improved").alias("improved"))
+    return materialize(best, "distances", nearest_news=F.min(F.when(F.col("improved"), F.col("distance"))))
+
+
+def _unsettled_edges(edges: DataFrame, known: Scratch) -> DataFrame:
+    """The edges along which the latest improvements can still spread, packed into full chunks.
+
+    A search that is still going by now is following long, thin chains. Without the settled bulk and the
+    unreachable parts around them, those fit a few chunks and take a few passes rather than one per hop.
+    """
+    unsettled = " AND ".join(f"({end}_distance < {known.measures['nearest_news']}) IS NOT TRUE" for end in "ab")
+    with materialize(_label_ends(edges, known.rows, "distance").where(unsettled).select("a", "b"), "edges") as rest:
+        components = connected_components(rest.rows)
+        stirring = components.join(known.rows.where("improved"), "node").select("component").distinct()
+        nodes = lookup(components, stirring, ["component"], "left_semi").selectExpr("node AS a")
+        remaining = materialize(lookup(rest.rows, nodes, ["a"], "left_semi"), "edges")
+    return remaining.rows.coalesce(remaining.count // EDGES_PER_CHUNK + 1)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -32,11 +32,12 @@ def row_hash(model: VaultModel) -> Column:
 def with_vault_columns(feed: DataFrame, model: VaultModel, known: Collection[str] = ()) -> DataFrame:
     """Add every derived column that isn't ``known`` already. Spark computes only those that are used."""
     aliases = {CHANGE_TIME: model.change_time, ACTION: model.action, **{new: old for old, new in model.renames.items()}}
-    names = {new: F.col(old) for new, old in aliases.items() if old}
+    names = {new: F.expr(f"`{old}`") for new, old in aliases.items() if old}
     business_keys = {hub.business_key: as_text(hub.source) for hub in model.hubs}
     own_keys = {target.key: key_of(target, model) for target in (*model.hubs, *model.references)}
     link_keys = {link.key: key_of(link, model) for link in model.links}
     fingerprint = {ROW_HASH: row_hash(model)} if model.tracked else {}
+    # Each layer is computed from those before it.
     for layer in (names | business_keys, own_keys, link_keys, fingerprint):
         feed = feed.withColumns({name: column for name, column in layer.items() if name not in known})
     return feed

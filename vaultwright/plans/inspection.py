@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.hashing import as_text
 from vaultwright.functions.values import total
 from vaultwright.model import Target, VaultModel
 from vaultwright.operators.ordering import union_all
 from vaultwright.plans.load import LoadReport
-from vaultwright.runtime import local_rows
+from vaultwright.runtime import concurrently, local_rows
 from vaultwright.sources.vault import Snapshot, Vault
 
 
@@ -27,7 +27,7 @@ def per_run(
 
 def stack(named: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of several tables, each led by ``target``, its table's name."""
-    return union_all(rows.select(F.lit(name).alias("target"), "*") for name, rows in named.items())
+    return union_all(rows.selectExpr(f"'{name}' AS target", "*") for name, rows in named.items())
 
 
 def stack_alike(tables: Snapshot, model: VaultModel, targets: Sequence[Target], columns: Sequence[str]) -> DataFrame:
@@ -38,21 +38,29 @@ def stack_alike(tables: Snapshot, model: VaultModel, targets: Sequence[Target],
 def row_listing(tables: Snapshot, model: VaultModel) -> DataFrame:
     """Every row of every table as its key, its time and its other columns joined by '|'."""
 
-    def listed(target: Target) -> DataFrame:
-        table = model.table(target)
-        others = [column for column in table.columns if column not in (target.key, target.time_column)]
-        payload = F.array_join(F.array(*map(as_text, others)), "|", null_replacement="")
-        return tables.read(table).select(target.key, target.time_column, payload)
+    def columns(target: Target) -> list[str]:
+        others = [column for column in model.table(target).columns if column not in (target.key, target.time_column)]
+        texts = ", ".join(f"CAST(`{column}` AS STRING)" for column in others)
+        payload = f"array_join(array({texts}), '|', '') AS payload"
+        return [f"`{target.key}` AS hash_key", f"{target.time_column} AS change_dtm", payload]
 
-    return stack({target.name: listed(target).toDF("hash_key", "change_dtm", "payload") for target in model.targets})
+    return stack(_from_each_table(tables, model, columns))
 
 
 def keys_and_times(tables: Snapshot, model: VaultModel) -> dict[str, DataFrame]:
     """The ``key`` and ``time`` of the rows of each of a model's tables."""
-    return {
-        target.name: tables.read(model.table(target)).select(target.key, target.time_column).toDF("key", "time")
-        for target in model.targets
-    }
+    return _from_each_table(tables, model, lambda target: [f"`{target.key}` AS key", f"{target.time_column} AS time"])
+
+
+def _from_each_table(
+    tables: Snapshot, model: VaultModel, columns: Callable[[Target], list[str]]
+) -> dict[str, DataFrame]:
+    """Select from all of a model's tables, listing their files side by side."""
+
+    def selected(target: Target) -> DataFrame:
+        return tables.read(model.table(target)).selectExpr(*columns(target))
+
+    return concurrently(tables.spark, {target.name: partial(selected, target) for target in model.targets})
 
 
 def stack_weighted(named: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.model import CHANGE_TIME, ModelError, Satellite, Target, VaultModel
+from vaultwright.model import ModelError, Satellite, Target, VaultModel
 from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.mapping import map_changes
 from vaultwright.operators.targets import rows_to_add
@@ -100,9 +100,16 @@ def find_delta(
     return detect_changes(batch, stored, model, src_system, batch_rows)
 
 
-def stage_delta(transaction: Transaction, staged: Written, model: VaultModel, src_system: str) -> Written:
-    """Replace the mapped stage with the raw stage's real changes, computed once for all tables."""
-    return transaction.replace(model.mapped, find_delta(transaction, staged.rows, model, src_system, staged.count))
+def stage_delta(
+    transaction: Transaction,
+    staged: Written,
+    model: VaultModel,
+    src_system: str,
+    targets: Sequence[Target] | None = None,
+) -> Written:
+    """Replace the mapped stage with the raw stage's real changes, computed once for all or the given tables."""
+    changes = find_delta(transaction, staged.rows, model, src_system, staged.count)
+    return transaction.replace(model.mapped_for(targets) if targets else model.mapped, changes)
 
 
 def append_targets(
@@ -112,12 +119,13 @@ def append_targets(
 
     def append(target: Target) -> int:
         table = model.table(target)
+        if delta_rows == 0:
+            transaction.include(table)
+            return 0
         if isinstance(target, Satellite):
             return transaction.append(table, delta).count
         return transaction.append(table, rows_to_add(delta, transaction.before.read(table), target, delta_rows)).count
 
-    if delta_rows == 0:
-        return {target.name: 0 for target in targets}
     return concurrently(transaction.spark, {target.name: partial(append, target) for target in targets})
 
 
@@ -128,9 +136,7 @@ def append_unstaged(
     if len(targets) == 1 and isinstance(targets[0], Satellite):
         count = transaction.append(model.table(targets[0]), changes).count
         return {DELTA: count, targets[0].name: count}
-    needed = {CHANGE_TIME, *(column for target in targets for column in model.table(target).columns)}
-    shape = model.table_of(DELTA, [column for column in model.mapped.columns if column in needed])
-    with materialize(changes, shape) as delta:
+    with materialize(changes, model.mapped_for(targets)) as delta:
         return {DELTA: delta.count, **append_targets(transaction, delta.rows, delta.count, model, targets)}
 
 
@@ -153,7 +159,7 @@ def load_vault(
         window = next_window(transaction, model.name, src_system, end, origin)
         log.info("loading %s from %s for (%s, %s]", model.name, src_system, window.begin, window.end)
         staged = stage_window(transaction, feed, model, window)
-        delta = stage_delta(transaction, staged, model, src_system)
+        delta = stage_delta(transaction, staged, model, src_system, targets)
         appended = append_targets(transaction, delta.rows, delta.count, model, targets or model.targets)
         record_load(transaction, model.name, src_system, window)
     return report_load(window, {RAW_STAGE: staged.count, DELTA: delta.count, **appended}, transaction)

@@ -83,7 +83,7 @@ class TaskRun:
         if not folder.exists(self._receipt(name)):
             draft = self.vault.begin(self.run_id)
             rows = append_targets(draft, draft.read(TRANSACTIONS.mapped), self.staged[DELTA], TRANSACTIONS, TASKS[name])
-            paths = {table: draft.paths.get(table, []) for table in rows}
+            paths = {table: draft.paths[table][len(draft.before.paths.get(table, [])) :] for table in rows}
             folder.publish_json(self._receipt(name), {"rows": rows, "paths": paths})
         return folder.read_json(self._receipt(name))["rows"]
 
@@ -97,10 +97,11 @@ class TaskRun:
             raise RunError(f"these tasks haven't succeeded yet: {', '.join(pending)}")
         rows = dict(self.staged)
         with self.vault.transaction(self.run_id) as transaction:
-            for name in TASKS:
+            for name, targets in TASKS.items():
                 receipt = self.vault.folder.read_json(self._receipt(name))
-                transaction.paths.update(receipt["paths"])
                 rows.update(receipt["rows"])
+                for target in targets:
+                    transaction.include(TRANSACTIONS.table(target), receipt["paths"][target.name])
             record_load(transaction, TRANSACTIONS.name, self.src_system, self.window)
             del transaction.notes[RESERVED_BY], transaction.notes[RUN_NOTE]
         return report_load(self.window, rows, transaction)

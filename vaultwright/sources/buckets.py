@@ -23,7 +23,7 @@ def replace_bucketed(transaction: Transaction, table: Table, rows: DataFrame, ke
     with _catalog_entry(transaction.spark, table) as name:
         writer.saveAsTable(name, format="parquet", path=folder)
     transaction.clear(table)
-    transaction.include(table.name, [folder])
+    transaction.include(table, [folder])
     transaction.notes[_layout_note(table)] = {"key": key, "buckets": buckets}
 
 

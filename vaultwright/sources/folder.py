@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +30,10 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return table.read_stream(spark, f"{data_dir}/{{{table.name}.parquet}}", maxBytesPerTrigger=BATCH_BYTES)
 
 
-def stored_tables(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> Snapshot:
+def stored_tables(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> Snapshot:
     """The folder's tables in the shape in which a vault shows them to readers."""
-    return Snapshot(spark, 0, {table.name: [table_path(data_dir, table)] for table in tables}, {})
+    paths = {table.name: [table_path(data_dir, table)] for table in tables}
+    return Snapshot(spark, 0, paths, {table.name: dict(table.types) for table in tables})
 
 
 def empty_vault(spark: SparkSession) -> Vault:

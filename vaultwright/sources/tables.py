@@ -91,11 +91,12 @@ class Written:
 def write_table(table: Table, rows: DataFrame, path: str, **measures: Column) -> Written:
     """Write rows to a new folder, counting them and taking the aggregate ``measures`` on the way."""
     observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    observed = table.conform(rows).observe(observation, F.count("*").alias("_rows"), *aggregates)
+    aggregates = [F.expr("count(*) AS _rows"), *(measure.alias(name) for name, measure in measures.items())]
     folders = {f"by_{column}": F.col(column) for column in table.folders_by}
     plain = {f"parquet.enable.dictionary#{column}": False for column in table.rarely_repeated}
-    observed.withColumns(folders).write.options(**plain).partitionBy(*folders).parquet(path)
+    rows = table.conform(rows).observe(observation, *aggregates)
+    writer = rows.withColumns(folders).write.partitionBy(*folders) if folders else rows.write
+    writer.options(**plain).parquet(path)
     measured = dict(observation.get)
     return Written(rows.sparkSession, table, [path], measured.pop("_rows"), measured)
 

@@ -1,16 +1,16 @@
 """A set of Parquet tables that change together or not at all.
 
 Spark writes every batch of rows to a folder of its own, which is never touched again. A numbered
-file under ``_commits`` lists the paths that make up each table, and readers follow the newest one.
+file under ``_commits`` lists the schema and the paths of each table, and readers follow the newest one.
 A job that stops before publishing its list has therefore changed nothing, and needs no clean-up.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.runtime import concurrently, is_small
 from vaultwright.sources.files import Folder
-from vaultwright.sources.tables import Table, Written, write_table
+from vaultwright.sources.tables import SchemaError, Table, Written, write_table
 
 COMMITS = "_commits"
 RESERVED_BY = "reserved_by"
@@ -37,8 +37,14 @@ class Snapshot:
 
     spark: SparkSession
     version: int
-    paths: dict[str, list[str]]
-    notes: dict[str, object]
+    paths: dict[str, list[str]] = field(default_factory=dict)
+    schemas: dict[str, dict[str, str]] = field(default_factory=dict)
+    notes: dict[str, object] = field(default_factory=dict)
+
+    @property
+    def tables(self) -> dict[str, Table]:
+        """Every table that was ever declared, by name."""
+        return {name: Table(name, types) for name, types in self.schemas.items()}
 
     def holds(self, table: Table) -> bool:
         return bool(self.paths.get(table.name))
@@ -47,9 +53,9 @@ class Snapshot:
         """The table's rows. A table that was never written is empty."""
         return table.read_unchecked(self.spark, self.paths.get(table.name, []))
 
-    def create_views(self, tables: Iterable[Table]) -> None:
-        """Make tables available to ``spark.sql`` under their names, as they are in this snapshot."""
-        for table in tables:
+    def create_views(self) -> None:
+        """Make all tables available to ``spark.sql`` under their names, as they are in this snapshot."""
+        for table in self.tables.values():
             self.read(table).createOrReplaceTempView(table.name)
 
     def read_located(self, table: Table) -> DataFrame:
@@ -88,7 +94,7 @@ class Vault:
         before, after = self._load(version - 1), self._load(version)
         older = {path for paths in before.paths.values() for path in paths}
         newer = {name: [path for path in paths if path not in older] for name, paths in after.paths.items()}
-        return Snapshot(self.spark, version, newer, after.notes)
+        return replace(after, paths=newer)
 
     def begin(self, reservation: str | None = None) -> Transaction:
         """Start a change. While the vault is reserved, only the holder of the reservation may."""
@@ -112,13 +118,20 @@ class Vault:
             return transaction.replace(Table(name, dict(rows.dtypes)), rows).rows
 
     def attach(self, sources: Sequence[tuple[Table, str]]) -> None:
-        """Start tables from existing Parquet data, which stays where it is and is only ever read."""
-        concurrently(self.spark, {table.name: partial(table.read, self.spark, path) for table, path in sources})
+        """Start tables from existing Parquet data, which stays where it is and is only ever read.
+
+        The files themselves must hold every declared column; values in folder names don't count.
+        """
+
+        def check(table: Table, path: str) -> None:
+            table.conform(self.spark.read.parquet(path, recursiveFileLookup=True))
+
+        concurrently(self.spark, {table.name: partial(check, table, path) for table, path in sources})
         with self.transaction() as transaction:
             for table, path in sources:
                 if transaction.holds(table):
                     raise ValueError(f"{table.name} already has rows in {self.folder.location}")
-                transaction.include(table.name, [Folder(self.spark, path).location])
+                transaction.include(table, [Folder(self.spark, path).location])
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Data folders that none of the newest versions needs, such as old stages and stopped loads.
@@ -139,15 +152,16 @@ class Vault:
     def publish(self, snapshot: Snapshot) -> None:
         """Make a snapshot the newest version, unless another job has taken its number."""
         tables = {name: [self._relative(path) for path in paths] for name, paths in snapshot.paths.items()}
-        if not self.folder.publish_json(_commit_file(snapshot.version), {"tables": tables, "notes": snapshot.notes}):
+        commit = {"tables": tables, "schemas": snapshot.schemas, "notes": snapshot.notes}
+        if not self.folder.publish_json(_commit_file(snapshot.version), commit):
             raise VaultBusyError(f"another job changed {self.folder.location} first; nothing was committed")
 
     def _load(self, version: int) -> Snapshot:
         if version == 0:
-            return Snapshot(self.spark, 0, {}, {})
+            return Snapshot(self.spark, 0)
         commit = self.folder.read_json(_commit_file(version))
         paths = {name: [self._absolute(path) for path in paths] for name, paths in commit["tables"].items()}
-        return Snapshot(self.spark, version, paths, commit["notes"])
+        return Snapshot(self.spark, version, paths, commit["schemas"], commit["notes"])
 
     def _relative(self, path: str) -> str:
         return path.removeprefix(f"{self.folder.location}/")
@@ -160,22 +174,27 @@ class Transaction(Snapshot):
     """The next version of a vault. It reads its own writes; ``before`` is where it started."""
 
     def __init__(self, vault: Vault, before: Snapshot):
-        super().__init__(vault.spark, before.version + 1, dict(before.paths), dict(before.notes))
+        super().__init__(vault.spark, before.version + 1, dict(before.paths), dict(before.schemas), dict(before.notes))
         self.vault = vault
         self.before = before
 
     def new_folder(self, table_name: str) -> str:
         return f"{self.vault.folder.location}/{table_name}/batch-{self.version:08d}-{uuid.uuid4().hex[:12]}"
 
-    def include(self, table_name: str, paths: Sequence[str]) -> None:
-        self.paths[table_name] = [*self.paths.get(table_name, []), *paths]
+    def include(self, table: Table, paths: Sequence[str] = ()) -> None:
+        """Add written paths to a table, declaring it if it is new. Its columns can't be dropped or retyped."""
+        declared = self.schemas.setdefault(table.name, dict(table.types))
+        if conflicts := [column for column, kind in declared.items() if table.types.get(column) != kind]:
+            raise SchemaError(f"{table.name} is stored with other types for {', '.join(conflicts)}")
+        self.paths[table.name] = [*self.paths.get(table.name, []), *paths]
 
     def clear(self, table: Table) -> None:
-        self.paths[table.name] = []
+        """Make a table empty, with the given schema."""
+        self.paths[table.name], self.schemas[table.name] = [], dict(table.types)
 
     def append(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
         written = write_table(table, rows, self.new_folder(table.name), **measures)
-        self.include(table.name, written.paths if written.count else [])
+        self.include(table, written.paths if written.count else [])
         return written
 
     def replace(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
@@ -197,7 +216,7 @@ class Transaction(Snapshot):
         written = {}
         for table in tables:
             paths = [f"{folder}/by_{DESTINATION}={table.name}"] if counts[table.name] else []
-            self.include(table.name, paths)
+            self.include(table, paths)
             written[table.name] = Written(self.spark, table, paths, counts[table.name], {})
         return written
 
