@@ -1,10 +1,14 @@
 """Declaring a model."""
 
+import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
-from vaultwright import TRANSACTIONS, Hub, Link, Reference, Satellite
+from tests.support import frame
+from tests.worked_example import FIRST_END, at
+from vaultwright import TRANSACTIONS, Hub, Link, Reference, Satellite, load_vault
 from vaultwright.model import ModelError
 from vaultwright.plans.examples import ORDER_LINES, USER_EVENTS
 
@@ -49,3 +53,14 @@ def test_feed_and_satellite_break_ties_alike():
     assert USER_EVENTS.change_order == ["ts", "event_id", "event_type", "row_hash", "user_id"]
     assert USER_EVENTS.version_order == ["src_change_dtm", "event_id", "event_type", "row_hash", "src_system"]
     assert TRANSACTIONS.change_order[:3] == ["stamp", "row_hash", "operation"]
+
+
+def test_model_in_the_readme_loads(spark, vault):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    (example,) = [block for block in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "ACCOUNTS" in block]
+    declared = {}
+    exec(example, declared)
+    model = declared["ACCOUNTS"]
+    moves = [{"op": "U", "at": at(1, hour), "id": 1, "branch": branch} for hour, branch in enumerate("aab")]
+    report = load_vault(vault, frame(spark, moves, model.feed), model, "core", FIRST_END)
+    assert list(report.rows.values()) == [3, 2, 1, 2, 2, 2]

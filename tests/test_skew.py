@@ -61,6 +61,11 @@ def test_no_window_holds_much_of_a_hot_key(skewed, rows):
     assert {row[:3]: row[3] for row in bag(counted)} == Counter(rows)
 
 
+def test_steps_over_slices_stay_in_the_partitions_they_were_dealt_to(distinct_timeline):
+    sliced = distinct_timeline.with_previous("value").numbered("number").sliced
+    assert all(number % 8 == partition for number, partition in bag(sliced.select(SLICE, F.spark_partition_id())))
+
+
 def test_every_step_sees_across_slices(distinct_timeline, rows):
     expected = Counter()
     for history in histories(rows):

@@ -15,7 +15,7 @@ from vaultwright.plans.ledger import LEDGER
 from vaultwright.plans.transactions import DELIVERED_FEED, TRANSACTION_FEED
 from vaultwright.sources.exports import EXPORT_LINES, Intake
 from vaultwright.sources.folder import table_path
-from vaultwright.streaming import monitors, replication, sql
+from vaultwright.streaming import monitors, replication, sink, sql
 from vaultwright.streaming.intake import manifest_table, take_in_lines
 from vaultwright.streaming.load import DELIVERY_STEPS, set_aside_table, stream_vault
 from vaultwright.streaming.sink import catch_up
@@ -118,6 +118,18 @@ def test_stream_in_pieces_ends_like_one_batch(results, awkward_dir, session, nam
     assert commits == 4
 
 
+def test_long_running_stream_merges_its_small_files(spark, vault, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "BATCHES_BETWEEN_FILE_MERGES", 3)
+    (tmp_path / "inbox").mkdir()
+    for key in range(3):
+        write_rows(tmp_path / "inbox" / f"{key}.parquet", TRANSACTION_FEED, [change(id=key), change(id=0)])
+    stream = TRANSACTION_FEED.read_stream(spark, str(tmp_path / "inbox"), maxFilesPerTrigger=1)
+    catch_up(replication.deduplicate(stream, vault, TRANSACTIONS))
+    landed = vault.read(replication.distinct_table(TRANSACTIONS))
+    assert len(landed.inputFiles()) == 1
+    assert bag(landed.select("id")) == Counter([(0,), (1,), (2,)])
+
+
 def test_streamed_vault_equals_batch_loads_and_sets_late_rows_aside(spark, vault, tmp_path):
     inbox, root = tmp_path / "inbox", vault.folder.location
     inbox.mkdir()

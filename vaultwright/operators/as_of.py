@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.functions.times import epoch_micros
 from vaultwright.operators.ordering import union_all, with_position
 from vaultwright.operators.skew import lookup
 from vaultwright.operators.timeline import Timeline
@@ -29,6 +30,12 @@ def as_of_join(rows: DataFrame, key: Column, time: Column, history: DataFrame, n
     return _merge(rows, written.rows, name).drop(KEY, TIME)
 
 
+def with_next_bound(rows: DataFrame, key: Column, time: str, bounds: DataFrame, name: str) -> DataFrame:
+    """Give each row the earliest ``bound`` of its ``key`` at or after its time: an as-of join run backwards."""
+    ahead = bounds.distinct().select("key", -epoch_micros(F.col("bound")), "bound").toDF("key", "time", "value")
+    return as_of_join(rows, key, -epoch_micros(F.col(time)), ahead, name)
+
+
 def _search(rows: DataFrame, entries: DataFrame, entry_count: int, name: str) -> DataFrame:
     in_order = entries.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct(TIME, "value"))).alias("entries"))
     per_key = in_order.select(KEY, F.col(f"entries.{TIME}").alias("_times"), F.col("entries.value").alias("_values"))

@@ -58,8 +58,6 @@ class Timeline:
         ordinary, hot = rows.where(~hot_keys.matches), rows.where(hot_keys.matches)
         cuts = _Cuts.sampled(hot, derive, hot_keys, order)
         sliced = cuts.apply(derive(merged(hot) if cuts.repeat else single(hot)))
-        # One key's rows compress so well that adaptive execution, given the choice, would gather them again.
-        sliced = sliced.repartition(shuffle_width(rows.sparkSession), SLICE, *key)
         return cls(tuple(order), hot_keys, single(derive(ordinary.repartition(*key))), sliced)
 
     @property
@@ -192,7 +190,11 @@ class _Cuts:
         return cls(hot_keys.digest, place, hot.sparkSession.createDataFrame(fixed, chosen.schema), len(fixed), repeat)
 
     def apply(self, hot: DataFrame) -> DataFrame:
-        """Add each row's slice: the number of its key's cuts at or before it."""
+        """Give each row its slice, by the number of its key's cuts at or before it, and deal the slices out."""
         per_key = self.rows.groupBy("_digest").agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
         rows = hot.withColumn("_digest", self.digest).join(F.broadcast(per_key), "_digest", "left")
-        return with_position(rows, SLICE, self.place, "_cuts", self.count).select(*hot.columns, SLICE)
+        placed = with_position(rows, "_passed", self.place, "_cuts", self.count)
+        # Slices go to the partitions in turn, each key starting at a different one. Hashing would pile some up.
+        width = shuffle_width(hot.sparkSession)
+        number = (F.pmod("_digest", width) + F.col("_passed")).cast("int")
+        return placed.select(*hot.columns, number.alias(SLICE)).repartitionById(width, F.col(SLICE))

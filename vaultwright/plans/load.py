@@ -92,7 +92,7 @@ def stage_window(transaction: Transaction, feed: Feed, model: VaultModel, window
 def find_delta(
     transaction: Transaction, batch: DataFrame, model: VaultModel, src_system: str, batch_rows: int | None = None
 ) -> DataFrame:
-    """The real changes in a batch, judged against the vault as it was when the transaction began."""
+    """The real changes in a batch, compared with the vault as it was when the transaction began."""
     if model.history is None:
         return map_changes(batch, model, src_system)
     claim_fingerprint(transaction, model)

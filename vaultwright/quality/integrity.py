@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultwright.functions.times import epoch_micros
 from vaultwright.functions.values import total
 from vaultwright.model import CHANGE_TIME, SRC_SYSTEM, Hub, Link, Reference, Target, VaultModel
-from vaultwright.operators.as_of import as_of_join
+from vaultwright.operators.as_of import with_next_bound
 from vaultwright.operators.mapping import key_of
 from vaultwright.operators.ordering import union_all
 from vaultwright.operators.targets import new_keys
@@ -92,10 +91,8 @@ def _versions_up_to_bounds(tables: Snapshot, model: VaultModel) -> DataFrame:
     """Per source and window bound, the versions at or before it. Overlapping windows multiply no rows."""
     loads = tables.read(LEDGER).where(F.col("table_name") == model.name)
     bounds = loads.select(SRC_SYSTEM, F.explode(F.array("begin_dtm", "end_dtm")).alias("bound")).distinct()
-    # Looking ahead to the next bound is an as-of join with time running backwards.
-    ahead = bounds.select(SRC_SYSTEM, -epoch_micros(F.col("bound")), "bound").toDF("key", "time", "value")
     versions = tables.read(model.table(model.history)).select(SRC_SYSTEM, CHANGE_TIME)
-    placed = as_of_join(versions, F.col(SRC_SYSTEM), -epoch_micros(F.col(CHANGE_TIME)), ahead, "bound")
+    placed = with_next_bound(versions, F.col(SRC_SYSTEM), CHANGE_TIME, bounds.toDF("key", "bound"), "bound")
     per_bound = union_all([placed.dropna(subset=["bound"]), bounds]).groupBy(SRC_SYSTEM, "bound").agg(
         F.count(CHANGE_TIME).alias("versions")
     )

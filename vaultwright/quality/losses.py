@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultwright.functions.hashing import composite_key
-from vaultwright.functions.times import day_of, epoch_micros, micros_between, moment
-from vaultwright.functions.values import changed_attributes, differs, is_delete, summable
-from vaultwright.marts.state import current_transactions, values_by_key
+from vaultwright.functions.times import day_of, micros_between, moment
+from vaultwright.functions.values import changed_attributes, summable
+from vaultwright.marts.state import values_by_key
 from vaultwright.model import ROW_HASH
-from vaultwright.operators.as_of import as_of_join
-from vaultwright.operators.changes import ALREADY_STORED, change_timeline, compare_with_history, last_changes
-from vaultwright.operators.mapping import key_of, with_vault_columns
+from vaultwright.operators.as_of import with_next_bound
+from vaultwright.operators.changes import ALREADY_STORED, change_timeline, compare_with_history
+from vaultwright.operators.mapping import key_of
 from vaultwright.operators.pruning import join_to_batch
 from vaultwright.operators.skew import lookup
 from vaultwright.plans.ledger import LoadWindow
@@ -22,7 +22,6 @@ from vaultwright.sources.tables import materialize
 from vaultwright.sources.vault import Snapshot
 
 UNTRACKED = ("client_id", "product_category", "subtype")
-COMPARED = ("clients_bk", "categories_bk", "company_name", "transaction_type", "subtype", "amount", "transaction_dtm")
 
 
 def reconcile(feed: DataFrame, satellite: DataFrame, window: LoadWindow) -> DataFrame:
@@ -50,10 +49,9 @@ def late_changes(feed: DataFrame, load_ends: DataFrame) -> DataFrame:
 
     ``has_timely_copy`` tells whether the same change also came in time, in which case nothing was lost.
     """
-    # Looking ahead to the next end is an as-of join with time running backwards.
-    ends = load_ends.select(F.isnotnull("end_dtm"), -epoch_micros(F.col("end_dtm")), "end_dtm").distinct()
-    history = ends.toDF("key", "time", "value")
-    due = as_of_join(feed, F.isnotnull("stamp"), -epoch_micros(F.col("stamp")), history, "due_dtm")
+    # There is one schedule, and it applies to every row that has a stamp.
+    schedule = load_ends.selectExpr("true AS key", "end_dtm AS bound")
+    due = with_next_bound(feed, F.isnotnull("stamp"), "stamp", schedule, "due_dtm")
     change = F.struct(*TRANSACTION_FEED.columns).alias("change")
     late = materialize(due.where("arrived_at > due_dtm").select(change, "arrived_at", "due_dtm"), "late_changes")
 
@@ -92,26 +90,3 @@ def type_key_collisions(feed: DataFrame, tables: Snapshot) -> DataFrame:
         status.alias("stored_status"),
         composite_key(*TYPES.hashed, delimited=True).alias("safe_sk"),
     )
-
-
-def drift_from_source(tables: Snapshot, feed: DataFrame) -> DataFrame:
-    """Where the vault's current view of a transaction differs from its last row in a loaded feed.
-
-    One row per transaction and attribute, with both values as text. The attribute 'is_live' stands
-    alone, because a transaction that one side lacks has no other values to compare.
-    """
-    key = TRANSACTIONS.history.key
-    latest = with_vault_columns(last_changes(feed, TRANSACTIONS, "id"), TRANSACTIONS)
-    source = latest.select("id", key, F.when(~is_delete("operation"), F.struct(*COMPARED)).alias("source"))
-    pairs = source.join(current_transactions(tables).select(key, F.struct(*COMPARED).alias("vault")), key, "left")
-
-    def finding(name: str, in_source: Column, in_vault: Column) -> Column:
-        return F.struct(F.lit(name), in_source.cast("string"), in_vault.cast("string"))
-
-    presence = F.array(finding("is_live", F.isnotnull("source"), F.isnotnull("vault")))
-    values = F.array(*(finding(name, F.col("source")[name], F.col("vault")[name]) for name in COMPARED))
-    findings = F.when(F.isnull("source") | F.isnull("vault"), presence).otherwise(values)
-    listed = pairs.where(differs("source", "vault")).select(
-        "id", F.inline(findings).alias("attribute_name", "source_value", "vault_value")
-    )
-    return listed.where(differs("source_value", "vault_value"))

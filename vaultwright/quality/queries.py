@@ -18,7 +18,7 @@ from vaultwright.plans.transactions import (
     TRANSACTION_HUB,
     TRANSACTIONS,
 )
-from vaultwright.quality import feed, integrity, losses
+from vaultwright.quality import drift, feed, integrity, losses
 from vaultwright.runtime import local_rows, spread
 from vaultwright.sources.folder import read_table
 
@@ -70,7 +70,7 @@ def vault_source_drift(spark: SparkSession, data_dir: str, end: datetime = LOAD_
     """An end-to-end check: load the next window, then list where the vault disagrees with that window's log."""
     vault, changes = stored_vault(spark, data_dir), read_table(spark, data_dir, TRANSACTION_FEED)
     load_vault(vault, changes, TRANSACTIONS, DATABASE_SOURCE, end)
-    return losses.drift_from_source(vault.snapshot(), vault.read(TRANSACTION_FEED))
+    return drift.drift_from_source(vault.snapshot(), vault.read(TRANSACTION_FEED))
 
 
 def vault_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ _TYPED = {name: _FORMATS.get(kind, ("VARCHAR", "(?s).*")) for name, kind in TRAN
 _CSV_FIELD = '("([^"]|"")*"|[^",]*)'
 
 
-def _judged(texts: str) -> str:
+def _typed_lines(texts: str) -> str:
     """From each line's ``well_formed`` and its values as text to its validity and typed values."""
     fits = " AND ".join(
         f"""("{name}" IS NULL OR regexp_full_match("{name}", '{form}') AND try_cast("{name}" AS {kind}) IS NOT NULL)"""
@@ -26,7 +26,7 @@ _CSV_VALUES = ", ".join(
     for place, name in enumerate(_TYPED, start=1)
 )
 
-SCAN_CSV_CHANGES = _judged(f"""
+SCAN_CSV_CHANGES = _typed_lines(f"""
     SELECT line_id, regexp_full_match(raw_line, '{_CSV_FIELD}(,{_CSV_FIELD}){{9}}') AS well_formed, {_CSV_VALUES}
     FROM (SELECT *, regexp_extract_all(raw_line || ',', '{_CSV_FIELD},', 1) AS fields FROM change_lines
           WHERE ends_with(file_name, '.csv') AND raw_line NOT IN ('', '{",".join(_TYPED)}'))""")
@@ -38,7 +38,7 @@ _JSON_INTEGERS = " AND ".join(
     if form == _INTEGER
 )
 
-SCAN_JSON_CHANGES = _judged(f"""
+SCAN_JSON_CHANGES = _typed_lines(f"""
     SELECT line_id, json_type(record) = 'OBJECT' AND {_JSON_INTEGERS} AS well_formed, {_JSON_VALUES}
     FROM (SELECT *, CASE WHEN json_valid(raw_line) THEN raw_line ELSE 'null' END AS record FROM change_lines
           WHERE ends_with(file_name, '.jsonl') AND raw_line <> '')""")

@@ -7,8 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from vaultwright.maintenance.compaction import merge_small_files
 from vaultwright.sources.vault import Transaction, Vault
 
+BATCHES_BETWEEN_FILE_MERGES = 100
+
 
 def into_vault(
     stream: DataFrame,
@@ -30,6 +33,8 @@ def into_vault(
             with vault.transaction() as transaction:
                 apply(transaction, batch, batch_id)
                 transaction.notes[progress] = batch_id
+            if (batch_id + 1) % BATCHES_BETWEEN_FILE_MERGES == 0:
+                _merge_files_of_growing_tables(vault)
         elif output_mode != "append":
             # An aggregation saves its state only when its batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -41,3 +46,10 @@ def into_vault(
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _merge_files_of_growing_tables(vault: Vault) -> None:
+    """A running stream is its vault's only writer, so it has to tidy up the folders that each batch adds."""
+    tables = vault.snapshot()
+    crowded = [name for name, paths in tables.paths.items() if len(paths) > BATCHES_BETWEEN_FILE_MERGES // 2]
+    merge_small_files(vault, [tables.tables[name] for name in crowded])
