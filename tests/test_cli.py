@@ -48,3 +48,17 @@ def test_query_is_written_to_a_folder(spark, run, sample_dir, tmp_path):
 def test_unknown_task_is_rejected(run, tmp_path):
     with pytest.raises(SystemExit):
         run("run-task", "--vault", tmp_path, "load_everything")
+
+
+def test_other_ways_to_load_and_tidy(run, sample_dir, tmp_path):
+    vault, feed = ("--vault", tmp_path / "vault"), ("--feed", f"{sample_dir}/transactions_changes.parquet")
+    categories = "--categories", f"{sample_dir}/categories_changes.parquet"
+    assert "quarantine=" in run("load-validated", *vault, *feed, *categories, "--end", "2024-03-01")
+    assert "h_clients=" in run("load-overlapping", *vault, *feed, "--end", "2024-04-01")
+    run("stream", *vault, "--feed", f"{sample_dir}/transactions_changes.*")
+    assert "archived" in run("archive", *vault, "--cutoff", "2024-04-01")
+    assert "hs_transactions_archive" in run("purge", *vault, "--deleted-by", "2024-04-01")
+    assert "r_companies" in run("restore-keys", *vault, *feed)
+    run("compact", *vault, "files")
+    assert "hashed again" in run("migrate", *vault, "--model", "vaultwright.maintenance.queries:SUBTYPE_TRACKED")
+    assert "h_" not in run("audit", *vault, "orphans")

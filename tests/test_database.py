@@ -1,17 +1,22 @@
 """Extracting from a relational source, played by an in-memory Derby database inside the test's own JVM."""
 
+import json
 import traceback
 from collections import Counter
+from contextlib import closing
 from datetime import datetime
 
 import pytest
 
-from tests.support import bag
+from tests.support import bag, contents
 from vaultwright import CATEGORIES, SourceTable, load_vault
+from vaultwright.cli import main
+from vaultwright.plans.ledger import LEDGER, ORIGIN
 from vaultwright.plans.transactions import CATEGORY_FEED
 from vaultwright.sources.database import SourceUnavailableError
 
 URL = "jdbc:derby:memory:categories"
+DERBY_TYPES = {"string": "VARCHAR(99)", "bigint": "BIGINT", "timestamp_ntz": "TIMESTAMP"}
 BEGIN, END = datetime(2024, 3, 9), datetime(2024, 3, 13)
 
 IN_WINDOW = [
@@ -29,21 +34,28 @@ def literal(value):
 
 
 @pytest.fixture(scope="module")
-def source(spark, tmp_path_factory):
+def create_table(spark, tmp_path_factory):
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
     # Derby can't store a time that the JVM's own zone skips. The session's zone still has its gap.
     java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("UTC"))
-    connection = java.sql.DriverManager.getConnection(f"{URL};create=true")
-    statement = connection.createStatement()
-    statement.execute(
-        'CREATE TABLE LOG ("operation" CHAR(1), "stamp" TIMESTAMP, "id" BIGINT, '
-        '"name" VARCHAR(99), "description" VARCHAR(99), "mcc-code" VARCHAR(9))'
-    )
-    for row in IN_WINDOW + OUTSIDE:
-        statement.execute(f"INSERT INTO LOG VALUES ({', '.join(map(literal, row))})")
-    connection.close()
-    return SourceTable(URL, "LOG", source_names={"mcc_code": "mcc-code"}, connections=4, log_starts=BEGIN)
+
+    def create_table(name, types, rows):
+        columns = ", ".join(f'"{column}" {DERBY_TYPES[kind]}' for column, kind in types.items())
+        connection.createStatement().execute(f"CREATE TABLE {name} ({columns})")
+        for row in rows:
+            connection.createStatement().execute(f"INSERT INTO {name} VALUES ({', '.join(map(literal, row))})")
+
+    with closing(java.sql.DriverManager.getConnection(f"{URL};create=true")) as connection:
+        yield create_table
+
+
+@pytest.fixture(scope="module")
+def source(create_table):
+    names = {"mcc_code": "mcc-code"}
+    types = {names.get(column, column): kind for column, kind in CATEGORY_FEED.types.items()}
+    create_table("LOG", types, IN_WINDOW + OUTSIDE)
+    return SourceTable(URL, "LOG", source_names=names, connections=4, log_starts=BEGIN)
 
 
 def test_connections_share_out_exactly_the_window(spark, source):
@@ -59,6 +71,25 @@ def test_load_straight_from_the_database(vault, source):
     assert report.rows == {"raw_stage": 6, "delta": 5, "h_categories": 2, "hs_categories": 5}
 
 
+def test_vault_taken_over_from_a_warehouse_resumes_at_its_mark(vault, source, create_table, tmp_path):
+    times = [None, ORIGIN, BEGIN, datetime.now(), datetime(2999, 1, 1)]
+    stored = {
+        "t_loads": [("hs_categories", "PG", ORIGIN, BEGIN)],
+        "h_categories": [("key", None, "PG", time) for time in times],
+        "hs_categories": [],
+    }
+    tables = [LEDGER, *CATEGORIES.tables]
+    for table in tables:
+        create_table(f"raw_vault.{table.name}", table.types, stored[table.name])
+    settings = tmp_path / "warehouse.json"
+    settings.write_text(json.dumps({"url": URL, "table": "raw_vault.{}", "log_starts": "2024-01-01"}))
+
+    places = ["--vault", vault.folder.location, "--database", str(settings)]
+    main(["copy-from", *places, "--model", "vaultwright:CATEGORIES"])
+    assert contents(vault, tables) == {name: Counter(rows) for name, rows in stored.items()}
+    assert load_vault(vault, source, CATEGORIES, "PG", END).rows["raw_stage"] == len(IN_WINDOW)
+
+
 def test_unreachable_source_fails_clearly_and_keeps_its_secrets(vault):
     # The password is made up for the test.
     source = SourceTable("jdbc:derby:memory:absent;password=opensesame", "LOG", {"password": "opensesame"})

@@ -6,8 +6,8 @@ import json
 import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame
 from vaultwright.catalog import ready_made_queries
 from vaultwright.maintenance import compaction
 from vaultwright.maintenance.archive import archive_satellite
-from vaultwright.maintenance.late_rows import backfill
+from vaultwright.maintenance.late_rows import backfill, load_with_lookback
 from vaultwright.maintenance.migration import migrate_row_hash
 from vaultwright.maintenance.orphans import restore_missing_keys
 from vaultwright.maintenance.retention import purge_deleted
 from vaultwright.maintenance.rollback import roll_back
+from vaultwright.maintenance.takeover import take_over
 from vaultwright.plans.inspection import row_counts
-from vaultwright.plans.ledger import LEDGER
+from vaultwright.plans.ledger import LEDGER, next_window
 from vaultwright.plans.load import load_vault
+from vaultwright.plans.split_load import load_hub_and_satellite
 from vaultwright.plans.staging import stage_exports
 from vaultwright.plans.tasks import TASKS, TaskRun
-from vaultwright.plans.transactions import DATABASE_SOURCE, TRANSACTIONS
+from vaultwright.plans.transactions import CATEGORY_FEED, DATABASE_SOURCE, TRANSACTION_FEED, TRANSACTIONS
 from vaultwright.quality import integrity
 from vaultwright.session import local_session, submitted_session
 from vaultwright.sources.database import SourceTable
@@ -47,11 +49,29 @@ def attach(vault: Vault, args: Namespace) -> None:
     print("attached", ", ".join(table.name for table in tables))
 
 
+def copy_from(vault: Vault, args: Namespace) -> None:
+    """Start a vault by copying its tables and ledger out of a relational warehouse."""
+    print(take_over(vault, _source_table(args.database), args.model))
+
+
 def load(vault: Vault, args: Namespace) -> None:
     """Run one incremental load."""
     print(load_vault(vault, _feed(vault, args), args.model, args.source, args.end))
 
 
+def load_overlapping(vault: Vault, args: Namespace) -> None:
+    """Run one load that also looks back for changes which came too late for earlier ones."""
+    feed = args.model.feed.read(vault.spark, args.feed)
+    window = next_window(vault.snapshot(), args.model.name, args.source, args.end)
+    print(load_with_lookback(vault, feed, args.model, args.source, window, timedelta(days=args.days)))
+
+
+def load_validated(vault: Vault, args: Namespace) -> None:
+    """Validate the next window's changes, and load only the transaction hub and its satellite."""
+    feeds = TRANSACTION_FEED.read(vault.spark, args.feed), CATEGORY_FEED.read(vault.spark, args.categories)
+    print(load_hub_and_satellite(vault, *feeds, args.source, args.end, args.strict))
+
+
 def stream(vault: Vault, args: Namespace) -> None:
     """Load each delivery of Parquet files to a folder."""
     writer = stream_vault(args.model.feed.read_stream(vault.spark, args.feed), vault, args.model, args.source)
@@ -138,9 +158,16 @@ def unused(vault: Vault, args: Namespace) -> None:
     print(*vault.unused_folders(args.keep), sep="\n")
 
 
+def _source_table(settings: Path) -> SourceTable:
+    given = json.loads(settings.read_text())
+    if "log_starts" in given:
+        given["log_starts"] = datetime.fromisoformat(given["log_starts"])
+    return SourceTable(**given)
+
+
 def _feed(vault: Vault, args: Namespace) -> DataFrame | SourceTable:
     if args.database:
-        return SourceTable(**json.loads(args.database.read_text()))
+        return _source_table(args.database)
     if args.exports:
         return stage_exports(vault, read_export_folder(vault.spark, args.exports), args.model)
     return args.model.feed.read(vault.spark, args.feed)
@@ -153,55 +180,69 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(truncate=40)
 
 
+TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
+
+# Each argument as its flag and its argparse settings.
+MODEL = "--model", {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME", "help": "default: the transactions model"}
+SOURCE = "--source", {"default": DATABASE_SOURCE, "help": "the source system's name in the ledger"}
+END = "--end", {**TIME, "help": "where the window ends; default: now"}
+FEED = "--feed", {"required": True, "help": "a Parquet file or folder"}
+EXPORTS = "--exports", {"help": "a folder of .csv and .jsonl files"}
+DATABASE = "--database", {"required": True, "type": Path, "help": "a JSON file with the JDBC url, table and properties"}
+DATA = "--data", {"required": True, "help": "a folder of <table>.parquet"}
+OUTPUT = "--output", {"help": "a new folder for the whole result; default: show its first rows"}
+EVERY = "--every", {"help": "keep running at an interval such as '1 minute'; default: catch up and stop"}
+VERSION = "--version", {"type": int, "help": "the vault version to read; default: the newest"}
+
+COMMANDS = {
+    attach: [MODEL, DATA],
+    copy_from: [MODEL, DATABASE],
+    load: [MODEL, SOURCE, END],
+    load_overlapping: [MODEL, SOURCE, END, FEED, ("--days", {"type": float, "default": 7})],
+    load_validated: [SOURCE, END, FEED, ("--categories", FEED[1]), ("--strict", {"action": "store_true"})],
+    stream: [MODEL, SOURCE, FEED, EVERY],
+    run_start: [SOURCE, END],
+    run_task: [("task", {"choices": TASKS})],
+    run_finish: [],
+    run_abandon: [],
+    repair: [MODEL, SOURCE, FEED],
+    rollback: [MODEL, SOURCE, ("--to", {**TIME, "required": True})],
+    compact: [MODEL, ("what", {"choices": ["satellite", "links", "files"]})],
+    archive: [MODEL, ("--cutoff", {**TIME, "required": True})],
+    purge: [MODEL, ("--deleted-by", {**TIME, "required": True})],
+    restore_keys: [MODEL, SOURCE, FEED],
+    migrate: [MODEL],
+    audit: [MODEL, OUTPUT, ("what", {"choices": AUDITS})],
+    sql: [OUTPUT, VERSION, ("statement", {})],
+    unused: [("--keep", {"type": int, "default": 1, "metavar": "VERSIONS"})],
+}
+
+# These commands take exactly one of the three kinds of feed.
+TAKE_ANY_FEED = (load, run_start)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="vaultwright", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    time = {"type": datetime.fromisoformat, "metavar": "TIME"}
-
-    modelled, sourced, fed, delivered = (ArgumentParser(add_help=False) for _ in range(4))
-    modelled.add_argument("--model", type=pkgutil.resolve_name, metavar="MODULE:NAME", help="default: transactions")
-    sourced.add_argument("--source", default=DATABASE_SOURCE, help="the source system's name in the ledger")
-    origin = fed.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--feed", help="a Parquet file or folder")
-    origin.add_argument("--exports", help="a folder of .csv and .jsonl files")
-    origin.add_argument("--database", type=Path, help="a JSON file with the JDBC url, table and properties")
-    fed.add_argument("--end", **time, help="where the window ends; default: now")
-    delivered.add_argument("--output", help="a new folder for the whole result; default: show its first rows")
-
-    def command(action: Callable[[Vault, Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, parents=parents)
-        added.add_argument("--vault", required=True, help="the vault's root folder")
-        added.set_defaults(model=TRANSACTIONS, action=lambda spark, args: action(Vault(spark, args.vault), args))
-        return added
-
-    command(attach, modelled).add_argument("--data", required=True, help="a folder of <table>.parquet")
-    command(load, modelled, sourced, fed)
-    streamed = command(stream, modelled, sourced)
-    streamed.add_argument("--feed", required=True, help="the folder that Parquet files are delivered to")
-    streamed.add_argument("--every", help="keep running at an interval such as '1 minute'; default: catch up and stop")
-    command(run_start, sourced, fed)
-    command(run_task).add_argument("task", choices=TASKS)
-    command(run_finish)
-    command(run_abandon)
-    command(repair, modelled, sourced).add_argument("--feed", required=True, help="a Parquet file or folder")
-    command(rollback, modelled, sourced).add_argument("--to", required=True, **time)
-    command(compact, modelled).add_argument("what", choices=["satellite", "links", "files"])
-    command(archive, modelled).add_argument("--cutoff", required=True, **time)
-    command(purge, modelled).add_argument("--deleted-by", required=True, **time)
-    command(restore_keys, modelled, sourced).add_argument("--feed", required=True, help="a Parquet file or folder")
-    command(migrate, modelled)
-    command(audit, modelled, delivered).add_argument("what", choices=AUDITS)
-    asked = command(sql, delivered)
-    asked.add_argument("statement")
-    asked.add_argument("--version", type=int, help="the vault version to read; default: the newest")
-    command(unused).add_argument("--keep", type=int, default=1, metavar="VERSIONS")
-
-    queries = ready_made_queries()
-    query = commands.add_parser("query", help="Run a ready-made query over a data folder.", parents=[delivered])
-    query.add_argument("name", choices=sorted(queries), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--data", required=True, help="a folder of <table>.parquet")
-    query.set_defaults(action=lambda spark, args: _deliver(queries[args.name](spark, args.data), args))
+
+    def add(name: str, summary: str, arguments: Sequence[tuple[str, dict]]) -> ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        for flag, settings in arguments:
+            command.add_argument(flag, **settings)
+        return command
+
+    for job, arguments in COMMANDS.items():
+        command = add(job.__name__.replace("_", "-"), job.__doc__, arguments)
+        command.add_argument("--vault", required=True, help="the vault's root folder")
+        command.set_defaults(model=TRANSACTIONS, job=job)
+        if job in TAKE_ANY_FEED:
+            kinds = command.add_mutually_exclusive_group(required=True)
+            for flag, settings in (FEED, EXPORTS, DATABASE):
+                kinds.add_argument(flag, **settings | {"required": False})
+
+    name = "name", {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of %(choices)s"}
+    add("query", "Run a ready-made query over a data folder.", [name, DATA, OUTPUT])
     return parser
 
 
@@ -209,4 +250,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("vaultwright").setLevel(logging.INFO)
-    args.action(local_session(args.local) if args.local else submitted_session(), args)
+    spark = local_session(args.local) if args.local else submitted_session()
+    if "job" in args:
+        args.job(Vault(spark, args.vault), args)
+    else:
+        _deliver(ready_made_queries()[args.name](spark, args.data), args)

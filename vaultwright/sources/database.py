@@ -47,10 +47,22 @@ class SourceTable:
     ) -> DataFrame:
         """The rows with ``begin < time <= end``, each connection fetching its own stretch of time."""
         begin = begin or datetime.min
+        bounds = [begin, *self._cuts(begin, end), end]
+        return self._read(spark, feed, time, [_between(low, high) for low, high in pairwise(bounds)])
+
+    def read_all(self, spark: SparkSession, table: Table, time: str) -> DataFrame:
+        """Every row, also those without a time, with the connections spread over the time up to now."""
+        now = datetime.now()
+        cuts = [*self._cuts(datetime.min, now), now]
+        outside = f'"_time" <= {_literal(cuts[0])} OR "_time" > {_literal(now)} OR "_time" IS NULL'
+        return self._read(spark, table, time, [outside, *(_between(low, high) for low, high in pairwise(cuts))])
+
+    def _cuts(self, begin: datetime, end: datetime) -> list[datetime]:
         busy_from = min(max(begin, self.log_starts), end)
-        cuts = [busy_from + (end - busy_from) / self.connections * part for part in range(1, self.connections)]
-        bounds = [begin, *sorted({cut for cut in cuts if begin < cut < end}), end]
-        stretches = [f'"_time" > {_literal(low)} AND "_time" <= {_literal(high)}' for low, high in pairwise(bounds)]
+        cuts = {busy_from + (end - busy_from) / self.connections * part for part in range(1, self.connections)}
+        return sorted(cut for cut in cuts if begin < cut < end)
+
+    def _read(self, spark: SparkSession, feed: Table, time: str, stretches: list[str]) -> DataFrame:
         properties = {"fetchsize": str(FETCH_ROWS), **self.properties}
         try:
             rows = spark.read.jdbc(self.url, self._query(feed, time), predicates=stretches, properties=properties)
@@ -78,5 +90,9 @@ class SourceTable:
         return message
 
 
+def _between(low: datetime, high: datetime) -> str:
+    return f'"_time" > {_literal(low)} AND "_time" <= {_literal(high)}'
+
+
 def _literal(time: datetime) -> str:
     return f"CAST('{time.isoformat(' ', 'microseconds')}' AS TIMESTAMP)"
