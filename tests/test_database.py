@@ -68,7 +68,7 @@ def test_connections_share_out_exactly_the_window(spark, source):
 
 def test_load_straight_from_the_database(vault, source):
     report = load_vault(vault, source, CATEGORIES, "PG", END)
-    assert report.rows == {"raw_stage": 6, "delta": 5, "h_categories": 2, "hs_categories": 5}
+    assert report.rows == {"raw_stage": 6, "delta": 5, "h_categories": 2, "hs_categories": 4}
 
 
 def test_vault_taken_over_from_a_warehouse_resumes_at_its_mark(vault, source, create_table, tmp_path):

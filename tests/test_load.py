@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.awkward_data import md5
+from tests.awkward_data import BOUNDS, md5
 from tests.support import bag, change, contents, frame
 from tests.worked_example import CHANGES, FIRST_END, SECOND_END, at
 from vaultwright import TRANSACTIONS, Vault, load_vault
@@ -17,11 +17,22 @@ from vaultwright.plans.examples import USER_EVENTS
 from vaultwright.plans.ledger import LEDGER, ORIGIN, LoadWindow, high_water_mark, now
 from vaultwright.plans.load import load_targets
 from vaultwright.plans.transactions import HISTORY_TABLE, TRANSACTION_FEED
+from vaultwright.quality.integrity import key_audit, orphans
+from vaultwright.sources.folder import read_table
 from vaultwright.sources.tables import SchemaError
 from vaultwright.sources.vault import Transaction
 
 EVERY_TABLE = [*TRANSACTIONS.tables, LEDGER, TRANSACTION_FEED, TRANSACTIONS.mapped]
 
+WITHOUT_QUIRKS = replace(
+    TRANSACTIONS,
+    hubs=tuple(replace(hub, skip_null_keys=True) for hub in TRANSACTIONS.hubs),
+    links=tuple(replace(link, skip_null_keys=True, deduplicate=True) for link in TRANSACTIONS.links),
+    references=tuple(replace(table, skip_null_keys=True) for table in TRANSACTIONS.references),
+    tracked=(*TRANSACTIONS.tracked, "client_id"),
+    delimited=True,
+)
+
 
 def expected_rows(raw, delta, hubs, links, companies, types):
     counts = [raw, delta, *hubs, links, links, types, companies, delta, delta, delta]
@@ -75,6 +86,18 @@ def test_loads_resume_from_the_ledger(vault, feed, loaded_at_once):
         assert tables[name] == loaded_at_once[1][name]
 
 
+def test_vault_without_quirks_does_not_depend_on_where_windows_are_cut(spark, awkward_dir, tmp_path):
+    feed = read_table(spark, awkward_dir, TRANSACTION_FEED).dropna(subset=["id"])
+    whole, in_parts = (Vault(spark, str(tmp_path / name)) for name in ("whole", "in_parts"))
+    load_vault(whole, feed, WITHOUT_QUIRKS, "PG", BOUNDS[-1])
+    for end in (BOUNDS[1], BOUNDS[3], BOUNDS[-1]):
+        load_vault(in_parts, feed, WITHOUT_QUIRKS, "PG", end)
+    assert contents(in_parts, WITHOUT_QUIRKS.tables) == contents(whole, WITHOUT_QUIRKS.tables)
+    assert not bag(orphans(in_parts.snapshot(), WITHOUT_QUIRKS))
+    faults = key_audit(in_parts.snapshot(), WITHOUT_QUIRKS).select("null_keys", "repeated_keys", "wrong_keys")
+    assert set(bag(faults)) == {(0, 0, 0)}
+
+
 def test_only_the_ledger_prevents_a_replay(spark):
     window = frame(spark, CHANGES[:6])
     stored = HISTORY_TABLE.conform(detect_changes(window, HISTORY_TABLE.empty(spark), TRANSACTIONS, "PG"))
@@ -112,16 +135,10 @@ def test_each_source_has_its_own_mark_and_ends_now_by_default(spark, vault, feed
 
 
 def test_options_store_each_pair_once_and_no_null_keys(vault, feed):
-    careful = replace(
-        TRANSACTIONS,
-        hubs=tuple(replace(hub, skip_null_keys=True) for hub in TRANSACTIONS.hubs),
-        links=tuple(replace(link, skip_null_keys=True, deduplicate=True) for link in TRANSACTIONS.links),
-        references=tuple(replace(table, skip_null_keys=True) for table in TRANSACTIONS.references),
-        tracked=(*TRANSACTIONS.tracked, "client_id"),
-        delimited=True,
-    )
-    report = load_vault(vault, feed, careful, "PG", SECOND_END)
-    assert report.rows == expected_rows(raw=12, delta=10, hubs=(4, 3, 2), links=4, companies=2, types=3)
+    report = load_vault(vault, feed, WITHOUT_QUIRKS, "PG", SECOND_END)
+    expected = expected_rows(raw=12, delta=10, hubs=(4, 3, 2), links=4, companies=2, types=3)
+    # The change without a client is in neither the client link nor its satellite.
+    assert report.rows == expected | {"ls_transactions_clients": 9}
     with pytest.raises(ModelError, match="migrate it first"):
         load_vault(vault, feed, TRANSACTIONS, "PG", datetime(2024, 1, 4))
 
@@ -130,7 +147,7 @@ def test_loading_hubs_and_links_again_adds_only_null_keys(vault, feed):
     targets = [*TRANSACTIONS.hubs, *TRANSACTIONS.links]
     load_targets(vault, feed, TRANSACTIONS, "PG", targets, SECOND_END)
     again = load_targets(vault, feed, TRANSACTIONS, "PG", targets, SECOND_END)
-    assert {step: count for step, count in again.rows.items() if count} == {"delta": 9, "h_clients": 1}
+    assert {step: count for step, count in again.rows.items() if count} == {"h_clients": 1}
 
 
 def test_missing_feed_column_fails_the_load(vault, feed):

@@ -75,11 +75,12 @@ def test_archiving_in_steps_keeps_every_row_in_monthly_folders(spark, awkward_di
     }
 
 
-def test_rolled_back_window_can_be_loaded_again(spark, vault):
-    feed, tables = frame(spark, CHANGES), [LEDGER, *TRANSACTIONS.tables]
+def test_rolled_back_window_can_be_loaded_again_even_after_archiving(spark, vault):
+    feed, tables = frame(spark, CHANGES), [LEDGER, ARCHIVE, *TRANSACTIONS.tables]
     load_vault(vault, feed, TRANSACTIONS, "PG", FIRST_END)
     after_first = contents(vault, tables)
     second = load_vault(vault, feed, TRANSACTIONS, "PG", SECOND_END)
+    assert archive_satellite(vault, TRANSACTIONS, SECOND_END) == 5
     assert roll_back(vault, TRANSACTIONS, "PG", to=at(2, 23)).restore_point == FIRST_END
     assert contents(vault, tables) == after_first
     assert load_vault(vault, feed, TRANSACTIONS, "PG", SECOND_END).rows == second.rows
@@ -121,6 +122,16 @@ def test_late_transaction_gets_its_hub_and_link_rows(spark, vault, remedy):
     assert vault.read(HISTORY_TABLE).count() == 2
 
 
+def test_backfill_and_migration_see_archived_versions(spark, vault):
+    feed = frame(spark, [change(id=key, stamp=at(1, hour), amount=hour) for key in (1, 2) for hour in (10, 11)])
+    load_vault(vault, feed, TRANSACTIONS, "PG", FIRST_END, targets=[HISTORY])
+    archive_satellite(vault, TRANSACTIONS, FIRST_END)
+    repaired = backfill(vault, frame(spark, [change(stamp=at(1, 9), amount=11)]), TRANSACTIONS, "PG", [HISTORY])
+    assert [row.amount for row in repaired.orderBy("version_no").collect()] == [11, 10, 11]
+    assert vault.read(ARCHIVE).count() == 1
+    assert migrate_row_hash(vault, SUBTYPE_TRACKED) == 5
+
+
 def test_migration_causes_no_false_changes(spark, vault):
     feed = frame(spark, [change(), change(stamp=at(2, 9)), change(stamp=at(2, 10), subtype="online")])
     load_vault(vault, feed, TRANSACTIONS, "PG", FIRST_END, targets=[HISTORY])

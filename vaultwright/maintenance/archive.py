@@ -11,7 +11,7 @@ from vaultwright.model import CHANGE_TIME, VaultModel
 from vaultwright.operators.ordering import union_all
 from vaultwright.operators.timeline import Timeline
 from vaultwright.sources.tables import Table
-from vaultwright.sources.vault import FILE, ROW_IN_FILE, Vault
+from vaultwright.sources.vault import FILE, ROW_IN_FILE, Transaction, Vault
 
 MONTH = "archive_month"
 
@@ -38,4 +38,14 @@ def archive_satellite(vault: Vault, model: VaultModel, cutoff: datetime) -> int:
         transaction.clear(active)
         destination = F.when(F.isnull(MONTH), active.name).otherwise(archive.name)
         written = transaction.route(union_all([dated, stored.where(~is_old)]), destination, [active, archive])
+        transaction.notes[archive.name] = max(cutoff.isoformat(), transaction.notes.get(archive.name, ""))
     return written[archive.name].count
+
+
+def unarchive_if_needed(transaction: Transaction, model: VaultModel, going_back_to: datetime) -> None:
+    """Return the archive's files to the satellite if it can't tell by itself how things stood at a time."""
+    archive = archive_table(model)
+    if going_back_to.isoformat() < transaction.notes.get(archive.name, ""):
+        transaction.include(model.table(model.history), transaction.paths[archive.name])
+        transaction.clear(archive)
+        del transaction.notes[archive.name]

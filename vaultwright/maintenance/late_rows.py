@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.maintenance.archive import archive_table
 from vaultwright.model import CHANGE_TIME, ROW_HASH, SRC_SYSTEM, Satellite, Target, VaultModel
 from vaultwright.operators.mapping import map_changes, with_vault_columns
 from vaultwright.operators.merge import take_out_keys
@@ -37,7 +38,9 @@ def backfill(
 ) -> DataFrame:
     """Weave the feed's rows at or before the mark into the histories of their keys; the mark stays.
 
-    Hubs, links and reference tables gain the keys that they lack. Other satellites aren't rewritten.
+    Archived versions of these keys become active again. Hubs, links and reference tables gain the keys
+    that they lack. Other satellites aren't rewritten.
+
     Returns the repaired histories, each row with its ``version_no`` and its ``origin``, 'stored' or
     'late'. Other keys keep their rows, and repeating the repair changes no history.
     """
@@ -53,9 +56,13 @@ def backfill(
 
 def _weave_in(transaction: Transaction, late: Written, model: VaultModel) -> DataFrame:
     key, table = model.history.key, model.table(model.history)
-    stored, bystanders = take_out_keys(transaction, table, late, [key])
-    transaction.append(table, bystanders)
-    timeline = Timeline.of(_flagged(stored, table.conform(late.rows)), [key], [*model.version_order, IS_NEW])
+    stored = []
+    for tier in (table, *filter(transaction.holds, [archive_table(model)])):
+        of_late_keys, bystanders = take_out_keys(transaction, tier, late, [key])
+        transaction.append(tier, bystanders)
+        stored.append(table.conform(of_late_keys))
+    together = _flagged(union_all(stored), table.conform(late.rows))
+    timeline = Timeline.of(together, [key], [*model.version_order, IS_NEW])
     versions = timeline.first_of_runs(ROW_HASH).numbered("version_no").rows
     annotated = versions.withColumn("origin", F.when(F.col(IS_NEW), "late").otherwise("stored"))
     return transaction.append(table.plus(version_no="bigint", origin="string"), annotated).rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from vaultwright.maintenance.archive import archive_table
 from vaultwright.model import ROW_HASH, ModelError, VaultModel
 from vaultwright.operators.mapping import row_hash
 from vaultwright.plans.load import fingerprint_note
@@ -9,7 +10,7 @@ from vaultwright.sources.vault import Vault
 
 
 def migrate_row_hash(vault: Vault, model: VaultModel) -> int:
-    """Give every stored version the fingerprint that ``model`` defines, and return the number of rows.
+    """Give every stored version, archived or not, the fingerprint that ``model`` defines; count them.
 
     Without this, the first change of every key would differ from its stored hash and be loaded.
     Afterwards the vault refuses models that hash in any other way.
@@ -21,4 +22,7 @@ def migrate_row_hash(vault: Vault, model: VaultModel) -> int:
     with vault.transaction() as transaction:
         note, recipe = fingerprint_note(model)
         transaction.notes[note] = recipe
-        return transaction.replace(table, transaction.read(table).withColumn(ROW_HASH, row_hash(model))).count
+        return sum(
+            transaction.replace(tier, transaction.read(tier).withColumn(ROW_HASH, row_hash(model))).count
+            for tier in filter(transaction.holds, [table, archive_table(model)])
+        )

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.maintenance.archive import unarchive_if_needed
 from vaultwright.model import SRC_SYSTEM, VaultModel
 from vaultwright.plans.ledger import LEDGER, LoadWindow, high_water_mark, is_load_of
 from vaultwright.runtime import concurrently
@@ -39,6 +40,8 @@ def roll_back(vault: Vault, model: VaultModel, src_system: str, to: datetime) ->
 
     with vault.transaction() as transaction:
         restore_point = high_water_mark(transaction, model.name, src_system, until=to)
+        if model.history:
+            unarchive_if_needed(transaction, model, restore_point)
         later, from_source = LoadWindow(restore_point, None), F.col(SRC_SYSTEM) == src_system
         removals = {
             target.name: partial(remove, model.table(target), from_source & later.holds(target.time_column))

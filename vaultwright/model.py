@@ -71,7 +71,7 @@ class Reference:
 
 @dataclass(frozen=True)
 class Satellite:
-    """One row per real change, under the key of a hub or link."""
+    """One row per real change, under the key of a hub or link. It skips the changes that its parent skips."""
 
     name: str
     key: str
@@ -149,6 +149,9 @@ class VaultModel:
             **dict.fromkeys([CHANGE_TIME, FIRST_LOAD], "timestamp_ntz"),
         }
 
+    def parent_of(self, satellite: Satellite) -> Hub | Link:
+        return next(parent for parent in (*self.hubs, *self.links) if parent.key == satellite.key)
+
     def table(self, target: Target) -> Table:
         """The schema of one vault table."""
         match target:

@@ -1,4 +1,4 @@
-"""The rows that a delta adds to hubs, links and reference tables. Nothing here writes."""
+"""The rows that a delta adds to each kind of vault table. Nothing here writes."""
 
 from __future__ import annotations
 
@@ -23,17 +23,19 @@ def new_keys(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return candidates.join(_stored_keys(stored, key), key, "left_anti")
 
 
+def eligible_rows(delta: DataFrame, target: Hub | Link | Reference) -> DataFrame:
+    """The changes that a table and its satellites take: all of them, or those without a null key."""
+    keys = target.hub_keys if isinstance(target, Link) else [target.key]
+    return delta.dropna(subset=list(keys)) if target.skip_null_keys else delta
+
+
 def hub_rows(delta: DataFrame, stored: DataFrame, hub: Hub) -> DataFrame:
     """One row per new business key, dated by its earliest change."""
-    if hub.skip_null_keys:
-        delta = delta.dropna(subset=[hub.key])
     return new_keys(first_seen(delta, [hub.key, hub.business_key], FIRST_LOAD), stored, hub.key)
 
 
 def reference_rows(delta: DataFrame, stored: DataFrame, reference: Reference) -> DataFrame:
     """One row per new key. Where different values share a key, each column takes its own least value."""
-    if reference.skip_null_keys:
-        delta = delta.dropna(subset=[reference.key])
     candidates = first_seen(delta, [reference.key, *reference.attributes], CHANGE_TIME)
     if len({*reference.hashed, *reference.attributes}) > 1:
         least = [F.min(column).alias(column) for column in (*reference.attributes, SRC_SYSTEM, CHANGE_TIME)]
@@ -43,8 +45,6 @@ def reference_rows(delta: DataFrame, stored: DataFrame, reference: Reference) ->
 
 def link_rows(delta: DataFrame, stored: DataFrame, link: Link, delta_rows: int | None = None) -> DataFrame:
     """The changes whose combination of hub keys is new: all of them, or the earliest of each."""
-    if link.skip_null_keys:
-        delta = delta.dropna(subset=list(link.hub_keys))
     if link.deduplicate:
         return new_keys(first_seen(delta, [link.key, *link.hub_keys], FIRST_LOAD), stored, link.key)
     changes = delta.select(link.key, *link.hub_keys, SRC_SYSTEM, F.col(CHANGE_TIME).alias(FIRST_LOAD))
@@ -55,6 +55,7 @@ def rows_to_add(
     delta: DataFrame, stored: DataFrame, target: Hub | Link | Reference, delta_rows: int | None = None
 ) -> DataFrame:
     """What the delta of one source system adds to a hub, link or reference table."""
+    delta = eligible_rows(delta, target)
     stored = prune_to_batch(stored.select(target.key), delta, [target.key], delta_rows)
     match target:
         case Hub():
@@ -66,5 +67,6 @@ def rows_to_add(
 
 
 def _stored_keys(stored: DataFrame, key: str) -> DataFrame:
+    """A stored key may repeat without limit, which matters only if the keys have to be shuffled."""
     keys = stored.select(key)
     return keys if will_broadcast(keys) else keys.distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vaultwright.model import ModelError, Satellite, Target, VaultModel
 from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.mapping import map_changes
-from vaultwright.operators.targets import rows_to_add
+from vaultwright.operators.targets import eligible_rows, rows_to_add
 from vaultwright.plans.ledger import ORIGIN, LoadWindow, next_window, record_load
 from vaultwright.runtime import concurrently, local_rows, spread
 from vaultwright.sources.database import SourceTable
@@ -113,7 +113,7 @@ def stage_delta(
 
 
 def append_targets(
-    transaction: Transaction, delta: DataFrame, delta_rows: int, model: VaultModel, targets: Sequence[Target]
+    transaction: Transaction, delta: DataFrame, delta_rows: int | None, model: VaultModel, targets: Sequence[Target]
 ) -> dict[str, int]:
     """Append a delta to some vault tables, all at once, and count the rows written to each."""
 
@@ -123,7 +123,7 @@ def append_targets(
             transaction.include(table)
             return 0
         if isinstance(target, Satellite):
-            return transaction.append(table, delta).count
+            return transaction.append(table, eligible_rows(delta, model.parent_of(target))).count
         return transaction.append(table, rows_to_add(delta, transaction.before.read(table), target, delta_rows)).count
 
     return concurrently(transaction.spark, {target.name: partial(append, target) for target in targets})
@@ -134,10 +134,9 @@ def append_unstaged(
 ) -> dict[str, int]:
     """Append a delta that isn't in the mapped stage. It is computed once, with only the keys that are needed."""
     if len(targets) == 1 and isinstance(targets[0], Satellite):
-        count = transaction.append(model.table(targets[0]), changes).count
-        return {DELTA: count, targets[0].name: count}
+        return append_targets(transaction, changes, None, model, targets)
     with materialize(changes, model.mapped_for(targets)) as delta:
-        return {DELTA: delta.count, **append_targets(transaction, delta.rows, delta.count, model, targets)}
+        return append_targets(transaction, delta.rows, delta.count, model, targets)
 
 
 def load_vault(
