@@ -34,7 +34,10 @@ def test_unknown_column_is_rejected(mistake):
         replace(USER_EVENTS, **mistake)
 
 
-@pytest.mark.parametrize("mistake", [{"change_time": "event_id"}, {"tracked": ()}, {"mapped_stage": "h_users"}])
+@pytest.mark.parametrize(
+    "mistake",
+    [{"change_time": "event_id"}, {"tracked": ()}, {"tracked": ("src_action_type",)}, {"mapped_stage": "h_users"}],
+)
 def test_unworkable_model_is_rejected(mistake):
     with pytest.raises(ModelError):
         replace(USER_EVENTS, **mistake)

@@ -9,7 +9,7 @@ from tests.support import bag, plan_of
 from vaultwright import TRANSACTIONS, settings
 from vaultwright.catalog import ready_made_queries
 from vaultwright.operators.changes import detect_changes
-from vaultwright.operators.pruning import prune_to_batch
+from vaultwright.operators.pruning import join_to_batch, prune_to_batch
 from vaultwright.plans.ledger import LoadWindow
 from vaultwright.plans.load import window_of
 from vaultwright.plans.transactions import HISTORY_TABLE, TRANSACTION_FEED
@@ -69,3 +69,12 @@ def test_small_batch_prunes_a_large_table_before_any_shuffle(spark, sample_dir):
     assert "BroadcastHashJoin" in plan_of(pruned)
     assert bag(batch) <= bag(pruned) and pruned.count() < 1.1 * batch.count()
     assert prune_to_batch(stored, batch, ["transactions_sk"], settings.MAX_FILTER_KEYS.default + 1) is stored
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_batch_too_large_to_broadcast_shuffles_only_screened_rows(spark_at_scale, awkward_dir, how):
+    stored = read_table(spark_at_scale, awkward_dir, HISTORY_TABLE)
+    batch = stored.groupBy("transactions_sk").count().where("count != 2")
+    joined = join_to_batch(stored, batch, ["transactions_sk"], how, batch.count())
+    assert re.search(r"SortMergeJoin.*?Exchange.*?BroadcastHashJoin \[block", plan_of(joined), re.DOTALL)
+    assert bag(joined) == bag(stored.join(batch, "transactions_sk", how))

@@ -17,7 +17,7 @@ from vaultwright.maintenance.retention import purge_deleted
 from vaultwright.maintenance.rollback import roll_back
 from vaultwright.model import ACTION
 from vaultwright.operators.ordering import union_all
-from vaultwright.plans.inspection import keys_and_times, per_run, row_counts, row_listing, stack
+from vaultwright.plans.inspection import per_run, row_counts, row_listing, stack
 from vaultwright.plans.ledger import LEDGER, LoadWindow, high_water_mark
 from vaultwright.plans.load import load_vault
 from vaultwright.plans.periods import LOAD_END, MONTH_ENDS
@@ -65,10 +65,10 @@ def rollback_loads(spark: SparkSession, data_dir: str, to: datetime = MID_FEBRUA
     """The rows kept and removed in each stored table when the database's later loads are undone."""
     vault = stored_vault(spark, data_dir)
     rollback = roll_back(vault, TRANSACTIONS, DATABASE_SOURCE, to)
-    times = {target.name: target.time_column for target in TRANSACTIONS.targets if target not in LINK_HISTORIES}
-    times[LEDGER.name] = "end_dtm"
-    remaining = {**keys_and_times(vault.snapshot(), TRANSACTIONS), LEDGER.name: vault.read(LEDGER)}
-    kept = row_counts({name: remaining[name].select() for name in times}, "rows_kept")
+    stored = [target for target in TRANSACTIONS.targets if target not in LINK_HISTORIES]
+    times = {LEDGER.name: "end_dtm", **{target.name: target.time_column for target in stored}}
+    after = vault.snapshot()
+    kept = row_counts({name: after.read(after.tables[name]) for name in times}, "rows_kept")
     removed = row_counts(
         {name: rollback.removed[name].select(F.col(time).alias("time")) for name, time in times.items()},
         "rows_removed",

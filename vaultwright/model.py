@@ -141,11 +141,11 @@ class VaultModel:
     def types(self) -> dict[str, str]:
         """The SQL type of every feed column and every column derived from them."""
         keys = [target.key for target in (*self.hubs, *self.links, *self.references)]
-        texts = [SRC_SYSTEM, ACTION, ROW_HASH, *keys, *(hub.business_key for hub in self.hubs)]
+        texts = [SRC_SYSTEM, self.action and ACTION, ROW_HASH, *keys, *(hub.business_key for hub in self.hubs)]
         return {
             **self.feed.types,
             **{new: self.feed.types[old] for old, new in self.renames.items()},
-            **dict.fromkeys(texts, "string"),
+            **dict.fromkeys(filter(None, texts), "string"),
             **dict.fromkeys([CHANGE_TIME, FIRST_LOAD], "timestamp_ntz"),
         }
 

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.operators.bloom import BloomFilter
+from vaultwright.operators.ordering import union_all
 from vaultwright.operators.skew import lookup
 from vaultwright.runtime import estimated_bytes, is_small
 from vaultwright.settings import MAX_BROADCAST_KEYS, MAX_FILTER_KEYS, MIN_FILTERED_BYTES_PER_KEY
 
+MAY_MATCH = "_may_match"
+
 
 def prune_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int | None = None) -> DataFrame:
     """The stored rows that may share a key with the batch: all that do, and perhaps others.
@@ -20,22 +23,33 @@ def prune_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str], batc
     size of the batch and not that of the history. The batch is counted first, unless the count is given.
     If it is too large for a filter, or not small beside the table, the table is returned whole.
     """
+    screened = _screen(stored, batch, key, batch_rows)
+    return stored if screened is None else screened.where(MAY_MATCH).drop(MAY_MATCH)
+
+
+def join_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str, batch_rows: int) -> DataFrame:
+    """A left, semi or anti join of a large table to a counted batch with one row per key.
+
+    Few keys are broadcast themselves. Of more, a filter is, and only the rows that pass it are shuffled.
+    """
+    if batch_rows <= MAX_BROADCAST_KEYS.get(stored.sparkSession):
+        return stored.join(F.broadcast(batch), list(key), how)
+    screened = _screen(stored, batch, key, batch_rows)
+    if screened is None:
+        return lookup(stored, batch, key, how)
+    joined = lookup(screened.where(MAY_MATCH), batch, key, how)
+    surely_unmatched = [] if how == "left_semi" else [screened.where(~F.col(MAY_MATCH))]
+    return union_all([joined, *surely_unmatched]).drop(MAY_MATCH)
+
+
+def _screen(stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int | None) -> DataFrame | None:
+    spark = stored.sparkSession
     if is_small(stored):
-        return stored
+        return None
     if batch_rows is None:
         batch_rows = batch.count()
-    spark = stored.sparkSession
     worthwhile = estimated_bytes(stored) >= batch_rows * MIN_FILTERED_BYTES_PER_KEY.get(spark)
     if not worthwhile or batch_rows > MAX_FILTER_KEYS.get(spark):
-        return stored
+        return None
     bloom = BloomFilter.sized_for(key, batch_rows)
-    return bloom.probe(stored, F.broadcast(bloom.build(batch)), "_wanted").where("_wanted").drop("_wanted")
-
-
-def join_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str, batch_rows: int) -> DataFrame:
-    """Join a large table to a counted batch with one row per key, by broadcast if the count allows."""
-    if batch_rows <= MAX_BROADCAST_KEYS.get(stored.sparkSession):
-        return stored.join(F.broadcast(batch), list(key), how)
-    if how == "left_semi":
-        stored = prune_to_batch(stored, batch, key, batch_rows)
-    return lookup(stored, batch, key, how)
+    return bloom.probe(stored, F.broadcast(bloom.build(batch)), MAY_MATCH)

@@ -21,6 +21,9 @@ SAMPLES_PER_SLICE = 40
 SAMPLE_SEED = 1
 SLICES_PER_PARTITION = 4
 
+# Salts are hashed to partitions, so it takes many small pieces to fill them evenly.
+SALTS_PER_SLICE = 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -81,7 +84,7 @@ class HotKeys:
         if not self:
             return rows.join(other, list(self.key), how)
         sizes = F.create_map(*(F.lit(number).cast("bigint") for entry in self.slices.items() for number in entry))
-        pieces = F.when(self.matches, F.element_at(sizes, self.digest)).otherwise(1)
+        pieces = F.when(self.matches, F.element_at(sizes, self.digest) * SALTS_PER_SLICE).otherwise(1)
         rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces))
         other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return rows.join(other, [*self.key, "_salt"], how).drop("_salt")
