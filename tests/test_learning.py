@@ -9,11 +9,13 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import write_tables
 from tests.support import bag, change, frame, run_sql
-from vaultwright.learning import queries
+from vaultwright.learning import deletions, queries
 from vaultwright.learning.anomalies import score_histories
+from vaultwright.learning.segments import segment_clients
 from vaultwright.operators.sql import BY_CHANGE, IDENTIFIED_CHANGES, LIVE_CHANGES
 from vaultwright.plans.transactions import TRANSACTION_FEED
 
@@ -133,9 +135,47 @@ def test_planted_histories_score_highest(spark_at_scale):
 def test_models_answer_for_awkward_rows(spark_at_scale, awkward_dir):
     categories = bag(queries.predict_missing_category(spark_at_scale, awkward_dir))
     assert categories and all(row[2] is not None for row in categories)
-    deletions = bag(queries.predict_deletion(spark_at_scale, awkward_dir))
-    assert deletions and all(0 <= row[2] <= 1 for row in deletions)
+    chances = bag(queries.predict_deletion(spark_at_scale, awkward_dir))
+    assert chances and all(0 <= row[2] <= 1 for row in chances)
     segments = bag(queries.client_segments(spark_at_scale, awkward_dir))
     assert segments and all(row[3] in range(5) for row in segments)
     scores = bag(queries.unusual_change_scores(spark_at_scale, awkward_dir))
     assert scores and all(0 <= row[2] < math.inf for row in scores)
+
+
+def test_merchant_seen_once_outweighs_a_dominant_category(spark, tmp_path):
+    common = [change(id=key) for key in range(3000)]
+    rare = [
+        change(id=5000 + 5 * shop + held, product_company=f"shop {shop}", product_category=2 + shop % 9)
+        for shop in range(600)
+        for held in (0, 1)
+    ]
+    predicted = queries.predict_missing_category(spark, write_tables(tmp_path, [(TRANSACTION_FEED, common + rare)]))
+    assert bag(predicted.selectExpr("actual_category = predicted_category")) == {(True,): 1200}
+
+
+def test_many_clients_get_the_same_segments_at_any_shuffle_width(spark):
+    def segments(width):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", width)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        feed = session.range(400_000).withColumns(
+            {name: F.lit(value) for name, value in change().items() if name != "id"}
+            | {"client_id": F.expr("pmod(hash(id), 600000)"), "amount": F.expr("hash(id, 1) >> pmod(hash(id, 2), 30)")}
+        )
+        return segment_clients(TRANSACTION_FEED.conform(feed), 5).toArrow().sort_by("client_id")
+
+    narrow = segments(4)
+    assert len(narrow) > 250_000 and len(narrow["segment_no"].unique()) == 5
+    assert segments(200).equals(narrow)
+
+
+def test_all_segments_are_used_when_an_outlier_squeezes_the_rest_into_one_cell(spark):
+    rows = [change(id=key, client_id=key, amount=key and 10**9 + 1000 * key) for key in range(120)]
+    assert segment_clients(frame(spark, rows), 5).select("segment_no").distinct().count() == 5
+
+
+def test_fit_that_stops_unconverged_says_so(spark, sample_dir, monkeypatch, caplog):
+    monkeypatch.setattr(deletions, "MAX_ITERATIONS", 2)
+    queries.predict_deletion(spark, sample_dir)
+    assert "not converged" in caplog.text

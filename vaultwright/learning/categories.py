@@ -1,7 +1,8 @@
 """Proposing a category for transactions that have none.
 
 The model is a table of counts, so training is an aggregation and scoring a few joins, for any number
-of merchants. A transaction lies in several contexts; each has a favourite category, and the surest wins.
+of merchants. A transaction lies in several contexts, each with a favourite category. A merchant that was
+seen in training decides; otherwise the surest of the broader contexts does.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from vaultwright.operators.ordering import first_per_key
 from vaultwright.operators.skew import salted_join
 
-# Per kind of context, the dissenting rows that are imagined beside the real ones. A merchant is believed
-# at once, whereas a broad context must outweigh much chance before it overrules the overall favourite.
-DOUBT = {"merchant": 1, "kind_and_size": 1000, "overall": 0}
+# Per kind of context, the dissenting rows that are imagined beside the real ones. A broad context must
+# outweigh much chance before it overrules the overall favourite.
+DOUBT = {"merchant": 0, "kind_and_size": 1000, "overall": 0}
 
 
 def _contexts() -> dict[str, Column]:
@@ -47,5 +48,5 @@ def with_predicted_category(rows: DataFrame, model: DataFrame) -> DataFrame:
             F.col("context").alias(level), F.struct("confidence", "product_category").alias(f"by_{level}")
         )
         answered = salted_join(answered, answers, [level], "left", spread_by=["id"], skewed_like=described)
-    surest = F.greatest(*(f"by_{level}" for level in DOUBT))
-    return answered.select(*rows.columns, surest["product_category"].alias("predicted_category"))
+    deciding = F.coalesce("by_merchant", F.greatest("by_kind_and_size", "by_overall"))
+    return answered.select(*rows.columns, deciding["product_category"].alias("predicted_category"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,13 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.values import INSERT, is_delete, summable
-from vaultwright.learning.training import in_fixed_order
 from vaultwright.operators.changes import first_changes
 from vaultwright.operators.skew import lookup
 from vaultwright.plans.transactions import TRANSACTIONS
 
+log = logging.getLogger(__name__)
+
 HASHED_FEATURES = 1 << 14
-MAX_ITERATIONS = 25
+
+# A fit runs until its loss settles. The limit only guards against one that never does, and reaching it is logged.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 1000
+
+EXAMPLES_PER_TASK = 250_000
 
 # The L2 penalty as a prior: a value seen in only a few rows can't move the odds far.
 PRIOR_PRECISION = 10.0
@@ -57,11 +64,14 @@ def train_deletions(examples: DataFrame) -> DeletionModel:
     if deleted in (0, count):
         return DeletionModel(math.log((deleted + 1) / (count - deleted + 1)), [0.0] * HASHED_FEATURES)
 
-    arranged = in_fixed_order(examples, "id", count)
+    # The layout follows from the examples alone, so neither their files nor the session bear on the model.
+    arranged = examples.repartition(math.ceil(count / EXAMPLES_PER_TASK), "id").sortWithinPartitions("id")
     learner = LogisticRegression(
-        regParam=PRIOR_PRECISION / count, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        regParam=PRIOR_PRECISION / count, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
     fitted = learner.fit(_with_features(arranged).withColumn("label", F.col("was_deleted").cast("double")))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("the deletion model had not converged after %d iterations", MAX_ITERATIONS)
     return DeletionModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 

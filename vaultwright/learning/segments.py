@@ -1,27 +1,38 @@
-"""Segments of clients by how many live transactions they have and how large these usually are."""
+"""Segments of clients by how many live transactions they have and how large these usually are.
+
+The k-means here depends on the clients alone, never on how they are partitioned: it starts from a histogram
+of fixed size, and all its sums are exact.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.values import is_delete, summable
-from vaultwright.learning.training import in_fixed_order
 from vaultwright.operators.changes import last_changes
 from vaultwright.plans.transactions import TRANSACTIONS
 from vaultwright.sources.tables import materialize
 
-MAX_ITERATIONS = 100
+FEATURES = ("activity", "typical_size")
+
+# Decimals add up exactly, so a mean doesn't depend on the order in which rows meet.
+EXACT = "decimal(28, 16)"
+
+# The histogram has this many cells along the wider feature, and is clustered from this many starts.
+CELLS = 128
+STARTS = 8
 SEED = 7
 
+# A fit ends only when no centre moves by more than this part of a cell.
+TOLERANCE = 0.02
+
 
 def client_profiles(feed: DataFrame) -> DataFrame:
     """Per client, the log of its live transactions' number and the mean log of their size."""
     live = last_changes(feed, TRANSACTIONS, "id").where(~is_delete("operation") & F.isnotnull("client_id"))
-    # Decimals add up exactly, so the mean doesn't depend on the order in which rows meet.
-    size = F.log1p(F.abs(summable("amount"))).cast("decimal(28, 16)")
+    size = F.log1p(F.abs(summable("amount"))).cast(EXACT)
     return live.groupBy("client_id").agg(
         F.ln(F.count("*")).alias("activity"), F.avg(size).cast("double").alias("typical_size")
     )
@@ -29,13 +40,65 @@ def client_profiles(feed: DataFrame) -> DataFrame:
 
 def segment_clients(feed: DataFrame, segments: int) -> DataFrame:
     """Each client's profile and k-means ``segment_no``, numbered from the least active segment up."""
-    profiles = materialize(client_profiles(feed), "client_profiles")
-    if profiles.count == 0:
+    extent = F.greatest(*(F.max(feature) - F.min(feature) for feature in FEATURES))
+    profiles = materialize(client_profiles(feed), "client_profiles", extent=extent)
+    if not profiles.measures["extent"]:
         return profiles.rows.withColumn("segment_no", F.lit(0))
 
-    points = in_fixed_order(profiles.rows, "client_id", profiles.count)
-    learner = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=1e-3)
-    model = learner.fit(points.select(array_to_vector(F.array("activity", "typical_size")).alias("features")))
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    distances = F.array(*(F.hypot(F.col("activity") - x, F.col("typical_size") - y) for x, y in centres))
-    return profiles.rows.withColumn("segment_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    cell = profiles.measures["extent"] / CELLS
+    centres, previous = _starting_centres(profiles.rows, cell, segments), np.inf
+    while np.abs(centres - previous).max() > TOLERANCE * cell:
+        centres, previous = _moved_centres(profiles.rows, centres), centres
+    return profiles.rows.withColumn("segment_no", _nearest(_distances(np.unique(centres, axis=0))))
+
+
+def _starting_centres(profiles: DataFrame, cell: float, segments: int) -> np.ndarray:
+    """The tightest of several k-means++ fits to the histogram's cells, each weighted by its clients."""
+    cells = profiles.groupBy(*(F.floor(F.col(feature) / cell) for feature in FEATURES)).agg(*_means(), F.count("*"))
+    histogram = np.array(sorted(cells.collect()), float)
+    points, weights, rng = histogram[:, len(FEATURES) : -1], histogram[:, -1], np.random.default_rng(SEED)
+
+    def squares(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def fit() -> np.ndarray:
+        centres, chances = np.empty((0, len(FEATURES))), weights
+        for _ in range(segments):
+            chances = chances if chances.any() else weights
+            centres = np.vstack([centres, rng.choice(points, p=chances / chances.sum())])
+            chances = weights * squares(centres).min(axis=1)
+        previous = np.inf
+        while np.abs(centres - previous).max() > TOLERANCE * cell:
+            previous, nearest = centres.copy(), squares(centres).argmin(axis=1)
+            for segment in np.unique(nearest):
+                centres[segment] = np.average(points, axis=0, weights=weights * (nearest == segment))
+        return centres
+
+    return min((fit() for _ in range(STARTS)), key=lambda centres: weights @ squares(centres).min(axis=1))
+
+
+def _moved_centres(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One pass over all clients. A centre without any moves to the client that is furthest from its own."""
+    distances = _distances(centres)
+    furthest = F.max(F.struct(F.array_min(distances), *FEATURES))
+    found = profiles.groupBy(_nearest(distances)).agg(*_means(), furthest).collect()
+    moved = centres.copy()
+    for segment, *mean, _ in found:
+        moved[segment] = mean
+    distance, *outlier = max(row[-1] for row in found)
+    unused = sorted(set(range(len(centres))) - {row[0] for row in found})
+    if unused and not np.isclose(distance, 0):
+        moved[unused[0]] = outlier
+    return moved
+
+
+def _means() -> list[Column]:
+    return [F.avg(F.col(feature).cast(EXACT)).cast("double") for feature in FEATURES]
+
+
+def _distances(centres: np.ndarray) -> Column:
+    return F.array(*(F.hypot(F.col(FEATURES[0]) - x, F.col(FEATURES[1]) - y) for x, y in centres.tolist()))
+
+
+def _nearest(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
