@@ -16,7 +16,7 @@ COMPARED = ("clients_bk", "categories_bk", "company_name", "transaction_type", "
 
 
 def drift_from_source(tables: Snapshot, feed: DataFrame) -> DataFrame:
-    """Where the vault's current view of a transaction differs from its last row in a loaded feed.
+    """Where the vault's current view of a transaction differs from its last row in the source's log.
 
     One row per transaction and attribute, with both values as text. The attribute 'is_live' stands
     alone, because a transaction that one side lacks has no other values to compare.

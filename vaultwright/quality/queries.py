@@ -6,8 +6,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultwright.plans.ledger import LEDGER, is_load_of, next_window
-from vaultwright.plans.load import load_vault
+from vaultwright.plans.ledger import LEDGER, LoadWindow, is_load_of, next_window
+from vaultwright.plans.load import load_vault, window_of
 from vaultwright.plans.periods import LOAD_END
 from vaultwright.plans.stored import stored_snapshot, stored_vault
 from vaultwright.plans.transactions import (
@@ -67,10 +67,10 @@ def type_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vault_source_drift(spark: SparkSession, data_dir: str, end: datetime = LOAD_END) -> DataFrame:
-    """An end-to-end check: load the next window, then list where the vault disagrees with that window's log."""
+    """An end-to-end check: load the next window, then list where the vault disagrees with the log so far."""
     vault, changes = stored_vault(spark, data_dir), read_table(spark, data_dir, TRANSACTION_FEED)
     load_vault(vault, changes, TRANSACTIONS, DATABASE_SOURCE, end)
-    return drift.drift_from_source(vault.snapshot(), vault.read(TRANSACTION_FEED))
+    return drift.drift_from_source(vault.snapshot(), window_of(changes, TRANSACTIONS, LoadWindow(None, end)))
 
 
 def vault_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

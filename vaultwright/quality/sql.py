@@ -150,7 +150,7 @@ _DIFFERENCES = union(
 VAULT_SOURCE_DRIFT = f"""{loads(JUNE)},
     held AS (WITH {", ".join(f"{table} AS (FROM {table}_1)" for table in STORED_TABLES)} {CURRENT_TRANSACTIONS}),
     logged AS (
-        SELECT * FROM {keyed("raw_stage_1")} WHERE id IS NOT NULL
+        SELECT * FROM {keyed()} WHERE id IS NOT NULL AND stamp <= {JUNE}
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY {descending(CHANGE_ORDER)}) = 1),
     pairs AS MATERIALIZED (
         SELECT id, logged, held, operation IS DISTINCT FROM 'D' AS in_source,
