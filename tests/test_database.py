@@ -4,9 +4,10 @@ import json
 import traceback
 from collections import Counter
 from contextlib import closing
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, contents
 from vaultwright import CATEGORIES, SourceTable, load_vault
@@ -55,7 +56,7 @@ def source(create_table):
     names = {"mcc_code": "mcc-code"}
     types = {names.get(column, column): kind for column, kind in CATEGORY_FEED.types.items()}
     create_table("LOG", types, IN_WINDOW + OUTSIDE)
-    return SourceTable(URL, "LOG", source_names=names, connections=4, log_starts=BEGIN)
+    return SourceTable(URL, "LOG", source_names=names, connections=4)
 
 
 def test_connections_share_out_exactly_the_window(spark, source):
@@ -66,6 +67,16 @@ def test_connections_share_out_exactly_the_window(spark, source):
     assert source.read_window(spark, CATEGORY_FEED, "stamp", None, END).count() == len(IN_WINDOW) + 1
 
 
+def test_first_load_and_copy_spread_their_rows_over_all_connections(spark, create_table):
+    stamps = [datetime(1970, 1, 1), *(BEGIN + timedelta(minutes=30 * step) for step in range(160))]
+    create_table("LONG_LOG", CATEGORY_FEED.types, [("I", stamp, 1, None, None, None) for stamp in stamps])
+    source = SourceTable(URL, "LONG_LOG")
+    asked = spark, CATEGORY_FEED, "stamp"
+    for rows in (source.read_window(*asked, ORIGIN, datetime.now()), source.read_all(*asked)):
+        shares = list(bag(rows.select(F.spark_partition_id())).values())
+        assert len(shares) == source.connections and sum(shares) == len(stamps) and max(shares) <= 22
+
+
 def test_load_straight_from_the_database(vault, source):
     report = load_vault(vault, source, CATEGORIES, "PG", END)
     assert report.rows == {"raw_stage": 6, "delta": 5, "h_categories": 2, "hs_categories": 4}
@@ -82,7 +93,7 @@ def test_vault_taken_over_from_a_warehouse_resumes_at_its_mark(vault, source, cr
     for table in tables:
         create_table(f"raw_vault.{table.name}", table.types, stored[table.name])
     settings = tmp_path / "warehouse.json"
-    settings.write_text(json.dumps({"url": URL, "table": "raw_vault.{}", "log_starts": "2024-01-01"}))
+    settings.write_text(json.dumps({"url": URL, "table": "raw_vault.{}"}))
 
     places = ["--vault", vault.folder.location, "--database", str(settings)]
     main(["copy-from", *places, "--model", "vaultwright:CATEGORIES"])

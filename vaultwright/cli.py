@@ -159,10 +159,7 @@ def unused(vault: Vault, args: Namespace) -> None:
 
 
 def _source_table(settings: Path) -> SourceTable:
-    given = json.loads(settings.read_text())
-    if "log_starts" in given:
-        given["log_starts"] = datetime.fromisoformat(given["log_starts"])
-    return SourceTable(**given)
+    return SourceTable(**json.loads(settings.read_text()))
 
 
 def _feed(vault: Vault, args: Namespace) -> DataFrame | SourceTable:

@@ -15,6 +15,8 @@ from vaultwright.sources.tables import Table
 
 FETCH_ROWS = 10_000
 
+ROWS_PER_DAY = Table("rows_per_day", {"first": "timestamp_ntz", "last": "timestamp_ntz", "rows": "bigint"})
+
 
 class SourceUnavailableError(ConnectionError):
     """The source database can't be reached, or lacks the table or one of its columns."""
@@ -27,8 +29,8 @@ class SourceTable:
     ``source_names`` gives the database's name for each feed column that it spells differently,
     as in ``{"mcc_code": "mcc-code"}``. ``connections`` limits the load put on the database.
 
-    A first window reaches back long before the first row. Say roughly when the ``log_starts`` to
-    spread the connections over the part that has rows; earlier rows are still fetched.
+    The database first counts the wanted rows per day, so that each connection gets about as many,
+    however far a window reaches back.
 
     Times travel as text, because JDBC would pass them through the reading machine's time zone.
     ``time_as_text`` is the database's way of printing one in ISO form; the default suits PostgreSQL.
@@ -39,45 +41,54 @@ class SourceTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     source_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
-    log_starts: datetime = datetime.min
     time_as_text: str = "CAST({0} AS VARCHAR(32))"
 
     def read_window(
         self, spark: SparkSession, feed: Table, time: str, begin: datetime | None, end: datetime
     ) -> DataFrame:
         """The rows with ``begin < time <= end``, each connection fetching its own stretch of time."""
-        begin = begin or datetime.min
-        bounds = [begin, *self._cuts(begin, end), end]
+        wanted = _between(begin or datetime.min, end)
+        bounds = [begin or datetime.min, *self._cuts(spark, time, wanted), end]
         return self._read(spark, feed, time, [_between(low, high) for low, high in pairwise(bounds)])
 
     def read_all(self, spark: SparkSession, table: Table, time: str) -> DataFrame:
-        """Every row, also those without a time, with the connections spread over the time up to now."""
-        now = datetime.now()
-        cuts = [*self._cuts(datetime.min, now), now]
-        outside = f'"_time" <= {_literal(cuts[0])} OR "_time" > {_literal(now)} OR "_time" IS NULL'
-        return self._read(spark, table, time, [outside, *(_between(low, high) for low, high in pairwise(cuts))])
-
-    def _cuts(self, begin: datetime, end: datetime) -> list[datetime]:
-        busy_from = min(max(begin, self.log_starts), end)
-        cuts = {busy_from + (end - busy_from) / self.connections * part for part in range(1, self.connections)}
-        return sorted(cut for cut in cuts if begin < cut < end)
+        """Every row, also those without a time."""
+        cuts = self._cuts(spark, time, '"_time" IS NOT NULL') or [datetime.min]
+        first, last = f'"_time" <= {_literal(cuts[0])} OR "_time" IS NULL', f'"_time" > {_literal(cuts[-1])}'
+        return self._read(spark, table, time, [first, *(_between(low, high) for low, high in pairwise(cuts)), last])
+
+    def _cuts(self, spark: SparkSession, time: str, wanted: str) -> list[datetime]:
+        """The times that divide the wanted rows evenly, taking those of one day to come at a steady rate."""
+        first, last = (self.time_as_text.format(f'{end}("_time")') for end in ("MIN", "MAX"))
+        per_day = (
+            f'(SELECT {first} AS "first", {last} AS "last", COUNT(*) AS "rows" '
+            f'FROM (SELECT {self._quoted(time)} AS "_time" FROM {self.table}) change_log '
+            f'WHERE {wanted} GROUP BY CAST("_time" AS DATE)) per_day'
+        )
+        days = sorted(ROWS_PER_DAY.conform(self._open(spark, per_day)).collect())
+        share, passed, cuts = sum(day.rows for day in days) / self.connections, 0, []
+        for earliest, latest, rows in days:
+            while len(cuts) + 1 < self.connections and (due := (len(cuts) + 1) * share - passed) <= rows:
+                cuts.append(earliest + (latest - earliest) * (due / rows))
+            passed += rows
+        return sorted(set(cuts))
 
     def _read(self, spark: SparkSession, feed: Table, time: str, stretches: list[str]) -> DataFrame:
-        properties = {"fetchsize": str(FETCH_ROWS), **self.properties}
-        try:
-            rows = spark.read.jdbc(self.url, self._query(feed, time), predicates=stretches, properties=properties)
-        except (Py4JJavaError, PySparkException) as error:
-            raise SourceUnavailableError(f"cannot read {self.table} from the source: {self._redact(error)}") from None
-        return feed.conform(rows)
-
-    def _query(self, feed: Table, time: str) -> str:
         def selected(name: str) -> str:
             column = self._quoted(name)
             value = self.time_as_text.format(column) if feed.types[name] == "timestamp_ntz" else column
             return f'{value} AS "{name}"'
 
         columns = ", ".join(map(selected, feed.columns))
-        return f'(SELECT {columns}, {self._quoted(time)} AS "_time" FROM {self.table}) change_log'
+        query = f'(SELECT {columns}, {self._quoted(time)} AS "_time" FROM {self.table}) change_log'
+        return feed.conform(self._open(spark, query, stretches))
+
+    def _open(self, spark: SparkSession, query: str, stretches: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": str(FETCH_ROWS), **self.properties}
+        try:
+            return spark.read.jdbc(self.url, query, predicates=stretches, properties=properties)
+        except (Py4JJavaError, PySparkException) as error:
+            raise SourceUnavailableError(f"cannot read {self.table} from the source: {self._redact(error)}") from None
 
     def _quoted(self, column: str) -> str:
         name = self.source_names.get(column, column).replace('"', '""')
