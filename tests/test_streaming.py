@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_data import write_rows
 from tests.support import bag, change, contents, frame, run_sql
 from tests.worked_example import CHANGES, FIRST_END, at
-from vaultwright import TRANSACTIONS, Vault, load_vault
+from vaultwright import TRANSACTIONS, Table, Vault, load_vault
 from vaultwright.plans.ledger import LEDGER
 from vaultwright.plans.transactions import DELIVERED_FEED, TRANSACTION_FEED
 from vaultwright.sources.exports import EXPORT_LINES, Intake
@@ -153,3 +153,20 @@ def test_streamed_vault_equals_batch_loads_and_sets_late_rows_aside(spark, vault
     assert bag(vault.read(set_aside_table(TRANSACTIONS))) == Counter((*row.values(), "PG", 2) for row in late)
     deltas = vault.read(DELIVERY_STEPS).where("step = 'delta'").select("delivery_no", "end_dtm", "rows_written")
     assert sorted(bag(deltas)) == [(1, FIRST_END, 5), (2, at(2, 11), 4), (3, at(2, 11), 0)]
+
+
+def test_delivery_that_lacks_a_column_fails_and_commits_nothing(spark, vault, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+
+    def run():
+        catch_up(stream_vault(TRANSACTION_FEED.read_stream(spark, str(inbox)), vault, TRANSACTIONS, "PG"))
+
+    write_rows(inbox / "1.parquet", TRANSACTION_FEED, [change(amount=None)])
+    run()
+    narrow = Table("narrow", {name: kind for name, kind in TRANSACTION_FEED.types.items() if name != "amount"})
+    for number, table in ((2, TRANSACTION_FEED), (3, narrow)):
+        write_rows(inbox / f"{number}.parquet", table, [change(id=number, stamp=at(2, 9))])
+    with pytest.raises(StreamingQueryException, match=r"3.parquet lacks the column\(s\) amount"):
+        run()
+    assert vault.snapshot().version == 1

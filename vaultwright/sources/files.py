@@ -5,10 +5,18 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
+def plain_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the unescaped form in which Spark takes paths."""
+    parts = urlsplit(uri)
+    authority = f"//{parts.netloc}" if parts.netloc else ""
+    return f"{parts.scheme}:{authority}{unquote(parts.path)}"
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 

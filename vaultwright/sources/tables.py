@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.runtime import local_rows, scratch_folder
-from vaultwright.sources.files import Folder
+from vaultwright.sources.files import Folder, plain_path
+
+DELIVERED_IN = "_delivered_in"
 
 
 class SchemaError(ValueError):
@@ -69,8 +71,22 @@ class Table:
         return spark.read.schema(self.ddl).parquet(*paths, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession, path: str, **options: object) -> DataFrame:
-        """Follow a folder of Parquet files, or a glob, as a stream."""
-        return spark.readStream.schema(self.ddl).options(**options).parquet(path)
+        """Follow a folder of Parquet files, or a glob, as a stream whose batches :func:`checked_delivery` takes."""
+        stream = spark.readStream.schema(self.ddl).options(**options).parquet(path)
+        return stream.withColumn(DELIVERED_IN, F.col("_metadata.file_path"))
+
+
+def checked_delivery(batch: DataFrame) -> DataFrame:
+    """A stream's batch, once its files are known to hold every column. Spark would read a missing one as null."""
+    if DELIVERED_IN not in batch.columns:
+        return batch
+    rows = batch.drop(DELIVERED_IN)
+    filled = batch.groupBy(DELIVERED_IN).agg(*(F.count(name).alias(name) for name in rows.columns))
+    # Only a file in which some column has no value at all needs its schema read.
+    for suspect in filled.where(F.array_contains(F.array(*rows.columns), 0)).select(DELIVERED_IN).toLocalIterator():
+        path = plain_path(suspect[0])
+        Table(path, dict(rows.dtypes)).read(rows.sparkSession, path)
+    return rows
 
 
 @dataclass(frozen=True)

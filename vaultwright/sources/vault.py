@@ -12,13 +12,13 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.runtime import concurrently, is_small
-from vaultwright.sources.files import Folder
+from vaultwright.sources.files import Folder, plain_path
 from vaultwright.sources.tables import SchemaError, Table, Written, write_table
 
 COMMITS = "_commits"
@@ -232,9 +232,9 @@ class Transaction(Snapshot):
             return whole
         stored = self.read_located(table)
         # One name per file reaches Python, as it does whenever Spark lists the table.
-        touched = {_plain_path(row[0]) for row in affected(stored).select(FILE).distinct().collect()}
+        touched = {plain_path(row[0]) for row in affected(stored).select(FILE).distinct().collect()}
         if touched:
-            self.paths[table.name] = sorted(set(map(_plain_path, stored.inputFiles())) - touched)
+            self.paths[table.name] = sorted(set(map(plain_path, stored.inputFiles())) - touched)
         return table.read_unchecked(self.spark, sorted(touched))
 
     def commit(self) -> None:
@@ -243,9 +243,3 @@ class Transaction(Snapshot):
 
 def _commit_file(version: int) -> str:
     return f"{COMMITS}/{version:08d}.json"
-
-
-def _plain_path(uri: str) -> str:
-    parts = urlsplit(uri)
-    authority = f"//{parts.netloc}" if parts.netloc else ""
-    return f"{parts.scheme}:{authority}{unquote(parts.path)}"

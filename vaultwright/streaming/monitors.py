@@ -46,23 +46,28 @@ QUICK_DELETES = Table(
 def count_hourly_changes(stream: DataFrame, vault: Vault, delay: timedelta = timedelta(hours=1)) -> DataStreamWriter:
     """Keep, per hour of source time, the operations, the rows later than ``delay`` and the worst lag.
 
-    The aggregation needs no watermark: its state is one small row per hour.
+    Each batch's counts are added to the stored ones, so no watermark has to turn late rows away.
     """
     operation, lag = F.col("operation"), micros_between(F.col("stamp"), F.col("arrived_at"))
-    hours = stream.dropna(subset=["stamp"]).groupBy(hour_start("stamp").alias("hour_start")).agg(
-        F.count("*").alias("change_count"),
-        F.count_if(operation == INSERT).alias("insert_count"),
-        F.count_if(operation == UPDATE).alias("update_count"),
-        F.count_if(operation == DELETE).alias("delete_count"),
-        F.count_if(operation.isNull() | ~operation.isin(INSERT, UPDATE, DELETE)).alias("other_count"),
-        F.count_if(lag > delay // MICROSECOND).alias("delayed_count"),
-        F.max(lag).alias("max_lag_micros"),
-    )
-
-    def upsert(transaction: Transaction, changed_hours: DataFrame, _: int) -> None:
-        merge_by_key(transaction, HOURLY_CHANGES, changed_hours, ["hour_start"])
-
-    return into_vault(hours, vault, HOURLY_CHANGES.name, upsert, output_mode="update")
+
+    def add_up(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in HOURLY_CHANGES.columns if name.endswith("_count")]
+        worst = F.max("max_lag_micros").alias("max_lag_micros")
+        return stored.unionByName(updates).groupBy("hour_start").agg(*sums, worst)
+
+    def count(transaction: Transaction, batch: DataFrame, _: int) -> None:
+        hours = batch.dropna(subset=["stamp"]).groupBy(hour_start("stamp").alias("hour_start")).agg(
+            F.count("*").alias("change_count"),
+            F.count_if(operation == INSERT).alias("insert_count"),
+            F.count_if(operation == UPDATE).alias("update_count"),
+            F.count_if(operation == DELETE).alias("delete_count"),
+            F.count_if(operation.isNull() | ~operation.isin(INSERT, UPDATE, DELETE)).alias("other_count"),
+            F.count_if(lag > delay // MICROSECOND).alias("delayed_count"),
+            F.max(lag).alias("max_lag_micros"),
+        )
+        merge_by_key(transaction, HOURLY_CHANGES, hours, ["hour_start"], add_up)
+
+    return into_vault(stream, vault, HOURLY_CHANGES.name, count)
 
 
 def detect_quick_deletes(stream: DataFrame, vault: Vault, within: timedelta = timedelta(hours=24)) -> DataStreamWriter:

@@ -8,39 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from vaultwright.maintenance.compaction import merge_small_files
+from vaultwright.sources.tables import checked_delivery
 from vaultwright.sources.vault import Transaction, Vault
 
 BATCHES_BETWEEN_FILE_MERGES = 100
 
 
 def into_vault(
-    stream: DataFrame,
-    vault: Vault,
-    name: str,
-    apply: Callable[[Transaction, DataFrame, int], None],
-    output_mode: str = "append",
+    stream: DataFrame, vault: Vault, name: str, apply: Callable[[Transaction, DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that commits ``apply(transaction, batch, batch number)`` once for every micro-batch.
 
     The batch's number is committed with its rows, so a batch that Spark offers again after a crash is
     recognised. The checkpoint lives in the vault under ``name``, so the two can't get out of step.
-    The caller chooses the trigger and starts the writer.
+    A delivery that lacks a column stops the stream. The caller chooses the trigger and starts the writer.
     """
     progress = f"stream:{name}"
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > vault.snapshot().notes.get(progress, -1):
             with vault.transaction() as transaction:
-                apply(transaction, batch, batch_id)
+                apply(transaction, checked_delivery(batch), batch_id)
                 transaction.notes[progress] = batch_id
             if (batch_id + 1) % BATCHES_BETWEEN_FILE_MERGES == 0:
                 _merge_files_of_growing_tables(vault)
-        elif output_mode != "append":
-            # An aggregation saves its state only when its batch is computed.
-            batch.write.format("noop").mode("append").save()
 
     checkpoint = f"{vault.folder.location}/_streams/{name}"
-    return stream.writeStream.outputMode(output_mode).foreachBatch(commit_once).option("checkpointLocation", checkpoint)
+    return stream.writeStream.foreachBatch(commit_once).option("checkpointLocation", checkpoint)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
