@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import bag, plan_of
 from vaultwright.operators.as_of import as_of_join
 from vaultwright.operators.skew import HotKeys, lookup, salted_join
 from vaultwright.operators.timeline import SLICE, Timeline
@@ -53,6 +53,26 @@ def test_small_input_is_not_searched_or_split(spark, rows):
     assert Timeline.of(local_rows(spark, rows, COLUMNS), ["key"], ["time", "value"]).sliced is None
 
 
+def test_copies_that_compress_to_almost_nothing_are_found_hot(spark, tmp_path):
+    spark.range(20_000_000).selectExpr("7 AS key").write.parquet(str(tmp_path / "copies"))
+    copies = spark.read.parquet(str(tmp_path / "copies"))
+    assert HotKeys.of(copies, ["key"], 20_000_000) and HotKeys.of(copies, ["key"])
+
+
+def test_skewed_rows_are_read_at_most_three_times(spark_at_scale, skewed, rows):
+    read = spark_at_scale.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    timeline = Timeline.of(skewed.mapInArrow(counted, COLUMNS), ["key"], ["time", "value"])
+    changes = timeline.first_of_runs("value").rows
+    assert changes.collect() and SLICE in plan_of(changes)
+    assert read.value <= 3 * len(rows)
+
+
 def test_no_window_holds_much_of_a_hot_key(skewed, rows):
     timeline = Timeline.of(skewed, ["key"], ["time", "value"], copies="copies")
     assert max(bag(timeline.sliced.select("key", SLICE)).values()) < len(rows) / 8

@@ -11,11 +11,11 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.runtime import is_small, shuffle_width, will_broadcast
-from vaultwright.settings import MIN_SLICE_ROWS
+from vaultwright.settings import MIN_SLICE_ROWS, SMALL_INPUT_ROWS
 
 SAMPLES_PER_SLICE = 40
 SAMPLE_SEED = 1
@@ -25,6 +25,23 @@ SLICES_PER_PARTITION = 4
 SALTS_PER_SLICE = 8
 
 
+def may_be_skewed(rows: DataFrame, row_count: int | None = None) -> bool:
+    """Whether there are enough rows for a key to overfill a task. Few bytes alone don't rule that out."""
+    spark = rows.sparkSession
+    if is_small(rows):
+        return (rows.count() if row_count is None else row_count) > SMALL_INPUT_ROWS.get(spark)
+    return row_count is None or row_count > 2 * MIN_SLICE_ROWS.get(spark)
+
+
+def sample_fraction(spark: SparkSession) -> float:
+    return min(1.0, SAMPLES_PER_SLICE / MIN_SLICE_ROWS.get(spark))
+
+
+def sample_of(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to find their hot keys and to cut those into slices."""
+    return rows.sample(sample_fraction(rows.sparkSession), SAMPLE_SEED)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold more than one shuffle partition's fair share of some rows.
@@ -40,15 +57,14 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> HotKeys:
         """Find the hot keys, null included. A known ``row_count`` can save the search."""
-        spark = rows.sparkSession
-        smallest = MIN_SLICE_ROWS.get(spark)
-        too_few = row_count is not None and row_count <= 2 * smallest
-        if too_few or is_small(rows):
-            return cls(tuple(key), {}, smallest)
-
-        width = shuffle_width(spark)
-        fraction = min(1.0, SAMPLES_PER_SLICE / smallest)
-        digests = rows.select(F.xxhash64(*key).alias("digest")).sample(fraction, SAMPLE_SEED)
+        return cls.in_sample(sample_of(rows), key) if may_be_skewed(rows, row_count) else cls(tuple(key), {}, 0)
+
+    @classmethod
+    def in_sample(cls, sample: DataFrame, key: Sequence[str]) -> HotKeys:
+        """The hot keys of the rows from which :func:`sample_of` drew."""
+        spark = sample.sparkSession
+        smallest, width, fraction = MIN_SLICE_ROWS.get(spark), shuffle_width(spark), sample_fraction(spark)
+        digests = sample.select(F.xxhash64(*key).alias("digest"))
         heaviest = digests.rollup("digest").count().orderBy(F.desc("count")).limit(width + 1).collect()
         estimates = {digest: sampled / fraction for digest, sampled in heaviest}
         fair_share = estimates.pop(None, 0) / width

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from vaultwright.model import CHANGE_TIME, FIRST_LOAD, SRC_SYSTEM, Hub, Link, Reference
 from vaultwright.operators.pruning import prune_to_batch
 from vaultwright.operators.skew import lookup
-from vaultwright.runtime import will_broadcast
 
 
 def first_seen(delta: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
@@ -67,6 +66,5 @@ def rows_to_add(
 
 
 def _stored_keys(stored: DataFrame, key: str) -> DataFrame:
-    """A stored key may repeat without limit, which matters only if the keys have to be shuffled."""
-    keys = stored.select(key)
-    return keys if will_broadcast(keys) else keys.distinct()
+    """A stored key may repeat without limit, and its copies take next to no room in the files."""
+    return stored.select(key).distinct()

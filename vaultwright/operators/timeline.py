@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vaultwright.operators.ordering import with_position
-from vaultwright.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, HotKeys
+from vaultwright.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, HotKeys, may_be_skewed, sample_of
 from vaultwright.runtime import shuffle_width
+from vaultwright.settings import MIN_SLICE_ROWS
+from vaultwright.sources.tables import materialize
 
 SLICE = "_slice"
 
@@ -52,11 +54,15 @@ class Timeline:
         def merged(part: DataFrame) -> DataFrame:
             return part.groupBy(*part.columns).agg(F.count("*").alias(copies)) if copies else part.distinct()
 
-        hot_keys = HotKeys.of(rows, key, row_count)
+        hot_keys, cuts = HotKeys(tuple(key), {}, 0), None
+        if may_be_skewed(rows, row_count):
+            # One stored sample gives both the keys and the cuts, so the rows are read only once for them.
+            with materialize(sample_of(rows), "sample") as sample:
+                if hot_keys := HotKeys.in_sample(sample.rows, key):
+                    cuts = _Cuts.sampled(sample.rows.where(hot_keys.matches), derive, hot_keys, order)
         if not hot_keys:
             return cls(tuple(order), hot_keys, single(derive(rows.repartition(*key))), None)
         ordinary, hot = rows.where(~hot_keys.matches), rows.where(hot_keys.matches)
-        cuts = _Cuts.sampled(hot, derive, hot_keys, order)
         sliced = cuts.apply(derive(merged(hot) if cuts.repeat else single(hot)))
         return cls(tuple(order), hot_keys, single(derive(ordinary.repartition(*key))), sliced)
 
@@ -179,9 +185,10 @@ class _Cuts:
     def sampled(
         cls, hot: DataFrame, derive: Callable[[DataFrame], DataFrame], hot_keys: HotKeys, order: Sequence[str]
     ) -> _Cuts:
-        """Choose the cuts from a fixed number of samples per slice. They ``repeat`` if one row fills a slice."""
-        place, per_slice = F.struct(*order), min(SAMPLES_PER_SLICE, int(hot_keys.slice_rows))
-        sample = derive(hot.sample(per_slice / hot_keys.slice_rows, SAMPLE_SEED))
+        """Thin a sample of hot rows to a fixed number per slice, and cut there. Cuts ``repeat`` on many copies."""
+        smallest = MIN_SLICE_ROWS.get(hot.sparkSession)
+        place, per_slice = F.struct(*order), min(SAMPLES_PER_SLICE, smallest)
+        sample = derive(hot.sample(smallest / hot_keys.slice_rows, SAMPLE_SEED + 1))
         places = sample.select(hot_keys.digest.alias("_digest"), place.alias("cut"))
         ranked = places.withColumn("rank", F.row_number().over(Window.partitionBy("_digest").orderBy("cut")))
         chosen = ranked.where(F.col("rank") % per_slice == 0).groupBy("_digest", "cut").count()

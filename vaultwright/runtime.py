@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -26,14 +28,16 @@ MIN_TASK_BYTES = 512 << 10
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then gets a folder that ends with the process.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="vaultwright-"))
+        temporary = tempfile.mkdtemp(prefix="vaultwright-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/vaultwright/{purpose}-{uuid.uuid4().hex}"
 
@@ -70,7 +74,7 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows would fit one task, so that no key among them can be too hot."""
+    """Whether the rows are cheap to read. They may still be many, since copies compress to almost nothing."""
     return estimated_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 

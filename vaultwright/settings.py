@@ -21,8 +21,9 @@ class Setting:
 # The rows of a hot key are never cut into pieces smaller than this.
 MIN_SLICE_ROWS = Setting("spark.vaultwright.minSliceRows", 50_000)
 
-# An input of at most this size fits one task anyway, so it isn't searched for hot keys.
+# An input of at most this size, and this many rows, fits one task anyway, so it isn't searched for hot keys.
 SMALL_INPUT_BYTES = Setting("spark.vaultwright.smallInputBytes", 8 << 20)
+SMALL_INPUT_ROWS = Setting("spark.vaultwright.smallInputRows", 500_000)
 
 # The most keys that a batch may hold for them to be broadcast to the scan of a stored table.
 MAX_BROADCAST_KEYS = Setting("spark.vaultwright.maxBroadcastKeys", 1_000_000)
