@@ -12,7 +12,7 @@ from tests.awkward_data import write_rows
 from tests.support import bag
 from vaultwright import Table, Vault
 from vaultwright.maintenance.compaction import merge_small_files
-from vaultwright.operators.merge import merge_by_key
+from vaultwright.operators.merge import merge_by_key, take_out_keys
 from vaultwright.runtime import local_rows, scratch_folder
 from vaultwright.sources.tables import SchemaError, materialize
 from vaultwright.sources.vault import VaultBusyError
@@ -55,19 +55,44 @@ def test_only_one_of_several_racing_writers_commits(spark, vault):
     assert Counter(type(attempt.exception()) for attempt in attempts) == {type(None): 1, VaultBusyError: 5}
 
 
-def test_merge_rewrites_only_the_files_with_its_keys(spark_at_scale, tmp_path):
+def test_taking_out_keys_rewrites_only_their_files(spark_at_scale, tmp_path):
     spark = spark_at_scale
     vault = Vault(spark, str(tmp_path / "a name with spaces, é and 100%"))
     untouched = append(vault, (1, "a"), (2, "b"))
     touched = append(vault, (3, "c"), (None, "d"))
-    with vault.transaction() as transaction:
-        merge_by_key(transaction, PAIRS, local_rows(spark, [(None, "D"), (5, "E")], PAIRS.ddl), ["key"])
-    assert bag(vault.read(PAIRS)) == Counter([(1, "a"), (2, "b"), (3, "c"), (None, "D"), (5, "E")])
-    assert set(untouched.rows.inputFiles()) < set(vault.read(PAIRS).inputFiles())
+    with vault.transaction() as transaction, materialize(local_rows(spark, [(None,), (5,)], "key int"), "keys") as keys:
+        taken, bystanders = take_out_keys(transaction, PAIRS, keys, ["key"])
+        assert list(bag(taken)) == [(None, "d")]
+        transaction.append(PAIRS, bystanders)
+    assert bag(vault.read(PAIRS)) == Counter([(1, "a"), (2, "b"), (3, "c")])
+    assert vault.snapshot().paths[PAIRS.name][:1] == untouched.paths
     assert vault.unused_folders() == touched.paths
     assert vault.unused_folders(keep_versions=2) == []
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_merges_write_their_own_rows_until_enough_are_pending(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+    vault, expected = Vault(spark, str(tmp_path)), dict.fromkeys([None, *range(3999)], "a")
+    with vault.transaction() as transaction:
+        transaction.append(PAIRS, local_rows(spark, expected.items(), PAIRS.ddl).repartition(32, "key"))
+
+    def rows_written(updates):
+        """Merge some values, of which null deletes its key."""
+        with vault.transaction() as transaction:
+            batch = local_rows(spark, updates.items(), PAIRS.ddl)
+            merge_by_key(transaction, PAIRS, batch, ["key"], lambda _, new: new.dropna(subset=["value"]))
+        expected.update(updates)
+        assert bag(vault.read(PAIRS)) == Counter(pair for pair in expected.items() if pair[1])
+        added = vault.added(transaction.version)
+        return sum(added.read_as_written(table).count() for table in added.tables.values())
+
+    assert rows_written({key: "z" if key % 40 else None for key in range(0, 4000, 20)}) == 200
+    assert rows_written({0: "back", 20: "b", 60: None, None: "null", 9000: "new"}) == 5
+    assert rows_written(dict.fromkeys(range(1000, 2000), "c")) > 3900
+    assert list(vault.snapshot().tables) == [PAIRS.name]
+
+
 def test_small_files_are_merged_without_changing_rows(spark_at_scale, tmp_path):
     vault = Vault(spark_at_scale, str(tmp_path))
     for key in (1, 1, 2):
@@ -103,6 +128,7 @@ def test_vault_on_another_hadoop_file_system(spark_at_scale, tmp_path):
         overtaken.commit()
     with vault.transaction() as transaction:
         merge_by_key(transaction, PAIRS, local_rows(spark, [(2, "B")], PAIRS.ddl), ["key"])
+    merge_small_files(vault, [PAIRS])
     assert sorted(bag(vault.read(PAIRS))) == [(1, "a"), (2, "B")]
 
 

@@ -1,4 +1,4 @@
-"""Derived tables that are kept current one window at a time, at a cost that follows the window's size."""
+"""Derived tables that are kept current one window at a time, writing about as many rows as it has."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from vaultwright.marts.state import KEY, live_versions
 from vaultwright.model import ACTION, ROW_HASH
 from vaultwright.operators.changes import last_changes
 from vaultwright.operators.mapping import map_changes
-from vaultwright.operators.merge import merge_by_key, take_out_keys
+from vaultwright.operators.merge import merge_by_key, replace_keys, rows_of_keys
 from vaultwright.plans.ledger import LoadWindow, next_window, record_load
 from vaultwright.plans.load import window_of
 from vaultwright.plans.transactions import HISTORY_TABLE, TRANSACTIONS
@@ -72,10 +72,10 @@ def merge_daily_totals(vault: Vault, feed: DataFrame, src_system: str, end: date
 
 def _move_contributions(transaction: Transaction, batch: Written) -> None:
     added = batch.rows.where(~F.col("deleted")).drop("deleted")
-    taken_back, bystanders = take_out_keys(transaction, CONTRIBUTIONS, batch, ["id"])
+    taken_back = rows_of_keys(transaction, CONTRIBUTIONS, batch, ["id"])
     movements = _add_up(_signed(added, 1), _signed(taken_back, -1))
     writes = {
-        CONTRIBUTIONS.name: partial(transaction.append, CONTRIBUTIONS, bystanders.unionByName(added)),
+        CONTRIBUTIONS.name: partial(replace_keys, transaction, CONTRIBUTIONS, batch, ["id"], added),
         DAILY_TOTALS.name: partial(merge_by_key, transaction, DAILY_TOTALS, movements, list(GROUP), _add_up),
     }
     concurrently(transaction.spark, writes)

@@ -1,4 +1,4 @@
-"""Upserts into a vault table that rewrite only the files holding the batch's keys."""
+"""Upserts into a vault table that write about as many rows as their batch has."""
 
 from __future__ import annotations
 
@@ -7,9 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.operators.pruning import join_to_batch
+from vaultwright.operators.ordering import last_per_key, union_all
+from vaultwright.sources.overlay import IS_PRESENT, MERGE_NO, matching_keys, pending_table
 from vaultwright.sources.tables import Table, Written, materialize
-from vaultwright.sources.vault import Transaction
+from vaultwright.sources.vault import Snapshot, Transaction
+
+# A table is written anew once its pending rows would exceed this part of it. Each row merged thus pays for
+# a fixed number of rows rewritten, and readers have little to apply.
+MAX_PENDING_SHARE = 0.25
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -26,15 +31,35 @@ def take_out_keys(
     Returns the rows of those keys, and the rows that only shared a file with them, which the caller
     must append again.
     """
-    keys = batch.rows.select(F.struct(*key).alias("_key")).distinct()
 
     def joined(stored: DataFrame, how: str) -> DataFrame:
-        return join_to_batch(stored.withColumn("_key", F.struct(*key)), keys, ["_key"], how, batch.count).drop("_key")
+        return matching_keys(stored, batch.rows, key, how, batch.count)
 
     taken = transaction.take_out(table, lambda stored: joined(stored, "left_semi"))
     return joined(taken, "left_semi"), joined(taken, "left_anti")
 
 
+def rows_of_keys(tables: Snapshot, table: Table, batch: Written, key: Sequence[str]) -> DataFrame:
+    """The table's rows for the batch's keys."""
+    return matching_keys(tables.read(table), batch.rows, key, "left_semi", batch.count)
+
+
+def replace_keys(transaction: Transaction, table: Table, batch: Written, key: Sequence[str], rows: DataFrame) -> None:
+    """Give each of the batch's keys its one row among ``rows``, and delete those that have none."""
+    pending, rows = pending_table(table), table.conform(rows)
+    waiting = transaction.notes.get(pending.name, {"rows": 0})["rows"]
+    settled = transaction.read_as_written(table).count() if transaction.holds(table) else 0
+    if waiting + batch.count > MAX_PENDING_SHARE * settled:
+        untouched = matching_keys(transaction.read(table), batch.rows, key, "left_anti", batch.count)
+        transaction.replace(table, untouched.unionByName(rows))
+        return
+    sides = {True: rows, False: batch.rows.select(*key)}
+    states = union_all(side.withColumn(IS_PRESENT, F.lit(present)) for present, side in sides.items())
+    outcomes = last_per_key(states, key, [IS_PRESENT, *rows.drop(*key).columns])
+    written = transaction.append(pending, outcomes.withColumn(MERGE_NO, F.lit(waiting)))
+    transaction.notes[pending.name] = {"key": list(key), "rows": waiting + written.count}
+
+
 def merge_by_key(
     transaction: Transaction,
     table: Table,
@@ -42,11 +67,11 @@ def merge_by_key(
     key: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, updates: updates,
 ) -> None:
-    """Replace the rows of the updated keys with ``combine(their stored rows, updates)``."""
+    """Replace the one row of each updated key with ``combine(their stored rows, updates)``."""
     if not transaction.holds(table):
         transaction.append(table, combine(table.empty(transaction.spark), updates))
         return
     with materialize(updates, table) as batch:
         if batch.count:
-            stored, bystanders = take_out_keys(transaction, table, batch, key)
-            transaction.append(table, bystanders.unionByName(table.conform(combine(stored, batch.rows))))
+            combined = combine(rows_of_keys(transaction, table, batch, key), batch.rows)
+            replace_keys(transaction, table, batch, key, combined)

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import accumulate
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.runtime import concurrently, is_small
 from vaultwright.sources.files import Folder, plain_path
+from vaultwright.sources.overlay import overlaid, pending_table
 from vaultwright.sources.tables import SchemaError, Table, Written, write_table
 
 COMMITS = "_commits"
@@ -51,6 +53,11 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that was never written is empty."""
+        rows, pending = self.read_as_written(table), pending_table(table)
+        return overlaid(rows, self.read(pending), **self.notes[pending.name]) if pending.name in self.notes else rows
+
+    def read_as_written(self, table: Table) -> DataFrame:
+        """The rows in the table's own files, without the merges that are still pending."""
         return table.read_unchecked(self.spark, self.paths.get(table.name, []))
 
     def create_views(self) -> None:
@@ -62,7 +69,7 @@ class Snapshot:
         """The table's rows with the file and position of each, which tell exact copies apart."""
         if not self.holds(table):
             return Table(table.name, {**table.types, FILE: "string", ROW_IN_FILE: "bigint"}).empty(self.spark)
-        return self.read(table).withColumns(
+        return self.read_as_written(table).withColumns(
             {FILE: F.col("_metadata.file_path"), ROW_IN_FILE: F.col("_metadata.row_index")}
         )
 
@@ -191,6 +198,12 @@ class Transaction(Snapshot):
     def clear(self, table: Table) -> None:
         """Make a table empty, with the given schema."""
         self.paths[table.name], self.schemas[table.name] = [], dict(table.types)
+        self.drop(pending_table(table))
+
+    def drop(self, table: Table) -> None:
+        """Forget a table, if there is one, with the note of the same name."""
+        for entries in (self.paths, self.schemas, self.notes):
+            entries.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
         written = write_table(table, rows, self.new_folder(table.name), **measures)
@@ -226,15 +239,20 @@ class Transaction(Snapshot):
         The caller appends what should become of them. Files without such a row aren't rewritten,
         unless the table is so small that looking for them would cost more.
         """
-        whole = self.read(table)
+        whole = self.read_as_written(table)
         if not self.holds(table) or is_small(whole):
-            self.clear(table)
+            self.paths[table.name] = []
             return whole
         stored = self.read_located(table)
         # One name per file reaches Python, as it does whenever Spark lists the table.
         touched = {plain_path(row[0]) for row in affected(stored).select(FILE).distinct().collect()}
-        if touched:
-            self.paths[table.name] = sorted(set(map(plain_path, stored.inputFiles())) - touched)
+        enclosing = {folder for path in touched for folder in accumulate(path.split("/"), "{}/{}".format)}
+        intact = [path for path in self.paths[table.name] if path not in enclosing]
+        broken_up = table.read_unchecked(self.spark, [path for path in self.paths[table.name] if path in enclosing])
+        files = set(map(plain_path, broken_up.inputFiles()))
+        if not touched <= files:
+            raise RuntimeError(f"{min(touched - files)} lies in none of the folders of {table.name}")
+        self.paths[table.name] = [*intact, *sorted(files - touched)]
         return table.read_unchecked(self.spark, sorted(touched))
 
     def commit(self) -> None:
