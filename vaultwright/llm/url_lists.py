@@ -59,8 +59,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     It holds until just before the next entry for the same list and pattern; ``valid_to`` is null if there
     is none. Of entries in the same second a listing wins. Those with a null or without a host are ignored.
     """
-    valid_from, valid_to = _timestamp(F.col("since")), _timestamp(F.nullif("until", F.lit(FOREVER)))
-    return _intervals(entries).select("list_name", "pattern", valid_from.alias("valid_from"), valid_to.alias("valid_to"))
+    ends = {"valid_from": _timestamp(F.col("since")), "valid_to": _timestamp(F.nullif("until", F.lit(FOREVER)))}
+    return _intervals(entries).withColumns(ends).select("list_name", "pattern", *ends)
 
 
 def _intervals(entries: DataFrame) -> DataFrame:
