@@ -141,7 +141,9 @@ def _stored_vault(rng, feed):
         elif target in (*TRANSACTIONS.hubs, *TRANSACTIONS.references):
             edited = [{**row, table.columns[1]: rng.choice([None, "edited"])} for row in rng.sample(kept, 4)]
             yield table, rng.sample(kept, len(kept) // 2) + edited
-        elif target not in LINK_HISTORIES:
+        elif target in LINK_HISTORIES:
+            yield table, kept[5:] + [{**row, "src_action_type": "?"} for row in kept[::40]]
+        else:
             yield table, kept
 
 

@@ -36,6 +36,17 @@ def bag(rows):
     return Counter(map(tuple, rows.collect()))
 
 
+def counting(rows, accumulator):
+    """The same rows, added to an accumulator whenever they are read."""
+
+    def count(batches):
+        for batch in batches:
+            accumulator.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def contents(vault, tables):
     """What readers see in each of some tables."""
     snapshot = vault.snapshot()

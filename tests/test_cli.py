@@ -3,6 +3,7 @@
 import pytest
 
 from vaultwright.cli import main
+from vaultwright.plans.guards import PartialLoadError
 from vaultwright.plans.tasks import TASKS
 
 
@@ -32,6 +33,13 @@ def test_life_of_a_vault(run, sample_dir, tmp_path):
     assert "2024-05-01" in run("sql", *vault, "--version", 4, "SELECT max(end_dtm) FROM t_loads")
     assert "/m_transactions/batch-" in run("unused", *vault)
 
+    with pytest.raises(SystemExit, match="before the mark"):
+        run("load", *vault, *feed, "--end", "2024-03-15")
+    assert "hs_transactions_untraced" in run("rekey", *vault)
+    run("load", *vault, *feed, "--end", "2024-05-01")
+    assert "finished" in run("progress", *vault)
+    assert "[64]" in run("sql", *vault, "SELECT collect_set(length(transactions_sk)) FROM hs_transactions")
+
 
 def test_exports_load_into_a_named_model(run, tmp_path):
     (tmp_path / "exports").mkdir()
@@ -54,8 +62,12 @@ def test_other_ways_to_load_and_tidy(run, sample_dir, tmp_path):
     vault, feed = ("--vault", tmp_path / "vault"), ("--feed", f"{sample_dir}/transactions_changes.parquet")
     categories = "--categories", f"{sample_dir}/categories_changes.parquet"
     assert "quarantine=" in run("load-validated", *vault, *feed, *categories, "--end", "2024-03-01")
+    with pytest.raises(PartialLoadError):
+        run("load", *vault, *feed)
+    assert "l_transactions_clients=" in run("complete", *vault)
     assert "h_clients=" in run("load-overlapping", *vault, *feed, "--end", "2024-04-01")
     run("stream", *vault, "--feed", f"{sample_dir}/transactions_changes.*")
+    assert "not_recorded" not in run("audit", *vault, "satellites")
     assert "archived" in run("archive", *vault, "--cutoff", "2024-04-01")
     assert "hs_transactions_archive" in run("purge", *vault, "--deleted-by", "2024-04-01")
     assert "r_companies" in run("restore-keys", *vault, *feed)

@@ -9,10 +9,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, contents
+from tests.support import bag, change, contents, frame
 from vaultwright import CATEGORIES, SourceTable, load_vault
 from vaultwright.cli import main
 from vaultwright.plans.ledger import LEDGER, ORIGIN
+from vaultwright.plans.split_load import load_hub_and_satellite
 from vaultwright.plans.transactions import CATEGORY_FEED
 from vaultwright.sources.database import SourceUnavailableError
 
@@ -82,6 +83,11 @@ def test_load_straight_from_the_database(vault, source):
     assert report.rows == {"raw_stage": 6, "delta": 5, "h_categories": 2, "hs_categories": 4}
 
 
+def test_split_loader_takes_its_categories_from_the_database(spark, vault, source):
+    load_hub_and_satellite(vault, frame(spark, [change()]), source, "PG", END)
+    assert bag(vault.read(CATEGORY_FEED)) == Counter([*IN_WINDOW, OUTSIDE[1]])
+
+
 def test_vault_taken_over_from_a_warehouse_resumes_at_its_mark(vault, source, create_table, tmp_path):
     times = [None, ORIGIN, BEGIN, datetime.now(), datetime(2999, 1, 1)]
     stored = {

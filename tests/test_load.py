@@ -15,7 +15,8 @@ from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.mapping import map_changes
 from vaultwright.plans.examples import USER_EVENTS
 from vaultwright.plans.ledger import LEDGER, ORIGIN, LoadWindow, high_water_mark, now
-from vaultwright.plans.load import load_targets
+from vaultwright.plans.partial import load_targets
+from vaultwright.plans.progress import read_load_log
 from vaultwright.plans.transactions import HISTORY_TABLE, TRANSACTION_FEED
 from vaultwright.quality.integrity import key_audit, orphans
 from vaultwright.sources.folder import read_table
@@ -121,9 +122,15 @@ def test_failed_load_leaves_no_trace(spark, vault, feed, loaded_at_once, monkeyp
     assert not any(contents(vault, EVERY_TABLE).values())
 
     restarted = Vault(spark, vault.folder.location)
-    load_vault(restarted, feed, TRANSACTIONS, "PG", SECOND_END)
+    report = load_vault(restarted, feed, TRANSACTIONS, "PG", SECOND_END)
     assert contents(restarted, EVERY_TABLE) == loaded_at_once[1]
 
+    logged = read_load_log(restarted).collect()
+    failed, finished = ({row.step: row.rows_written for row in logged if row.attempt_no == no} for no in (1, 2))
+    assert finished == {"started": None, **report.rows, "finished": None}
+    assert failed["raw_stage"] == 6 and not failed.keys() & {failing, "finished"}
+    assert ("h_clients" in failed) == (failing != "m_transactions")
+
 
 def test_each_source_has_its_own_mark_and_ends_now_by_default(spark, vault, feed):
     before = now(spark)

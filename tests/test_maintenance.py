@@ -1,28 +1,35 @@
 """Maintenance jobs and merges can be run twice, and loads carry on rightly after them."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 
-from tests.awkward_data import MARK, md5
-from tests.support import bag, change, contents, frame
+from tests.awkward_data import MARK, md5, write_tables
+from tests.support import bag, change, contents, counting, frame
 from tests.worked_example import CHANGES, FIRST_END, SECOND_END, at
-from vaultwright import TRANSACTIONS, load_vault
+from vaultwright import TRANSACTIONS, Vault, load_vault
 from vaultwright.maintenance.archive import archive_satellite, archive_table
 from vaultwright.maintenance.compaction import compact_links, compact_satellite
 from vaultwright.maintenance.late_rows import backfill, load_with_lookback
 from vaultwright.maintenance.migration import migrate_row_hash
 from vaultwright.maintenance.orphans import restore_missing_keys
 from vaultwright.maintenance.queries import SUBTYPE_TRACKED
+from vaultwright.maintenance.rekey import rekey, with_key_hash
 from vaultwright.maintenance.retention import purge_deleted
 from vaultwright.maintenance.rollback import roll_back
 from vaultwright.marts.incremental import CURRENT_STATE, DAILY_TOTALS, merge_current_state, merge_daily_totals
 from vaultwright.marts.state import current_transactions
 from vaultwright.model import ModelError
 from vaultwright.plans.ledger import LEDGER, LoadWindow
+from vaultwright.plans.partial import complete_window
+from vaultwright.plans.split_load import load_hub_and_satellite
+from vaultwright.plans.staging import land_window
 from vaultwright.plans.stored import stored_vault
-from vaultwright.plans.transactions import HISTORY, HISTORY_TABLE, TRANSACTION_FEED
+from vaultwright.plans.transactions import CATEGORY_FEED, HISTORY, HISTORY_TABLE, TRANSACTION_FEED
+from vaultwright.quality.queries import vault_source_drift
+from vaultwright.quality.satellites import satellites_out_of_step
 from vaultwright.sources.folder import read_table
 
 ARCHIVE = archive_table(TRANSACTIONS)
@@ -86,18 +93,90 @@ def test_rolled_back_window_can_be_loaded_again_even_after_archiving(spark, vaul
     assert load_vault(vault, feed, TRANSACTIONS, "PG", SECOND_END).rows == second.rows
 
 
-def test_purge_reaches_the_archive_and_the_link_satellites(spark, vault):
-    tables = [*TRANSACTIONS.tables, ARCHIVE]
-    load_vault(vault, frame(spark, CHANGES), TRANSACTIONS, "PG", SECOND_END)
+def test_purged_transaction_is_in_no_table_and_stays_gone(spark, vault):
+    feed = frame(spark, [*CHANGES, change(id=2, stamp=at(1, 10), product_category=2, date=None)])
+    land_window(vault, feed, TRANSACTIONS, "PG", SECOND_END)
+    load_hub_and_satellite(vault, None, CATEGORY_FEED.empty(spark), "PG")
+    complete_window(vault, TRANSACTIONS)
     archive_satellite(vault, TRANSACTIONS, SECOND_END)
+    vault.save("transactions_changes_set_aside", feed)
+    tables = vault.snapshot().tables.values()
     before = contents(vault, tables)
+
+    def is_trace(row):
+        return row[0] in {md5(2), md5(md5(2) + md5(10)), md5(md5(2) + md5(2))} or row[2] == 2
+
     removed = purge_deleted(vault, TRANSACTIONS, deleted_by=at(2, 9))
-    traces = {md5(2), md5(md5(2) + md5(10)), md5(md5(2) + md5(2))}
-    assert contents(vault, tables) == {
-        name: {row: copies for row, copies in rows.items() if name not in removed or row[0] not in traces}
-        for name, rows in before.items()
-    }
-    assert len(removed) == 7 and all(bag(rows) for rows in removed.values())
+    after = contents(vault, tables)
+    assert after == {name: {row: n for row, n in rows.items() if not is_trace(row)} for name, rows in before.items()}
+    assert len(removed) == 12 and all(0 < (before[name] - after[name]).total() == n for name, n in removed.items())
+
+    backfill(vault, feed, TRANSACTIONS, "PG")
+    load_with_lookback(vault, feed, TRANSACTIONS, "PG", LoadWindow(SECOND_END, SECOND_END), timedelta(days=5))
+    assert contents(vault, [HISTORY_TABLE])[HISTORY.name] == after[HISTORY.name] + Counter(
+        row[:-1] for row in after[ARCHIVE.name].elements()
+    )
+    assert not any(is_trace(row) for rows in contents(vault, tables).values() for row in rows)
+
+
+def test_lookback_over_archived_versions_repeats_nothing(spark, vault):
+    feed = frame(spark, [change(stamp=at(1, hour), amount=hour) for hour in (9, 10, 11)])
+    load_vault(vault, feed, TRANSACTIONS, "PG", FIRST_END, targets=[HISTORY])
+    assert archive_satellite(vault, TRANSACTIONS, FIRST_END) == 2
+    overlap = LoadWindow(FIRST_END, SECOND_END), timedelta(days=2)
+    assert load_with_lookback(vault, feed, TRANSACTIONS, "PG", *overlap, [HISTORY]).rows == {HISTORY.name: 0}
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_repair_keeps_the_three_satellites_in_step(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+    repaired, whole = (Vault(spark, str(tmp_path / name)) for name in ("repaired", "whole"))
+    on_time = [change(stamp=at(1, 9), amount=1), change(stamp=at(1, 15), amount=2), change(id=2)]
+    late = [
+        change(stamp=at(1, 10), amount=1, client_id=98),  # repeats its predecessor, so its client stays unknown
+        change(stamp=at(1, 11), amount=5, client_id=99),
+        change(stamp=at(1, 12), amount=2),  # takes the place of the stored version after it
+    ]
+    load_vault(whole, frame(spark, on_time + late), TRANSACTIONS, "PG", FIRST_END)
+    load_vault(repaired, frame(spark, on_time), TRANSACTIONS, "PG", FIRST_END)
+    backfill(repaired, frame(spark, late), TRANSACTIONS, "PG")
+    tables = [TRANSACTIONS.table(target) for target in (*TRANSACTIONS.hubs, *TRANSACTIONS.satellites)]
+    assert contents(repaired, tables) == contents(whole, tables)
+    assert not bag(satellites_out_of_step(repaired.snapshot(), TRANSACTIONS))
+
+
+def test_repair_that_only_adds_versions_rewrites_no_file(spark, vault):
+    load_vault(vault, frame(spark, CHANGES), TRANSACTIONS, "PG", SECOND_END, targets=[HISTORY])
+    backfill(vault, frame(spark, [*CHANGES, change(stamp=at(1, 12), amount=7)]), TRANSACTIONS, "PG", [HISTORY])
+    assert vault.added(vault.snapshot().version).read(HISTORY_TABLE).count() == 1
+
+
+def test_restoring_keys_reads_the_feed_once(spark, awkward_dir):
+    feed, read = read_table(spark, awkward_dir, TRANSACTION_FEED), spark.sparkContext.accumulator(0)
+    restored = restore_missing_keys(stored_vault(spark, awkward_dir), counting(feed, read), TRANSACTIONS, "PG")
+    assert sum(restored.values()) and read.value == feed.count()
+
+
+def test_drift_shows_a_transaction_whose_only_row_came_too_late(spark, tmp_path):
+    stored = {LEDGER.name: [dict(zip(LEDGER.columns, (TRANSACTIONS.name, "PG", at(1, 0), FIRST_END)))]}
+    stored[TRANSACTION_FEED.name] = [change(id=1, stamp=at(1, 9)), change(id=2, stamp=at(2, 9))]
+    tables = [(table, stored.get(table.name, [])) for table in (LEDGER, TRANSACTION_FEED, *TRANSACTIONS.tables)]
+    assert list(bag(vault_source_drift(spark, write_tables(tmp_path, tables)))) == [(1, "is_live", "true", "false")]
+
+
+def test_rekeyed_vault_loads_on_as_if_it_had_always_had_the_new_keys(spark, vault, tmp_path):
+    feed, model, tables = frame(spark, CHANGES), with_key_hash(TRANSACTIONS, "sha256"), [*TRANSACTIONS.tables, ARCHIVE]
+    born_with_them = Vault(spark, str(tmp_path / "new"))
+    for target, first_model in ((vault, TRANSACTIONS), (born_with_them, model)):
+        load_vault(target, feed, first_model, "PG", FIRST_END)
+        archive_satellite(target, first_model, FIRST_END)
+    rekey(vault, TRANSACTIONS, "sha256")
+    assert contents(vault, [model.mapped]) == contents(born_with_them, [model.mapped])
+    with pytest.raises(ModelError, match="has sha256 keys"):
+        load_vault(vault, feed, TRANSACTIONS, "PG", SECOND_END)
+    for target in (vault, born_with_them):
+        assert load_vault(target, feed, model, "PG", SECOND_END).rows["delta"] == 4
+    assert contents(vault, tables) == contents(born_with_them, tables)
 
 
 def test_backfill_leaves_other_keys_alone(spark, vault):

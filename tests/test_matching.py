@@ -5,6 +5,8 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +16,7 @@ from tests.support import bag, frame
 from vaultwright.matching.clients import transfer_groups, transfer_hops
 from vaultwright.matching.companies import same_as_links
 from vaultwright.operators import graph
-from vaultwright.runtime import local_rows
+from vaultwright.runtime import local_rows, scratch_folder
 
 
 def distances_from(start, neighbours):
@@ -86,7 +88,7 @@ def test_graph_that_no_task_sees_whole(spark, monkeypatch):
     edges, neighbours = local_rows(session, pairs, "a int, b int"), network(pairs)
 
     members = defaultdict(set)
-    for node, component in graph.connected_components(edges).collect():
+    for node, component in graph.connected_components(edges).rows.collect():
         members[component].add(node)
     expected = {frozenset(distances_from(node, neighbours)) for node in list(neighbours) if neighbours[node]}
     assert set(map(frozenset, members.values())) == expected
@@ -107,6 +109,20 @@ def test_long_chain_spread_over_many_tasks_takes_few_passes(spark, monkeypatch):
     assert len(passes) == 4
 
 
+def test_each_pass_drops_settled_edges_and_only_the_results_stay_on_storage(spark, monkeypatch):
+    sizes, improve = [], graph._improve
+    monkeypatch.setattr(graph, "_improve", lambda edges, known: sizes.append(edges.count()) or improve(edges, known))
+    monkeypatch.setattr(graph, "EDGES_PER_CHUNK", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    edges = local_rows(session, [(node // 2, node) for node in range(2, 32)], "a int, b int")
+    folder = Path(urlsplit(scratch_folder(session, "")).path).parent
+    before = set(folder.glob("*"))
+    assert graph.shortest_distances(edges, local_rows(session, [(1,)], "node int")).count() == 31
+    assert graph.connected_components(edges).count == 31
+    assert sizes == [30, 28, 24, 16, 0] and len(set(folder.glob("*")) - before) == 2
+
+
 def plain(name):
     return re.sub(r" #[0-9]+$", "", " ".join(unicodedata.normalize("NFC", name).lower().split()))
 

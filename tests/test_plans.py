@@ -5,14 +5,18 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import bag, plan_of
-from vaultwright import TRANSACTIONS, settings
+from tests.awkward_data import BOUNDS
+from tests.support import bag, contents, plan_of
+from vaultwright import TRANSACTIONS, load_vault, settings
 from vaultwright.catalog import ready_made_queries
 from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.pruning import join_to_batch, prune_to_batch
+from vaultwright.operators.targets import rows_to_add
 from vaultwright.plans.ledger import LoadWindow
-from vaultwright.plans.load import window_of
-from vaultwright.plans.transactions import HISTORY_TABLE, TRANSACTION_FEED
+from vaultwright.plans.load import find_delta, window_of
+from vaultwright.plans.stored import stored_vault
+from vaultwright.plans.transactions import CLIENT_LINK, HISTORY, HISTORY_TABLE, TRANSACTION_FEED, TRANSACTION_HUB
+from vaultwright.sources import key_index
 from vaultwright.sources.folder import read_table
 
 
@@ -78,3 +82,35 @@ def test_batch_too_large_to_broadcast_shuffles_only_screened_rows(spark_at_scale
     joined = join_to_batch(stored, batch, ["transactions_sk"], how, batch.count())
     assert re.search(r"SortMergeJoin.*?Exchange.*?BroadcastHashJoin \[block", plan_of(joined), re.DOTALL)
     assert bag(joined) == bag(stored.join(batch, "transactions_sk", how))
+
+
+def shuffled_on_its_own(plan, name):
+    """Whether some exchange has the named table's files, and no others, below it."""
+    leaves, children = plan.collectLeaves(), plan.children()
+    alone = leaves.size() == 1 and name in str(leaves.head().relation().location().rootPaths())
+    below = (shuffled_on_its_own(children.apply(number), name) for number in range(children.size()))
+    return (alone and "Exchange" in plan.nodeName()) or any(below)
+
+
+def test_batch_too_large_for_a_filter_meets_stored_keys_that_do_not_move(spark, awkward_dir, monkeypatch):
+    session, targets = spark.newSession(), [TRANSACTION_HUB, CLIENT_LINK, HISTORY]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for limit in (settings.SMALL_INPUT_BYTES, settings.MAX_FILTER_KEYS, settings.MAX_BROADCAST_KEYS):
+        session.conf.set(limit.name, "0")
+    monkeypatch.setattr(key_index, "MAX_CATCH_UPS", 2)
+    plain, indexed = (stored_vault(own, awkward_dir, targets) for own in (spark, session))
+    for vault in (plain, indexed):
+        feed = read_table(vault.spark, awkward_dir, TRANSACTION_FEED)
+        for end in BOUNDS[1:4]:
+            load_vault(vault, feed, TRANSACTIONS, "PG", end, targets=targets)
+    tables = list(map(TRANSACTIONS.table, targets))
+    assert contents(indexed, tables) == contents(plain, tables)
+
+    transaction = indexed.begin()
+    joins = {HISTORY.name: find_delta(transaction, feed, TRANSACTIONS, "PG", 100)}
+    for target, table in zip(targets[:2], tables):
+        stored = key_index.keys_for_batch(transaction, table, target.key, 100)
+        joins[table.name] = rows_to_add(transaction.read(TRANSACTIONS.mapped_for(targets)), stored, target, 100)
+    for name, rows in joins.items():
+        assert "Bucketed: true" in plan_of(rows) and len(transaction.paths[name + key_index.SUFFIX]) == 2
+        assert not shuffled_on_its_own(rows._jdf.queryExecution().executedPlan().executedPlan(), f"/{name}")

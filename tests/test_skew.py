@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, plan_of
+from tests.support import bag, counting, plan_of
 from vaultwright.operators.as_of import as_of_join
 from vaultwright.operators.skew import HotKeys, lookup, salted_join
 from vaultwright.operators.timeline import SLICE, Timeline
@@ -61,13 +61,7 @@ def test_copies_that_compress_to_almost_nothing_are_found_hot(spark, tmp_path):
 
 def test_skewed_rows_are_read_at_most_three_times(spark_at_scale, skewed, rows):
     read = spark_at_scale.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            read.add(len(batch))
-            yield batch
-
-    timeline = Timeline.of(skewed.mapInArrow(counted, COLUMNS), ["key"], ["time", "value"])
+    timeline = Timeline.of(counting(skewed, read), ["key"], ["time", "value"])
     changes = timeline.first_of_runs("value").rows
     assert changes.collect() and SLICE in plan_of(changes)
     assert read.value <= 3 * len(rows)

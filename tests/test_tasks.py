@@ -68,6 +68,10 @@ def test_split_loader_quarantines_or_refuses_invalid_changes(spark, vault):
     feed = frame(spark, [*CHANGES, *odd, change(id=9, operation="")])
     categories = frame(spark, [{"id": 1, "stamp": at(1, 5)}, {"id": 1, "stamp": at(2, 5)}], CATEGORY_FEED)
 
+    with pytest.raises(ConstraintError, match="4 changes"):
+        load_hub_and_satellite(vault, feed, categories, "PG", SECOND_END, strict=True)
+    assert vault.snapshot().version == 0
+
     report = load_hub_and_satellite(vault, feed, categories, "PG", FIRST_END)
     assert list(report.rows.values()) == [1, 6, 4, 4, 6]
     assert set(bag(vault.read(NARROW_QUARANTINE).select("transactions_bk", "violation"))) == {
@@ -78,12 +82,7 @@ def test_split_loader_quarantines_or_refuses_invalid_changes(spark, vault):
     }
     assert [name for name, rows in contents(vault, TABLES).items() if rows] == ["h_transactions", "hs_transactions"]
 
-    with pytest.raises(ConstraintError, match="4 changes"):
-        load_hub_and_satellite(vault, feed, categories, "PG", SECOND_END, strict=True)
-    assert vault.snapshot().version == report.version
-
-    with read_bucketed(vault.snapshot(), NARROW_STAGE) as stage:
-        per_key = stage.groupBy("transactions_sk").agg(F.min("src_change_dtm"))
-        assert "Exchange" not in plan_of(per_key)
-        assert per_key.count() == 4
+    per_key = read_bucketed(vault.snapshot(), NARROW_STAGE).groupBy("transactions_sk").agg(F.min("src_change_dtm"))
+    assert "Exchange" not in plan_of(per_key)
+    assert per_key.count() == 4
     assert not [table for table in spark.catalog.listTables() if table.name.startswith(NARROW_STAGE.name)]

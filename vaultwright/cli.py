@@ -13,7 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from vaultwright.catalog import ready_made_queries
+from vaultwright.functions.hashing import DIGESTS, SHA256
 from vaultwright.maintenance import compaction
+from vaultwright.maintenance import rekey as rekeying
 from vaultwright.maintenance.archive import archive_satellite
 from vaultwright.maintenance.late_rows import backfill, load_with_lookback
 from vaultwright.maintenance.migration import migrate_row_hash
@@ -21,14 +23,17 @@ from vaultwright.maintenance.orphans import restore_missing_keys
 from vaultwright.maintenance.retention import purge_deleted
 from vaultwright.maintenance.rollback import roll_back
 from vaultwright.maintenance.takeover import take_over
-from vaultwright.plans.inspection import row_counts
-from vaultwright.plans.ledger import LEDGER, next_window
+from vaultwright.plans.guards import KEY_HASH_NOTE
+from vaultwright.plans.ledger import LEDGER, high_water_mark, next_window
 from vaultwright.plans.load import load_vault
+from vaultwright.plans.partial import complete_window
+from vaultwright.plans.progress import read_load_log
 from vaultwright.plans.split_load import load_hub_and_satellite
-from vaultwright.plans.staging import stage_exports
+from vaultwright.plans.staging import land_window, stage_exports
 from vaultwright.plans.tasks import TASKS, TaskRun
-from vaultwright.plans.transactions import CATEGORY_FEED, DATABASE_SOURCE, TRANSACTION_FEED, TRANSACTIONS
+from vaultwright.plans.transactions import CATEGORY_FEED, DATABASE_SOURCE, TRANSACTIONS
 from vaultwright.quality import integrity
+from vaultwright.quality.satellites import satellites_out_of_step
 from vaultwright.session import local_session, submitted_session
 from vaultwright.sources.database import SourceTable
 from vaultwright.sources.exports import read_export_folder
@@ -38,7 +43,12 @@ from vaultwright.sources.vault import Vault
 from vaultwright.streaming.load import stream_vault
 from vaultwright.streaming.sink import catch_up
 
-AUDITS = {"orphans": integrity.orphans, "keys": integrity.key_audit, "ledger": integrity.ledger_continuity}
+AUDITS = {
+    "orphans": integrity.orphans,
+    "keys": integrity.key_audit,
+    "satellites": satellites_out_of_step,
+    "ledger": integrity.ledger_continuity,
+}
 
 
 def attach(vault: Vault, args: Namespace) -> None:
@@ -54,6 +64,11 @@ def copy_from(vault: Vault, args: Namespace) -> None:
     print(take_over(vault, _source_table(args.database), args.model))
 
 
+def stage(vault: Vault, args: Namespace) -> None:
+    """Copy the next window to the raw stage, and stop there."""
+    print(land_window(vault, _feed(vault, args), args.model, args.source, args.end))
+
+
 def load(vault: Vault, args: Namespace) -> None:
     """Run one incremental load."""
     print(load_vault(vault, _feed(vault, args), args.model, args.source, args.end))
@@ -67,9 +82,20 @@ def load_overlapping(vault: Vault, args: Namespace) -> None:
 
 
 def load_validated(vault: Vault, args: Namespace) -> None:
-    """Validate the next window's changes, and load only the transaction hub and its satellite."""
-    feeds = TRANSACTION_FEED.read(vault.spark, args.feed), CATEGORY_FEED.read(vault.spark, args.categories)
-    print(load_hub_and_satellite(vault, *feeds, args.source, args.end, args.strict))
+    """Validate a window of a feed, or else the raw stage, and load only the transaction hub and its satellite."""
+    database = args.category_database
+    categories = _source_table(database) if database else CATEGORY_FEED.read(vault.spark, args.categories)
+    print(load_hub_and_satellite(vault, _feed(vault, args), categories, args.source, args.end, args.strict, args.model))
+
+
+def complete(vault: Vault, args: Namespace) -> None:
+    """Give all tables the rest of a partly loaded window, and record it."""
+    print(complete_window(vault, args.model))
+
+
+def progress(vault: Vault, args: Namespace) -> None:
+    """Show how far each load got, newest first. Running and failed loads are included."""
+    _deliver(read_load_log(vault).orderBy("logged_at", ascending=False), args)
 
 
 def stream(vault: Vault, args: Namespace) -> None:
@@ -83,7 +109,7 @@ def stream(vault: Vault, args: Namespace) -> None:
 
 def run_start(vault: Vault, args: Namespace) -> None:
     """Fix the window and the delta of a run of named tasks, and reserve the vault for it."""
-    print("pending:", *TaskRun.start(vault, _feed(vault, args), args.source, args.end).pending())
+    print("pending:", *TaskRun.start(vault, _feed(vault, args), args.source, args.end, args.model).pending())
 
 
 def run_task(vault: Vault, args: Namespace) -> None:
@@ -129,7 +155,7 @@ def archive(vault: Vault, args: Namespace) -> None:
 
 def purge(vault: Vault, args: Namespace) -> None:
     """Remove every row of the records that the source had deleted by a time."""
-    row_counts(purge_deleted(vault, args.model, args.deleted_by), "rows_removed").show(truncate=False)
+    print(purge_deleted(vault, args.model, args.deleted_by))
 
 
 def restore_keys(vault: Vault, args: Namespace) -> None:
@@ -142,8 +168,13 @@ def migrate(vault: Vault, args: Namespace) -> None:
     print(migrate_row_hash(vault, args.model), "versions hashed again")
 
 
+def rekey(vault: Vault, args: Namespace) -> None:
+    """Move all keys to another hash function, quarantining the rows whose keys can't be traced."""
+    print(rekeying.rekey(vault, args.model, args.to))
+
+
 def audit(vault: Vault, args: Namespace) -> None:
-    """Check the vault's references, keys or ledger."""
+    """Check the vault's references, keys, link satellites or ledger."""
     _deliver(AUDITS[args.what](vault.snapshot(), args.model), args)
 
 
@@ -162,12 +193,23 @@ def _source_table(settings: Path) -> SourceTable:
     return SourceTable(**json.loads(settings.read_text()))
 
 
-def _feed(vault: Vault, args: Namespace) -> DataFrame | SourceTable:
+def _feed(vault: Vault, args: Namespace) -> DataFrame | SourceTable | None:
     if args.database:
         return _source_table(args.database)
     if args.exports:
         return stage_exports(vault, read_export_folder(vault.spark, args.exports), args.model)
-    return args.model.feed.read(vault.spark, args.feed)
+    return args.model.feed.read(vault.spark, args.feed) if args.feed else None
+
+
+def _run(vault: Vault, args: Namespace) -> None:
+    """Run a job with the keys that the vault has, unless its window would run backwards."""
+    tables = vault.snapshot()
+    key_hash = tables.notes.get(KEY_HASH_NOTE, args.model.key_hash)
+    if key_hash != args.model.key_hash:
+        args.model = rekeying.with_key_hash(args.model, key_hash)
+    if vars(args).get("end") and args.end < (mark := high_water_mark(tables, args.model.name, args.source)):
+        raise SystemExit(f"--end lies before the mark, {mark}; roll back to load that time again")
+    args.job(vault, args)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -194,11 +236,14 @@ VERSION = "--version", {"type": int, "help": "the vault version to read; default
 COMMANDS = {
     attach: [MODEL, DATA],
     copy_from: [MODEL, DATABASE],
+    stage: [MODEL, SOURCE, END],
     load: [MODEL, SOURCE, END],
     load_overlapping: [MODEL, SOURCE, END, FEED, ("--days", {"type": float, "default": 7})],
-    load_validated: [SOURCE, END, FEED, ("--categories", FEED[1]), ("--strict", {"action": "store_true"})],
+    load_validated: [MODEL, SOURCE, END, ("--strict", {"action": "store_true"})],
+    complete: [MODEL],
+    progress: [OUTPUT],
     stream: [MODEL, SOURCE, FEED, EVERY],
-    run_start: [SOURCE, END],
+    run_start: [MODEL, SOURCE, END],
     run_task: [("task", {"choices": TASKS})],
     run_finish: [],
     run_abandon: [],
@@ -209,13 +254,20 @@ COMMANDS = {
     purge: [MODEL, ("--deleted-by", {**TIME, "required": True})],
     restore_keys: [MODEL, SOURCE, FEED],
     migrate: [MODEL],
+    rekey: [MODEL, ("--to", {"choices": DIGESTS, "default": SHA256})],
     audit: [MODEL, OUTPUT, ("what", {"choices": AUDITS})],
     sql: [OUTPUT, VERSION, ("statement", {})],
     unused: [("--keep", {"type": int, "default": 1, "metavar": "VERSIONS"})],
 }
 
-# These commands take exactly one of the three kinds of feed.
-TAKE_ANY_FEED = (load, run_start)
+ANY_FEED = [FEED, EXPORTS, DATABASE]
+CATEGORY_SOURCES = [("--categories", FEED[1]), ("--category-database", DATABASE[1])]
+
+# Per command: the sets of arguments of which it takes at most one, each with whether it needs one.
+ALTERNATIVES = {
+    **dict.fromkeys((stage, load, run_start), [(ANY_FEED, True)]),
+    load_validated: [(ANY_FEED, False), (CATEGORY_SOURCES, True)],
+}
 
 
 def _parser() -> ArgumentParser:
@@ -233,9 +285,9 @@ def _parser() -> ArgumentParser:
         command = add(job.__name__.replace("_", "-"), job.__doc__, arguments)
         command.add_argument("--vault", required=True, help="the vault's root folder")
         command.set_defaults(model=TRANSACTIONS, job=job)
-        if job in TAKE_ANY_FEED:
-            kinds = command.add_mutually_exclusive_group(required=True)
-            for flag, settings in (FEED, EXPORTS, DATABASE):
+        for alternatives, required in ALTERNATIVES.get(job, []):
+            kinds = command.add_mutually_exclusive_group(required=required)
+            for flag, settings in alternatives:
                 kinds.add_argument(flag, **settings | {"required": False})
 
     name = "name", {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of %(choices)s"}
@@ -249,6 +301,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("vaultwright").setLevel(logging.INFO)
     spark = local_session(args.local) if args.local else submitted_session()
     if "job" in args:
-        args.job(Vault(spark, args.vault), args)
+        _run(Vault(spark, args.vault), args)
     else:
         _deliver(ready_made_queries()[args.name](spark, args.data), args)

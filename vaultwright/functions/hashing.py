@@ -11,19 +11,24 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MD5, SHA256 = "md5", "sha256"
+
+# The SQL for the lower-case hex digest of a text.
+DIGESTS = {MD5: "md5({})", SHA256: "sha2({}, 256)"}
+
 
 def as_text(column: str) -> Column:
     """The text form of a value, which is also its business key."""
     return F.expr(_text(column))
 
 
-def hash_key(column: str) -> Column:
-    """The lower-case hex MD5 of one value; null for null."""
-    return F.expr(f"md5({_text(column)})")
+def hash_key(column: str, digest: str = MD5) -> Column:
+    """The digest of one value; null for null."""
+    return F.expr(DIGESTS[digest].format(_text(column)))
 
 
-def composite_key(*columns: str, delimited: bool = False, prehashed: Collection[str] = ()) -> Column:
-    """The MD5 of several values, the ``prehashed`` ones standing in as their own MD5; never null.
+def composite_key(*columns: str, delimited: bool = False, prehashed: Collection[str] = (), digest: str = MD5) -> Column:
+    """The digest of several values, the ``prehashed`` ones standing in as their own MD5; never null.
 
     Existing vaults run the values together and skip nulls, so ('ab', 'c') and ('a', 'bc') share a key.
     ``delimited`` puts each value's length in front and marks nulls, so no two tuples read alike.
@@ -31,7 +36,7 @@ def composite_key(*columns: str, delimited: bool = False, prehashed: Collection[
     texts = [f"md5({_text(column)})" if column in prehashed else _text(column) for column in columns]
     if delimited:
         texts = [f"coalesce(concat(length({text}), ':', {text}), '-')" for text in texts]
-    return F.expr(f"md5(concat_ws('', {', '.join(texts)}))")
+    return F.expr(DIGESTS[digest].format(f"concat_ws('', {', '.join(texts)})"))
 
 
 def _text(column: str) -> str:

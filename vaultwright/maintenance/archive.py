@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.times import moment, month_label
 from vaultwright.model import CHANGE_TIME, VaultModel
 from vaultwright.operators.ordering import union_all
 from vaultwright.operators.timeline import Timeline
+from vaultwright.plans.guards import require_whole_windows
 from vaultwright.sources.tables import Table
-from vaultwright.sources.vault import FILE, ROW_IN_FILE, Transaction, Vault
+from vaultwright.sources.vault import FILE, ROW_IN_FILE, Snapshot, Transaction, Vault
 
 MONTH = "archive_month"
 
@@ -30,6 +32,7 @@ def archive_satellite(vault: Vault, model: VaultModel, cutoff: datetime) -> int:
     """
     key, active, archive = model.history.key, model.table(model.history), archive_table(model)
     with vault.transaction() as transaction:
+        require_whole_windows(transaction, model)
         stored = transaction.read_located(active).withColumn(FILE, F.xxhash64(FILE))
         is_old = F.coalesce(F.isnotnull(key) & (F.col(CHANGE_TIME) <= moment(cutoff)), F.lit(False))
         # A row's place on storage tells exact copies apart, of which only one may stay.
@@ -42,10 +45,22 @@ def archive_satellite(vault: Vault, model: VaultModel, cutoff: datetime) -> int:
     return written[archive.name].count
 
 
+def history_since(tables: Snapshot, model: VaultModel, time: datetime) -> DataFrame:
+    """The satellite, with its archive if that is needed to tell how things stood at a time."""
+    active = tables.read(model.table(model.history))
+    if not _archive_reaches_past(tables, model, time):
+        return active
+    return active.unionByName(tables.read(archive_table(model)).drop(MONTH))
+
+
 def unarchive_if_needed(transaction: Transaction, model: VaultModel, going_back_to: datetime) -> None:
     """Return the archive's files to the satellite if it can't tell by itself how things stood at a time."""
     archive = archive_table(model)
-    if going_back_to.isoformat() < transaction.notes.get(archive.name, ""):
+    if _archive_reaches_past(transaction, model, going_back_to):
         transaction.include(model.table(model.history), transaction.paths[archive.name])
         transaction.clear(archive)
         del transaction.notes[archive.name]
+
+
+def _archive_reaches_past(tables: Snapshot, model: VaultModel, time: datetime) -> bool:
+    return time.isoformat() < tables.notes.get(archive_table(model).name, "")

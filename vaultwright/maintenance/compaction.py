@@ -12,6 +12,7 @@ from vaultwright.functions.values import differs
 from vaultwright.model import FIRST_LOAD, ROW_HASH, SRC_SYSTEM, Link, VaultModel
 from vaultwright.operators.changes import version_timeline
 from vaultwright.operators.ordering import first_per_key
+from vaultwright.plans.guards import require_whole_windows
 from vaultwright.runtime import concurrently
 from vaultwright.sources.tables import Table
 from vaultwright.sources.vault import Vault
@@ -33,6 +34,7 @@ def compact_satellite(vault: Vault, model: VaultModel) -> DataFrame:
     """Rewrite the history without replayed rows and versions that change nothing, and return it as written."""
     table = model.table(model.history)
     with vault.transaction() as transaction:
+        require_whole_windows(transaction, model)
         collapsed = collapse_runs(transaction.read(table), model)
         transaction.clear(table)
         return transaction.append(table.plus(rows_absorbed="bigint"), collapsed).rows

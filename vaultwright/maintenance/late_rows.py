@@ -5,32 +5,29 @@ Both put such a change into its proper place in the history, rather than after t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.maintenance.archive import archive_table
-from vaultwright.model import CHANGE_TIME, ROW_HASH, SRC_SYSTEM, Satellite, Target, VaultModel
+from vaultwright.maintenance.archive import archive_table, history_since
+from vaultwright.maintenance.retention import without_purged
+from vaultwright.model import ACTION, CHANGE_TIME, ROW_HASH, SRC_SYSTEM, Link, Satellite, Target, VaultModel
 from vaultwright.operators.mapping import map_changes, with_vault_columns
-from vaultwright.operators.merge import take_out_keys
-from vaultwright.operators.ordering import last_per_key, union_all
-from vaultwright.operators.pruning import prune_to_batch
+from vaultwright.operators.merge import rows_of_keys, take_out_keys
+from vaultwright.operators.ordering import first_per_key, last_per_key, union_all
+from vaultwright.operators.pruning import join_to_batch, prune_to_batch
 from vaultwright.operators.timeline import Timeline
+from vaultwright.plans.guards import claim_hashes, require_whole_windows
 from vaultwright.plans.ledger import LoadWindow, high_water_mark, record_load
-from vaultwright.plans.load import (
-    LoadReport,
-    append_targets,
-    append_unstaged,
-    claim_fingerprint,
-    report_load,
-    window_of,
-)
-from vaultwright.sources.tables import Written, materialize
+from vaultwright.plans.load import LoadReport, append_targets, append_unstaged, report_load
+from vaultwright.runtime import concurrently
+from vaultwright.sources.tables import Table, Written, materialize
 from vaultwright.sources.vault import Transaction, Vault
 
-IS_NEW = "is_new"
+IS_NEW, IS_KEPT = "is_new", "is_kept"
 
 
 def backfill(
@@ -38,34 +35,83 @@ def backfill(
 ) -> DataFrame:
     """Weave the feed's rows at or before the mark into the histories of their keys; the mark stays.
 
-    Archived versions of these keys become active again. Hubs, links and reference tables gain the keys
-    that they lack. Other satellites aren't rewritten.
+    The late rows that change something are loaded into every table like any other change. Stored versions
+    that now repeat their predecessor leave the satellites of their hub and its links, and only the files
+    that hold them are rewritten. Archived versions of these keys become active again, and rows that a
+    purge may have removed stay out.
 
     Returns the repaired histories, each row with its ``version_no`` and its ``origin``, 'stored' or
     'late'. Other keys keep their rows, and repeating the repair changes no history.
     """
-    keyed = [target for target in targets or model.targets if not isinstance(target, Satellite)]
+    targets = targets or model.targets
     with vault.transaction() as transaction:
-        claim_fingerprint(transaction, model)
+        require_whole_windows(transaction, model)
+        claim_hashes(transaction, model)
         closed = LoadWindow(None, high_water_mark(transaction, model.name, src_system))
-        mapped = map_changes(window_of(feed, model, closed), model, src_system)
+        mapped = map_changes(without_purged(transaction, feed, model, closed), model, src_system)
         with materialize(mapped.dropna(subset=[model.history.key]), model.mapped) as late:
-            append_targets(transaction, late.rows, late.count, model, keyed)
-            return _weave_in(transaction, late, model)
-
-
-def _weave_in(transaction: Transaction, late: Written, model: VaultModel) -> DataFrame:
-    key, table = model.history.key, model.table(model.history)
-    stored = []
-    for tier in (table, *filter(transaction.holds, [archive_table(model)])):
-        of_late_keys, bystanders = take_out_keys(transaction, tier, late, [key])
-        transaction.append(tier, bystanders)
-        stored.append(table.conform(of_late_keys))
-    together = _flagged(union_all(stored), table.conform(late.rows))
-    timeline = Timeline.of(together, [key], [*model.version_order, IS_NEW])
-    versions = timeline.first_of_runs(ROW_HASH).numbered("version_no").rows
-    annotated = versions.withColumn("origin", F.when(F.col(IS_NEW), "late").otherwise("stored"))
-    return transaction.append(table.plus(version_no="bigint", origin="string"), annotated).rows
+            _reactivate(transaction, late, model)
+            woven = _weave(transaction, late, model)
+        if woven.measures["withdrawn"]:
+            _withdraw_repeats(transaction, woven.rows, model, targets)
+        added = woven.rows.where(f"{IS_NEW} AND {IS_KEPT}")
+        append_targets(transaction, added, woven.measures["added"], model, targets)
+    origin = F.when(F.col(IS_NEW), "late").otherwise("stored").alias("origin")
+    return woven.rows.where(IS_KEPT).select(*model.table(model.history).columns, "version_no", origin)
+
+
+def _reactivate(transaction: Transaction, late: Written, model: VaultModel) -> None:
+    archive = archive_table(model)
+    if transaction.holds(archive):
+        of_late_keys, bystanders = take_out_keys(transaction, archive, late, [model.history.key])
+        transaction.append(archive, bystanders)
+        transaction.append(model.table(model.history), of_late_keys)
+
+
+def _weave(transaction: Transaction, late: Written, model: VaultModel) -> Written:
+    """The late rows among the stored versions of their keys, each marked as new or stored and as kept or not."""
+    key = model.history.key
+    together = _flagged(rows_of_keys(transaction, model.table(model.history), late, [key]), late.rows)
+    order = [column for column in dict.fromkeys([*model.version_order, IS_NEW, *together.columns]) if column != key]
+    timeline = Timeline.of(together, [key], order, copies="copies").with_previous(ROW_HASH)
+    marked = timeline.with_columns(is_kept=F.expr(f"NOT {ROW_HASH} <=> previous.{ROW_HASH}"))
+    numbered = marked.with_running_sum("version_no", F.col(IS_KEPT).cast("int")).rows.drop("previous")
+    return materialize(
+        numbered,
+        "woven_histories",
+        added=F.expr(f"count_if({IS_NEW} AND {IS_KEPT})"),
+        withdrawn=F.expr(f"count_if(NOT {IS_NEW} AND copies > int({IS_KEPT}))"),
+    )
+
+
+def _withdraw_repeats(transaction: Transaction, woven: DataFrame, model: VaultModel, targets: Sequence[Target]) -> None:
+    """Remove the stored versions that aren't kept, and all but one copy of those that are, from each satellite."""
+    key = model.history.key
+    version = F.struct(key, SRC_SYSTEM, CHANGE_TIME, ROW_HASH, *filter(None, [model.action and ACTION, model.sequence]))
+    stored = woven.where(f"NOT {IS_NEW}").groupBy(key, version.alias("_version"))
+    tallied = stored.agg(F.max(IS_KEPT).alias("_survives"), F.sum("copies").alias("copies"))
+
+    def withdraw(satellite: Satellite) -> None:
+        table, parent = model.table(satellite), model.parent_of(satellite)
+        if satellite.key == key:
+            rewrite(table, lambda rows: rows)
+        elif isinstance(parent, Link) and key in parent.hub_keys:
+            pairs = rows_of_keys(transaction, model.table(parent), repeats, [key])
+            with materialize(pairs.groupBy(parent.key).agg(F.min(key).alias(key)), "links") as links:
+                rewrite(table, lambda rows: join_to_batch(rows, links.rows, [parent.key], "left", links.count))
+
+    def rewrite(table: Table, with_key: Callable[[DataFrame], DataFrame]) -> None:
+        def marked(rows: DataFrame) -> DataFrame:
+            fates = repeats.rows.select("_version", "_survives")
+            return join_to_batch(with_key(rows).withColumn("_version", version), fates, ["_version"], "left", count)
+
+        taken = marked(transaction.take_out(table, lambda rows: marked(rows).where("_survives IS NOT NULL")))
+        survivors = first_per_key(taken.where("_survives"), ["_version"], table.columns)
+        transaction.append(table, union_all([taken.where("_survives IS NULL"), survivors]))
+
+    with materialize(tallied.where("copies > int(_survives)"), "repeats") as repeats:
+        count, satellites = repeats.count, [target for target in targets if isinstance(target, Satellite)]
+        concurrently(transaction.spark, {satellite.name: partial(withdraw, satellite) for satellite in satellites})
 
 
 def load_with_lookback(
@@ -77,22 +123,27 @@ def load_with_lookback(
     lookback: timedelta,
     targets: Sequence[Target] | None = None,
 ) -> LoadReport:
-    """Load a window and the ``lookback`` before it, appending only rows that differ from their predecessor."""
+    """Load a window and the ``lookback`` before it, appending only rows that differ from their predecessor.
+
+    Archived versions count as predecessors too, and rows that a purge may have removed stay out.
+    """
     with vault.transaction() as transaction:
-        claim_fingerprint(transaction, model)
+        require_whole_windows(transaction, model)
+        claim_hashes(transaction, model)
         reach = LoadWindow(window.begin - lookback, window.end)
-        changes = _changes_among_history(feed, transaction.read(model.table(model.history)), model, src_system, reach)
+        rows, history = without_purged(transaction, feed, model, reach), history_since(transaction, model, reach.begin)
+        changes = _changes_among_history(rows, history, model, src_system, reach)
         appended = append_unstaged(transaction, changes, model, targets or model.targets)
         record_load(transaction, model.name, src_system, window)
     return report_load(window, appended, transaction)
 
 
 def _changes_among_history(
-    feed: DataFrame, satellite: DataFrame, model: VaultModel, src_system: str, reach: LoadWindow
+    batch: DataFrame, satellite: DataFrame, model: VaultModel, src_system: str, reach: LoadWindow
 ) -> DataFrame:
     """The real changes in a window that overlaps the history. A row read again sorts just after its stored copy."""
     key, place = model.history.key, [CHANGE_TIME, *model.tie_breakers]
-    keyed = with_vault_columns(window_of(feed, model, reach), model).dropna(subset=[key])
+    keyed = with_vault_columns(batch, model).dropna(subset=[key])
     read = keyed.select(*dict.fromkeys([*model.feed.columns, key, *place])).drop(ROW_HASH)
     stored = prune_to_batch(satellite.select(key, *place), read, [key])
     # Of the history before the window, only each key's last version can be a predecessor.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from vaultwright.maintenance.archive import archive_table
 from vaultwright.model import ROW_HASH, ModelError, VaultModel
 from vaultwright.operators.mapping import row_hash
-from vaultwright.plans.load import fingerprint_note
+from vaultwright.plans.guards import claim_keys, fingerprint_note, require_whole_windows
 from vaultwright.sources.vault import Vault
 
 
@@ -20,6 +20,8 @@ def migrate_row_hash(vault: Vault, model: VaultModel) -> int:
     if unknown:
         raise ModelError(f"{table.name} doesn't store {', '.join(unknown)}, so its history can't be hashed again")
     with vault.transaction() as transaction:
+        require_whole_windows(transaction, model)
+        claim_keys(transaction, model)
         note, recipe = fingerprint_note(model)
         transaction.notes[note] = recipe
         return sum(

@@ -4,38 +4,47 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.model import CHANGE_TIME, SRC_SYSTEM, Hub, Reference, VaultModel
-from vaultwright.operators.mapping import key_of, with_vault_columns
+from vaultwright.operators.mapping import with_vault_columns
+from vaultwright.operators.pruning import join_to_batch
 from vaultwright.operators.targets import rows_to_add
+from vaultwright.plans.guards import claim_keys, require_whole_windows
 from vaultwright.quality.integrity import orphans
 from vaultwright.runtime import concurrently
 from vaultwright.sources.tables import materialize
 from vaultwright.sources.vault import Vault
 
+MISSING = ["parent_table", "missing_key"]
+
 
 def restore_missing_keys(vault: Vault, feed: DataFrame, model: VaultModel, src_system: str) -> dict[str, int]:
     """Append the hub and reference rows that satellites and links point to in vain, and count them.
 
-    A hash can't be turned back into its values, so these are sought in the whole feed. A restored row
-    is dated by its key's first use in the vault. Keys that the feed doesn't hold stay orphans.
+    A hash can't be turned back into its values, so these are sought in one scan of the whole feed, of which
+    only the orphans' rows go on to a shuffle. A restored row is dated by its key's first use in the vault.
+    Keys that the feed doesn't hold stay orphans.
     """
+    values = {hub: [hub.business_key] for hub in model.hubs} | {ref: ref.attributes for ref in model.references}
+    columns = list(dict.fromkeys(column for own in values.values() for column in own))
+
+    def offer(parent: Hub | Reference) -> Column:
+        own = (F.when(F.lit(column in values[parent]), F.col(column)).alias(column) for column in columns)
+        return F.struct(F.lit(parent.name).alias(MISSING[0]), F.col(parent.key).alias(MISSING[1]), *own)
 
     def restore(parent: Hub | Reference) -> int:
-        table = model.table(parent)
-        first_uses = (
-            missing.rows.where(F.col("parent_table") == parent.name)
-            .groupBy(F.col("missing_key").alias(parent.key))
-            .agg(F.min("first_dtm").alias(CHANGE_TIME))
-        )
-        columns = [parent.business_key] if isinstance(parent, Hub) else {*parent.hashed, *parent.attributes}
-        values = with_vault_columns(feed, model).select(*columns).distinct()
-        keyed = values.withColumns({parent.key: key_of(parent, model), SRC_SYSTEM: F.lit(src_system)})
-        found = keyed.join(first_uses, parent.key)
-        return transaction.append(table, rows_to_add(found, table.empty(vault.spark), parent)).count
-
-    with vault.transaction() as transaction, materialize(orphans(transaction, model), "orphans") as missing:
-        parents = (*model.hubs, *model.references)
-        return concurrently(vault.spark, {parent.name: partial(restore, parent) for parent in parents})
+        table, own = model.table(parent), found.rows.where(F.col("parent_table") == parent.name)
+        changes = own.withColumns({parent.key: F.col("missing_key"), SRC_SYSTEM: F.lit(src_system)})
+        return transaction.append(table, rows_to_add(changes, table.empty(vault.spark), parent)).count
+
+    with vault.transaction() as transaction:
+        require_whole_windows(transaction, model)
+        claim_keys(transaction, model)
+        first_uses = orphans(transaction, model).groupBy(*MISSING).agg(F.min("first_dtm").alias(CHANGE_TIME))
+        with materialize(first_uses, "orphans") as missing:
+            offers = with_vault_columns(feed, model).select(F.inline(F.array(*map(offer, values))))
+            wanted = join_to_batch(offers, missing.rows.select(MISSING), MISSING, "left_semi", missing.count)
+            with materialize(wanted.distinct().join(missing.rows, MISSING), "restored_values") as found:
+                return concurrently(vault.spark, {parent.name: partial(restore, parent) for parent in values})

@@ -10,9 +10,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwright.functions.hashing import SHA256
 from vaultwright.functions.times import moment
 from vaultwright.maintenance import archive, compaction, late_rows, migration
 from vaultwright.maintenance.orphans import restore_missing_keys
+from vaultwright.maintenance.rekey import rekey, untraced_table
 from vaultwright.maintenance.retention import purge_deleted
 from vaultwright.maintenance.rollback import roll_back
 from vaultwright.model import ACTION
@@ -21,7 +23,7 @@ from vaultwright.plans.inspection import per_run, row_counts, row_listing, stack
 from vaultwright.plans.ledger import LEDGER, LoadWindow, high_water_mark
 from vaultwright.plans.load import load_vault
 from vaultwright.plans.periods import LOAD_END, MONTH_ENDS
-from vaultwright.plans.stored import stored_vault
+from vaultwright.plans.stored import stored_vault, stored_with_link_satellites
 from vaultwright.plans.transactions import (
     DATABASE_SOURCE,
     DELIVERED_FEED,
@@ -30,9 +32,9 @@ from vaultwright.plans.transactions import (
     LINK_COLUMNS,
     LINK_HISTORIES,
     TRANSACTION_FEED,
-    TRANSACTION_HUB,
     TRANSACTIONS,
 )
+from vaultwright.runtime import local_rows
 from vaultwright.sources.folder import read_table, working_vault
 
 MID_FEBRUARY = datetime(2024, 2, 15)
@@ -113,11 +115,23 @@ def migrate_row_hash(spark: SparkSession, data_dir: str, end: datetime = LOAD_EN
 
 def purge_deleted_transactions(spark: SparkSession, data_dir: str, deleted_by: datetime = MID_FEBRUARY) -> DataFrame:
     """The rows kept and removed in each stored table when long-deleted transactions are purged."""
-    targets = [TRANSACTION_HUB, *TRANSACTIONS.links, HISTORY]
-    vault = stored_vault(spark, data_dir, targets)
+    vault = stored_with_link_satellites(spark, data_dir)
     removed = purge_deleted(vault, TRANSACTIONS, deleted_by)
-    kept = row_counts({target.name: vault.read(TRANSACTIONS.table(target)) for target in targets}, "rows_kept")
-    return kept.join(row_counts({target.name: removed[target.name] for target in targets}, "rows_removed"), "target")
+    kept = {table.name: vault.read(table) for table in TRANSACTIONS.tables if table.name in removed}
+    counts = local_rows(spark, removed.items(), "target string, rows_removed bigint")
+    return row_counts(kept, "rows_kept").join(counts, "target")
+
+
+def rekey_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row after the move to SHA-256 keys: migrated, or in quarantine with its old keys."""
+    vault = stored_with_link_satellites(spark, data_dir)
+    rekey(vault, TRANSACTIONS, SHA256)
+    migrated = vault.snapshot()
+    quarantined = {table.name: migrated.paths[untraced_table(table).name] for table in TRANSACTIONS.tables}
+    places = {True: migrated, False: replace(migrated, paths=quarantined)}
+    return union_all(
+        row_listing(tables, TRANSACTIONS).withColumn("is_migrated", F.lit(moved)) for moved, tables in places.items()
+    )
 
 
 def restore_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,48 +1,96 @@
-"""Removing every trace of records that the source deleted long ago."""
+"""Removing the records that the source deleted long ago, and keeping them out."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from vaultwright.functions.hashing import hash_key
 from vaultwright.functions.values import is_delete
-from vaultwright.maintenance.archive import archive_table
-from vaultwright.model import ACTION, CHANGE_TIME, VaultModel
+from vaultwright.maintenance.archive import history_since
+from vaultwright.model import ACTION, CHANGE_TIME, Hub, VaultModel
 from vaultwright.operators.changes import latest_versions
-from vaultwright.operators.merge import take_out_keys
+from vaultwright.operators.mapping import with_vault_columns
+from vaultwright.operators.merge import rows_of_keys
+from vaultwright.operators.pruning import join_to_batch, prune_to_batch
+from vaultwright.operators.skew import lookup
+from vaultwright.plans.guards import claim_keys, require_whole_windows
 from vaultwright.plans.ledger import LoadWindow
+from vaultwright.plans.load import window_of
 from vaultwright.runtime import concurrently
-from vaultwright.sources.tables import Table, materialize
-from vaultwright.sources.vault import Transaction, Vault
+from vaultwright.sources.key_index import drop_key_indexes
+from vaultwright.sources.tables import Table, Written, materialize
+from vaultwright.sources.vault import Snapshot, Transaction, Vault
 
 
-def purge_deleted(vault: Vault, model: VaultModel, deleted_by: datetime) -> dict[str, DataFrame]:
-    """Remove the keys whose last version is a delete made by some time, and return the removed rows per table.
+def purge_deleted(vault: Vault, model: VaultModel, deleted_by: datetime) -> dict[str, int]:
+    """Remove the keys whose last version is a delete made by some time, and count the removed rows per table.
 
-    They leave their hub, satellites, archive and links, and the satellites of those links. The other
-    hubs and the reference tables keep their rows, which other records may use.
+    They leave every table that has their key or the feed's columns, such as the stages, the quarantine, the
+    archive and the set-aside rows, and the satellites of their links. The other hubs and the reference
+    tables keep their rows, which other records may use. Export lines that couldn't be parsed have no key.
     """
-    tables = [*model.tables, archive_table(model)]
+    key, parent = model.history.key, model.parent_of(model.history)
     with vault.transaction() as transaction:
+        require_whole_windows(transaction, model)
+        claim_keys(transaction, model)
+        drop_key_indexes(transaction)
+        tables = transaction.tables.values()
+        keyed = {table.name: F.col(key) for table in tables if key in table.types}
+        if isinstance(parent, Hub):
+            copies = [table.name for table in tables if model.feed.types.keys() <= table.types.keys()]
+            keyed = dict.fromkeys(copies, hash_key(parent.source, model.key_hash)) | keyed
+
         latest = latest_versions(transaction.read(model.table(model.history)), model)
         expired = latest.where(is_delete(ACTION) & LoadWindow(None, deleted_by).holds(CHANGE_TIME))
-        removed = _remove_keys(transaction, tables, expired, model.history.key)
-        for link in model.links:
-            if link.name in removed:
-                dependants = [table for table in tables if table.name not in removed]
-                removed |= _remove_keys(transaction, dependants, removed[link.name], link.key)
+        with materialize(expired.select(key).dropna(), "expired_keys") as keys:
+            removed = {}
+            for link in (link for link in model.links if link.name in keyed and link.key != key):
+                pairs = rows_of_keys(transaction, model.table(link), keys, [key]).select(link.key).distinct()
+                dependants = [table.name for table in tables if link.key in table.types and table.name not in keyed]
+                with materialize(pairs, "expired_links") as links:
+                    removed |= _remove(transaction, dict.fromkeys(dependants, F.col(link.key)), links)
+            removed |= _remove(transaction, keyed, keys)
+        note = _cutoff_note(model)
+        transaction.notes[note] = max(deleted_by.isoformat(), transaction.notes.get(note, ""))
     return removed
 
 
-def _remove_keys(transaction: Transaction, tables: list[Table], doomed: DataFrame, key: str) -> dict[str, DataFrame]:
-    keys = materialize(doomed.select(key).dropna().distinct(), "expired_keys")
+def without_purged(tables: Snapshot, feed: DataFrame, model: VaultModel, window: LoadWindow) -> DataFrame:
+    """The feed's rows in a window, without those that would bring a purged record back.
+
+    The purged keys aren't kept anywhere, so a row from before the cutoff is let through only if its key
+    is known to have survived: the vault holds a version of it from before the cutoff.
+    """
+    cutoff = tables.notes.get(_cutoff_note(model))
+    rows, purged = window_of(feed, model, window), LoadWindow.from_text(None, cutoff)
+    if not cutoff or purged.end <= (window.begin or datetime.min):
+        return rows
+    key = model.history.key
+    old = with_vault_columns(rows.where(purged.holds(model.change_time)), model).select(*rows.columns, key)
+    versions = history_since(tables, model, purged.end).where(purged.holds(CHANGE_TIME)).select(key)
+    survivors = lookup(old, prune_to_batch(versions, old, [key]).distinct(), [key], "left_semi")
+    return rows.where(~purged.holds(model.change_time)).unionByName(survivors.drop(key))
+
+
+def _remove(transaction: Transaction, key_of: Mapping[str, Column], keys: Written) -> dict[str, int]:
+    """Remove from each named table the rows for which its expression gives one of the keys."""
+
+    def remove(table: Table) -> int:
+        def joined(rows: DataFrame, how: str) -> DataFrame:
+            keyed = rows.withColumn("_key", key_of[table.name])
+            return join_to_batch(keyed, keys.rows.toDF("_key"), ["_key"], how, keys.count)
+
+        taken = transaction.take_out(table, lambda stored: joined(stored, "left_semi"))
+        transaction.append(table, joined(taken, "left_anti"))
+        return joined(taken, "left_semi").count()
+
+    return concurrently(transaction.spark, {name: partial(remove, transaction.tables[name]) for name in key_of})
 
-    def remove(table: Table) -> DataFrame:
-        removed, bystanders = take_out_keys(transaction, table, keys, [key])
-        transaction.append(table, bystanders)
-        return removed
 
-    removals = {table.name: partial(remove, table) for table in tables if key in table.types}
-    return concurrently(transaction.spark, removals)
+def _cutoff_note(model: VaultModel) -> str:
+    return f"purged:{model.history.name}"

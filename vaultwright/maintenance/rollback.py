@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vaultwright.maintenance.archive import unarchive_if_needed
 from vaultwright.model import SRC_SYSTEM, VaultModel
+from vaultwright.plans.guards import require_whole_windows
 from vaultwright.plans.ledger import LEDGER, LoadWindow, high_water_mark, is_load_of
 from vaultwright.runtime import concurrently
 from vaultwright.sources.tables import Table
@@ -39,6 +40,7 @@ def roll_back(vault: Vault, model: VaultModel, src_system: str, to: datetime) ->
         return taken.where(undone)
 
     with vault.transaction() as transaction:
+        require_whole_windows(transaction, model)
         restore_point = high_water_mark(transaction, model.name, src_system, until=to)
         if model.history:
             unarchive_if_needed(transaction, model, restore_point)

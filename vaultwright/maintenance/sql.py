@@ -9,7 +9,20 @@ from vaultwright.operators.sql import (
     keyed,
     newest,
 )
-from vaultwright.plans.sql import APRIL, JUNE, LINKS, MAY, STORED_TABLES, key_column, mark, time_column, union
+from vaultwright.plans.sql import (
+    APRIL,
+    JUNE,
+    LINK_SATELLITES,
+    LINKS,
+    MAY,
+    STORED_TABLES,
+    TABLES,
+    key_column,
+    listed,
+    mark,
+    time_column,
+    union,
+)
 from vaultwright.quality.sql import VAULT_ORPHANS
 
 COMPACT_SATELLITE = f"""
@@ -97,14 +110,55 @@ MIGRATE_ROW_HASH = f"""
         USING (transactions_sk)
     QUALIFY row_hash IS DISTINCT FROM coalesce(lag(row_hash) OVER {BY_VERSION}, stored_hash)"""
 
+_IS_EXPIRED = "transactions_sk IN (FROM expired)"
+
+_PURGED_ROWS = {
+    **dict.fromkeys(("h_transactions", *LINKS, "hs_transactions"), _IS_EXPIRED),
+    **{
+        satellite: f"{key_column(link)} IN (SELECT {key_column(link)} FROM {link} WHERE {_IS_EXPIRED})"
+        for satellite, link in zip(LINK_SATELLITES, LINKS)
+    },
+}
+
 PURGE_DELETED_TRANSACTIONS = f"""
     WITH expired AS (
-        SELECT transactions_sk AS expired_sk FROM {newest()}
+        SELECT transactions_sk FROM {newest()}
         WHERE src_action_type = 'D' AND src_change_dtm <= TIMESTAMP '2024-02-15')""" + union(
     f"""
-    SELECT '{table}' AS target, count(*) - count(expired_sk) AS rows_kept, count(expired_sk) AS rows_removed
-    FROM {table} LEFT JOIN expired ON transactions_sk = expired_sk"""
-    for table in ("h_transactions", *LINKS, "hs_transactions")
+    SELECT '{table}' AS target, count(*) FILTER (purged IS NOT TRUE) AS rows_kept,
+           count(*) FILTER (purged) AS rows_removed
+    FROM (SELECT {purged} AS purged FROM {table})"""
+    for table, purged in _PURGED_ROWS.items()
+)
+
+# What each hub, reference and link key is the hash of, in the order in which they can be migrated.
+_KEY_INPUTS = {
+    **{f"h_{name}": f"{name}_bk" for name in ("transactions", "clients", "categories")},
+    "r_companies": "company_name",
+    "r_transaction_types": "concat(transaction_type, subtype)",
+    **{f"l_transactions_{name}": f"concat({{0}}transactions_sk, {{0}}{name}_sk)" for name in ("clients", "categories")},
+}
+
+
+def _rekeyed(table: str) -> str:
+    """The expression ``rekeyed_<table>`` and, for a table that owns a key, the mapping ``new_<key>s``."""
+    own, keys = key_column(table), [column for column in TABLES[table].split(", ") if column.endswith("_sk")]
+    used = [key for key in keys if key != own or table not in _KEY_INPUTS]
+    rows = " ".join([table, *(f"LEFT JOIN new_{key}s USING ({key})" for key in used)])
+    sound = [f"({key} IS NULL OR new_{key} IS NOT NULL)" for key in used]
+    if table in _KEY_INPUTS:
+        sound.append(f"({own} IS NOT DISTINCT FROM md5({_KEY_INPUTS[table].format('')}))")
+        rows = f"(SELECT *, sha256({_KEY_INPUTS[table].format('new_')}) AS new_{own} FROM {rows})"
+    traced = f"(SELECT *, {' AND '.join(sound)} AS is_migrated FROM {rows})"
+    chosen = ", ".join(f"if(is_migrated, new_{key}, {key}) AS {key}" for key in keys)
+    mapping = f", new_{own}s AS (SELECT DISTINCT {own}, new_{own} FROM {traced} WHERE is_migrated)"
+    return f"rekeyed_{table} AS (SELECT * REPLACE ({chosen}) FROM {traced}){mapping * (table in _KEY_INPUTS)}"
+
+
+REKEY_VAULT = f"WITH {', '.join(map(_rekeyed, _KEY_INPUTS | TABLES))} " + union(
+    f"SELECT *, {moved} AS is_migrated FROM ({listed(table, f'rekeyed_{table} WHERE is_migrated = {moved}')})"
+    for table in TABLES
+    for moved in (True, False)
 )
 
 _RESTORED_VALUES = {

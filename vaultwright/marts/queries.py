@@ -8,11 +8,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultwright.marts import categories, history, incremental, navigation, reports, state
+from vaultwright.marts import categories, change_log, history, incremental, navigation, reports, state
 from vaultwright.plans.ledger import LoadWindow, high_water_mark, latest_time
-from vaultwright.plans.load import load_targets
+from vaultwright.plans.partial import load_targets
 from vaultwright.plans.periods import LOAD_END, MONTH_ENDS
-from vaultwright.plans.stored import stored_snapshot, stored_vault
+from vaultwright.plans.stored import stored_snapshot, stored_vault, stored_with_link_satellites
 from vaultwright.plans.transactions import (
     CATEGORY_FEED,
     DATABASE_SOURCE,
@@ -32,6 +32,11 @@ def current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.current_transactions(stored_snapshot(spark, data_dir))
 
 
+def rebuild_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's past changes as the vault alone tells them, each checked against its stored fingerprint."""
+    return change_log.rebuild_change_log(stored_with_link_satellites(spark, data_dir))
+
+
 def transactions_as_of(spark: SparkSession, data_dir: str, when: datetime = FEBRUARY) -> DataFrame:
     """Every transaction as the vault had it at a past moment."""
     return state.transactions_as_of(stored_snapshot(spark, data_dir), when)

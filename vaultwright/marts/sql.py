@@ -43,6 +43,29 @@ CURRENT_TRANSACTIONS = f"""
     {_least("r_companies", "company_sk", "company_name")}
     {_least("r_transaction_types", "type_sk", "transaction_type", "subtype")}"""
 
+
+def _partner_then(name: str) -> str:
+    return f"""LEFT JOIN (
+        SELECT transactions_sk, r.src_system, src_change_dtm, row_hash, count(DISTINCT [{name}_sk]) AS {name},
+               CASE WHEN count(DISTINCT [{name}_sk]) = 1 THEN min({name}_sk) END AS {name}_sk
+        FROM l_transactions_{name} JOIN ls_transactions_{name} r USING (transactions_{name}_sk) GROUP BY 1, 2, 3, 4
+    ) USING (transactions_sk, src_system, src_change_dtm, row_hash)"""
+
+
+REBUILD_CHANGE_LOG = f"""
+    SELECT transactions_sk, transactions_bk, src_system, src_change_dtm, src_action_type, row_hash, clients_bk,
+           categories_bk, company_name, transaction_type, subtype, amount, transaction_dtm,
+           coalesce(clients = 1 AND categories = 1, false) AS links_resolved,
+           row_hash = md5(concat(amount, transaction_dtm, md5(transaction_type), md5(company_name), src_action_type))
+               AS hash_verified
+    FROM (SELECT DISTINCT * FROM hs_transactions WHERE transactions_sk IS NOT NULL)
+    {_partner_then("clients")} {_partner_then("categories")}
+    {_least("h_transactions", "transactions_sk", "transactions_bk")}
+    {_least("h_clients", "clients_sk", "clients_bk")}
+    {_least("h_categories", "categories_sk", "categories_bk")}
+    {_least("r_companies", "company_sk", "company_name")}
+    {_least("r_transaction_types", "type_sk", "transaction_type", "subtype")}"""
+
 TRANSACTIONS_AS_OF = f"""
     SELECT transactions_sk, transactions_bk, src_change_dtm, amount, transaction_dtm, company_name
     FROM {_live_at("2024-02-01")}

@@ -14,7 +14,7 @@ from vaultwright.sources.tables import materialize
 def transfer_groups(feed: DataFrame) -> DataFrame:
     """Every client with the least client, and the size, of the group that it is connected to."""
     edges = star_edges(feed.select("id", "client_id").dropna(), ["id"], "client_id")
-    members = connected_components(edges).toDF("client_id", "component")
+    members = connected_components(edges).rows.toDF("client_id", "component")
     groups = members.groupBy("component").agg(F.min("client_id").alias("least"), F.count("*").alias("size"))
     connected = lookup(members, groups, ["component"])
     clients = feed.select("client_id").dropna().distinct().join(connected, "client_id", "left")
@@ -27,13 +27,13 @@ def transfer_hops(feed: DataFrame) -> DataFrame:
     ``via_client_id`` is the least neighbour that is one hop nearer. The search walks from clients to
     transactions and back, so a transaction with many clients never turns into all their pairs.
     """
-    holdings = materialize(feed.select("id", "client_id").dropna().distinct(), "holdings").rows
-    moved = holdings.groupBy("id").count().where("count > 1").select("id")
-    shared = materialize(lookup(holdings, moved, ["id"], "left_semi"), "shared_holdings").rows
-    busiest = holdings.groupBy("client_id").count().orderBy(F.desc("count"), "client_id").limit(1)
+    with materialize(feed.select("id", "client_id").dropna().distinct(), "holdings") as holdings:
+        moved = holdings.rows.groupBy("id").count().where("count > 1").select("id")
+        shared = materialize(lookup(holdings.rows, moved, ["id"], "left_semi"), "shared_holdings").rows
+        busiest = holdings.rows.groupBy("client_id").count().orderBy(F.desc("count"), "client_id").limit(1)
+        edges = shared.select(_node("client", "client_id").alias("a"), _node("transaction", "id").alias("b"))
+        reached = shortest_distances(edges, busiest.select(_node("client", "client_id").alias("node")))
 
-    edges = shared.select(_node("client", "client_id").alias("a"), _node("transaction", "id").alias("b"))
-    reached = shortest_distances(edges, busiest.select(_node("client", "client_id").alias("node")))
     hops = reached.where(F.col("node").startswith("client")).selectExpr(
         "bigint(substring_index(node, ' ', -1)) AS client_id", "int(distance div 2) AS hops"
     )

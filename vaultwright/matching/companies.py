@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,19 +32,35 @@ def plain_form(name: Column) -> Column:
     return F.regexp_replace(spaced, r" #[0-9]+\z", "")
 
 
-def one_edit_edges(forms: DataFrame) -> DataFrame:
-    """Edges that connect the ``form_id`` of every two distinct ``form`` values one edit apart.
+def remnants_of(forms: DataFrame) -> DataFrame:
+    """Each ``form`` as a hash at ``place`` 0, and with each code point left out at the places from 1."""
 
-    Each form is listed with each code point left out. A form that equals such a remnant is one deletion
-    away, and forms with the same remnant at the same place are one replacement apart. Both are plain
-    equi-joins on hashes, so no pairs of forms are compared and none is missed.
+    # Polynomial hashes modulo a large prime give every remnant's hash from its prefix's, in one pass over a name.
+    @F.arrow_udf("array<binary>")
+    def hashes(names: pa.Array) -> pa.Array:
+        prime, base = 2**127 - 1, 3**79
+
+        def of(name: str) -> list[bytes]:
+            prefixes = list(accumulate(name, lambda so_far, char: (so_far * base + ord(char)) % prime, initial=1))
+            powers = list(accumulate(name[1:], lambda power, _: power * base % prime, initial=1))
+            gaps = ((before - after) * power for (before, after), power in zip(pairwise(prefixes), reversed(powers)))
+            return [((prefixes[-1] + gap) % prime).to_bytes(16) for gap in (0, *gaps)]
+
+        return pa.array(map(of, names.to_pylist()), pa.list_(pa.binary()))
+
+    return forms.select("form_id", F.posexplode(hashes("form")).alias("place", "remnant"))
+
+
+def one_edit_edges(remnants: DataFrame) -> DataFrame:
+    """Edges that connect the ``form_id`` of every two distinct forms one edit apart.
+
+    A form that equals another's remnant is one deletion away, and forms with the same remnant at the same
+    place are one replacement apart. Both are plain equi-joins on hashes, so no pairs of forms are compared
+    and none is missed.
     """
-    remnants = forms.select("*", F.explode(F.sequence(F.lit(1), F.length("form"))).alias("place")).select(
-        "form_id", "place", F.md5(F.overlay("form", F.lit(""), "place", 1)).alias("remnant")
-    )
-    remnants = materialize(remnants, "remnants").rows
-    shorter = lookup(remnants, forms.select(F.col("form_id").alias("remnant")), ["remnant"], "left_semi")
-    return star_edges(remnants, ["remnant", "place"], "form_id").union(shorter.select("form_id", "remnant"))
+    wholes, parts = remnants.where("place = 0").selectExpr("remnant", "form_id AS shorter"), remnants.where("place > 0")
+    deletions = lookup(parts, wholes, ["remnant"], "inner").select("form_id", "shorter")
+    return star_edges(parts, ["remnant", "place"], "form_id").union(deletions)
 
 
 def same_as_links(feed: DataFrame) -> DataFrame:
@@ -53,14 +70,16 @@ def same_as_links(feed: DataFrame) -> DataFrame:
     """
     counted = feed.groupBy(F.col("product_company").alias("company_name")).count().dropna()
     formed = counted.withColumn("form", plain_form(F.col("company_name"))).withColumn("form_id", hash_key("form"))
-    names = materialize(formed, "names").rows
-    forms = names.where(F.length("form") >= MIN_LENGTH_FOR_TYPOS).select("form_id", "form").distinct()
-    components = connected_components(one_edit_edges(forms)).toDF("form_id", "component")
-
-    grouped = lookup(names.drop("form"), components, ["form_id"]).select(
-        "company_name", (-F.col("count")).alias("rarity"), F.coalesce("component", "form_id").alias("group")
-    )
-    members = materialize(grouped, "members").rows
+    with materialize(formed, "names") as names:
+        forms = names.rows.where(F.length("form") >= MIN_LENGTH_FOR_TYPOS).select("form_id", "form").distinct()
+        with (
+            materialize(remnants_of(forms), "remnants") as remnants,
+            connected_components(one_edit_edges(remnants.rows)) as components,
+        ):
+            grouped = lookup(names.rows.drop("form"), components.rows.toDF("form_id", "component"), ["form_id"]).select(
+                "company_name", (-F.col("count")).alias("rarity"), F.coalesce("component", "form_id").alias("group")
+            )
+            members = materialize(grouped, "members").rows
     masters = first_per_key(members, ["group"], ["rarity", "company_name"], group_size=F.count("*"))
     linked = lookup(members, masters.selectExpr("group", "company_name AS master_name", "group_size"), ["group"])
     return linked.select(

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import ClassVar
 
+from vaultwright.functions.hashing import DIGESTS, MD5
 from vaultwright.sources.tables import Table
 
 # The bookkeeping columns of the vault tables.
@@ -92,6 +93,7 @@ class VaultModel:
     ``prehashed`` enter that hash as their own hash. Without satellites, every row counts.
 
     ``name`` stands for all the tables in the ledger. ``delimited`` makes composite hashes unambiguous.
+    ``key_hash``, "md5" or "sha256", makes the keys. Fingerprints are always MD5.
     """
 
     name: str
@@ -108,6 +110,7 @@ class VaultModel:
     sequence: str | None = None
     renames: Mapping[str, str] = field(default_factory=dict)
     delimited: bool = False
+    key_hash: str = MD5
 
     def __post_init__(self) -> None:
         from_feed = [self.change_time, self.action, self.sequence, *self.renames, *(hub.source for hub in self.hubs)]
@@ -117,6 +120,7 @@ class VaultModel:
         attributes = [column for target in (*self.references, *self.satellites) for column in target.attributes]
         _require([*attributes, *self.tracked], self.types, f"columns of {self.feed.name} or derived keys")
         _require(self.prehashed, self.tracked, "tracked columns")
+        _require([self.key_hash], DIGESTS, "known hash functions")
         hub_keys = [hub.key for hub in self.hubs]
         _require([key for link in self.links for key in link.hub_keys], hub_keys, "hub keys")
         parents = [*hub_keys, *(link.key for link in self.links)]

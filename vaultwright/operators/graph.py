@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.operators import graph_chunks
-from vaultwright.operators.ordering import first_per_key
+from vaultwright.operators.ordering import first_per_key, union_all
 from vaultwright.operators.skew import lookup, salted_join
 from vaultwright.runtime import local_rows
 from vaultwright.sources.tables import Scratch, materialize
@@ -36,7 +36,7 @@ def star_edges(members: DataFrame, group: list[str], node: str) -> DataFrame:
     return lookup(members, centres, group, "inner").select("a", F.col(node).alias("b")).where("a != b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Scratch:
     """Each ``node`` that has an edge to another, with a ``component`` label shared by all it can reach.
 
     A pass ranks the nodes at random and merges each into the least-ranked one it can see. That removes
@@ -46,57 +46,80 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     with ExitStack() as passes:
         for seed in count():
-            remaining = passes.enter_context(materialize(_simple(edges), "edges"))
-            if remaining.count == 0:
+            remaining = materialize(_simple(edges), "edges")
+            passes.close()
+            if passes.enter_context(remaining).count == 0:
                 break
             ranked = remaining.rows.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
             seen = _per_chunk(ranked, graph_chunks.nearest_leaders, f"node {kind}, rank bigint, leader {kind}")
-            merges.append(materialize(first_per_key(seen, ["node"], ["rank", "leader"]).drop("rank"), "leaders").rows)
-            edges = _label_ends(remaining.rows, merges[-1], "leader").selectExpr("a_leader AS a", "b_leader AS b")
+            leaders = first_per_key(seen, ["node"], ["rank", "leader"]).selectExpr("node", "leader AS component")
+            merges.append(materialize(leaders, "components"))
+            merged = _label_ends(remaining.rows, merges[-1].rows, "component")
+            edges = merged.selectExpr("a_component AS a", "b_component AS b")
 
     if not merges:
-        return local_rows(edges.sparkSession, [], f"node {kind}, component {kind}")
-    components = merges.pop().toDF("node", "component")
-    for merge in reversed(merges):
-        followed = lookup(merge, components.toDF("leader", "component"), ["leader"])
-        resolved = followed.select("node", F.coalesce("component", "leader").alias("component"))
-        components = materialize(resolved, "components").rows
+        return materialize(local_rows(edges.sparkSession, [], f"node {kind}, component {kind}"), "components")
+    components = merges.pop()
+    while merges:
+        with components as later, merges.pop() as merge:
+            followed = lookup(merge.rows.toDF("node", "leader"), later.rows.toDF("leader", "component"), ["leader"])
+            resolved = followed.select("node", F.coalesce("component", "leader").alias("component"))
+            components = materialize(resolved, "components")
     return components
 
 
 def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each ``node`` that the nodes in ``starts`` can reach, with its ``distance`` in edges from the nearest."""
-    known = materialize(starts.selectExpr("node", "0L AS distance", "true AS improved"), "distances")
-    for number in count(1):
-        with known as before:
-            known = _improve(edges, before.rows)
-        if known.measures["nearest_news"] is None:
-            return known.rows.drop("improved")
-        if number % PASSES_BETWEEN_NARROWINGS == 0:
-            edges = _unsettled_edges(edges, known)
-
-
-def _improve(edges: DataFrame, known: DataFrame) -> Scratch:
-    schema = f"node {dict(edges.dtypes)['a']}, distance bigint"
-    offers = _per_chunk(_label_ends(edges, known, "distance"), graph_chunks.shorter_distances, schema)
+    """Each ``node`` that the nodes in ``starts`` can reach, with its ``distance`` in edges from the nearest.
+
+    A node is settled once it is nearer than everything that the last pass improved. It is then put aside
+    and its edges are dropped, so every pass works only on the part of the graph that is still open.
+    """
+    with ExitStack() as results, ExitStack() as last_pass:
+        known = last_pass.enter_context(materialize(starts.selectExpr("node", "0L AS distance"), "distances")).rows
+        edges = last_pass.enter_context(_open_edges(edges, known, 0)).rows
+        settled = []
+        for number in count(1):
+            improved = _improve(edges, known)
+            nearest_news = improved.measures["nearest_news"]
+            known = improved.rows.drop("improved")
+            if nearest_news is None:
+                with improved:
+                    return materialize(union_all([*settled, known]), "distances").rows
+            is_settled = F.col("distance") < nearest_news
+            settled.append(results.enter_context(materialize(known.where(is_settled), "distances")).rows)
+            remaining = _open_edges(edges, known, nearest_news)
+            last_pass.close()
+            last_pass.enter_context(improved)
+            edges, known = last_pass.enter_context(remaining).rows, known.where(~is_settled)
+            if number % PASSES_BETWEEN_NARROWINGS == 0:
+                reachable = last_pass.enter_context(_within_reach(edges, improved.rows.where("improved")))
+                edges = reachable.rows.coalesce(reachable.count // EDGES_PER_CHUNK + 1)
+
+
+def _improve(labelled_edges: DataFrame, known: DataFrame) -> Scratch:
+    schema = f"node {dict(labelled_edges.dtypes)['a']}, distance bigint"
+    offers = _per_chunk(labelled_edges, graph_chunks.shorter_distances, schema)
     candidates = known.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
     best = candidates.groupBy("node").agg(F.min("distance").alias("distance"), F.max("improved").alias("improved"))
     return materialize(best, "distances", nearest_news=F.min(F.when(F.col("improved"), F.col("distance"))))
 
 
-def _unsettled_edges(edges: DataFrame, known: Scratch) -> DataFrame:
-    """The edges along which the latest improvements can still spread, packed into full chunks.
+def _open_edges(edges: DataFrame, known: DataFrame, nearest_news: int) -> Scratch:
+    """The edges without a settled end, with the known distances of their ends."""
+    unsettled = " AND ".join(f"({end}_distance < {nearest_news}) IS NOT TRUE" for end in "ab")
+    return materialize(_label_ends(edges.select("a", "b"), known, "distance").where(unsettled), "edges")
+
+
+def _within_reach(edges: DataFrame, stirring: DataFrame) -> Scratch:
+    """The edges along which the latest improvements can still spread.
 
-    A search that is still going by now is following long, thin chains. Without the settled bulk and the
-    unreachable parts around them, those fit a few chunks and take a few passes rather than one per hop.
+    A search that is still going by now is following long, thin chains. Without the unreachable parts around
+    them, those fit a few chunks and take a few passes rather than one per hop.
     """
-    unsettled = " AND ".join(f"({end}_distance < {known.measures['nearest_news']}) IS NOT TRUE" for end in "ab")
-    with materialize(_label_ends(edges, known.rows, "distance").where(unsettled).select("a", "b"), "edges") as rest:
-        components = connected_components(rest.rows)
-        stirring = components.join(known.rows.where("improved"), "node").select("component").distinct()
-        nodes = lookup(components, stirring, ["component"], "left_semi").selectExpr("node AS a")
-        remaining = materialize(lookup(rest.rows, nodes, ["a"], "left_semi"), "edges")
-    return remaining.rows.coalesce(remaining.count // EDGES_PER_CHUNK + 1)
+    with connected_components(edges) as components:
+        reached = components.rows.join(stirring, "node").select("component").distinct()
+        nodes = lookup(components.rows, reached, ["component"], "left_semi").selectExpr("node AS a")
+        return materialize(lookup(edges, nodes, ["a"], "left_semi"), "edges")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

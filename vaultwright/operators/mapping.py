@@ -15,13 +15,13 @@ def key_of(target: Hub | Link | Reference, model: VaultModel) -> Column:
     """A table's hash key, computed from its other columns. One value hashes to null if it is null."""
     match target:
         case Hub():
-            return hash_key(target.business_key)
+            return hash_key(target.business_key, model.key_hash)
         case Link():
-            return composite_key(*target.hub_keys, delimited=model.delimited)
+            return composite_key(*target.hub_keys, delimited=model.delimited, digest=model.key_hash)
         case Reference(hashed=[column]):
-            return hash_key(column)
+            return hash_key(column, model.key_hash)
         case Reference():
-            return composite_key(*target.hashed, delimited=model.delimited)
+            return composite_key(*target.hashed, delimited=model.delimited, digest=model.key_hash)
 
 
 def row_hash(model: VaultModel) -> Column:

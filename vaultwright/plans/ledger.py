@@ -29,6 +29,14 @@ class LoadWindow:
     begin: datetime | None
     end: datetime | None
 
+    @classmethod
+    def from_text(cls, begin: str | None, end: str | None) -> LoadWindow:
+        return cls(*(bound and datetime.fromisoformat(bound) for bound in (begin, end)))
+
+    def as_text(self) -> list[str | None]:
+        """The bounds in ISO form, as vault notes keep them."""
+        return [bound and bound.isoformat(" ") for bound in (self.begin, self.end)]
+
     def holds(self, time: str) -> Column:
         """Whether a column lies in the window, as a filter that reaches the source. Null never does."""
         inside = F.col(time).isNotNull()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -11,13 +12,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.model import ModelError, Satellite, Target, VaultModel
+from vaultwright.model import CHANGE_TIME, Satellite, Target, VaultModel
 from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.mapping import map_changes
 from vaultwright.operators.targets import eligible_rows, rows_to_add
+from vaultwright.plans.guards import claim_hashes, require_whole_windows
 from vaultwright.plans.ledger import ORIGIN, LoadWindow, next_window, record_load
-from vaultwright.runtime import concurrently, local_rows, spread
+from vaultwright.plans.progress import FINISHED, Attempt, log_step
+from vaultwright.runtime import concurrently, is_small, local_rows, spread
 from vaultwright.sources.database import SourceTable
+from vaultwright.sources.key_index import keys_for_batch
 from vaultwright.sources.tables import Written, materialize
 from vaultwright.sources.vault import Transaction, Vault
 
@@ -59,47 +63,56 @@ def load_audit(spark: SparkSession, reports: Sequence[LoadReport]) -> DataFrame:
     return local_rows(spark, entries, columns)
 
 
-def fingerprint_note(model: VaultModel) -> tuple[str, dict]:
-    """The name and content of the vault note that says how the history's row hashes were made."""
-    recipe = {"tracked": list(model.tracked), "prehashed": list(model.prehashed), "delimited": model.delimited}
-    return f"row_hash:{model.history.name}", recipe
-
-
-def claim_fingerprint(transaction: Transaction, model: VaultModel) -> None:
-    """Refuse a model that hashes differently from the stored history: every row would look changed."""
-    name, recipe = fingerprint_note(model)
-    if transaction.notes.setdefault(name, recipe) != recipe:
-        raise ModelError(f"{model.history.name} was hashed with {transaction.notes[name]}; migrate it first")
-
-
 def window_of(feed: DataFrame, model: VaultModel, window: LoadWindow) -> DataFrame:
     """The declared columns of the feed's rows in a window."""
     return model.feed.conform(feed).where(window.holds(model.change_time))
 
 
+def read_window(spark: SparkSession, feed: Feed, model: VaultModel, window: LoadWindow) -> DataFrame:
+    """The same for either kind of feed. A database is asked for the window only."""
+    if isinstance(feed, SourceTable):
+        return feed.read_window(spark, model.feed, model.change_time, window.begin, window.end)
+    return window_of(feed, model, window)
+
+
 def stage_window(transaction: Transaction, feed: Feed, model: VaultModel, window: LoadWindow) -> Written:
     """Replace the raw stage with one window of the feed, measuring its ``latest`` change time.
 
-    This is the only time that a load reads its source.
+    This is the only time that a load reads its source. The note named like the stage says what it holds.
     """
-    if isinstance(feed, SourceTable):
-        rows = feed.read_window(transaction.spark, model.feed, model.change_time, window.begin, window.end)
-    else:
-        rows = spread(window_of(feed, model, window), model.change_time)
-    return transaction.replace(model.feed, rows, latest=F.max(model.change_time))
+    require_whole_windows(transaction, model)
+    rows = spread(read_window(transaction.spark, feed, model, window), model.change_time)
+    staged = transaction.replace(model.feed, rows, latest=F.max(model.change_time))
+    transaction.notes[model.feed.name] = {"window": window.as_text(), "rows": staged.count}
+    return staged
 
 
 def find_delta(
     transaction: Transaction, batch: DataFrame, model: VaultModel, src_system: str, batch_rows: int | None = None
 ) -> DataFrame:
     """The real changes in a batch, compared with the vault as it was when the transaction began."""
+    require_whole_windows(transaction, model)
+    claim_hashes(transaction, model)
     if model.history is None:
         return map_changes(batch, model, src_system)
-    claim_fingerprint(transaction, model)
-    stored = transaction.before.read(model.table(model.history))
+    history, order = model.table(model.history), [CHANGE_TIME, *model.tie_breakers]
+    stored = keys_for_batch(transaction, history, model.history.key, batch_rows, order)
     return detect_changes(batch, stored, model, src_system, batch_rows)
 
 
+@contextmanager
+def unstaged_delta(
+    transaction: Transaction, feed: Feed, model: VaultModel, src_system: str, window: LoadWindow
+) -> Iterator[DataFrame]:
+    """A window's real changes without touching the raw stage. All but a small file is still read only once."""
+    rows = read_window(transaction.spark, feed, model, window)
+    if is_small(rows):
+        yield find_delta(transaction, rows, model, src_system)
+    else:
+        with materialize(rows, model.feed) as copy:
+            yield find_delta(transaction, copy.rows, model, src_system, copy.count)
+
+
 def stage_delta(
     transaction: Transaction,
     staged: Written,
@@ -113,18 +126,26 @@ def stage_delta(
 
 
 def append_targets(
-    transaction: Transaction, delta: DataFrame, delta_rows: int | None, model: VaultModel, targets: Sequence[Target]
+    transaction: Transaction,
+    delta: DataFrame,
+    delta_rows: int | None,
+    model: VaultModel,
+    targets: Sequence[Target],
+    ended: Callable[[str, int], None] = log_step,
 ) -> dict[str, int]:
-    """Append a delta to some vault tables, all at once, and count the rows written to each."""
+    """Append a delta to some vault tables, all at once. Each one's rows are counted and told as it ends."""
 
-    def append(target: Target) -> int:
-        table = model.table(target)
-        if delta_rows == 0:
-            transaction.include(table)
-            return 0
+    def new_rows(target: Target) -> DataFrame:
         if isinstance(target, Satellite):
-            return transaction.append(table, eligible_rows(delta, model.parent_of(target))).count
-        return transaction.append(table, rows_to_add(delta, transaction.before.read(table), target, delta_rows)).count
+            return eligible_rows(delta, model.parent_of(target))
+        stored = keys_for_batch(transaction, model.table(target), target.key, delta_rows)
+        return rows_to_add(delta, stored, target, delta_rows)
+
+    def append(target: Target) -> int:
+        transaction.include(model.table(target))
+        count = 0 if delta_rows == 0 else transaction.append(model.table(target), new_rows(target)).count
+        ended(target.name, count)
+        return count
 
     return concurrently(transaction.spark, {target.name: partial(append, target) for target in targets})
 
@@ -139,6 +160,23 @@ def append_unstaged(
         return append_targets(transaction, delta.rows, delta.count, model, targets)
 
 
+def begin_load(
+    transaction: Transaction,
+    feed: Feed,
+    model: VaultModel,
+    src_system: str,
+    window: LoadWindow,
+    targets: Sequence[Target] | None = None,
+) -> tuple[Attempt, Written, Written]:
+    """Log a new attempt and fill the raw and the mapped stage, which are returned with it."""
+    attempt = Attempt.start(transaction.vault, model.name, src_system, window)
+    staged = stage_window(transaction, feed, model, window)
+    attempt.log_step(RAW_STAGE, staged.count)
+    delta = stage_delta(transaction, staged, model, src_system, targets)
+    attempt.log_step(DELTA, delta.count)
+    return attempt, staged, delta
+
+
 def load_vault(
     vault: Vault,
     feed: Feed,
@@ -153,32 +191,13 @@ def load_vault(
 
     Everything becomes visible at once, together with the ledger row, so a failed load is simply run
     again. A first load begins after ``origin``. ``targets`` suits a vault that keeps only some tables.
+    Each step is logged as it ends; see :func:`vaultwright.plans.progress.read_load_log`.
     """
     with vault.transaction() as transaction:
         window = next_window(transaction, model.name, src_system, end, origin)
-        log.info("loading %s from %s for (%s, %s]", model.name, src_system, window.begin, window.end)
-        staged = stage_window(transaction, feed, model, window)
-        delta = stage_delta(transaction, staged, model, src_system, targets)
-        appended = append_targets(transaction, delta.rows, delta.count, model, targets or model.targets)
+        attempt, staged, delta = begin_load(transaction, feed, model, src_system, window, targets)
+        tables = targets or model.targets
+        appended = append_targets(transaction, delta.rows, delta.count, model, tables, attempt.log_step)
         record_load(transaction, model.name, src_system, window)
+    attempt.log_step(FINISHED)
     return report_load(window, {RAW_STAGE: staged.count, DELTA: delta.count, **appended}, transaction)
-
-
-def load_targets(
-    vault: Vault,
-    feed: DataFrame,
-    model: VaultModel,
-    src_system: str,
-    targets: Sequence[Target],
-    end: datetime | None = None,
-) -> LoadReport:
-    """Load the next window into some tables only, leaving the stages and the mark as they are.
-
-    Hubs, links and reference tables can be filled ahead of the full load in this way, as they never
-    take a stored key again.
-    """
-    with vault.transaction() as transaction:
-        window = next_window(transaction, model.name, src_system, end)
-        changes = find_delta(transaction, window_of(feed, model, window), model, src_system)
-        appended = append_unstaged(transaction, changes, model, targets)
-    return report_load(window, appended, transaction)

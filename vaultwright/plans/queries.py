@@ -19,7 +19,9 @@ from vaultwright.plans import load
 from vaultwright.plans.examples import ORDER_LINES, USER_EVENTS
 from vaultwright.plans.inspection import key_summary, keys_and_times, per_run, row_counts, row_listing, stack_alike
 from vaultwright.plans.ledger import LEDGER, latest_time, next_window
+from vaultwright.plans.partial import load_targets
 from vaultwright.plans.periods import LOAD_END, MONTH_ENDS
+from vaultwright.plans.progress import read_load_log
 from vaultwright.plans.split_load import NARROW_QUARANTINE, NARROW_STAGE, load_hub_and_satellite, stage_valid_changes
 from vaultwright.plans.staging import land_window, preview_delta, stage_exports
 from vaultwright.plans.stored import stored_vault
@@ -44,6 +46,7 @@ from vaultwright.plans.transactions import (
 from vaultwright.runtime import local_rows
 from vaultwright.sources.exports import EXPORT_LINES
 from vaultwright.sources.folder import empty_vault, read_table, working_vault
+from vaultwright.sources.tables import materialize
 from vaultwright.sources.vault import Snapshot, Vault
 
 
@@ -74,7 +77,12 @@ def delta_narrow(spark: SparkSession, data_dir: str, end: datetime = LOAD_END, s
     vault = stored_vault(spark, data_dir, [HISTORY])
     with vault.transaction() as transaction:
         window = next_window(transaction, TRANSACTIONS.name, DATABASE_SOURCE, end)
-        stage_valid_changes(transaction, read_table(spark, data_dir, TRANSACTION_FEED), DATABASE_SOURCE, window, strict)
+        feed = read_table(spark, data_dir, TRANSACTION_FEED)
+        with (
+            load.unstaged_delta(transaction, feed, TRANSACTIONS, DATABASE_SOURCE, window) as changes,
+            materialize(changes, NARROW_STAGE) as delta,
+        ):
+            stage_valid_changes(transaction, delta.rows, strict)
     return union_all([vault.read(NARROW_STAGE), vault.read(NARROW_QUARANTINE)])
 
 
@@ -101,6 +109,26 @@ def incremental_resume(
     return load.load_audit(spark, [load.load_vault(vault, feed, TRANSACTIONS, DATABASE_SOURCE, end) for end in ends])
 
 
+def _load_and_stop(vault: Vault, feed: DataFrame, end: datetime, reached: Sequence[Target]) -> None:
+    """Take a load as far as some of its tables, and leave it there as a crash would."""
+    stopped = vault.begin()
+    window = next_window(stopped, TRANSACTIONS.name, DATABASE_SOURCE, end)
+    attempt, _, delta = load.begin_load(stopped, feed, TRANSACTIONS, DATABASE_SOURCE, window)
+    load.append_targets(stopped, delta.rows, delta.count, TRANSACTIONS, reached, attempt.log_step)
+
+
+def load_progress_log(
+    spark: SparkSession, data_dir: str, stopped_end: datetime = MONTH_ENDS[1], end: datetime = LOAD_END
+) -> DataFrame:
+    """The log of a load that stopped after its hubs and links, and of the complete one that followed it."""
+    vault = stored_vault(spark, data_dir)
+    feed = read_table(spark, data_dir, TRANSACTION_FEED)
+    _load_and_stop(vault, feed, stopped_end, [*TRANSACTIONS.hubs, *TRANSACTIONS.links])
+    restarted = Vault(spark, vault.folder.location)
+    load.load_vault(restarted, feed, TRANSACTIONS, DATABASE_SOURCE, end)
+    return read_load_log(restarted).select("attempt_no", "step", "begin_dtm", "end_dtm", "rows_written")
+
+
 def load_vault_restart(
     spark: SparkSession, data_dir: str, stopped_end: datetime = MONTH_ENDS[1], end: datetime = LOAD_END
 ) -> DataFrame:
@@ -108,13 +136,7 @@ def load_vault_restart(
     vault = stored_vault(spark, data_dir)
     feed = read_table(spark, data_dir, TRANSACTION_FEED)
     before = vault.snapshot()
-
-    stopped = vault.begin()
-    window = next_window(stopped, TRANSACTIONS.name, DATABASE_SOURCE, stopped_end)
-    staged = load.stage_window(stopped, feed, TRANSACTIONS, window)
-    delta = load.stage_delta(stopped, staged, TRANSACTIONS, DATABASE_SOURCE)
-    reached = [*TRANSACTIONS.hubs, *TRANSACTIONS.links, HISTORY]
-    load.append_targets(stopped, delta.rows, delta.count, TRANSACTIONS, reached)
+    _load_and_stop(vault, feed, stopped_end, [*TRANSACTIONS.hubs, *TRANSACTIONS.links, HISTORY])
 
     restarted = Vault(spark, vault.folder.location)
     after_stop = restarted.snapshot()
@@ -159,7 +181,7 @@ def load_hub_satellite(spark: SparkSession, data_dir: str, end: datetime = LOAD_
 def _load_only(spark: SparkSession, data_dir: str, targets: Sequence[Target], end: datetime) -> Snapshot:
     vault = stored_vault(spark, data_dir, list({HISTORY, *targets}))
     feed = read_table(spark, data_dir, TRANSACTION_FEED)
-    return vault.added(load.load_targets(vault, feed, TRANSACTIONS, DATABASE_SOURCE, targets, end).version)
+    return vault.added(load_targets(vault, feed, TRANSACTIONS, DATABASE_SOURCE, targets, end).version)
 
 
 def load_hubs(spark: SparkSession, data_dir: str, end: datetime = LOAD_END) -> DataFrame:

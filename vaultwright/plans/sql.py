@@ -101,13 +101,14 @@ def loads(*ends: str, feeds: tuple[str, ...] = (), src_system: str = "PG", store
     return "WITH " + ",\n".join(steps)
 
 
-def _listed(table: str) -> str:
+def listed(table: str, rows: str = "") -> str:
+    """Rows of a table, by default those that the first load adds, as key, time and payload."""
     key, time = key_column(table), time_column(table)
     others = [f"coalesce({column}::VARCHAR, '')" for column in TABLES[table].split(", ") if column not in (key, time)]
     return f"""
         SELECT '{table}' AS target, {key} AS hash_key, {time} AS change_dtm,
                concat_ws('|', {", ".join(others)}) AS payload
-        FROM new_{table}_1"""
+        FROM {rows or f"new_{table}_1"}"""
 
 
 def _stacked(tables: dict[str, str], columns: str) -> str:
@@ -133,11 +134,11 @@ LOAD_HUB_SATELLITE = f"""
                 THEN min(src_change_dtm) OVER (PARTITION BY transactions_sk) END AS hub_first_load_dtm
     FROM ({DELTA_NARROW}) WHERE violation IS NULL"""
 
-LOAD_VAULT = f"{loads(JUNE)} {union(map(_listed, TABLES))}"
+LOAD_VAULT = f"{loads(JUNE)} {union(map(listed, TABLES))}"
 
 _EXPORTED_CHANGES = f"(SELECT * FROM ({SCAN_CSV_CHANGES} UNION ALL {SCAN_JSON_CHANGES}) WHERE is_valid)"
 
-LOAD_SECOND_SOURCE = f"{loads(JUNE, feeds=(_EXPORTED_CHANGES,), src_system='POS')} {union(map(_listed, TABLES))}"
+LOAD_SECOND_SOURCE = f"{loads(JUNE, feeds=(_EXPORTED_CHANGES,), src_system='POS')} {union(map(listed, TABLES))}"
 
 LOAD_VAULT_INITIAL = loads(JUNE, stored=False) + union(
     f"""
@@ -158,6 +159,22 @@ INCREMENTAL_RESUME = loads(APRIL, MAY, JUNE, JUNE) + union(
     for step, rows in {"raw_stage": "raw_stage", **STEP_ROWS}.items()
 )
 
+_LOGGED_STEPS = {"started": None, "raw_stage": "raw_stage", **STEP_ROWS, "finished": None}
+
+
+def _attempt(number: int, end: str, steps) -> str:
+    counts = {step: f"(SELECT count(*) FROM {rows}_1)" if rows else "NULL" for step, rows in _LOGGED_STEPS.items()}
+    entries = union(
+        f"SELECT {number} AS attempt_no, '{step}' AS step, *, {counts[step]} AS rows_written FROM window_1"
+        for step in steps
+    )
+    return f"({loads(end)} {entries})"
+
+
+LOAD_PROGRESS_LOG = union(
+    [_attempt(1, MAY, ["started", "raw_stage", "delta", *HUBS, *LINKS]), _attempt(2, JUNE, _LOGGED_STEPS)]
+)
+
 _RESTARTED_TABLES = union(
     f"""
     SELECT '{table}' AS target, (SELECT count(*) FROM {table}_0) AS rows_before,

@@ -24,6 +24,11 @@ def stored_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
     return stored_tables(spark, data_dir, _with_ledger(TRANSACTIONS.targets))
 
 
+def stored_with_link_satellites(spark: SparkSession, data_dir: str) -> Vault:
+    """A working vault that starts from all ten of the folder's vault tables."""
+    return working_vault(spark, data_dir, TRANSACTIONS.tables)
+
+
 def _with_ledger(targets: Sequence[Target]) -> list[Table]:
-    # No job reads the link satellites, so a data folder needn't hold them; they start empty.
+    # Loads never read the link satellites, so a data folder needn't hold them; they start empty.
     return [LEDGER, *(TRANSACTIONS.table(target) for target in targets if target not in LINK_HISTORIES)]

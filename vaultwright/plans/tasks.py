@@ -6,17 +6,10 @@ import uuid
 from datetime import datetime
 from functools import partial
 
+from vaultwright.model import VaultModel
 from vaultwright.plans.ledger import LoadWindow, next_window, record_load
-from vaultwright.plans.load import (
-    DELTA,
-    RAW_STAGE,
-    Feed,
-    LoadReport,
-    append_targets,
-    report_load,
-    stage_delta,
-    stage_window,
-)
+from vaultwright.plans.load import DELTA, RAW_STAGE, Feed, LoadReport, append_targets, begin_load, report_load
+from vaultwright.plans.progress import FINISHED, Attempt
 from vaultwright.plans.transactions import (
     CATEGORY_HUB,
     CLIENT_HUB,
@@ -26,6 +19,7 @@ from vaultwright.plans.transactions import (
     TRANSACTIONS,
 )
 from vaultwright.runtime import concurrently
+from vaultwright.sources.key_index import keys_for_batch, needs_index
 from vaultwright.sources.vault import RESERVED_BY, Vault
 
 TASKS = {
@@ -54,23 +48,33 @@ class TaskRun:
         notes = vault.snapshot().notes
         if RUN_NOTE not in notes:
             raise RunError(f"no run is active on {vault.folder.location}")
-        self.vault = vault
+        self.vault, run = vault, notes[RUN_NOTE]
         self.run_id: str = notes[RESERVED_BY]
-        self.src_system: str = notes[RUN_NOTE]["src_system"]
-        self.staged: dict[str, int] = notes[RUN_NOTE]["staged"]
-        self.window = LoadWindow(*map(datetime.fromisoformat, notes[RUN_NOTE]["window"]))
+        self.src_system: str = run["src_system"]
+        self.staged: dict[str, int] = run["staged"]
+        self.window = LoadWindow.from_text(*run["window"])
+        self.attempt = Attempt(vault.folder, run["attempt"], TRANSACTIONS.name, self.src_system, self.window)
 
     @classmethod
-    def start(cls, vault: Vault, feed: Feed, src_system: str, end: datetime | None = None) -> TaskRun:
-        """Stage the next window and reserve the vault. Refused while another run is active."""
+    def start(
+        cls, vault: Vault, feed: Feed, src_system: str, end: datetime | None = None, model: VaultModel = TRANSACTIONS
+    ) -> TaskRun:
+        """Stage the next window and reserve the vault. Refused while another run is active.
+
+        ``model`` may hash differently from the bundled one, but must have its tables.
+        """
         with vault.transaction() as transaction:
             window = next_window(transaction, TRANSACTIONS.name, src_system, end)
-            staged = stage_window(transaction, feed, TRANSACTIONS, window)
-            delta = stage_delta(transaction, staged, TRANSACTIONS, src_system)
+            attempt, staged, delta = begin_load(transaction, feed, model, src_system, window)
+            # Tasks commit nothing themselves, so any key indexes that they will need are brought up to date here.
+            if needs_index(vault.spark, delta.count):
+                for target in (*model.hubs, *model.links, *model.references):
+                    keys_for_batch(transaction, model.table(target), target.key, delta.count)
             transaction.notes[RESERVED_BY] = uuid.uuid4().hex
             transaction.notes[RUN_NOTE] = {
                 "src_system": src_system,
-                "window": [window.begin.isoformat(), window.end.isoformat()],
+                "window": window.as_text(),
+                "attempt": attempt.number,
                 "staged": {RAW_STAGE: staged.count, DELTA: delta.count},
             }
         return cls(vault)
@@ -82,7 +86,8 @@ class TaskRun:
         folder = self.vault.folder
         if not folder.exists(self._receipt(name)):
             draft = self.vault.begin(self.run_id)
-            rows = append_targets(draft, draft.read(TRANSACTIONS.mapped), self.staged[DELTA], TRANSACTIONS, TASKS[name])
+            delta = draft.read(TRANSACTIONS.mapped)
+            rows = append_targets(draft, delta, self.staged[DELTA], TRANSACTIONS, TASKS[name], self.attempt.log_step)
             paths = {table: draft.paths[table][len(draft.before.paths.get(table, [])) :] for table in rows}
             folder.publish_json(self._receipt(name), {"rows": rows, "paths": paths})
         return folder.read_json(self._receipt(name))["rows"]
@@ -104,6 +109,7 @@ class TaskRun:
                     transaction.include(TRANSACTIONS.table(target), receipt["paths"][target.name])
             record_load(transaction, TRANSACTIONS.name, self.src_system, self.window)
             del transaction.notes[RESERVED_BY], transaction.notes[RUN_NOTE]
+        self.attempt.log_step(FINISHED)
         return report_load(self.window, rows, transaction)
 
     def abandon(self) -> None:

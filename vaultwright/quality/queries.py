@@ -18,9 +18,9 @@ from vaultwright.plans.transactions import (
     TRANSACTION_HUB,
     TRANSACTIONS,
 )
-from vaultwright.quality import drift, feed, integrity, losses
+from vaultwright.quality import drift, feed, integrity, losses, satellites
 from vaultwright.runtime import local_rows, spread
-from vaultwright.sources.folder import read_table
+from vaultwright.sources.folder import read_table, stored_tables
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,11 @@ def vault_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphans(stored_snapshot(spark, data_dir), TRANSACTIONS)
 
 
+def link_satellite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that a link satellite doesn't record, and its rows that have no link or no version."""
+    return satellites.satellites_out_of_step(stored_tables(spark, data_dir, TRANSACTIONS.tables), TRANSACTIONS)
+
+
 def vault_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null, repeated and wrong hash keys of each hub, link and reference table."""
     return integrity.key_audit(stored_snapshot(spark, data_dir), TRANSACTIONS)

@@ -160,3 +160,23 @@ VAULT_SOURCE_DRIFT = f"""{loads(JUNE)},
         SELECT id, 'is_live' AS attribute_name, in_source::VARCHAR AS source_value, in_vault::VARCHAR AS vault_value
         FROM pairs UNION ALL {_DIFFERENCES})
     WHERE source_value IS DISTINCT FROM vault_value"""
+
+
+def _out_of_step(name: str) -> str:
+    link, key = f"l_transactions_{name}", f"transactions_{name}_sk"
+    alike = ("src_system", "src_change_dtm", "src_action_type", "row_hash")
+    pairs = [(f"l.{key}", f"r.{key}"), ("l.transactions_sk", "v.transactions_sk")]
+    pairs += [(f"r.{column}", f"v.{column}") for column in alike]
+    correspond = " AND ".join(f"({one} IS NOT DISTINCT FROM {other})" for one, other in pairs)
+    return f"""
+    SELECT 'ls_transactions_{name}' AS target, fault, hash_key, src_change_dtm, row_hash, count(*) AS row_count
+    FROM (SELECT if({key} IN (SELECT {key} FROM {link}), 'no_version', 'no_link') AS fault, {key} AS hash_key,
+                 src_change_dtm, row_hash
+          FROM ls_transactions_{name} r WHERE NOT EXISTS (FROM {link} l, hs_transactions v WHERE {correspond})
+          UNION ALL
+          SELECT 'not_recorded', transactions_sk, src_change_dtm, row_hash
+          FROM hs_transactions v WHERE NOT EXISTS (FROM {link} l, ls_transactions_{name} r WHERE {correspond}))
+    GROUP BY ALL"""
+
+
+LINK_SATELLITE_AUDIT = union(map(_out_of_step, ("clients", "categories")))

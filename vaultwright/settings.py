@@ -29,7 +29,8 @@ SMALL_INPUT_ROWS = Setting("spark.vaultwright.smallInputRows", 500_000)
 MAX_BROADCAST_KEYS = Setting("spark.vaultwright.maxBroadcastKeys", 1_000_000)
 
 # The most keys that a batch may hold for a Bloom filter of them, at 2 to 3 bytes each, to be broadcast instead.
-MAX_FILTER_KEYS = Setting("spark.vaultwright.maxFilterKeys", 100_000_000)
+# A load with more rows meets bucketed indexes of the stored keys.
+MAX_FILTER_KEYS = Setting("spark.vaultwright.maxFilterKeys", 20_000_000)
 
 # Such a filter is built only for a stored table of at least this many bytes per row of the batch.
 MIN_FILTERED_BYTES_PER_KEY = Setting("spark.vaultwright.minFilteredBytesPerKey", 32)

@@ -18,28 +18,33 @@ from vaultwright.sources.vault import Snapshot, Transaction
 
 def replace_bucketed(transaction: Transaction, table: Table, rows: DataFrame, key: str, buckets: int) -> None:
     """Replace a table's content with one sorted file per bucket of the key."""
-    folder = transaction.new_folder(table.name)
+    transaction.clear(table)
+    transaction.notes[_layout_note(table)] = {"key": key, "buckets": buckets}
+    append_bucketed(transaction, table, rows)
+
+
+def append_bucketed(transaction: Transaction, table: Table, rows: DataFrame) -> None:
+    """Add one more file to each bucket of a table that :func:`replace_bucketed` began."""
+    layout, folder = transaction.notes[_layout_note(table)], transaction.new_folder(table.name)
+    key, buckets = layout["key"], layout["buckets"]
     writer = table.conform(rows).repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
     with _catalog_entry(transaction.spark, table) as name:
         writer.saveAsTable(name, format="parquet", path=folder)
-    transaction.clear(table)
     transaction.include(table, [folder])
-    transaction.notes[_layout_note(table)] = {"key": key, "buckets": buckets}
 
 
-@contextmanager
-def read_bucketed(tables: Snapshot, table: Table) -> Iterator[DataFrame]:
-    """A table written by :func:`replace_bucketed`, with its distribution known to the planner."""
-    layout = tables.notes[_layout_note(table)]
-    (folder,) = tables.paths[table.name]
+def read_bucketed(tables: Snapshot, table: Table) -> DataFrame:
+    """Such a table, with its distribution known to the planner."""
+    layout, paths = tables.notes[_layout_note(table)], tables.paths[table.name]
+    batches = ",".join(path.rpartition("/")[2] for path in paths)
     with _catalog_entry(tables.spark, table) as name:
         tables.spark.sql(
             f"CREATE TABLE {name} ({table.ddl}) USING parquet "
             f"CLUSTERED BY (`{layout['key']}`) SORTED BY (`{layout['key']}`) INTO {layout['buckets']} BUCKETS "
-            "LOCATION :folder",
-            {"folder": folder},
+            "LOCATION :folders",
+            {"folders": paths[0] if len(paths) == 1 else f"{paths[0].rpartition('/')[0]}/{{{batches}}}"},
         )
-        yield tables.spark.table(name)
+        return tables.spark.table(name)
 
 
 @contextmanager

@@ -19,6 +19,7 @@ from vaultwright.operators.mapping import with_vault_columns
 from vaultwright.operators.merge import merge_by_key, unseen_rows
 from vaultwright.operators.pruning import join_to_batch, prune_to_batch
 from vaultwright.operators.targets import new_keys
+from vaultwright.plans.guards import claim_keys
 from vaultwright.plans.inspection import stack
 from vaultwright.runtime import spread
 from vaultwright.sources.tables import Scratch, Table, Written, materialize
@@ -71,6 +72,7 @@ def revise_history(stream: DataFrame, vault: Vault, model: VaultModel, src_syste
         transaction.append(history, detect_changes(rows.rows, transaction.read(history), model, src_system, rows.count))
 
     def revise(transaction: Transaction, batch: DataFrame, _: int) -> None:
+        claim_keys(transaction, model)
         rows = with_vault_columns(spread(batch, model.change_time), model).dropna(subset=[key, model.change_time])
         arrived = transaction.append(log, rows, start=F.min(model.change_time))
         if arrived.count and transaction.holds(history):
@@ -105,9 +107,9 @@ def discover_hub_keys(stream: DataFrame, vault: Vault, model: VaultModel) -> Dat
     def unknown_keys(tables: Snapshot, batch: DataFrame, hub: Hub) -> DataFrame:
         dated = batch.dropna(subset=[hub.source, model.change_time])
         seen = dated.groupBy(hub.source).agg(F.min(model.change_time).alias(FIRST_LOAD))
-        hashed = seen.select(hash_key(hub.source).alias(hub.key), as_text(hub.source), FIRST_LOAD)
-        arrivals = dated.select(hash_key(hub.source).alias(hub.key))
-        stored = prune_to_batch(tables.read(model.table(hub)).select(hub.key), arrivals, [hub.key])
+        key = hash_key(hub.source, model.key_hash).alias(hub.key)
+        hashed = seen.select(key, as_text(hub.source), FIRST_LOAD)
+        stored = prune_to_batch(tables.read(model.table(hub)).select(hub.key), dated.select(key), [hub.key])
         return new_keys(hashed, stored, hub.key).toDF(*NEW_HUB_KEYS.columns[1:])
 
     def earliest(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -115,6 +117,7 @@ def discover_hub_keys(stream: DataFrame, vault: Vault, model: VaultModel) -> Dat
         return sightings.groupBy("target", "hub_sk", "hub_bk").agg(F.min(FIRST_LOAD).alias(FIRST_LOAD))
 
     def merge(transaction: Transaction, batch: DataFrame, _: int) -> None:
+        claim_keys(transaction, model)
         found = stack({hub.name: unknown_keys(transaction, batch, hub) for hub in model.hubs})
         merge_by_key(transaction, NEW_HUB_KEYS, found, ["target", "hub_sk"], earliest)
 
