@@ -52,7 +52,7 @@ def test_signatures_of_pairs_at_the_threshold_share_bands_and_pass():
         for one, other in zip(left.to_pylist(), right.to_pylist())
     ]
     assert min(shared) > 0 and sum(shared) / len(shared) == pytest.approx(48 * 0.75**5, rel=0.03)
-    assert all(minhash.signatures_pass(left, right).to_pylist())
+    assert (minhash.minima_of(left) == minhash.minima_of(right)).sum(axis=1).min() >= minhash.min_agreement
 
 
 def test_groups_equal_those_of_all_pairs(spark_at_scale):
@@ -80,7 +80,7 @@ def test_groups_equal_those_of_all_pairs(spark_at_scale):
         for a, b in combinations(sets, 2)
         if (common := len(sets[a] & sets[b])) and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common)
     ]
-    groups = near_duplicate_groups(documents(spark_at_scale, list(enumerate(texts))), tile_side=8)
+    groups = near_duplicate_groups(documents(spark_at_scale, list(enumerate(texts))), block_shingles=1200)
     expected = least_reachable(sets, links)
     assert bag(groups) == Counter((key, len(sets[key]), least, key == least) for key, least in expected.items())
 
@@ -88,10 +88,27 @@ def test_groups_equal_those_of_all_pairs(spark_at_scale):
 def test_link_is_found_although_every_shared_bucket_has_an_unlike_least_member(spark):
     decoys = [numbered_words("w", start, start + 5) for start in range(36)]
     rows = list(enumerate([*decoys, numbered_words("w", 0, 40), numbered_words("w", 0, 41)]))
-    groups = near_duplicate_groups(documents(spark, rows), MinHash(bands=12, rows=1), tile_side=1)
+    groups = near_duplicate_groups(documents(spark, rows), MinHash(bands=12, rows=1), block_shingles=1)
     assert [tuple(row) for row in groups.where("NOT kept").collect()] == [(37, 37, 36, False)]
 
 
+def test_tile_of_many_alike_texts_gives_one_link_for_each_and_not_all_pairs():
+    minhash, count = MinHash(), 200
+    texts = pa.array([f"{prose(100, 1)} {key}" for key in range(count)] * 2)
+    seats = {"tile": 0, "band": 0, "stray": True}
+    tile = pa.record_batch(
+        {
+            **{name: [value] * len(texts) for name, value in seats.items()},
+            "asks": [False] * count + [True] * count,
+            "component": [*range(count)] * 2,
+            "text": texts,
+            "signature": pa.repeat(minhash.summarize(texts[:1]).field("signature")[0], len(texts)),
+        }
+    )
+    (links,) = minhash.spanning_links([tile])
+    assert sorted(zip(*links.to_pydict().values())) == [(key, 0) for key in range(1, count)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(60, 1)
     kept = [(1, text), (3, None), (4, ""), (5, "a"), (None, text), (None, text)]

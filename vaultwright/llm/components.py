@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import staged
-from vaultwright.operators.skew import lookup
-from vaultwright.sources.tables import Scratch, Written
+from vaultwright.llm.frames import group_facts, staged
+from vaultwright.operators.skew import HotKeys
+from vaultwright.sources.tables import Scratch
 
 
 def star_components(links: DataFrame) -> Scratch:
@@ -24,29 +24,30 @@ def star_components(links: DataFrame) -> Scratch:
     """
     ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS least")
     edges = staged(ordered.distinct(), "edges")
-    while True:
-        with edges, _large_star(edges) as halfway:
-            edges = _small_star(halfway)
-        if not halfway.measures["moved"] and not edges.measures["moved"]:
-            return edges
+    while edges.count and not _are_stars(edges.rows):
+        with edges:
+            hot_targets, hot_nodes = (HotKeys.of(edges.rows, [end], edges.count) for end in ("least", "node"))
+            edges = staged(_small_star(_large_star(edges.rows, hot_targets), hot_nodes), "edges")
+    return edges
 
 
-def _large_star(edges: Written) -> Scratch:
+def _large_star(edges: DataFrame, hot_targets: HotKeys) -> DataFrame:
     """Connect each node's larger neighbours to the least of the node and its neighbours."""
-    known = lookup(edges.rows, _least_neighbours(edges).toDF("least", "lower"), ["least"], "left", edges.count)
-    return _stored(known.selectExpr("node", "coalesce(lower, least)", "lower IS NOT NULL"))
+    known = hot_targets.lookup(edges, _least_neighbours(edges).toDF("least", "lower"), "left")
+    return known.selectExpr("node", "coalesce(lower, least) AS least").distinct()
 
 
-def _small_star(edges: Written) -> Scratch:
+def _small_star(edges: DataFrame, hot_nodes: HotKeys) -> DataFrame:
     """Connect each node and its smaller neighbours to the least of them."""
-    known = lookup(edges.rows, _least_neighbours(edges), ["node"], "inner", edges.count)
-    return _stored(known.selectExpr("if(least = lower, node, least)", "lower", "least != lower"))
+    known = hot_nodes.lookup(edges, _least_neighbours(edges), "inner")
+    return known.selectExpr("if(least = lower, node, least) AS node", "lower AS least").distinct()
 
 
-def _least_neighbours(edges: Written) -> DataFrame:
-    return edges.rows.groupBy("node").agg(F.min("least").alias("lower"))
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return group_facts(edges, "node", lower=F.min("least"))
 
 
-def _stored(edges: DataFrame) -> Scratch:
-    distinct = edges.toDF("node", "least", "moved").groupBy("node", "least").agg(F.max("moved").alias("moved"))
-    return staged(distinct, "edges", moved=F.count_if("moved"))
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    ends = edges.selectExpr("stack(2, node, true, least, false) AS (node, is_larger)")
+    return not ends.groupBy("node").agg(F.expr("max(is_larger) AND count(*) > 1 AS inner")).where("inner").count()

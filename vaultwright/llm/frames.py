@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,11 @@ from vaultwright.operators.pruning import join_to_batch
 from vaultwright.runtime import shuffle_width
 from vaultwright.sources.tables import Scratch, Written, materialize
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is staged. Buffers outside the heap grow to the largest batch sent to Python, and stay so.
+STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # Spark's increasing ids keep the row's number within its partition in this many low bits.
 ROW_BITS = 33
@@ -31,12 +36,29 @@ def text_bytes(column: Column | str) -> Column:
 def staged(rows: DataFrame, name: str, **measures: Column) -> Scratch:
     """Write rows to the shared scratch folder, and free the shuffle files that led to them right away."""
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as afterwards:
+        for setting, value in STAGING_SETTINGS.items():
+            if (before := settings.get(setting)) != value:
+                afterwards.callback(settings.set, setting, before)
+                settings.set(setting, value)
         return materialize(rows, name, **measures)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+
+
+class Workspace(ExitStack):
+    """The intermediate tables of one job, which are removed when its block ends."""
+
+    def store(self, rows: DataFrame, name: str, **measures: Column) -> Scratch:
+        return self.enter_context(staged(rows, name, **measures))
+
+
+def group_facts(rows: DataFrame, *key: str, **aggregates: Column) -> DataFrame:
+    """One row of aggregates per key, in a form that can be joined to rows of which one key holds very many.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Grouping by a struct makes
+    it shuffle the finished groups once more, which is cheap.
+    """
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return rows.groupBy(F.struct(*key).alias("group")).agg(*named).select("group.*", *aggregates)
 
 
 def with_facts(rows: DataFrame, key: Column, facts: Written) -> DataFrame:

@@ -1,18 +1,17 @@
 """Grouping near duplicates with MinHash, banding and connected components.
 
 1. One pass over the texts gives each its signature. Equal sets are linked at once, and one stands for all.
-2. Signatures that agree in a band share a bucket, whose members are each compared with its least one.
-   That connects a group of any size with one comparison per member.
-3. Buckets that still hold several components are searched in full, in tiles of bounded size. Pairs inside
-   a component are never formed, and documents that share too few shingles with other components are left out.
+2. Signatures that agree in a band share a bucket, whose members each meet its least one, the *pivot*.
+   That connects a group of any size with a few comparisons per member.
+3. Buckets that still hold several components are searched in full. Pairs inside a component are never
+   formed, and documents that share too few shingles with other components are left out.
 
-Every pair must pass on its signatures and then on its full sets, so no link is false. No bucket is capped.
+Documents meet in *tiles* of bounded size, where a pair must pass on its signatures and then on its full
+sets. Only links that join two components leave a tile, so no pairs are ever shuffled. No bucket is capped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,35 +19,44 @@ from pyspark.sql import functions as F
 
 from vaultwright.llm.batches import batched
 from vaultwright.llm.components import star_components
-from vaultwright.llm.frames import staged, whole_text
-from vaultwright.llm.shingles import SUMMARY, MinHash
+from vaultwright.llm.frames import Workspace, group_facts, staged, whole_text
+from vaultwright.llm.shingles import LINKS, SUMMARY, MinHash
 from vaultwright.operators.ordering import first_per_key
 from vaultwright.operators.pruning import join_to_batch
-from vaultwright.operators.skew import lookup, salted_join
+from vaultwright.operators.skew import lookup
 from vaultwright.runtime import shuffle_width
-from vaultwright.sources.tables import Scratch, Written
+from vaultwright.sources.tables import Written
 
-TILE_SIDE = 256
+# A tile brings together two blocks of documents with about this many shingles each.
+BLOCK_SHINGLES = 1 << 17
 
+# What a document's signature weighs in a block, counted in shingles.
+SIGNATURE_WEIGHT = 64
 
-def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_side: int = TILE_SIDE) -> DataFrame:
+# One text of a document. The variant is its hash, which tells apart the texts that share an id.
+TEXT_KEY = ["doc_id", "variant"]
+
+
+def near_duplicate_groups(
+    docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """For each ``(doc_id, text)`` row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are divided by ASCII white space and A to Z are lowered. A text with too few words for a shingle
-    has all of them as its only one; a null or blank text has none and is linked to nothing. The component
-    is named by the least id that links reach, and that document is the one kept. Rows that share an id are
-    one document, which has the links of all its texts. A row with a null id takes no part: it has no
-    component and is kept. Other columns are ignored.
+    has all of them as its only one; a null or blank text has none and is linked to nothing. A long text
+    counts whole. The component is named by the least id that links reach, and that document is the one
+    kept. Rows that share an id are one document, which has the links of all its texts. A row with a null id
+    takes no part: it has no component and is kept. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text("text").alias("text"))
-    summarized = texts.select("doc_id", batched(minhash.summarize, SUMMARY)("text").alias("summary"))
-    with ExitStack() as scratch:
-        summaries = scratch.enter_context(staged(summarized.select("doc_id", "summary.*"), "signatures"))
-        stars = _Search(scratch, texts, summaries, minhash, tile_side).components()
-        grouped = _with_component(summaries.rows.select("doc_id", "n_shingles"), stars).selectExpr(
-            "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
-        )
-        return staged(grouped, "near_duplicate_groups").rows
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), whole_text("text")).toDF(*TEXT_KEY, "text")
+    summarized = texts.select(*TEXT_KEY, batched(minhash.summarize, SUMMARY)("text").alias("summary"))
+    with Workspace() as work:
+        summaries = work.store(summarized.select(*TEXT_KEY, "summary.*"), "signatures")
+        labelled = summaries.rows.selectExpr("doc_id", "n_shingles", "doc_id AS component")
+        for stars in _Search(work, minhash, block_shingles).contractions(texts, summaries):
+            labelled = _contracted(labelled, stars)
+        groups = labelled.selectExpr("doc_id", "n_shingles", "component AS component_id")
+        return staged(groups, "near_duplicate_groups").rows.selectExpr("*", "doc_id <=> component_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -63,126 +71,107 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return chosen.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
-@dataclass
+def _contracted(rows: DataFrame, stars: Written) -> DataFrame:
+    """Replace each row's ``component`` by the centre of its star."""
+    known = join_to_batch(rows, stars.rows.toDF("component", "least"), ["component"], "left", stars.count)
+    return known.withColumn("component", F.coalesce("least", "component")).drop("least")
+
+
+@dataclass(frozen=True)
 class _Search:
-    """One search for links. Its intermediate tables end with ``scratch``."""
+    """One search for links. A *seat* puts a document into a tile, among those that ask or those that are asked."""
 
-    scratch: ExitStack
-    texts: DataFrame
-    summaries: Written
+    work: Workspace
     minhash: MinHash
-    tile_side: int
-
-    def components(self) -> Written:
-        copies = self._store(self._equal_sets(), "copies")
-        members = self._store(self._bucket_members(copies), "bucket_members")
-        signatures = self._store(self._of(members.rows, self.summaries.rows.select("doc_id", "signature")), "members")
-        others = members.rows.where("doc_id != pivot")
-        candidates = self._store(others.selectExpr("doc_id AS a", "pivot AS b").distinct(), "candidates")
-        links = self._confirmed(_pairs_that(self.minhash.signatures_pass, candidates, signatures))
-        stars = self.scratch.enter_context(star_components(copies.rows.select("a", "b").union(links.rows)))
-
-        divided = self._store(_divided(_with_component(others, stars)), "divided_buckets")
-        if not divided.count:
-            return stars
-        linkable = self._linkable(divided)
-        remaining = join_to_batch(divided.rows, linkable.rows, ["doc_id"], "left_semi", linkable.count)
-        still_divided = self._store(_divided(remaining).join(signatures.rows, "doc_id"), "divided_buckets")
-        if not still_divided.count:
-            return stars
-        links = self._confirmed(self._tiled_pairs(still_divided.rows))
-        if not links.count:
-            return stars
-        return self.scratch.enter_context(star_components(stars.rows.select("node", "least").union(links.rows)))
-
-    def _store(self, rows: DataFrame, name: str) -> Scratch:
-        return self.scratch.enter_context(staged(rows, name))
-
-    def _of(self, documents: DataFrame, facts: DataFrame) -> DataFrame:
-        """The distinct facts about some documents."""
-        wanted = self._store(documents.select("doc_id").distinct(), "wanted")
-        return join_to_batch(facts, wanted.rows, ["doc_id"], "left_semi", wanted.count).distinct()
-
-    def _equal_sets(self) -> DataFrame:
-        """Each document ``a`` whose set, named by its ``digest``, also belongs to a smaller id; ``b`` is the least."""
-        sets = self.summaries.rows.where("n_shingles > 0").selectExpr("digest", "doc_id AS a")
-        spans = sets.groupBy("digest").agg(F.min("a").alias("b"), F.max("a").alias("greatest"))
-        shared = spans.where("b < greatest").drop("greatest")
-        return lookup(sets, shared, ["digest"], "inner", self.summaries.count).where("a > b").distinct()
-
-    def _bucket_members(self, copies: Written) -> DataFrame:
-        """The ``doc_id``, ``band``, ``bucket`` and least member, the ``pivot``, of all buckets of several sets."""
-        later = copies.rows.selectExpr("digest", "a AS doc_id")
-        distinct = join_to_batch(self.summaries.rows, later, ["digest", "doc_id"], "left_anti", copies.count)
-        size = self.minhash.band_bytes
-        banded = distinct.where("n_shingles > 0 AND doc_id IS NOT NULL").selectExpr(
-            "doc_id", "signature", f"explode(sequence(0, {self.minhash.bands - 1})) AS band"
-        )
-        members = banded.selectExpr(
-            "doc_id", "band", f"xxhash64(band, substring(signature, band * {size} + 1, {size})) AS bucket"
+    block_shingles: int
+
+    def contractions(self, texts: DataFrame, summaries: Written) -> list[Written]:
+        """Stars that, applied one after the other, lead each document to the least of its component."""
+        filled = summaries.rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        sets = self.work.store(first_per_key(filled, ["digest"], filled.drop("digest").columns, n=F.count("*")), "sets")
+        originals = sets.rows.where("n > 1").selectExpr("digest", "doc_id AS original")
+        copies = lookup(filled, originals, ["digest"], "inner", summaries.count).select("doc_id", "original")
+
+        members = self.work.store(self._bucket_members(sets), "bucket_members")
+        suspects = self.work.store(self._suspects(members, texts, sets.rows), "suspects").rows
+        followers = members.rows.where("doc_id != pivot").withColumn("component", F.col("doc_id"))
+        stars = self._stars(copies.union(self._links(self._seats_with_pivots(followers), suspects)))
+
+        undecided = self.work.store(self._in_mixed(_contracted(followers, stars), "bucket", members.count), "undecided")
+        if undecided.count:
+            undecided = self._linkable(undecided.rows, suspects)
+        if not undecided.count:
+            return [stars]
+        return [stars, self._stars(self._links(self._seats_with_all(undecided), suspects))]
+
+    def _bucket_members(self, sets: Written) -> DataFrame:
+        """The ``doc_id``, ``weight``, ``band``, ``bucket`` and ``pivot`` of every set in a bucket of several."""
+        size, bands = self.minhash.band_bytes, self.minhash.bands
+        members = sets.rows.selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band").selectExpr(
+            "doc_id",
+            f"least(n_shingles + {SIGNATURE_WEIGHT}, {self.block_shingles}) AS weight",
+            "band",
+            f"xxhash64(band, substring(signature, band * {size} + 1, {size})) AS bucket",
         )
-        spans = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("greatest"))
-        return lookup(members, spans.where("pivot < greatest").drop("greatest"), ["bucket"], "inner")
-
-    def _confirmed(self, candidates: DataFrame) -> Written:
-        """The pairs whose full sets reach the threshold."""
-        pairs = self._store(candidates, "likely_links")
-        if not pairs.count:
-            return pairs
-        with staged(self._of(pairs.rows.selectExpr("explode(array(a, b)) AS doc_id"), self.texts), "texts") as texts:
-            return self._store(_pairs_that(self.minhash.texts_alike, pairs, texts), "links")
-
-    def _linkable(self, members: Written) -> Written:
+        buckets = group_facts(members, "bucket", pivot=F.min("doc_id"), n=F.count("*"))
+        return lookup(members, buckets.where("n > 1").drop("n"), ["bucket"], "inner", sets.count * bands)
+
+    @staticmethod
+    def _suspects(members: Written, texts: DataFrame, sets: DataFrame) -> DataFrame:
+        """The ``text`` and ``signature`` of each document that shares a bucket."""
+        wanted = members.rows.select("doc_id").distinct()
+        texts, sets = (join_to_batch(rows, wanted, ["doc_id"], "left_semi", members.count) for rows in (texts, sets))
+        return texts.dropDuplicates(TEXT_KEY).join(sets, TEXT_KEY).select("doc_id", "text", "signature")
+
+    @staticmethod
+    def _in_mixed(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+        """The rows whose key occurs in more than one component."""
+        keys = group_facts(rows, key, is_mixed=F.min("component") < F.max("component"))
+        return lookup(rows, keys.where("is_mixed").select(key), [key], "inner", row_count)
+
+    def _linkable(self, members: DataFrame, suspects: DataFrame) -> Written:
         """The members that share enough shingles with members of other components to be alike with one of them."""
+        texts = suspects.join(members.select("doc_id", "component").distinct(), "doc_id")
         hashes = batched(self.minhash.shingle_hashes, "array<bigint>")("text").alias("hashes")
-        texts = self._of(members.rows, self.texts).join(members.rows.select("doc_id", "component").distinct(), "doc_id")
-        with staged(texts.select("doc_id", "component", hashes), "shingle_sets") as sets:
+        with staged(texts.select("doc_id", "component", hashes), "shingle_sets", n=F.sum(F.size("hashes"))) as sets:
             held = sets.rows.selectExpr("doc_id", "component", "size(hashes) AS size", "explode(hashes) AS shingle")
-            spans = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
-            shared = lookup(held, spans.where("is_shared").select("shingle"), ["shingle"], "inner")
-            enough = shared.groupBy("doc_id", "size").count().where(f"100 * count >= {self.minhash.percent}L * size")
-            return self._store(enough.select("doc_id").distinct(), "linkable")
-
-    def _tiled_pairs(self, members: DataFrame) -> DataFrame:
-        """Let each bucket's strays meet all its members, block by block, and keep the pairs whose signatures pass."""
-
-        def blocks(count: str) -> Column:
-            return F.ceil(F.col(count) / self.tile_side)
-
-        def own_block(count: str) -> Column:
-            return F.pmod(F.xxhash64("doc_id"), blocks(count))
-
-        def every_block(count: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), blocks(count) - 1))
-
-        askers = members.where("stray").select("*", own_block("strays"), every_block("members"), F.lit(True))
-        partners = members.select("*", every_block("strays"), own_block("members"), F.lit(False))
-        placed = askers.union(partners).toDF(*members.columns, "down", "across", "asks")
-        tiles = placed.withColumn("tile", F.xxhash64("bucket", "down", "across"))
-        dealt = tiles.repartition(shuffle_width(tiles.sparkSession), "tile").sortWithinPartitions("tile", "asks")
-        return dealt.mapInArrow(self.minhash.passing_pairs, "a bigint, b bigint")
-
-
-def _with_component(rows: DataFrame, stars: Written) -> DataFrame:
-    labelled = join_to_batch(rows, stars.rows.selectExpr("node AS doc_id", "least"), ["doc_id"], "left", stars.count)
-    return labelled.withColumn("component", F.coalesce("least", "doc_id")).drop("least")
-
-
-def _pairs_that(test: Callable, pairs: Written, facts: Written) -> DataFrame:
-    """The pairs that pass a test of the facts about their two ends."""
-    joined = pairs.rows
-    for end, other in ("ab", "ba"):
-        of_end = facts.rows.toDF(end, f"of_{end}")
-        joined = salted_join(joined, of_end, [end], "inner", spread_by=[other], skewed_like=pairs.rows)
-    return joined.where(F.arrow_udf(test, "boolean")("of_a", "of_b")).select("a", "b")
-
-
-def _divided(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several components. A ``stray`` isn't in its bucket's largest one."""
-    members = members.select("bucket", "band", "doc_id", "component")
-    shares = members.groupBy("bucket", "component").count().withColumn("smallness", -F.col("count"))
-    buckets = first_per_key(shares, ["bucket"], ["smallness", "component"], members=F.sum("count")).selectExpr(
-        "bucket", "component AS largest", "members", "members + smallness AS strays"
-    )
-    counted = lookup(members, buckets.where("strays > 0"), ["bucket"], "inner")
-    return counted.withColumn("stray", F.col("component") != F.col("largest")).drop("largest")
+            shared = self._in_mixed(held, "shingle", sets.measures["n"]).groupBy("doc_id", "size").count()
+            enough = shared.where(f"100 * count >= {self.minhash.percent}L * size")
+            return self.work.store(members.join(enough, "doc_id", "left_semi"), "linkable")
+
+    def _seats_with_pivots(self, followers: DataFrame) -> DataFrame:
+        """Seat each document once, among others with the same least pivot, and bring all their pivots there."""
+        led = followers.groupBy("doc_id", "weight").agg(F.collect_set("pivot").alias("pivots"))
+        led = led.withColumn("leader", F.array_min("pivots"))
+        sized = lookup(led, group_facts(led, "leader", load=F.sum("weight")), ["leader"], "inner")
+        present = F.posexplode(F.array_prepend("pivots", F.col("doc_id"))).alias("place", "doc_id")
+        seats = sized.select(F.xxhash64("leader", self._own_block("load")).alias("tile"), present)
+        return seats.selectExpr(
+            "tile", "place > 0 AS asks", "doc_id", "doc_id AS component", "int(NULL) AS band", "false AS stray"
+        ).distinct()
+
+    def _seats_with_all(self, members: Written) -> DataFrame:
+        """Let each bucket's strays, the members outside its largest component, meet all members block by block."""
+        shares = members.rows.groupBy("bucket", "component").agg(F.sum("weight").alias("load"))
+        buckets = group_facts(shares, "bucket", largest=F.max(F.struct("load", "component")), load=F.sum("load"))
+        buckets = buckets.withColumn("stray_load", F.expr("load - largest.load")).where("stray_load > 0")
+        sized = lookup(members.rows, buckets, ["bucket"], "inner", members.count)
+        sized = sized.withColumn("stray", F.expr("component != largest.component"))
+        askers = sized.where("stray").select("*", self._own_block("stray_load"), self._all_blocks("load"), F.lit(True))
+        asked = sized.select("*", self._all_blocks("stray_load"), self._own_block("load"), F.lit(False))
+        seats = askers.union(asked).toDF(*sized.columns, "down", "across", "asks")
+        tile = F.xxhash64("bucket", "down", "across").alias("tile")
+        return seats.select(tile, "asks", "doc_id", "component", "band", "stray")
+
+    def _own_block(self, load: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(load) / self.block_shingles))
+
+    def _all_blocks(self, load: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(load) / self.block_shingles) - 1))
+
+    def _links(self, seats: DataFrame, suspects: DataFrame) -> DataFrame:
+        tiles = seats.join(suspects, "doc_id").repartition(shuffle_width(seats.sparkSession), "tile")
+        return tiles.sortWithinPartitions("tile", "asks").mapInArrow(self.minhash.spanning_links, LINKS)
+
+    def _stars(self, links: DataFrame) -> Written:
+        return self.work.enter_context(star_components(links))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -26,6 +27,7 @@ from vaultwright.llm.batches import (
 )
 
 SUMMARY = "n_shingles bigint, digest binary, signature binary"
+LINKS = "a bigint, b bigint"
 
 # A signature keeps the low bits of each minimum, which are all that comparing minima needs.
 MINIMUM = np.dtype("<u2")
@@ -35,7 +37,7 @@ SIGNATURE_RISK = 1e-7
 
 HASHED_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 12
-TILE_BYTES_AT_ONCE = 4 << 20
+TILE_BYTES_AT_ONCE = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -80,60 +82,73 @@ class MinHash:
         digests = pa.array([xxh3_128_digest(hashes) for hashes in sets], pa.binary())
         return pa.StructArray.from_arrays([sizes, digests, packed], ["n_shingles", "digest", "signature"])
 
-    def signatures_pass(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        """Whether each two signatures agree in enough minima for their sets to be worth comparing."""
-        return pa.array((self._matrix(left) == self._matrix(right)).sum(axis=1) >= self.min_agreement)
-
-    def texts_alike(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        """Whether each two texts reach the threshold, judged on their shingles' words rather than on hashes."""
-        verdicts = []
-        for pair in zip(left.cast(pa.binary()), right.cast(pa.binary())):
-            one, other = (self._shingles(text.as_py()) for text in pair)
-            shared = len(one & other)
-            verdicts.append(shared > 0 and 100 * shared >= self.percent * (len(one) + len(other) - shared))
-        return pa.array(verdicts, pa.bool_())
+    def minima_of(self, signatures: pa.Array) -> np.ndarray:
+        """Signatures unpacked into one row each."""
+        return flat_bytes(signatures)[0].view(MINIMUM).reshape(-1, self.bands * self.rows)
 
-    def passing_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare the signatures of each tile's askers with those of its other rows, which are sorted first.
+    def spanning_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of rows sorted by ``tile`` and ``asks``, just enough links to connect the components whose texts are alike.
 
-        Returns the pairs from different components that pass, each only from the first band that it shares.
+        Each tile's askers meet its other rows. A pair must pass on its signatures and then on its full sets.
+        """
+        for rows in whole_groups(batches, "tile", "text", TILE_BYTES_AT_ONCE):
+            components, sets, parents = rows["component"].to_pylist(), self._exact_sets(rows["text"]), {}
+            for a, b in self._passing_pairs(rows):
+                one, other = _root(parents, components[a]), _root(parents, components[b])
+                if one != other and self._alike(sets[a], sets[b]):
+                    parents[max(one, other)] = min(one, other)
+            if parents:
+                yield pa.record_batch({"a": list(parents), "b": [_root(parents, node) for node in parents]})
+
+    def _passing_pairs(self, rows: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+        """The rows of different components that meet in a tile and whose signatures agree in enough minima.
+
+        Two rows that are both a ``stray`` meet only once. Where tiles have a ``band``, a pair is left to the
+        first one that it shares.
         """
-        needed = self.min_agreement
-        for rows in whole_groups(batches, "tile", "signature", TILE_BYTES_AT_ONCE):
-            ids, components, bands = (rows[name].to_numpy() for name in ("doc_id", "component", "band"))
-            asks, strays = rows["asks"].to_numpy(False), rows["stray"].to_numpy(False)
-            signatures, tiles = self._matrix(rows["signature"]), run_bounds(rows["tile"].to_numpy())
-            askers = np.flatnonzero(asks)
-            tile_of = np.searchsorted(tiles, askers, "right") - 1
-            firsts, partners = tiles[tile_of], np.diff(offsets_of(~asks)[tiles])[tile_of]
-            for some in sized_slices(partners, PAIRS_AT_ONCE):
-                a, b = askers[some].repeat(partners[some]), ranges(firsts[some], partners[some])
-                wanted = (components[a] != components[b]) & ~(strays[b] & (ids[b] > ids[a]))
-                a, b = a[wanted], b[wanted]
-                equal = signatures[a] == signatures[b]
-                passed = np.flatnonzero(equal.sum(axis=1) >= needed)
-                first_band = equal[passed].reshape(-1, self.bands, self.rows).all(axis=2).argmax(axis=1)
-                passed = passed[first_band == bands[a[passed]]]
-                if len(passed):
-                    yield pa.record_batch({"a": ids[a[passed]], "b": ids[b[passed]]})
-
-    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[at:] for at in range(min(self.words, len(words))))))
+        components, bands = rows["component"].to_numpy(), rows["band"].fill_null(-1).to_numpy()
+        asks, strays = rows["asks"].to_numpy(False), rows["stray"].to_numpy(False)
+        signatures, tiles = self.minima_of(rows["signature"]), run_bounds(rows["tile"].to_numpy())
+        askers, needed = np.flatnonzero(asks), self.min_agreement
+        tile_of = np.searchsorted(tiles, askers, "right") - 1
+        firsts, partners = tiles[tile_of], np.diff(offsets_of(~asks)[tiles])[tile_of]
+        for some in sized_slices(partners, PAIRS_AT_ONCE):
+            a, b = askers[some].repeat(partners[some]), ranges(firsts[some], partners[some])
+            wanted = np.where(strays[b], components[a] > components[b], components[a] != components[b])
+            a, b = a[wanted], b[wanted]
+            equal = signatures[a] == signatures[b]
+            passed = equal.sum(axis=1) >= needed
+            first_band = equal[passed].reshape(-1, self.bands, self.rows).all(axis=2).argmax(axis=1)
+            a, b = a[passed], b[passed]
+            due = first_band >= bands[a]
+            yield from zip(a[due].tolist(), b[due].tolist())
+
+    def _alike(self, one: np.ndarray, other: np.ndarray) -> bool:
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
 
     def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words.of(pc.ascii_lower(texts))
         spellings = words.vocabulary.cast(pa.binary()).to_numpy(False)
-        # Blanks behind each text let a short one's words form a single shingle.
-        starts = offsets_of(words.per_text + self.words)
-        padded = np.zeros(starts[-1] + self.words, np.uint64)
         word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        padded[ranges(starts[:-1], words.per_text)] = word_hashes[words.numbers]
-        hashes = np.zeros(starts[-1], np.uint64)
+        return self._sets(word_hashes[words.numbers], words.per_text, lambda begun, word: mixed(begun + word))
+
+    def _exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Sets in which only equal shingles share a number. The numbers hold among these texts alone."""
+        words = Words.of(pc.ascii_lower(texts))
+        base = len(words.vocabulary) + 1
+        return self._sets(words.numbers + 1, words.per_text, lambda begun, word: pd.factorize(begun * base + word)[0])
+
+    def _sets(self, words: np.ndarray, per_text: np.ndarray, extended: Callable) -> list[np.ndarray]:
+        """Each text's distinct shingles in order, as numbers that are ``extended`` by one word after another."""
+        # Blanks behind each text let a short one's words form a single shingle.
+        starts = offsets_of(per_text + self.words)
+        padded, shingles = np.zeros(starts[-1] + self.words, words.dtype), np.zeros(starts[-1], words.dtype)
+        padded[ranges(starts[:-1], per_text)] = words
         for at in range(self.words):
-            hashes = mixed(hashes + padded[at : at + len(hashes)])
-        counts = np.maximum(words.per_text - self.words + 1, words.per_text > 0)
-        in_order = (np.sort(hashes[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist()))
+            shingles = extended(shingles, padded[at : at + len(shingles)])
+        counts = np.maximum(per_text - self.words + 1, per_text > 0)
+        in_order = (np.sort(shingles[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist()))
         return [values[run_bounds(values)[:-1]] for values in in_order]
 
     def _minima(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -148,5 +163,10 @@ class MinHash:
             np.minimum.reduceat(permuted, starts, out=least)
         return minima.T.astype(MINIMUM)
 
-    def _matrix(self, signatures: pa.Array) -> np.ndarray:
-        return flat_bytes(signatures)[0].view(MINIMUM).reshape(-1, self.bands * self.rows)
+
+def _root(parents: dict[int, int], node: int) -> int:
+    """Follow a node's parents to the end, halving the way for the next time."""
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node
