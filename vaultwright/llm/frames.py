@@ -9,7 +9,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultwright.operators.pruning import join_to_batch
+from vaultwright.operators.skew import lookup
 from vaultwright.runtime import shuffle_width
 from vaultwright.sources.tables import Scratch, Written, materialize
 
@@ -65,11 +65,11 @@ def with_facts(rows: DataFrame, key: Column, facts: Written) -> DataFrame:
     """Add the other columns of ``facts``, which has one row per ``key``; null where it has none.
 
     They replace columns of the same names. No other column of the rows can clash with the join's own.
+    Facts can be of any width, so they are broadcast only below the session's limit in bytes.
     """
     added = [name for name in facts.table.columns if name != "key"]
     kept = rows.drop(*added).columns
-    wrapped = rows.select(F.struct("*").alias("row"), key.alias("key"))
-    joined = join_to_batch(wrapped, facts.rows, ["key"], "left", facts.count)
+    joined = lookup(rows.select(F.struct("*").alias("row"), key.alias("key")), facts.rows, ["key"])
     return joined.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
