@@ -6,23 +6,22 @@ equal windows meet in one, and each home gets its own:
 1. Neighbouring windows form a piece, keyed by a hash of the bytes they have in common. A piece whose key
    occurs once can't hold a repeat, which rules out most of a corpus.
 2. Every other piece goes to the home of the place where its key first occurs. A copied passage thus
-   follows its original, as one region. Equal regions of a home are merged before they are shuffled.
-3. Keys that too many pieces share, as in boilerplate, would overfill a home. Their distinct pieces are
-   dealt again window by window, so that only true repeats meet.
+   follows its original, as one region, and the home's suffix array shows which of its windows repeat.
+3. Keys that too many pieces share, as in boilerplate, would overfill a home. Their pieces that are equal
+   byte for byte are merged before the shuffle, and the rest are dealt into homes window by window.
 
 Hashes only say where bytes are sent. A byte is removed only after its window was compared in full.
 """
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultwright.llm import windows
-from vaultwright.llm.frames import staged, text_bytes, with_facts
+from vaultwright.llm.frames import Workspace, staged, text_bytes, with_facts
 from vaultwright.operators.ordering import first_per_key, union_all
 from vaultwright.runtime import shuffle_width
 from vaultwright.sources.tables import Scratch
@@ -53,7 +52,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     Null, empty and short texts lose nothing, and neither do rows with a null id, which take no part.
     Repeated rows each get the result that one of them would. Different texts under one id are different
-    documents, in the order of their hashes.
+    documents, in the order of their hashes. Long texts are searched whole, and no rows give no rows.
     """
     if min_bytes < windows.WORD:
         raise ValueError(f"min_bytes must be at least {windows.WORD}, got {min_bytes}")
@@ -86,41 +85,38 @@ def _stretches(texts: DataFrame, width: int) -> DataFrame:
 
 def _removed_runs(texts: DataFrame, width: int) -> Scratch:
     """One row per text that loses something, with its ``key`` and its ``removed`` runs."""
-    housed, copies = [], []
-    with ExitStack() as scratch:
-        for stride in dict.fromkeys([windows.widest_stride(width), 1]):
-            regions = scratch.enter_context(_regions(texts, width, stride))
-            distinct = first_per_key(regions.rows, ["home", "data"], ["doc_id", "origin"])
-            firsts = scratch.enter_context(staged(distinct, "distinct_regions")).rows
-            housed.append(firsts.where("home IS NOT NULL"))
-            copies.append(_later_copies(regions.rows, firsts))
-            texts = firsts.where("home IS NULL").drop("home")
-
-        homes = union_all(housed).repartition(shuffle_width(texts.sparkSession), "home").sortWithinPartitions("home")
+    with Workspace() as work:
+        regions = work.enter_context(_regions(texts, width, windows.widest_stride(width), F.col("total") <= CROWD)).rows
+        crowded, copied_pieces = _merge_equal(work, regions.where("home IS NULL"))
+        dealt_again = work.enter_context(_regions(crowded.drop("home"), width, 1, F.lit(True))).rows
+        rehoused, copied_regions = _merge_equal(work, dealt_again)
+
+        housed = regions.where("home IS NOT NULL").drop("size").unionByName(rehoused)
+        homes = housed.repartition(shuffle_width(texts.sparkSession), "home").sortWithinPartitions("home")
         found = homes.mapInArrow(partial(windows.repeated_spans, width=width), windows.SPANS)
-        return staged(_maximal_runs(union_all([found, *copies])), "removed_runs")
+        return staged(_maximal_runs(union_all([found, copied_pieces, copied_regions])), "removed_runs")
 
 
-def _regions(texts: DataFrame, width: int, stride: int) -> Scratch:
-    """The parts of the texts that may hold repeats, each with its ``home``, which is null if its key is crowded."""
+def _regions(texts: DataFrame, width: int, stride: int, is_housed: Column) -> Scratch:
+    """The parts of the texts that may hold repeats, with a ``home`` if the ``total`` of their key allows one."""
     pieces = texts.mapInArrow(partial(windows.keyed_pieces, width=width, stride=stride, crowd=CROWD), windows.PIECES)
     whole = Window.unboundedPreceding, Window.unboundedFollowing
     same_key = Window.partitionBy("key").orderBy("doc_id", "origin", "offset").rowsBetween(*whole)
     place = F.xxhash64("doc_id", F.shiftright(F.col("origin") + F.col("offset"), HOME_BITS))
     shared = pieces.withColumns({"total": F.sum("weight").over(same_key), "home": F.first(place).over(same_key)})
-    home = F.col("home") if stride == 1 else F.when(F.col("total") <= CROWD, F.col("home"))
-    piece = F.struct(home.alias("home"), "offset", "windows").alias("piece")
+    piece = F.struct(F.when(is_housed, F.col("home")).alias("home"), "offset", "windows").alias("piece")
     by_text = shared.where("total > 1").select("doc_id", "origin", piece).repartition("doc_id", "origin")
     with staged(by_text.groupBy("doc_id", "origin").agg(F.collect_set("piece").alias("pieces")), "pieces") as listed:
         marked = texts.join(listed.rows, ["doc_id", "origin"])
         return staged(marked.mapInArrow(partial(windows.cut_regions, width=width), windows.REGIONS), "regions")
 
 
-def _later_copies(regions: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The spans of the regions that were merged into an earlier, equal one."""
+def _merge_equal(work: Workspace, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest of each home's equal regions, and the spans of the later ones."""
+    firsts = work.store(first_per_key(regions, ["home", "data"], ["doc_id", "origin"]), "distinct_regions").rows
     place = F.struct("home", "doc_id", "origin").alias("place")
     later = regions.select(place, "size").join(firsts.select(place), "place", "left_anti")
-    return later.selectExpr("place.doc_id", "place.origin AS start", "place.origin + size AS stop")
+    return firsts, later.selectExpr("place.doc_id", "place.origin AS start", "place.origin + size AS stop")
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
