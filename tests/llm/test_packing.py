@@ -3,12 +3,14 @@
 import struct
 import zlib
 from collections import Counter
+from functools import reduce
 
 import pytest
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import bag
+from tests.support import bag, counting
 from vaultwright.llm import queries
 from vaultwright.llm.packing import pack
 from vaultwright.sources.folder import read_table
@@ -24,6 +26,12 @@ def pieces_of(rows, vocabulary, longest):
             start += length
 
 
+def spark_hash(*numbers):
+    """What Spark's ``xxhash64`` gives for some 64-bit numbers."""
+    unsigned = reduce(lambda seed, number: xxh64_intdigest(struct.pack("<q", number), seed), numbers, 42)
+    return unsigned - (unsigned >> 63 << 64)
+
+
 def test_every_id_lies_in_one_sequence_of_a_binary_length(spark, byte_vocabulary):
     around_the_limit = [" a" * count for count in (62, 63, 64, 127, 128)]
     rows = [*enumerate([*ODD_TEXTS, *around_the_limit, prose(20_000, 1)]), (None, "no id"), (99, "a b"), (99, "a b")]
@@ -34,14 +42,28 @@ def test_every_id_lies_in_one_sequence_of_a_binary_length(spark, byte_vocabulary
     assert [row.length for row in packed] == sorted((row.length for row in packed), reverse=True)
 
 
+def test_order_follows_the_seed_and_not_the_partitions_and_texts_are_read_once(spark, byte_vocabulary):
+    wide, reads = spark.newSession(), spark.sparkContext.accumulator(0)
+    wide.conf.set("spark.sql.shuffle.partitions", "50")
+    rows = [(key, prose(100, key)) for key in range(30)]
+
+    def order(docs, seed):
+        return bag(pack(docs, byte_vocabulary, 64, seed=seed).select("doc_id", "start", "sequence_id"))
+
+    expected = order(counting(documents(spark, rows).select("doc_id", "text"), reads), 1)
+    assert reads.value == len(rows)
+    assert order(documents(wide, rows[::-1]), 1) == expected != order(documents(spark, rows), 2)
+
+
 def test_limit_must_be_a_power_of_two(spark, byte_vocabulary):
     with pytest.raises(ValueError, match="power of two"):
         pack(documents(spark, []), byte_vocabulary, max_tokens=1000)
 
 
-def test_query_numbers_the_sample_by_length_document_and_start(spark, sample_dir, byte_vocabulary):
+def test_query_numbers_the_sample_by_length_and_hash(spark, sample_dir, byte_vocabulary):
     rows = read_table(spark, sample_dir, queries.DOCUMENTS).select("doc_id", "text").collect()
-    in_order = sorted(pieces_of(rows, byte_vocabulary, 1024), key=lambda piece: (-piece[2], *piece[:2]))
+    pieces = pieces_of(rows, byte_vocabulary, 1024)
+    in_order = sorted(pieces, key=lambda piece: (-piece[2], spark_hash(0, piece[0], piece[4], piece[1])))
     assert bag(queries.packed_sequences(spark, sample_dir)) == Counter(
         (key, start, length, zlib.crc32(struct.pack(f"<{length}I", *ids)), total, number, 0)
         for number, (key, start, length, ids, total) in enumerate(in_order)

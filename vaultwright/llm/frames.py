@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,16 +73,27 @@ def with_facts(rows: DataFrame, key: Column, facts: Written) -> DataFrame:
     return joined.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 0 in the given order. The rows are read twice, so they should be cheap to read.
+def numbered(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    ranges: Column | None = None,
+    store: Callable[[DataFrame, str], Written] = staged,
+) -> DataFrame:
+    """Number all rows from 0 in the given order. The result reads a table that ``store`` writes.
 
     Each range of the order is sorted and counted by its own task. Only the ranges' counts meet in one place.
+    ``ranges`` names a row's range, in ascending order, and must have few values per shuffle partition.
+    Without it the rows are read a second time, to draw ranges from a sample.
     """
     serial, part, before = (f"{role}_{uuid.uuid4().hex}" for role in ("serial", "part", "before"))
-    in_order = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order).sortWithinPartitions(*order)
-    stored = staged(in_order.withColumn(serial, F.monotonically_increasing_id()), "numbered").rows
-    stored = stored.withColumn(part, F.shiftright(serial, ROW_BITS))
+    if ranges is None:
+        rows = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order).sortWithinPartitions(*order)
+        ranges, place = F.spark_partition_id(), F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1)
+    else:
+        place = F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1
+    stored = store(rows.withColumn(part, ranges).withColumn(serial, place), "numbered").rows
     counts = stored.groupBy(part).count()
     starts = counts.select(part, (F.sum("count").over(Window.orderBy(part)) - F.col("count")).alias(before))
-    number = F.col(before) + F.col(serial).bitwiseAND((1 << ROW_BITS) - 1)
-    return stored.join(F.broadcast(starts), part).withColumn(name, number).drop(serial, part, before)
+    placed = stored.join(F.broadcast(starts), part)
+    return placed.withColumn(name, F.col(before) + F.col(serial)).drop(serial, part, before)

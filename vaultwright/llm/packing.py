@@ -11,22 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.llm import bpe
-from vaultwright.llm.frames import numbered, staged
+from vaultwright.llm.frames import numbered
+from vaultwright.runtime import shuffle_width
 
 MAX_TOKENS = 1024
 END_ID = 0
 
 
-def pack(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID, seed: int = 0
+) -> DataFrame:
     """The sequences of ``(doc_id, text)`` rows: :func:`decompose`, then :func:`bucket_by_length`."""
-    return bucket_by_length(decompose(docs, tokenizer_path, max_tokens, end_id))
+    return bucket_by_length(decompose(docs, tokenizer_path, max_tokens, end_id), seed)
 
 
 def decompose(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Cut each document's ids, followed by ``end_id``, into pieces whose lengths are powers of two, longest first.
 
     Returns ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens``; other columns are left behind.
-    Every row is cut, also one with a null or repeated id. A null or empty text is just the end id.
+    Every row is cut whole, also one with a null or repeated id. A null or empty text is just the end id,
+    and no rows give no pieces.
     """
     if max_tokens < 1 or max_tokens.bit_count() != 1:
         raise ValueError(f"max_tokens must be a power of two, got {max_tokens}")
@@ -43,12 +47,15 @@ def decompose(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS
     return pieces.select("doc_id", "start", length.alias("length"), ended.alias("ids"), "doc_tokens")
 
 
-def bucket_by_length(pieces: DataFrame) -> DataFrame:
+def bucket_by_length(pieces: DataFrame, seed: int = 0) -> DataFrame:
     """Make each piece a sequence, adding ``sequence_id`` and the piece's ``offset`` in it, which is 0.
 
-    Sequences are numbered from 0 without gaps, by falling length and then by document and start. A bucket
-    is therefore one range of ids and lies in consecutive files, however many tasks it takes to hold it.
+    Sequences are numbered from 0 without gaps, by falling length, so a bucket is one range of ids. Within it
+    they follow a hash of the seed, the document and the start: consecutive ids make a well-mixed batch, and
+    the same one however the input is partitioned. The pieces are computed and shuffled once.
     """
-    with staged(pieces, "pieces") as stored:
-        sequences = numbered(stored.rows, [F.desc("length"), "doc_id", "start"], "sequence_id")
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), "doc_id", "doc_tokens", "start")
+    slice_bits = shuffle_width(pieces.sparkSession).bit_length() + 1
+    slices = F.shiftright(draw, 64 - slice_bits) - F.shiftleft("length", slice_bits)
+    sequences = numbered(pieces, [draw, *pieces.columns], "sequence_id", slices)
     return sequences.withColumn("offset", F.lit(0).cast("bigint"))
