@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import numbered, staged
+from vaultwright.llm.frames import Workspace, numbered, staged
 from vaultwright.sources.tables import Scratch
 
 BLOCKS = "run string, part bigint, position bigint, first string, last string, lines array<string>"
@@ -43,8 +43,8 @@ def merge_runs(blocks: DataFrame, fan_in: int = FAN_IN, fences_per_range: int =
     runs = stored.measures["runs"]
     while runs > 1:
         runs = math.ceil(runs / fan_in)
-        with stored as unmerged:
-            stored = staged(_merge_pass(unmerged.rows, runs, fences_per_range), "runs")
+        with stored as unmerged, Workspace() as work:
+            stored = staged(_merge_pass(work, unmerged.rows, runs, fences_per_range), "runs")
     return stored
 
 
@@ -73,11 +73,11 @@ def loser_tree_merge(runs: Sequence[Iterable[str]]) -> Iterator[str]:
                 losers[node], winner = winner, losers[node]
 
 
-def _merge_pass(blocks: DataFrame, groups: int, fences_per_range: int) -> DataFrame:
+def _merge_pass(work: Workspace, blocks: DataFrame, groups: int, fences_per_range: int) -> DataFrame:
     block = ["run", "part", "position"]
     grouped = blocks.withColumn("group", F.pmod(F.xxhash64("run"), groups))
     fences = grouped.select("group", F.explode(F.array("first", "last")).alias("fence"), *block)
-    ranked = numbered(fences.select("group", "fence").distinct(), ["group", "fence"], "rank")
+    ranked = numbered(fences.select("group", "fence").distinct(), ["group", "fence"], "rank", store=work.store)
     ranged = ranked.selectExpr("group", "fence", f"rank div {fences_per_range} AS range")
 
     lows = ranged.groupBy("group", "range").agg(F.min("fence").alias("low"))

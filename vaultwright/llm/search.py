@@ -8,14 +8,14 @@ block of queries and one of vectors (see ``norm_buckets``) and returns at most k
 from __future__ import annotations
 
 import math
-from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import numbered, staged
+from vaultwright.llm.frames import Workspace, numbered, staged
 from vaultwright.llm.norm_buckets import SLACK, best_in_block
+from vaultwright.runtime import shuffle_width
 
 TOP_K = 20
 SCALE = 64
@@ -34,29 +34,30 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int = TOP_K, blo
     Both sides have an integer ``id`` and a ``vector`` of integers; other columns are ignored. An item with
     the query's own id isn't a candidate, and ties go to the smaller id. Rows with a null id, vector or
     component take no part. Of rows that share an id, only the greatest vector does. A shorter vector is
-    read as padded with zeros, and scores beyond 64 bits count as the nearest that fits.
+    read as padded with zeros, and scores beyond 64 bits count as the nearest that fits. A query with fewer
+    than ``k`` candidates gets them all, so an empty side gives no rows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    with ExitStack() as scratch:
-        asking = scratch.enter_context(staged(_usable(queries), "queries"))
-        stored = scratch.enter_context(staged(_usable(items), "vectors"))
-        blocks = _in_blocks(stored.rows, [F.desc("norm"), "id"], "item_block", block_rows)
+    with Workspace() as work:
+        asking = work.store(_usable(queries), "queries")
+        stored = work.store(_usable(items), "vectors")
+        blocks = _in_blocks(work, stored.rows, [F.desc("norm"), "id"], "item_block", block_rows)
 
         query_blocks = max(1, math.ceil(asking.count / block_rows))
         unbounded = asking.rows.withColumns(
             {"threshold": F.lit(None).cast("bigint"), "query_block": F.pmod(F.xxhash64("id"), query_blocks)}
         )
         first_tiles = items.sparkSession.range(query_blocks).selectExpr("id AS query_block", "0L AS item_block")
-        found = scratch.enter_context(staged(_search(unbounded, blocks, first_tiles, k), "first_hits")).rows
+        found = work.store(_search(unbounded, blocks, first_tiles, k), "first_hits").rows
 
         if stored.count > block_rows:
             to_beat = found.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("id", "threshold")
             shortest = F.coalesce(F.try_divide("threshold", "norm"), F.lit(-math.inf))
             bounded = asking.rows.join(to_beat, "id", "left").withColumn("shortest", shortest)
-            bounded = _in_blocks(bounded, ["shortest", "id"], "query_block", block_rows)
+            bounded = _in_blocks(work, bounded, ["shortest", "id"], "query_block", block_rows)
             tiles = _tiles_in_reach(bounded, blocks, (stored.count - 1) // block_rows)
-            found = found.union(_search(bounded, blocks, scratch.enter_context(staged(tiles, "tiles")).rows, k))
+            found = found.union(_search(bounded, blocks, work.store(tiles, "tiles").rows, k))
 
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
         ranked = found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
@@ -70,8 +71,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     return unique.selectExpr("*", "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)) AS norm")
 
 
-def _in_blocks(rows: DataFrame, order: list[Column | str], name: str, block_rows: int) -> DataFrame:
-    return numbered(rows, order, name).withColumn(name, F.expr(f"{name} div {block_rows}"))
+def _in_blocks(work: Workspace, rows: DataFrame, order: list[Column | str], name: str, block_rows: int) -> DataFrame:
+    return numbered(rows, order, name, store=work.store).withColumn(name, F.expr(f"{name} div {block_rows}"))
 
 
 def _tiles_in_reach(queries: DataFrame, items: DataFrame, last_block: int) -> DataFrame:
@@ -86,7 +87,9 @@ def _search(queries: DataFrame, items: DataFrame, tiles: DataFrame, k: int) -> D
     def search_tile(query_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
         return best_in_block(query_rows, item_rows, k)
 
-    tile = ["query_block", "item_block"]
-    asking = queries.join(tiles.toDF(*tile), "query_block").select(*tile, "id", "vector", "threshold").groupBy(*tile)
-    offered = items.join(tiles.toDF(*tile), "item_block").select(*tile, "id", "vector").groupBy(*tile)
+    # A tile's work far outweighs its bytes, so a stated width keeps Spark from merging tiles into few tasks.
+    tile, width = ["query_block", "item_block"], shuffle_width(items.sparkSession)
+    asking = queries.join(tiles.toDF(*tile), "query_block").select(*tile, "id", "vector", "threshold")
+    offered = items.join(tiles.toDF(*tile), "item_block").select(*tile, "id", "vector")
+    asking, offered = (rows.repartition(width, *tile).groupBy(*tile) for rows in (asking, offered))
     return asking.cogroup(offered).applyInArrow(search_tile, "query_id bigint, id bigint, score bigint")

@@ -11,14 +11,13 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import numbered, staged, text_bytes, with_facts
+from vaultwright.llm.frames import Workspace, numbered, text_bytes, with_facts
 from vaultwright.operators.ordering import union_all
 
 SHARDS = 16
@@ -57,16 +56,16 @@ def assign_shards(
 
     A group stays in one shard even if it outweighs a fair share; the other shards then level out among
     themselves. Null is a group like any other, a null size is 0, and repeated rows each get a slot. The
-    result follows from the rows alone, not from how they are partitioned.
+    result follows from the rows alone, not from how they are partitioned. No rows give no rows.
     """
     if shards < 1 or groups_per_shard * HEAVY_SHARE < 4:
         raise ValueError(f"needs at least 1 shard and {math.ceil(4 / HEAVY_SHARE)} groups per shard and block")
     key = F.struct(group.alias("group"))
     weights = rows.select(key.alias("key"), F.coalesce(size, F.lit(0)).alias("size"))
-    with ExitStack() as scratch:
+    with Workspace() as work:
         groups = weights.groupBy("key").agg(F.sum("size").alias("weight"))
-        placed = _balance(scratch, groups, shards, groups_per_shard * shards)
-        shard_of = scratch.enter_context(staged(placed.select("key", "shard"), "shard_of_group"))
+        placed = _balance(work, groups, shards, groups_per_shard * shards)
+        shard_of = work.store(placed.select("key", "shard"), "shard_of_group")
         ranked = numbered(with_facts(rows, key, shard_of), ["shard", *order], "slot")
     firsts = dict(ranked.groupBy("shard").agg(F.min("slot")).collect())
     first_slot = F.array(*(F.lit(firsts.get(shard, 0)).cast("bigint") for shard in range(shards)))[F.col("shard")]
@@ -97,21 +96,21 @@ def _united(one: tuple[int, list[int]], other: tuple[int, list[int]]) -> tuple[i
     return one[0] + other[0], longer
 
 
-def _balance(scratch: ExitStack, weighted: DataFrame, shards: int, block_groups: int) -> DataFrame:
+def _balance(work: Workspace, weighted: DataFrame, shards: int, block_groups: int) -> DataFrame:
     """Give each ``(key, weight)`` row a ``shard``."""
-    groups = scratch.enter_context(staged(weighted, "groups", weight=F.sum("weight")))
+    groups = work.store(weighted, "groups", weight=F.sum("weight"))
     blocks = math.ceil(groups.count / block_groups)
     if blocks <= 1:
         return _difference_blocks(groups.rows.withColumn("block", F.lit(0)), [0] * shards)
 
     def settled(placed: DataFrame) -> tuple[DataFrame, list[int]]:
-        stored = scratch.enter_context(staged(placed, "placed_groups")).rows
+        stored = work.store(placed, "placed_groups").rows
         totals = dict(stored.groupBy("shard").agg(F.sum("weight")).collect())
         return stored, [totals.get(shard, 0) for shard in range(shards)]
 
     total = groups.measures["weight"]
     is_heavy = F.col("weight") > HEAVY_SHARE * total / blocks / shards
-    heavy, loads = settled(_balance(scratch, groups.rows.where(is_heavy), shards, block_groups))
+    heavy, loads = settled(_balance(work, groups.rows.where(is_heavy), shards, block_groups))
     light = groups.rows.where(~is_heavy).withColumn("block", F.pmod(F.xxhash64("key"), blocks))
     bulk, added = settled(_difference_blocks(light.where("block > 0"), loads, total - sum(loads)))
     last = _difference_blocks(light.where("block = 0"), [load + more for load, more in zip(loads, added)])
