@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultwright.functions.times import epoch_micros
-from vaultwright.llm.frames import staged, with_facts
+from vaultwright.llm.frames import group_facts, staged, with_facts
 from vaultwright.llm.urls import host_labels, path_segments
 from vaultwright.operators.ordering import last_per_key
-from vaultwright.operators.pruning import join_to_batch
+from vaultwright.operators.skew import lookup
 from vaultwright.sources.tables import Written
 
 DAY = 86_400
@@ -87,14 +87,15 @@ def _decide(asked: DataFrame, intervals: Written) -> DataFrame:
         f"int(ceil(length(bin(until - since)) / {GRID_BITS}) * {GRID_BITS}) AS grid",
         "struct(segments, labels, blocks, list_name, pattern, since, until) AS entry",
     )
-    grids = gridded.groupBy("rule").agg(F.collect_set("grid").alias("grids"))
+    grids = group_facts(gridded, "rule", grids=F.collect_set("grid"))
     filed = gridded.selectExpr("*", "explode(sequence(entry.since >> grid, (entry.until - 1) >> grid)) AS cell")
-    cells = filed.groupBy("rule", "grid", "cell").agg(F.collect_list("entry").alias("entries"))
+    # A list's intervals for one pattern don't overlap, so a cell holds hardly more than 2**GRID_BITS of them.
+    cells = group_facts(filed, "rule", "grid", "cell", entries=F.collect_list("entry"))
 
     candidates = _covering_patterns(asked, intervals.measures["labels"] or 1, intervals.measures["segments"] or 0)
-    listed = join_to_batch(candidates, grids, ["rule"], "left", intervals.count)
+    listed = lookup(candidates, grids, ["rule"], "inner")
     probes = listed.selectExpr("key", "rule", "explode(grids) AS grid").selectExpr("*", "key.second >> grid AS cell")
-    near = join_to_batch(probes, cells, ["rule", "grid", "cell"], "left", 2 * intervals.count)
+    near = lookup(probes, cells, ["rule", "grid", "cell"], "inner")
     in_force = near.selectExpr("key", "inline(entries)").where("since <= key.second AND key.second < until")
     deciding = last_per_key(in_force, ["key"], ["segments", "labels", "blocks", "list_name", "pattern", "since"])
     valid_from = _timestamp(F.col("since")).alias("valid_from")
