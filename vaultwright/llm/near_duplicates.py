@@ -171,7 +171,9 @@ class _Search:
 
     def _links(self, seats: DataFrame, suspects: DataFrame) -> DataFrame:
         tiles = seats.join(suspects, "doc_id").repartition(shuffle_width(seats.sparkSession), "tile")
-        return tiles.sortWithinPartitions("tile", "asks").mapInArrow(self.minhash.spanning_links, LINKS)
+        # Which links span a component depends on the order, and a task that is run again must send the same ones.
+        in_order = tiles.sortWithinPartitions("tile", "asks", "doc_id", "text")
+        return in_order.mapInArrow(self.minhash.spanning_links, LINKS)
 
     def _stars(self, links: DataFrame) -> Written:
         return self.work.enter_context(star_components(links))
