@@ -20,6 +20,16 @@ def test_workspace_removes_its_tables_and_leaves_the_settings_as_they_were(spark
     assert {name: session.conf.get(name) for name in STAGING_SETTINGS} == before != STAGING_SETTINGS
 
 
+def test_small_table_of_a_wide_session_lies_in_few_files(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    with staged(session.range(1000).repartition(100, "id"), "numbers") as stored:
+        assert len(stored.rows.inputFiles()) <= spark.sparkContext.defaultParallelism
+        assert sorted(row.id for row in stored.rows.collect()) == list(range(1000))
+    counted = numbered(session.range(1000), [F.desc("id")], "number")
+    assert sorted(map(tuple, counted.collect())) == [(key, 999 - key) for key in range(1000)]
+
+
 def test_few_but_wide_facts_are_not_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")

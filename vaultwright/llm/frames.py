@@ -19,6 +19,10 @@ STAGING_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+# A table is gathered into one file for about this much input, if that saves all but one in so many files.
+INPUT_BYTES_PER_FILE = 8 << 20
+MIN_FILES_GATHERED = 8
+
 # Spark's increasing ids keep the row's number within its partition in this many low bits.
 ROW_BITS = 33
 
@@ -41,7 +45,20 @@ def staged(rows: DataFrame, name: str, **measures: Column) -> Scratch:
             if (before := settings.get(setting)) != value:
                 afterwards.callback(settings.set, setting, before)
                 settings.set(setting, value)
-        return materialize(rows, name, **measures)
+        return materialize(_in_few_files(rows), name, **measures)
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep a small table from becoming one tiny file for each partition of a session sized for the whole corpus.
+
+    Partitions are computed as before and travel whole, so it does no harm if one is computed again.
+    """
+    spark, inputs = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
+    files = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_FILE)
+    if files * MIN_FILES_GATHERED > shuffle_width(spark):
+        return rows
+    return rows.repartitionById(files, F.spark_partition_id())
 
 
 class Workspace(ExitStack):
