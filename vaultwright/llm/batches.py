@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 2 << 20
+STORED_ID = np.dtype("<u4")
 
 # 2**64 divided by the golden ratio, the usual multiplier for scrambling 64-bit values.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -77,6 +78,12 @@ def cut_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def ids_to_bytes(ids: pa.ListArray) -> pa.Array:
+    """Each list as little-endian unsigned 32-bit integers, the form in which trainers map tokens into memory."""
+    values = ids.flatten().to_numpy().astype(STORED_ID)
+    return cut_bytes(values.view(np.uint8), offsets_of(lengths(ids)) * STORED_ID.itemsize)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive items starts, followed by where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

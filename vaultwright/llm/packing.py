@@ -7,11 +7,16 @@ own, so none needs padding or crosses documents, and batches are drawn from buck
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.llm import bpe
-from vaultwright.llm.frames import numbered
+from vaultwright.llm.batches import cut_lists, ids_to_bytes, lengths, offsets_of, owners, sized_slices
+from vaultwright.llm.frames import numbered, whole_text
 from vaultwright.runtime import shuffle_width
 
 MAX_TOKENS = 1024
@@ -25,26 +30,48 @@ def pack(
     return bucket_by_length(decompose(docs, tokenizer_path, max_tokens, end_id), seed)
 
 
-def decompose(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
+def decompose(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID, as_bytes: bool = False
+) -> DataFrame:
     """Cut each document's ids, followed by ``end_id``, into pieces whose lengths are powers of two, longest first.
 
     Returns ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens``; other columns are left behind.
-    Every row is cut whole, also one with a null or repeated id. A null or empty text is just the end id,
-    and no rows give no pieces.
+    The ids are a list or, with ``as_bytes``, little-endian unsigned 32-bit integers. Every row is cut whole,
+    also one with a null or repeated id. A null or empty text is just the end id, and no rows give no pieces.
     """
     if max_tokens < 1 or max_tokens.bit_count() != 1:
         raise ValueError(f"max_tokens must be a power of two, got {max_tokens}")
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer_path)
-    counted = encoded.select("doc_id", "ids", (F.size("ids") + 1).cast("bigint").alias("doc_tokens"))
-    total = F.col("doc_tokens")
-    # Clearing a length's lowest bits one by one gives the places at which its remainder's pieces start.
-    cleared = F.array(*(total.bitwiseAND(-1 << bits) for bits in range(max_tokens.bit_length())))
-    starts = F.array_union(F.sequence(F.lit(0), total - 1, F.lit(max_tokens)), F.array_remove(cleared, total))
-    pieces = counted.select("*", F.explode(starts).alias("start"))
-    length = F.expr(f"least({max_tokens}, shiftleft(1L, length(bin(doc_tokens - start)) - 1))")
-    ids = F.slice("ids", (F.col("start") + 1).cast("int"), length.cast("int"))
-    ended = F.when(F.col("start") + length == total, F.concat(ids, F.array(F.lit(end_id)))).otherwise(ids)
-    return pieces.select("doc_id", "start", length.alias("length"), ended.alias("ids"), "doc_tokens")
+    encoder = bpe.Encoder(bpe.Vocabulary(tokenizer_path))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in sized_slices(lengths(batch["text"]), bpe.ENCODED_AT_ONCE):
+                encoded = encoder.encode(batch["text"][rows])
+                totals = lengths(encoded) + 1
+                doc_of, sizes = _binary_lengths(totals, max_tokens)
+                bounds = offsets_of(sizes)
+                pieces = cut_lists(np.insert(encoded.flatten().to_numpy(), lengths(encoded).cumsum(), end_id), bounds)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][rows].take(doc_of),
+                        "start": bounds[:-1] - offsets_of(totals)[doc_of],
+                        "length": sizes,
+                        "ids": ids_to_bytes(pieces) if as_bytes else pieces,
+                        "doc_tokens": totals[doc_of],
+                    }
+                )
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text")).toDF("doc_id", "text")
+    ids = "binary" if as_bytes else "array<int>"
+    return texts.mapInArrow(cut, f"doc_id bigint, start bigint, length bigint, ids {ids}, doc_tokens bigint")
+
+
+def _binary_lengths(totals: np.ndarray, max_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every piece of documents with these numbers of tokens, its document's place and its length."""
+    powers = max_tokens >> np.arange(max_tokens.bit_length())
+    counts = totals[:, None] // powers
+    counts[:, 1:] &= 1
+    return owners(counts.sum(axis=1)), np.tile(powers, len(totals)).repeat(counts.ravel())
 
 
 def bucket_by_length(pieces: DataFrame, seed: int = 0) -> DataFrame:

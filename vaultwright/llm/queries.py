@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -71,8 +70,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with the CRC-32 of its ids."""
-    pieces = packing.decompose(read_table(spark, data_dir, DOCUMENTS), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    checksum = batched(_ids_crc32, "bigint")("ids").alias("ids_crc32")
+    path = tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
+    pieces = packing.decompose(read_table(spark, data_dir, DOCUMENTS), path, as_bytes=True)
+    checksum = F.crc32("ids").alias("ids_crc32")
     return packing.bucket_by_length(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
@@ -143,10 +143,6 @@ def _ids_sha256(ids: pa.ListArray) -> pa.Array:
     return pa.array([hashlib.sha256(data).hexdigest() for data in _little_endian(ids)], pa.string())
 
 
-def _ids_crc32(ids: pa.ListArray) -> pa.Array:
-    return pa.array([zlib.crc32(data) for data in _little_endian(ids)], pa.int64())
-
-
 def _little_endian(ids: pa.ListArray) -> Iterator[np.ndarray]:
     values = ids.flatten().to_numpy().astype("<u4")
     return (values[start:stop] for start, stop in pairwise(offsets_of(lengths(ids)).tolist()))
