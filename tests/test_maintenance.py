@@ -103,12 +103,17 @@ def test_purged_transaction_is_in_no_table_and_stays_gone(spark, vault):
     tables = vault.snapshot().tables.values()
     before = contents(vault, tables)
 
-    def is_trace(row):
-        return row[0] in {md5(2), md5(md5(2) + md5(10)), md5(md5(2) + md5(2))} or row[2] == 2
+    def without_traces(stored):
+        keys = {md5(2), md5(md5(2) + md5(10)), md5(md5(2) + md5(2))}
+        # Category 2 has the same hash as transaction 2, and must stay.
+        return {
+            name: {row: n for row, n in rows.items() if name == "h_categories" or (row[0] not in keys and row[2] != 2)}
+            for name, rows in stored.items()
+        }
 
     removed = purge_deleted(vault, TRANSACTIONS, deleted_by=at(2, 9))
     after = contents(vault, tables)
-    assert after == {name: {row: n for row, n in rows.items() if not is_trace(row)} for name, rows in before.items()}
+    assert after == without_traces(before)
     assert len(removed) == 12 and all(0 < (before[name] - after[name]).total() == n for name, n in removed.items())
 
     backfill(vault, feed, TRANSACTIONS, "PG")
@@ -116,7 +121,8 @@ def test_purged_transaction_is_in_no_table_and_stays_gone(spark, vault):
     assert contents(vault, [HISTORY_TABLE])[HISTORY.name] == after[HISTORY.name] + Counter(
         row[:-1] for row in after[ARCHIVE.name].elements()
     )
-    assert not any(is_trace(row) for rows in contents(vault, tables).values() for row in rows)
+    repaired = contents(vault, tables)
+    assert repaired == without_traces(repaired)
 
 
 def test_lookback_over_archived_versions_repeats_nothing(spark, vault):
@@ -148,7 +154,9 @@ def test_repair_keeps_the_three_satellites_in_step(request, session, tmp_path):
 def test_repair_that_only_adds_versions_rewrites_no_file(spark, vault):
     load_vault(vault, frame(spark, CHANGES), TRANSACTIONS, "PG", SECOND_END, targets=[HISTORY])
     backfill(vault, frame(spark, [*CHANGES, change(stamp=at(1, 12), amount=7)]), TRANSACTIONS, "PG", [HISTORY])
-    assert vault.added(vault.snapshot().version).read(HISTORY_TABLE).count() == 1
+    added = vault.added(vault.snapshot().version).read(HISTORY_TABLE).select("src_change_dtm", "amount")
+    # The row after the late one was dropped as a repeat, and is now a change back.
+    assert bag(added) == {(at(1, 12), 7): 1, (at(2, 9), 100): 1}
 
 
 def test_restoring_keys_reads_the_feed_once(spark, awkward_dir):
