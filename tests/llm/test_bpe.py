@@ -90,6 +90,17 @@ def test_odd_long_and_repeated_rows_go_there_and_back(spark, path, library):
         assert row.decoded == library.decode(row.ids, skip_special_tokens=False)
 
 
+def test_round_trip_in_one_step_takes_odd_rows_and_replaces_its_own_columns(spark, path, library):
+    rows = [*enumerate([*ODD_TEXTS, prose(30_000, 1)]), (None, "no id"), (7, "twice"), (7, "twice")]
+    docs = documents(spark, rows).selectExpr("*", "'old' AS decoded")
+    both, expected = bpe.round_trip(docs, path), Counter()
+    for key, text in rows:
+        ids = ids_of(library, text)
+        expected[key, struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False)] += 1
+    assert both.columns == docs.columns
+    assert Counter((row.doc_id, bytes(row.ids), row.decoded) for row in both.collect()) == expected
+
+
 def test_unknown_ids_and_broken_characters_decode_as_in_the_library(spark, path, library):
     lists = [None, [], [64, None, 999_999, 65], [-1], [127], [158, 224]]
     decoded = bpe.decode(local_rows(spark, [(ids,) for ids in lists], "ids array<int>"), path).collect()
@@ -105,12 +116,12 @@ def test_unsupported_settings_are_refused(byte_vocabulary, tmp_path):
         bpe.Vocabulary(str(tmp_path / "dropout.json"))
 
 
-def test_query_digests_the_sample_and_encodes_it_once(spark, sample_dir, word_vocabulary):
+def test_query_digests_the_sample_in_one_python_step(spark, sample_dir, word_vocabulary):
     library, expected = Tokenizer.from_file(word_vocabulary), Counter()
     for row in read_table(spark, sample_dir, queries.DOCUMENTS).collect():
         ids = ids_of(library, row.text)
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode()
         expected[row.doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in contents)] += 1
     digests = queries.bpe_round_trip(spark, sample_dir)
-    assert plan_of(digests).count("encode(") == 1 and "Exchange" not in plan_of(digests)
+    assert plan_of(digests).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(digests)
     assert bag(digests) == expected

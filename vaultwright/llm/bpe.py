@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vaultwright.llm.batches import batched, cut_bytes, cut_lists, flat_bytes, lengths, offsets_of
+from vaultwright.llm.batches import batched, cut_bytes, cut_lists, flat_bytes, ids_to_bytes, lengths, offsets_of
 from vaultwright.llm.frames import whole_text
 from vaultwright.llm.merge_tree import GONE, Merges
 
@@ -67,6 +67,23 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "
     return docs.withColumn(text, batched(decoder.decode, "string", DECODED_AT_ONCE)(listed))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """Add each text's ``ids``, as little-endian unsigned 32-bit integers, and the text ``decoded`` from them.
+
+    The results are those of :func:`encode` and then :func:`decode`, and replace columns of the same names.
+    Both steps share one Python worker, so a task holds the vocabulary once and the ids travel once.
+    """
+    vocabulary = Vocabulary(tokenizer_path)
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids_to_bytes(ids), decoder.decode(ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("ids", batched(there_and_back, "ids binary, decoded string")(whole_text(text)))
+    return both.withColumns({field: F.col("ids")[field] for field in ("ids", "decoded")})
+
+
 class Vocabulary:
     """What a tokenizer file declares. Settings that would change the results and aren't built are refused."""
 

@@ -6,18 +6,13 @@ variable ``TOKENIZER_DIR`` names. Where a job's real output is large, they retur
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.llm import bpe, packing, search, sharding, warc
-from vaultwright.llm.batches import batched, lengths, offsets_of
+from vaultwright.llm.batches import STORED_ID
 from vaultwright.llm.frames import staged, text_bytes
 from vaultwright.llm.near_duplicates import near_duplicate_groups
 from vaultwright.llm.quality import assess_quality
@@ -59,11 +54,10 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, giving its number of tokens and the SHA-256 of its ids and decoded text."""
     path = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, DOCUMENTS), path), path, text="decoded")
-    return decoded.select(
+    return bpe.round_trip(read_table(spark, data_dir, DOCUMENTS), path).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        batched(_ids_sha256, "string", bpe.DECODED_AT_ONCE)("ids").alias("ids_sha256"),
+        F.expr(f"length(ids) div {STORED_ID.itemsize}").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -137,12 +131,3 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = embeddings.select("vec_id", search.quantize("embedding")).toDF("id", "vector")
     found = search.top_inner_products(vectors.where(F.col("id") % QUERY_EVERY == 0), vectors)
     return found.withColumnRenamed("id", "vec_id")
-
-
-def _ids_sha256(ids: pa.ListArray) -> pa.Array:
-    return pa.array([hashlib.sha256(data).hexdigest() for data in _little_endian(ids)], pa.string())
-
-
-def _little_endian(ids: pa.ListArray) -> Iterator[np.ndarray]:
-    values = ids.flatten().to_numpy().astype("<u4")
-    return (values[start:stop] for start, stop in pairwise(offsets_of(lengths(ids)).tolist()))
