@@ -1,5 +1,6 @@
 """Token counts against the library's encoding of whole texts."""
 
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -11,17 +12,19 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag, plan_of
 from vaultwright.llm import queries
-from vaultwright.llm.token_counts import TokenCounter, count_tokens
+from vaultwright.llm.token_counts import PIECE_BYTES, TokenCounter, count_tokens
 from vaultwright.sources.folder import read_table
 
+FRAGMENTS = [" ", "  ", "▁", "\n", "\r", "a", "the", "{", "é", "😀", "<s>", "語", "7", "\0", "<0x41>"]
+
 
 @pytest.fixture(scope="module")
 def counter(counting_model):
     return TokenCounter(Path(counting_model).read_bytes(), piece_bytes=1)
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([" ", "  ", "▁", "\n", "\r", "a", "the", "{", "é", "😀", "<s>"])).map("".join))
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
 def test_cutting_at_every_safe_boundary_keeps_the_count(counter, text):
     assert counter.count(pa.array([text])).to_pylist() == [len(counter.processor.encode(text))]
 
@@ -30,6 +33,14 @@ def test_long_text_is_really_cut(counter):
     assert list(counter.pieces(b"one  two three ")) == [b"one", b" two", b"three "]
 
 
+@pytest.mark.parametrize("alphabet", ["日本語のテキスト。", "abcdefABCDEF0123+/", ["one\n", "word\n", "each\n"]])
+def test_long_text_without_spaces_is_cut_too(counting_model, alphabet):
+    counter = TokenCounter(Path(counting_model).read_bytes())
+    text = "".join(random.Random(1).choices(alphabet, k=100_000))
+    assert max(len(part) for _, part in counter.terms(text.encode())) < 4 * PIECE_BYTES
+    assert counter.count(pa.array([text])).to_pylist() == [len(counter.processor.encode(text))]
+
+
 def test_odd_long_and_repeated_rows(spark, counting_model, counter):
     rows = [*enumerate([*ODD_TEXTS, prose(60_000, 1)]), (None, "no id"), (7, "twice"), (7, "twice")]
     counted = count_tokens(documents(spark, rows).selectExpr("*", "'old' AS n_tokens"), counting_model)

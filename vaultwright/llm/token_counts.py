@@ -1,7 +1,8 @@
 """Counting the SentencePiece tokens of whole texts, without ever holding the tokens of many at once.
 
-Long texts are cut where no token can span the cut, the pieces are encoded in batches of equal bytes,
-and only one number per text leaves the task. Nothing is shuffled.
+Long texts are cut where no token can span the cut: between words or, as in scripts without spaces, between
+two characters that no token joins. The pieces are encoded in batches of equal bytes, and only one number per
+text leaves the task. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ SPACE_MARK = "▁"
 # A space that follows something other than a space and isn't the text's last byte.
 SAFE_BOUNDARY = re.compile(f"(?<=[^ ])(?<!{SPACE_MARK}) (?=.)".encode(), re.DOTALL)
 
+# A cut inside a word needs this many characters on either side that the model's normalization leaves alone.
+STABLE_CHARACTERS = 8
+
 
 def count_tokens(docs: DataFrame, model_path: str, text: str = "text", piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` (without begin or end tokens), replacing columns of those names.
@@ -50,21 +54,54 @@ class TokenCounter:
         spans_words = any(SPACE_MARK in token.lstrip(SPACE_MARK) for token in vocabulary)
         # A cut drops its space, which the model must put back in front of the next piece.
         self.may_cut = self.processor.normalize("a").startswith(SPACE_MARK) and not spans_words
+        # Without byte tokens, neighbouring unknown characters would share one token.
+        self.may_cut_words = self.may_cut and self.processor.is_byte(self.processor.piece_to_id("<0x00>"))
+        self.joined_pairs = {token[at : at + 2] for token in vocabulary for at in range(len(token) - 1)}
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
         encoded = texts.cast(pa.binary()).to_pylist()
-        rows, pieces = zip(*((row, piece) for row, text in enumerate(encoded) for piece in self.pieces(text)))
+        rows, signs, parts = zip(*((row, *term) for row, text in enumerate(encoded) for term in self.terms(text)))
         counts = np.zeros(len(texts), np.int64)
-        for batch in sized_slices(np.fromiter(map(len, pieces), np.int64), ENCODED_AT_ONCE):
-            tokens = self.processor.encode([piece.decode() for piece in pieces[batch]], num_threads=1)
-            np.add.at(counts, list(rows[batch]), list(map(len, tokens)))
+        for batch in sized_slices(np.fromiter(map(len, parts), np.int64), ENCODED_AT_ONCE):
+            tokens = self.processor.encode([part.decode() for part in parts[batch]], num_threads=1)
+            np.add.at(counts, list(rows[batch]), np.multiply(signs[batch], list(map(len, tokens))))
         return pa.array(counts)
 
+    def terms(self, text: bytes) -> Iterator[tuple[int, bytes]]:
+        """Short strings whose token counts, each times its sign, add up to the text's."""
+        for piece in self.pieces(text):
+            if self.may_cut_words and len(piece) > 2 * self.piece_bytes:
+                yield from ((sign, part.encode()) for sign, part in self._overlapping_parts(piece.decode()))
+            else:
+                yield 1, piece
+
     def pieces(self, text: bytes) -> Iterator[bytes]:
-        """Pieces whose token counts add up to the text's. A stretch without a safe boundary stays whole."""
+        """The text cut between words, into pieces whose token counts add up to its own."""
         start = 0
         while self.may_cut and (boundary := SAFE_BOUNDARY.search(text, start + self.piece_bytes)):
             yield text[start : boundary.start()]
             start = boundary.end()
         yield text[start:]
+
+    def _overlapping_parts(self, stretch: str) -> Iterator[tuple[int, str]]:
+        """Cut between characters. Only a stretch in which some token joins every two neighbours stays whole.
+
+        The model puts a space in front of each part. So a part begins with the character before its cut,
+        which keeps that space away from the rest, and the count of that character alone is taken off again.
+        """
+        start, cut = 0, self.piece_bytes
+        while cut < len(stretch):
+            if stretch[cut - 1 : cut + 1] not in self.joined_pairs and self._is_read_as_written(stretch, cut):
+                yield 1, stretch[start:cut]
+                yield -1, stretch[cut - 1]
+                start, cut = cut - 1, cut + self.piece_bytes
+            else:
+                cut += 1
+        yield 1, stretch[start:]
+
+    def _is_read_as_written(self, stretch: str, cut: int) -> bool:
+        if {" ", SPACE_MARK} & {stretch[cut - 1], stretch[cut]}:
+            return False
+        around = stretch[max(0, cut - STABLE_CHARACTERS) : cut + STABLE_CHARACTERS]
+        return self.processor.normalize(around) == f" {around}".replace(" ", SPACE_MARK)
