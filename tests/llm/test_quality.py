@@ -16,6 +16,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 CLEAN = [(prose(50 + 5 * seed, seed, lang), lang) for lang in ("en", "de") for seed in range(80)]
 
+QUOTING = f"{prose(120, 13)} {prose(2200, 14, 'de')} {prose(580, 15)}"
+
 # These texts are spoilt on purpose; they are made up for the test.
 JUNK = {
     "symbols": " ".join(f"{word}###" for word in words(300, 1)),
@@ -23,6 +25,7 @@ JUNK = {
     "keywords": " | ".join(word for word in words(300, 3) if len(word) > 4),
     "numbers": " ".join(map(str, range(1000, 1300))),
     "other language": prose(900, 4, "de"),
+    "keywords and a quote": f"{prose(60, 16, 'de')} {' | '.join(words(300, 17))}",
 }
 
 BORDERLINE = [
@@ -35,7 +38,7 @@ BORDERLINE = [
 ]
 
 UNJUDGED = [(prose(200, 10), None), (prose(6000, 11, "de"), ""), (prose(200, 12), "rare")]
-ROWS = [*CLEAN, *CLEAN[:2], *UNJUDGED, *((text, "en") for text in [*JUNK.values(), *BORDERLINE, *ODD_TEXTS])]
+ROWS = [*CLEAN, *CLEAN[:2], *UNJUDGED, *((text, "en") for text in [*JUNK.values(), QUOTING, *BORDERLINE, *ODD_TEXTS])]
 
 
 def counts_of(text):
@@ -73,6 +76,11 @@ def test_junk_that_passes_the_base_rules_goes_and_clean_texts_stay(assessed):
     assert [name for name, text in JUNK.items() if assessed[text, "en"].kept or assessed[text, "en"].base_failed] == []
 
 
+def test_long_quotation_in_another_language_is_not_held_against_a_text(assessed):
+    quoting, foreign = assessed[QUOTING, "en"], assessed[JUNK["other language"], "en"]
+    assert quoting.kept and quoting.word_distance < 0.12 and foreign.word_distance > 0.35
+
+
 def test_distances_are_null_where_there_is_nothing_to_judge_by(assessed):
     verdicts = [(row.kept, row.char_distance is None, row.word_distance) for row in map(assessed.get, UNJUDGED)]
     assert verdicts == [(True, False, None), (True, False, None), (True, True, None)]

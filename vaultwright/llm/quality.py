@@ -8,8 +8,10 @@ once over character classes and once over the language's most common words. Text
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +26,14 @@ class QualityRules:
     Distances lie between 0 and 1. A short text strays from its language by chance alone, so each limit is
     widened by ``noise_allowance`` times the divergence to be expected of a sample of the text's length.
     A language with fewer than ``min_reference_words`` words in the corpus has no reference to judge by.
+    Passages in one of the corpus's ``quotable_languages`` largest languages aren't held against a text in another.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     common_words: int = 32
     min_reference_words: int = 5_000
+    quotable_languages: int = 16
     max_char_distance: float = 0.25
     max_word_distance: float = 0.28
     noise_allowance: float = 1.5
@@ -49,10 +53,15 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     each count towards the reference and get equal verdicts.
     """
     text, lang = whole_text("text").alias("text"), whole_text("lang").alias("lang")
-    references = language_references(docs.select(text, F.md5(lang).alias("key")), rules)
-    wrapped = docs.select(F.struct("*").alias("row"), text, lang)
-    referred = with_facts(wrapped, F.md5("lang"), staged(references, "language_references"))
-    measure = F.arrow_udf(measure_texts, MEASURES).asNondeterministic()
+    references = staged(language_references(docs.select(text, F.md5(lang).alias("key")), rules), "language_references")
+    largest = references.rows.orderBy(F.desc("reference.plain"), "key").take(rules.quotable_languages)
+    quotable = [row.reference.asDict(recursive=True) for row in largest]
+
+    def measures(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return measure_texts(columns, quotable)
+
+    referred = with_facts(docs.select(F.struct("*").alias("row"), text, lang), F.md5("lang"), references)
+    measure = F.arrow_udf(measures, MEASURES).asNondeterministic()
     measured = referred.select("row", measure("text", "lang", "reference").alias("measures"))
 
     def within(distance: str, limit: float, bins: int, draws: str) -> Column:

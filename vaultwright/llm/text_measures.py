@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vaultwright.llm.batches import BATCH_BYTES, Words, flat_bytes, lengths, owners, sized_slices
+from vaultwright.llm.batches import BATCH_BYTES, Words, flat_bytes, lengths, offsets_of, owners, sized_slices
 
 CHARACTER_CLASSES = ("lower", "upper", "uncased", "digit", "space", "stop", "punctuation", "symbol", "other")
 
@@ -42,6 +42,9 @@ AROUND_WORDS = ".,;:!?\"'()"
 PLAIN_WORD = r"^[\pL\pM'-]+$"
 LONGEST_PLAIN_WORD = 32
 
+# A text counts as quoting another language only if at least this part of it is in its own.
+MIN_OWN_SHARE = 0.2
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 DISTANCES = ("char_distance", "word_distance")
 MEASURES = ", ".join([*(f"{name} bigint" for name in COUNTS), *(f"{name} double" for name in DISTANCES)])
@@ -66,8 +69,8 @@ def tally_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield tally("odd", [""], counts[-1:])
 
 
-def measure_texts(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """The ``MEASURES`` of each text, given its language and that language's reference."""
+def measure_texts(columns: Iterable[Sequence[pa.Array]], quotable: Sequence[dict]) -> Iterator[pa.Array]:
+    """The ``MEASURES`` of each text, given its language, that one's reference and those of languages it may quote."""
     classes = _CharacterClasses()
     for all_texts, langs, references in columns:
         counts = np.zeros((len(COUNTS), len(all_texts)), np.int64)
@@ -81,19 +84,20 @@ def measure_texts(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Ite
                 expected = np.array([by_class[name] for name in CHARACTER_CLASSES])
                 distances[0, rows] = jensen_shannon(classes.histograms(texts), expected)
             if reference and langs[rows[0]].as_py():
-                distances[1, rows] = _word_distances(words, reference)
+                distances[1, rows] = _word_distances(words, reference, quotable)
         distances[:, counts[0] == 0] = np.nan
         fields = [*counts, *(pa.array(column, from_pandas=True) for column in distances)]
         yield pa.StructArray.from_arrays(fields, [*COUNTS, *DISTANCES])
 
 
 def jensen_shannon(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """The distance, in base 2, of each row of counts from the reference counts."""
+    """The distance, in base 2, of each row of counts from the reference counts, which may differ by row."""
 
     def entropy(shares: np.ndarray) -> np.ndarray:
         return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
-    own, expected = histograms / np.maximum(1, histograms.sum(axis=1, keepdims=True)), reference / reference.sum()
+    own = histograms / np.maximum(1, histograms.sum(axis=1, keepdims=True))
+    expected = reference / reference.sum(axis=-1, keepdims=True)
     return np.sqrt(np.maximum(0, entropy((own + expected) / 2) - (entropy(own) + entropy(expected)) / 2))
 
 
@@ -136,14 +140,44 @@ def _plain_forms(vocabulary: pa.Array) -> pa.Array:
     return pc.if_else(pc.and_(short, pc.match_substring_regex(forms, PLAIN_WORD)), forms, None)
 
 
-def _word_distances(words: Words, reference: dict) -> np.ndarray:
-    """The distances over one bin per common word, one for all other plain words and one for the odd ones."""
-    common = pa.array([entry["item"] for entry in reference["words"]], pa.string())
-    counts = [entry["count"] for entry in reference["words"]]
-    expected = np.array([*counts, reference["plain"] - sum(counts), reference["odd"]])
-    forms = _plain_forms(words.vocabulary)
+def _word_distances(words: Words, reference: dict, quotable: Sequence[dict]) -> np.ndarray:
+    """The distances over one bin per common word, one for all other plain words and one for the odd ones.
+
+    A text that is partly in another language is also compared with the like mixture of the two references,
+    and the least distance counts. Junk gains nothing by that, as it lacks the other's common words too.
+    """
+    forms, own = _plain_forms(words.vocabulary), _word_rates(reference)
+    common = pa.array(list(own), pa.string())
     bin_of = pc.index_in(forms, common).fill_null(len(common)).to_numpy() + forms.is_null().to_numpy(False)
-    return jensen_shannon(_histograms(bin_of[words.numbers], words.per_text, len(expected)), expected)
+    expected = _expected_shares(reference, own)
+    histograms = _histograms(bin_of[words.numbers], words.per_text, len(expected))
+
+    def share_written_in(rates: dict[str, float], rather_than: dict[str, float]) -> np.ndarray:
+        telling = [word for word in rates if word not in rather_than]
+        hits = pc.is_in(forms, pa.array(telling, pa.string())).to_numpy(False)[words.numbers]
+        found = np.diff(offsets_of(hits)[offsets_of(words.per_text)])
+        return found / np.maximum(1, words.per_text * sum(map(rates.get, telling)))
+
+    distances = jensen_shannon(histograms, expected)
+    for other in (other for other in quotable if other != reference):
+        foreign = _word_rates(other)
+        quoted = np.minimum(share_written_in(foreign, own), 1 - MIN_OWN_SHARE)
+        quoted[share_written_in(own, foreign) < MIN_OWN_SHARE] = 0
+        mixtures = np.outer(1 - quoted, expected) + np.outer(quoted, _expected_shares(other, own))
+        distances = np.minimum(distances, jensen_shannon(histograms, mixtures))
+    return distances
+
+
+def _word_rates(reference: dict) -> dict[str, float]:
+    """Each common word's part of all words of its language."""
+    return {entry["item"]: entry["count"] / (reference["plain"] + reference["odd"]) for entry in reference["words"]}
+
+
+def _expected_shares(reference: dict, binned: Iterable[str]) -> np.ndarray:
+    """How a language fills one bin for each of some words, one for its other plain words and one for the odd."""
+    rates, odd = _word_rates(reference), reference["odd"] / (reference["plain"] + reference["odd"])
+    shares = [rates.get(word, 0) for word in binned]
+    return np.array([*shares, max(0, 1 - odd - sum(shares)), odd])
 
 
 def _histograms(values: np.ndarray, per_text: np.ndarray, bins: int) -> np.ndarray:
