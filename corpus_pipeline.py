@@ -12,7 +12,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import staged
+from vaultwright.llm.frames import ARROW_BATCH_LIMIT, STAGING_SETTINGS, staged
 from vaultwright.llm.near_duplicates import drop_near_duplicates
 from vaultwright.llm.packing import pack
 from vaultwright.llm.quality import drop_low_quality
@@ -23,7 +23,11 @@ from vaultwright.sources.folder import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, too short, too repetitive, or too unlike the rest of their language."""
+    """Drop the documents that are null, too short, too repetitive, or too unlike the rest of their language.
+
+    The texts reach Python only when the caller writes the result, so this sets the session to small Arrow batches.
+    """
+    spark.conf.set(ARROW_BATCH_LIMIT, STAGING_SETTINGS[ARROW_BATCH_LIMIT])
     return drop_low_quality(docs)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +27,31 @@ def batched(step: Callable[[pa.Array], pa.Array], returns: str, limit: int = BAT
         for column in columns:
             for rows in sized_slices(lengths(column), limit):
                 yield step(column[rows])
+        release_memory()
 
     apply.__name__ = step.__name__
     # The steps are deterministic, but Spark would then feel free to run them again for each use of their result.
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps its Python workers, and their allocators would keep it too."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def releases_memory(step: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Let a generator over a task's batches end with :func:`release_memory`, once its own variables are gone."""
+
+    @wraps(step)
+    def run(*arguments: object, **options: object) -> Iterator:
+        yield from step(*arguments, **options)
+        release_memory()
+
+    return run
+
+
 def sized_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit``. A larger item gets a slice to itself."""
     before, start = offsets_of(sizes), 0

@@ -13,10 +13,12 @@ from vaultwright.operators.skew import lookup
 from vaultwright.runtime import shuffle_width
 from vaultwright.sources.tables import Scratch, Written, materialize
 
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # In force while a table is staged. Buffers outside the heap grow to the largest batch sent to Python, and stay so.
 STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    ARROW_BATCH_LIMIT: "8m",
 }
 
 # A table is gathered into one file for about this much input, if that saves all but one in so many files.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.llm import bpe
-from vaultwright.llm.batches import cut_lists, ids_to_bytes, lengths, offsets_of, owners, sized_slices
+from vaultwright.llm.batches import cut_lists, ids_to_bytes, lengths, offsets_of, owners, releases_memory, sized_slices
 from vaultwright.llm.frames import numbered, whole_text
 from vaultwright.runtime import shuffle_width
 
@@ -43,6 +43,7 @@ def decompose(
         raise ValueError(f"max_tokens must be a power of two, got {max_tokens}")
     encoder = bpe.Encoder(bpe.Vocabulary(tokenizer_path))
 
+    @releases_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in sized_slices(lengths(batch["text"]), bpe.ENCODED_AT_ONCE):

@@ -21,6 +21,7 @@ from vaultwright.llm.batches import (
     mixed,
     offsets_of,
     ranges,
+    releases_memory,
     run_bounds,
     sized_slices,
     whole_groups,
@@ -86,6 +87,7 @@ class MinHash:
         """Signatures unpacked into one row each."""
         return flat_bytes(signatures)[0].view(MINIMUM).reshape(-1, self.bands * self.rows)
 
+    @releases_memory
     def spanning_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of rows sorted by ``tile`` and ``asks``, just enough links to connect the components whose texts are alike.
 

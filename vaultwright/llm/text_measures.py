@@ -12,7 +12,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vaultwright.llm.batches import BATCH_BYTES, Words, flat_bytes, lengths, offsets_of, owners, sized_slices
+from vaultwright.llm.batches import (
+    BATCH_BYTES,
+    Words,
+    flat_bytes,
+    lengths,
+    offsets_of,
+    owners,
+    releases_memory,
+    sized_slices,
+)
 
 CHARACTER_CLASSES = ("lower", "upper", "uncased", "digit", "space", "stop", "punctuation", "symbol", "other")
 
@@ -51,8 +60,10 @@ MEASURES = ", ".join([*(f"{name} bigint" for name in COUNTS), *(f"{name} double"
 TALLIES = "key string, kind string, item string, count bigint"
 
 COUNTED_AT_ONCE = 4 << 20
+CLASSIFIED_AT_ONCE = 128 << 10
 
 
+@releases_memory
 def tally_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts per language ``key``: of each ``class``, each ``word``, and all ``plain`` and ``odd`` words."""
     classes = _CharacterClasses()
@@ -69,6 +80,7 @@ def tally_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield tally("odd", [""], counts[-1:])
 
 
+@releases_memory
 def measure_texts(columns: Iterable[Sequence[pa.Array]], quotable: Sequence[dict]) -> Iterator[pa.Array]:
     """The ``MEASURES`` of each text, given its language, that one's reference and those of languages it may quote."""
     classes = _CharacterClasses()
@@ -197,6 +209,10 @@ class _CharacterClasses:
             self.table[list(map(ord, members))] = CHARACTER_CLASSES.index(name)
 
     def histograms(self, texts: pa.Array) -> np.ndarray:
+        """Each text's number of characters in each class."""
+        return np.concatenate([self._count(texts[rows]) for rows in sized_slices(lengths(texts), CLASSIFIED_AT_ONCE)])
+
+    def _count(self, texts: pa.Array) -> np.ndarray:
         points = np.frombuffer(str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
         classes = self.table.take(points)
         unseen = np.flatnonzero(classes == self.UNSEEN)

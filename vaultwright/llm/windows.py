@@ -23,6 +23,7 @@ from vaultwright.llm.batches import (
     offsets_of,
     owners,
     ranges,
+    releases_memory,
     run_bounds,
     sized_slices,
     whole_groups,
@@ -47,6 +48,7 @@ def widest_stride(width: int) -> int:
     return max(1, (width - WORD + 1) // 2)
 
 
+@releases_memory
 def keyed_pieces(batches: Iterator[pa.RecordBatch], width: int, stride: int, crowd: int) -> Iterator[pa.RecordBatch]:
     """Divide all windows into pieces of at most ``stride`` neighbours, keyed by the core of bytes they all hold.
 
@@ -110,6 +112,7 @@ def _core_offsets(words: np.ndarray, starts: np.ndarray, stride: int) -> np.ndar
     return np.where(offsets < stride, offsets, offsets - stride)
 
 
+@releases_memory
 def cut_regions(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Cut each text's listed ``pieces`` out of it. Neighbours with the same non-null home become one region."""
     for batch in batches:
@@ -138,6 +141,7 @@ def cut_regions(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             )
 
 
+@releases_memory
 def repeated_spans(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Of regions sorted by home, the spans covered by windows that also start earlier within the same home.
 
