@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vaultwright.operators.bloom import BloomFilter
 from vaultwright.operators.ordering import union_all
 from vaultwright.operators.skew import lookup
-from vaultwright.runtime import estimated_bytes, is_small
+from vaultwright.runtime import estimated_bytes, is_small, will_broadcast
 from vaultwright.settings import MAX_BROADCAST_KEYS, MAX_FILTER_KEYS, MIN_FILTERED_BYTES_PER_KEY
 
 MAY_MATCH = "_may_match"
@@ -30,11 +30,19 @@ def prune_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str], batc
 def join_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str, batch_rows: int) -> DataFrame:
     """A left, semi or anti join of a large table to a counted batch with one row per key.
 
-    Few keys are broadcast themselves. Of more, a filter is, and only the rows that pass it are shuffled.
+    Few keys are broadcast themselves, so the batch's rows must be narrow. More take :func:`screened_join`.
     """
     if batch_rows <= MAX_BROADCAST_KEYS.get(stored.sparkSession):
         return stored.join(F.broadcast(batch), list(key), how)
-    screened = _screen(stored, batch, key, batch_rows)
+    return screened_join(stored, batch, key, how, batch_rows)
+
+
+def screened_join(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str, batch_rows: int) -> DataFrame:
+    """The same join for a batch of any width: only the rows that pass a filter of its keys are shuffled.
+
+    The table is read twice, once for those rows and once for the others, which stay where they are.
+    """
+    screened = None if will_broadcast(batch) else _screen(stored, batch, key, batch_rows)
     if screened is None:
         return lookup(stored, batch, key, how)
     joined = lookup(screened.where(MAY_MATCH), batch, key, how)
