@@ -109,8 +109,9 @@ def test_tile_of_many_alike_texts_gives_one_link_for_each_and_not_all_pairs():
     assert sorted(zip(*links.to_pydict().values())) == [(key, 0) for key in range(1, count)]
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    text = prose(60, 1)
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_one_row_of_each_group_stays_with_all_its_columns(request, session):
+    spark, text = request.getfixturevalue(session), prose(60, 1)
     kept = [(1, text), (3, None), (4, ""), (5, "a"), (None, text), (None, text)]
     docs = documents(spark, [*kept, (1, text), (2, f"{text} more"), (5, "b"), (6, "b")])
     left = drop_near_duplicates(docs)

@@ -62,13 +62,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row, with all its columns, of each group of :func:`near_duplicate_groups`, and all rows with a null id.
 
-    Where the kept id has several rows, the one with the least text stays.
+    Where the kept id has several rows, the one with the least text stays. Only the ids that lose a row are
+    joined to the texts, which are usually far fewer than those that are kept.
     """
-    kept = near_duplicate_groups(docs, minhash).where("kept").select("doc_id")
+    groups = near_duplicate_groups(docs, minhash).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id", "kept").count().where("count > 1 OR NOT kept").drop("count")
+    losing = staged(ids, "losing_ids", repeated=F.count_if("kept"))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    chosen = rows.withColumn("turn", turn).where("turn = 1").join(kept.distinct(), "doc_id", "left_semi")
-    return chosen.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    left = join_to_batch(rows, losing.rows.select("doc_id"), ["doc_id"], "left_anti", losing.count)
+    if repeated := losing.measures["repeated"]:
+        rivals = join_to_batch(rows, losing.rows.where("kept").select("doc_id"), ["doc_id"], "left_semi", repeated)
+        turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        left = left.unionByName(rivals.withColumn("turn", turn).where("turn = 1").drop("turn"))
+    return left.select("row.*")
 
 
 def _contracted(rows: DataFrame, stars: Written) -> DataFrame:
