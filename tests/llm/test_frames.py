@@ -1,5 +1,6 @@
 """The steps that the corpus operators share: staging, skew-tolerant lookups and numbering."""
 
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from vaultwright.llm.frames import STAGING_SETTINGS, Workspace, group_facts, numbered, staged, with_facts
+from vaultwright.settings import MAX_FILTER_KEYS, SMALL_INPUT_BYTES
 
 
 def test_workspace_removes_its_tables_and_leaves_the_settings_as_they_were(spark):
@@ -38,6 +40,22 @@ def test_few_but_wide_facts_are_not_broadcast(spark):
         assert "Broadcast" not in plan_of(with_facts(session.range(100), F.col("id"), facts))
 
 
+@pytest.mark.parametrize(("filter_keys", "stay"), [(100, True), (99, False)])
+def test_rows_without_facts_stay_in_their_partition_while_the_keys_fit_a_filter(spark, filter_keys, stay):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(SMALL_INPUT_BYTES.name, 0)
+    session.conf.set(MAX_FILTER_KEYS.name, filter_keys)
+    rows = session.range(0, 10_000, numPartitions=1).withColumn("block", F.lit("mine"))
+    with staged(session.range(0, 10_000, 100).selectExpr("id AS key", "-id AS fact"), "facts") as facts:
+        found = with_facts(rows, F.expr("nullif(id, 0)"), facts, few_match=True)
+        placed = found.withColumn("partition", F.spark_partition_id()).collect()
+    expected = [(key, "mine", -key if key and key % 100 == 0 else None) for key in range(10_000)]
+    assert sorted(row[:3] for row in placed) == expected
+    assert (max(Counter(row.partition for row in placed).values()) > 9_800) == stay
+
+
 def test_spark_splits_a_hot_key_that_is_joined_to_its_groups_facts(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -9,6 +9,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultwright.operators.pruning import screened_join
 from vaultwright.operators.skew import lookup
 from vaultwright.runtime import shuffle_width
 from vaultwright.sources.tables import Scratch, Written, materialize
@@ -80,15 +81,20 @@ def group_facts(rows: DataFrame, *key: str, **aggregates: Column) -> DataFrame:
     return rows.groupBy(F.struct(*key).alias("group")).agg(*named).select("group.*", *aggregates)
 
 
-def with_facts(rows: DataFrame, key: Column, facts: Written) -> DataFrame:
+def with_facts(rows: DataFrame, key: Column, facts: Written, *, few_match: bool = False) -> DataFrame:
     """Add the other columns of ``facts``, which has one row per ``key``; null where it has none.
 
     They replace columns of the same names. No other column of the rows can clash with the join's own.
     Facts can be of any width, so they are broadcast only below the session's limit in bytes.
+    Where ``few_match``, it pays to read the rows twice, so that those without facts needn't be shuffled.
     """
     added = [name for name in facts.table.columns if name != "key"]
     kept = rows.drop(*added).columns
-    joined = lookup(rows.select(F.struct("*").alias("row"), key.alias("key")), facts.rows, ["key"])
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
+    if few_match:
+        joined = screened_join(keyed, facts.rows, ["key"], "left", facts.count)
+    else:
+        joined = lookup(keyed, facts.rows, ["key"])
     return joined.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from vaultwright.llm import windows
 from vaultwright.llm.frames import Workspace, staged, text_bytes, with_facts
 from vaultwright.operators.ordering import first_per_key, union_all
+from vaultwright.operators.pruning import prune_to_batch
 from vaultwright.runtime import shuffle_width
 from vaultwright.sources.tables import Scratch
 
@@ -38,6 +39,9 @@ STRETCH = 1 << 20
 # A place is a byte's offset in its text, under a hash of the text that keeps the texts of one id apart.
 OFFSET_BITS = 31
 
+# One stretch of a text, named by the place at which it starts.
+STRETCH_KEY = ["doc_id", "origin"]
+
 # In the hex digits of UTF-8: continuation bytes at the start, and an unfinished character at the end.
 LEADING_REMNANT = "^((?:[89AB].)*)"
 TRAILING_REMNANT = "^(?:..)*?([CD].|E.(?:[89AB].)?|F.(?:[89AB].){0,2})$"
@@ -59,7 +63,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     data, doc_id = text_bytes("text"), F.col("doc_id").cast("bigint").alias("doc_id")
     variant = F.shiftrightunsigned(F.xxhash64(data), 64 - OFFSET_BITS).alias("variant")
     runs = _removed_runs(_stretches(docs.select(doc_id, variant, data.alias("data")), min_bytes), min_bytes)
-    marked = with_facts(docs, F.struct(doc_id, variant), runs).withColumn("removed", F.coalesce("removed", F.array()))
+    marked = with_facts(docs, F.struct(doc_id, variant), runs, few_match=True)
+    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumn("kept_bytes", F.array_join(_kept_parts(data, "removed"), "").cast("binary"))
 
 
@@ -105,9 +110,9 @@ def _regions(texts: DataFrame, width: int, stride: int, is_housed: Column) -> Sc
     place = F.xxhash64("doc_id", F.shiftright(F.col("origin") + F.col("offset"), HOME_BITS))
     shared = pieces.withColumns({"total": F.sum("weight").over(same_key), "home": F.first(place).over(same_key)})
     piece = F.struct(F.when(is_housed, F.col("home")).alias("home"), "offset", "windows").alias("piece")
-    by_text = shared.where("total > 1").select("doc_id", "origin", piece).repartition("doc_id", "origin")
-    with staged(by_text.groupBy("doc_id", "origin").agg(F.collect_set("piece").alias("pieces")), "pieces") as listed:
-        marked = texts.join(listed.rows, ["doc_id", "origin"])
+    by_text = shared.where("total > 1").select(*STRETCH_KEY, piece).repartition(*STRETCH_KEY)
+    with staged(by_text.groupBy(*STRETCH_KEY).agg(F.collect_set("piece").alias("pieces")), "pieces") as listed:
+        marked = prune_to_batch(texts, listed.rows, STRETCH_KEY, listed.count).join(listed.rows, STRETCH_KEY)
         return staged(marked.mapInArrow(partial(windows.cut_regions, width=width), windows.REGIONS), "regions")
 
 
