@@ -42,6 +42,15 @@ def spark_at_scale(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def spark_shuffling(spark):
+    """A session that takes no input for small, and broadcasts only what it is told to."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(settings.SMALL_INPUT_BYTES.name, "0")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if not os.environ.get("TEST_DATA_DIR"):

@@ -5,9 +5,12 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
-from vaultwright.plans.transactions import TRANSACTION_FEED
+from vaultwright.operators.mapping import map_changes
+from vaultwright.plans.transactions import TRANSACTION_FEED, TRANSACTIONS
 from vaultwright.runtime import concurrently, local_rows
+from vaultwright.sources.tables import materialize
 
 PLAIN_CHANGE = {
     "operation": "U",
@@ -64,3 +67,34 @@ def run_sql(sql, data_dir):
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(rows):
+    """Compute the rows, and add up what their shuffles wrote."""
+
+    def written(plan):
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return written(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return written(plan.plan())
+        own, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return written(execution.executedPlan())
+
+
+def inserts(spark, first, last):
+    """Made-up inserts of the transactions from ``first`` up to ``last``, a second apart, with ten per client."""
+    stamp = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-01-01 00:00:00')"
+    own = spark.range(first, last, numPartitions=2).selectExpr("id", "id DIV 10 AS client_id", f"{stamp} AS stamp")
+    plain = {name: F.lit(str(value)) for name, value in PLAIN_CHANGE.items() if name not in own.columns}
+    return TRANSACTION_FEED.conform(own.withColumns(plain))
+
+
+def mapped_inserts(spark, first, last):
+    """The same as a mapped stage on storage."""
+    return materialize(map_changes(inserts(spark, first, last), TRANSACTIONS, "PG"), TRANSACTIONS.mapped).rows
