@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.functions.digests import pack, unpack
 from vaultwright.functions.times import moment
 from vaultwright.functions.values import differs, is_delete
 from vaultwright.model import ACTION, CHANGE_TIME, FIRST_LOAD, Hub, Link, Reference
@@ -28,6 +29,7 @@ from vaultwright.plans.transactions import (
 from vaultwright.sources.vault import Snapshot
 
 KEY = HISTORY.key
+OTHER_DIGESTS = [column for column in TRANSACTIONS.digests if column != KEY]
 
 
 def live_versions(satellite: DataFrame) -> DataFrame:
@@ -37,27 +39,37 @@ def live_versions(satellite: DataFrame) -> DataFrame:
 
 def values_by_key(tables: Snapshot, target: Hub | Reference) -> DataFrame:
     """What each hash key stands for. A key that is stored several times gives its least values."""
-    columns = [target.business_key] if isinstance(target, Hub) else target.attributes
-    stored = tables.read(TRANSACTIONS.table(target))
-    return stored.groupBy(target.key).agg(*(F.min(column).alias(column) for column in columns))
+    return _least_values(tables.read(TRANSACTIONS.table(target)), target)
 
 
 def current_transactions(tables: Snapshot) -> DataFrame:
     """One wide row per live transaction. A missing link or lookup row gives null, never a lost row."""
-    satellite = tables.read(HISTORY_TABLE)
-    clients, categories = (tables.read(TRANSACTIONS.table(link)) for link in (CLIENT_LINK, CATEGORY_LINK))
+    rows = unpack(with_client(current_by_packed_key(tables), tables), [KEY])
+    keys = [KEY, *(hub.business_key for hub in TRANSACTIONS.hubs)]
+    return rows.select(*keys, "company_name", "transaction_type", "subtype", "amount", "transaction_dtm", CHANGE_TIME)
+
+
+def current_by_packed_key(tables: Snapshot) -> DataFrame:
+    """The live transactions, still grouped by their packed key, with everything decoded but the client."""
+    sides = (HISTORY, TRANSACTION_HUB, CLIENT_LINK, CATEGORY_LINK)
+    stored = {target: tables.read(TRANSACTIONS.table(target)) for target in sides}
+    satellite, hub, clients, categories = (pack(rows, TRANSACTIONS.digests) for rows in stored.values())
     # All four sides have just been grouped by transaction, so these joins add no shuffle.
     rows = (
         live_versions(satellite)
-        .join(values_by_key(tables, TRANSACTION_HUB), KEY, "left")
+        .join(_least_values(hub, TRANSACTION_HUB), KEY, "left")
         .join(_latest_partner(clients, CLIENT_LINK), KEY, "left")
         .join(_latest_partner(categories, CATEGORY_LINK), KEY, "left")
     )
-    origins = {CLIENT_HUB: clients, CATEGORY_HUB: categories, COMPANIES: satellite, TYPES: satellite}
-    for target, origin in origins.items():
-        rows = _decode(rows, tables, target, origin)
-    keys = [KEY, *(hub.business_key for hub in TRANSACTIONS.hubs)]
-    return rows.select(*keys, "company_name", "transaction_type", "subtype", "amount", "transaction_dtm", CHANGE_TIME)
+    rows = unpack(rows, OTHER_DIGESTS)
+    for target, origin in {CATEGORY_HUB: CATEGORY_LINK, COMPANIES: HISTORY, TYPES: HISTORY}.items():
+        rows = _decode(rows, tables, target, stored[origin])
+    return rows
+
+
+def with_client(rows: DataFrame, tables: Snapshot) -> DataFrame:
+    """Add the business key of each transaction's client. Clients are many, so this usually shuffles the rows."""
+    return _decode(rows, tables, CLIENT_HUB, tables.read(TRANSACTIONS.table(CLIENT_LINK)))
 
 
 def transactions_as_of(tables: Snapshot, when: datetime) -> DataFrame:
@@ -86,9 +98,15 @@ def snapshot_diff(satellite: DataFrame, old: datetime, new: datetime) -> DataFra
     return changed.select(KEY, kind.alias("change_kind"), *values)
 
 
+def _least_values(stored: DataFrame, target: Hub | Reference) -> DataFrame:
+    columns = [target.business_key] if isinstance(target, Hub) else target.attributes
+    return stored.groupBy(target.key).agg(*(F.min(column).alias(column) for column in columns))
+
+
 def _latest_partner(stored: DataFrame, link: Link) -> DataFrame:
     return last_per_key(stored, [KEY], [FIRST_LOAD, link.hub_keys[1]]).drop(FIRST_LOAD)
 
 
 def _decode(rows: DataFrame, tables: Snapshot, target: Hub | Reference, origin: DataFrame) -> DataFrame:
-    return salted_join(rows, values_by_key(tables, target), [target.key], "left", spread_by=[KEY], skewed_like=origin)
+    values = values_by_key(tables, target)
+    return salted_join(rows, values, [target.key], "left", spread_by=[KEY], skewed_like=origin, digests=OTHER_DIGESTS)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.functions.digests import pack, unpack
 from vaultwright.model import CHANGE_TIME, ROW_HASH, VaultModel
 from vaultwright.operators.mapping import map_changes, with_row_hash, with_vault_columns
 from vaultwright.operators.ordering import first_per_key, last_per_key
@@ -37,7 +38,8 @@ def last_changes(feed: DataFrame, model: VaultModel, key: str) -> DataFrame:
 def _one_change_per_key(pick: Callable[..., DataFrame], feed: DataFrame, model: VaultModel, key: str) -> DataFrame:
     rows = spread(feed.dropna(subset=[key, model.change_time]), key)
     order = [column for column in model.change_order if column != key]
-    return pick(with_row_hash(rows, model), [key], order).select(*model.feed.columns)
+    picked = unpack(pick(pack(with_row_hash(rows, model), [ROW_HASH]), [key], order), [ROW_HASH])
+    return picked.select(*dict.fromkeys([*model.feed.columns, key]))
 
 
 def latest_versions(satellite: DataFrame, model: VaultModel, **aggregates: Column) -> DataFrame:

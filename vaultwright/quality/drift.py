@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.functions.digests import pack
+from vaultwright.functions.hashing import hash_key
 from vaultwright.functions.values import differs, is_delete
-from vaultwright.marts.state import current_transactions
+from vaultwright.marts.state import current_by_packed_key, with_client
 from vaultwright.operators.changes import last_changes
 from vaultwright.operators.mapping import with_vault_columns
-from vaultwright.plans.transactions import TRANSACTIONS
+from vaultwright.plans.transactions import CLIENT_HUB, TRANSACTIONS
 from vaultwright.sources.vault import Snapshot
 
-COMPARED = ("clients_bk", "categories_bk", "company_name", "transaction_type", "subtype", "amount", "transaction_dtm")
+CLIENT = CLIENT_HUB.business_key
+COMPARED = ("categories_bk", "company_name", "transaction_type", "subtype", "amount", "transaction_dtm")
 
 
 def drift_from_source(tables: Snapshot, feed: DataFrame) -> DataFrame:
@@ -21,18 +24,33 @@ def drift_from_source(tables: Snapshot, feed: DataFrame) -> DataFrame:
     One row per transaction and attribute, with both values as text. The attribute 'is_live' stands
     alone, because a transaction that one side lacks has no other values to compare.
     """
-    key = TRANSACTIONS.history.key
-    latest = with_vault_columns(last_changes(feed, TRANSACTIONS, "id"), TRANSACTIONS)
-    source = latest.select("id", key, F.when(~is_delete("operation"), F.struct(*COMPARED)).alias("source"))
-    pairs = source.join(current_transactions(tables).select(key, F.struct(*COMPARED).alias("vault")), key, "left")
-
-    def finding(name: str, in_source: Column, in_vault: Column) -> Column:
-        return F.struct(F.lit(name), in_source.cast("string"), in_vault.cast("string"))
-
-    presence = F.array(finding("is_live", F.isnotnull("source"), F.isnotnull("vault")))
-    values = F.array(*(finding(name, F.col("source")[name], F.col("vault")[name]) for name in COMPARED))
-    findings = F.when(F.isnull("source") | F.isnull("vault"), presence).otherwise(values)
-    listed = pairs.where(differs("source", "vault")).select(
-        "id", F.inline(findings).alias("attribute_name", "source_value", "vault_value")
+    key, own_hash = TRANSACTIONS.history.key, hash_key("id", TRANSACTIONS.key_hash)
+    # Both sides are grouped by the same packed key, so they meet without another shuffle.
+    keyed = pack(feed.withColumn(key, own_hash), [key])
+    latest = with_vault_columns(last_changes(keyed, TRANSACTIONS, key), TRANSACTIONS, known=[key])
+    image = F.when(~is_delete("operation"), F.struct(*COMPARED))
+    source = latest.select("id", key, image.alias("source"), F.col(CLIENT).alias("source_client"))
+    current = current_by_packed_key(tables).select(key, F.struct(*COMPARED).alias("vault"), CLIENT_HUB.key)
+
+    in_both = F.isnotnull("source") & F.isnotnull("vault")
+    presence = F.array(_finding("is_live", F.isnotnull("source"), F.isnotnull("vault")))
+    values = F.array(*(_finding(name, F.col("source")[name], F.col("vault")[name]) for name in COMPARED))
+    findings = F.when(~differs("source", "vault"), F.array()).when(in_both, values).otherwise(presence)
+    # Values that agree are dropped before the shuffle by client. Rows without a client to compare
+    # are dealt out by their own hash, since they would otherwise all meet under the null key.
+    compared = source.join(current, key, "left").select(
+        "id",
+        key,
+        "source_client",
+        in_both.alias("in_both"),
+        findings.alias("findings"),
+        F.when(in_both, F.col(CLIENT_HUB.key)).otherwise(own_hash).alias(CLIENT_HUB.key),
     )
-    return listed.where(differs("source_value", "vault_value"))
+    client = _finding(CLIENT, F.col("source_client"), F.col(CLIENT))
+    complete = F.when(F.col("in_both"), F.concat("findings", F.array(client))).otherwise(F.col("findings"))
+    return with_client(compared, tables).select("id", F.inline(complete)).where(differs("source_value", "vault_value"))
+
+
+def _finding(name: str, in_source: Column, in_vault: Column) -> Column:
+    texts = in_source.cast("string").alias("source_value"), in_vault.cast("string").alias("vault_value")
+    return F.struct(F.lit(name).alias("attribute_name"), *texts)
