@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright.functions.digests import pack, unpack
-from vaultwright.model import CHANGE_TIME, ROW_HASH, VaultModel
+from vaultwright.functions.hashing import hash_key
+from vaultwright.model import CHANGE_TIME, ROW_HASH, Hub, VaultModel
 from vaultwright.operators.mapping import map_changes, with_row_hash, with_vault_columns
 from vaultwright.operators.ordering import first_per_key, last_per_key
 from vaultwright.operators.pruning import prune_to_batch
@@ -78,7 +79,11 @@ def compare_with_history(
     latest = last_per_key(stored, [key], order).select(key, F.col(ROW_HASH).alias("_stored_hash"))
 
     fingerprint = partial(with_row_hash, model=model)
-    timeline = Timeline.of(keyed, [key], model.change_order, derive=fingerprint, row_count=batch_rows)
+    parent = model.parent_of(model.history)
+    key_from = [hash_key(parent.source, model.key_hash)] if isinstance(parent, Hub) else []
+    timeline = Timeline.of(
+        keyed, [key], model.change_order, derive=fingerprint, row_count=batch_rows, key_from=key_from
+    )
     changes = timeline.first_of_runs(ROW_HASH).lookup(latest).rows
     repeats_store = F.col("previous").isNull() & F.col(ROW_HASH).eqNullSafe(F.col("_stored_hash"))
     return changes.withColumn(ALREADY_STORED, repeats_store).drop("previous", "_stored_hash")

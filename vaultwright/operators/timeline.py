@@ -40,14 +40,21 @@ class Timeline:
         copies: str | None = None,
         derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         row_count: int | None = None,
+        key_from: Sequence[Column] = (),
     ) -> Timeline:
         """Arrange rows by ``order``, under which only exact copies may tie.
 
         No cut can separate exact copies, so they are merged into one row where they would overfill a slice.
         Callers that count rows name a ``copies`` column, which says how many each row stands for.
         ``derive`` adds columns, which the order may use, after the shuffle so that they don't widen it.
+        The key stays out of it too if ``key_from`` says how the other columns give each of its own.
         """
 
+        def dealt(part: DataFrame) -> DataFrame:
+            if not key_from:
+                return part.repartition(*key)
+            return part.repartition(*key_from).withColumns(dict(zip(key, key_from, strict=True)))
+
         def single(part: DataFrame) -> DataFrame:
             return part.withColumn(copies, F.lit(1).cast("bigint")) if copies else part
 
@@ -61,10 +68,10 @@ class Timeline:
                 if hot_keys := HotKeys.in_sample(sample.rows, key):
                     cuts = _Cuts.sampled(sample.rows.where(hot_keys.matches), derive, hot_keys, order)
         if not hot_keys:
-            return cls(tuple(order), hot_keys, single(derive(rows.repartition(*key))), None)
+            return cls(tuple(order), hot_keys, single(derive(dealt(rows))), None)
         ordinary, hot = rows.where(~hot_keys.matches), rows.where(hot_keys.matches)
         sliced = cuts.apply(derive(merged(hot) if cuts.repeat else single(hot)))
-        return cls(tuple(order), hot_keys, single(derive(ordinary.repartition(*key))), sliced)
+        return cls(tuple(order), hot_keys, single(derive(dealt(ordinary))), sliced)
 
     @property
     def rows(self) -> DataFrame:
