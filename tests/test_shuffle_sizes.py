@@ -5,6 +5,8 @@ import pytest
 from tests.support import bag, inserts, mapped_inserts, shuffled_bytes
 from vaultwright import TRANSACTIONS
 from vaultwright.operators.changes import detect_changes
+from vaultwright.operators.targets import rows_to_add
+from vaultwright.plans.transactions import CLIENT_LINK, TRANSACTION_HUB
 
 ROWS = 20_000
 DIGEST = 32
@@ -20,3 +22,11 @@ def test_change_detection_shuffles_the_batch_without_its_hash_key(spark_shufflin
     changes = detect_changes(batch, history, TRANSACTIONS, "PG", ROWS)
     assert shuffled_bytes(changes) < DIGEST * ROWS
     assert bag(changes) == bag(delta)
+
+
+@pytest.mark.parametrize("older", [ROWS // 4, 2 * ROWS])
+@pytest.mark.parametrize("target", [TRANSACTION_HUB, CLIENT_LINK], ids=["hub", "link"])
+def test_keys_on_one_side_only_take_no_part_in_the_join(spark_shuffling, delta, target, older):
+    added = rows_to_add(delta, mapped_inserts(spark_shuffling, -older, 100), target, ROWS)
+    assert shuffled_bytes(added) < (1.5 if target is TRANSACTION_HUB else 0.5) * DIGEST * ROWS
+    assert bag(added.select(target.key)) == bag(delta.where("int(transactions_bk) >= 100").select(target.key))
