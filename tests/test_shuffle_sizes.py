@@ -6,6 +6,7 @@ from tests.support import bag, inserts, mapped_inserts, shuffled_bytes
 from vaultwright import TRANSACTIONS
 from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.targets import rows_to_add
+from vaultwright.plans.inspection import key_summary
 from vaultwright.plans.transactions import CLIENT_LINK, TRANSACTION_HUB
 
 ROWS = 20_000
@@ -30,3 +31,9 @@ def test_keys_on_one_side_only_take_no_part_in_the_join(spark_shuffling, delta,
     added = rows_to_add(delta, mapped_inserts(spark_shuffling, -older, 100), target, ROWS)
     assert shuffled_bytes(added) < (1.5 if target is TRANSACTION_HUB else 0.5) * DIGEST * ROWS
     assert bag(added.select(target.key)) == bag(delta.where("int(transactions_bk) >= 100").select(target.key))
+
+
+def test_key_summary_shuffles_nothing_but_packed_keys(delta):
+    summary = key_summary({"changes": delta.selectExpr("transactions_sk AS key", "src_change_dtm AS time")})
+    assert shuffled_bytes(summary) < 0.8 * DIGEST * ROWS
+    assert summary.first()[:4] == ("changes", ROWS, ROWS, 0)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.functions.digests import pack
 from vaultwright.functions.values import total
 from vaultwright.model import Target, VaultModel
 from vaultwright.operators.ordering import union_all
@@ -78,13 +79,9 @@ def row_counts(named: Mapping[str, DataFrame], name: str, **aggregates: Column)
 
 def key_summary(named: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table of ``key`` and ``time``: its rows, distinct and null keys, and first and last time."""
-    per_key = stack_weighted(named).groupBy("target", "key").agg(
-        F.sum("weight").alias("rows"), F.min("time").alias("first_dtm"), F.max("time").alias("last_dtm")
-    )
-    return per_key.groupBy("target").agg(
-        F.sum("rows").alias("row_count"),
-        F.count("key").alias("distinct_keys"),
-        total(F.when(F.isnull("key"), F.col("rows"))).alias("null_keys"),
-        F.min("first_dtm").alias("first_dtm"),
-        F.max("last_dtm").alias("last_dtm"),
-    )
+    null_keys = total(F.when(F.isnull("key"), F.col("weight")))
+    totals = row_counts(named, "row_count", null_keys=null_keys, first_dtm=F.min("time"), last_dtm=F.max("time"))
+    # Only this count shuffles a row per key, so it has a pass of its own that carries nothing else.
+    keys = pack(stack_weighted(named), ["key"]).groupBy("target").agg(F.count_distinct("key").alias("distinct_keys"))
+    summary = totals.join(keys, "target")
+    return summary.select("target", "row_count", "distinct_keys", "null_keys", "first_dtm", "last_dtm")
