@@ -37,3 +37,14 @@ def test_key_summary_shuffles_nothing_but_packed_keys(delta):
     summary = key_summary({"changes": delta.selectExpr("transactions_sk AS key", "src_change_dtm AS time")})
     assert shuffled_bytes(summary) < 0.8 * DIGEST * ROWS
     assert summary.first()[:4] == ("changes", ROWS, ROWS, 0)
+
+
+def test_stored_fingerprints_are_shuffled_packed(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = mapped_inserts(session, 0, ROWS).selectExpr(
+        "transactions_sk", "src_change_dtm", "IF(transactions_bk = '0', row_hash, md5(transactions_sk)) AS row_hash"
+    )
+    changes = detect_changes(inserts(session, 0, 2), history, TRANSACTIONS, "PG", 2)
+    assert shuffled_bytes(changes) < 2 * DIGEST * ROWS
+    assert list(bag(changes.select("transactions_bk"))) == [("1",)]

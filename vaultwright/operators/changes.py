@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.digests import pack, unpack
+from vaultwright.functions.digests import pack, unpack, unpacked
 from vaultwright.functions.hashing import hash_key
 from vaultwright.model import CHANGE_TIME, ROW_HASH, Hub, VaultModel
 from vaultwright.operators.mapping import map_changes, with_row_hash, with_vault_columns
@@ -76,7 +76,7 @@ def compare_with_history(
     keyed = with_vault_columns(batch, model).select(*model.feed.columns, key)
     order = [CHANGE_TIME, *model.tie_breakers]
     stored = prune_to_batch(satellite.select(key, *order), keyed, [key], batch_rows)
-    latest = last_per_key(stored, [key], order).select(key, F.col(ROW_HASH).alias("_stored_hash"))
+    latest = last_per_key(pack(stored, [ROW_HASH]), [key], order).select(key, unpacked(ROW_HASH).alias("_stored_hash"))
 
     fingerprint = partial(with_row_hash, model=model)
     parent = model.parent_of(model.history)
