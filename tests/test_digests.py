@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, shuffled_bytes
 from vaultwright.functions.digests import packed, unpacked
+from vaultwright.operators.mapping import map_changes
 from vaultwright.operators.skew import salted_join
+from vaultwright.operators.targets import rows_to_add
+from vaultwright.plans.examples import ORDER_LINES
 from vaultwright.runtime import local_rows
+from vaultwright.sources.tables import materialize
 
 ROWS = 20_000
 
@@ -31,3 +35,15 @@ def test_join_of_packed_keys_equals_a_plain_join_and_shuffles_less(spark_shuffli
     plain = rows.join(other, "key", "left")
     assert bag(joined) == bag(plain)
     assert shuffled_bytes(joined) < 0.8 * shuffled_bytes(plain)
+
+
+def test_new_combinations_of_a_deduplicated_link_are_shuffled_once_and_packed(spark_shuffling):
+    def order_lines(first, last):
+        keys = "id AS l_orderkey", "id + 100000 AS l_partkey", "id + 200000 AS l_suppkey"
+        lines = spark_shuffling.range(first, last, 1, 2).selectExpr(*keys, "TIMESTAMP_NTZ '1999-01-01' AS l_shipdate")
+        return materialize(map_changes(lines, ORDER_LINES, "PG"), ORDER_LINES.mapped).rows
+
+    (link,) = ORDER_LINES.links
+    added = rows_to_add(order_lines(0, ROWS), order_lines(-ROWS, 100), link, ROWS)
+    assert shuffled_bytes(added) < 110 * ROWS
+    assert bag(added.select(link.key, *link.hub_keys)) == bag(order_lines(100, ROWS).select(link.key, *link.hub_keys))
