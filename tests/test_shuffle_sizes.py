@@ -3,11 +3,14 @@
 import pytest
 
 from tests.support import bag, inserts, mapped_inserts, shuffled_bytes
-from vaultwright import TRANSACTIONS
+from vaultwright import TRANSACTIONS, Vault
 from vaultwright.operators.changes import detect_changes
+from vaultwright.operators.skew import lookup
 from vaultwright.operators.targets import rows_to_add
 from vaultwright.plans.inspection import key_summary
-from vaultwright.plans.transactions import CLIENT_LINK, TRANSACTION_HUB
+from vaultwright.plans.split_load import NARROW_STAGE, stage_valid_changes
+from vaultwright.plans.transactions import CLIENT_LINK, HISTORY_TABLE, TRANSACTION_HUB
+from vaultwright.sources.buckets import read_bucketed
 
 ROWS = 20_000
 DIGEST = 32
@@ -48,3 +51,15 @@ def test_stored_fingerprints_are_shuffled_packed(spark):
     changes = detect_changes(inserts(session, 0, 2), history, TRANSACTIONS, "PG", 2)
     assert shuffled_bytes(changes) < 2 * DIGEST * ROWS
     assert list(bag(changes.select("transactions_bk"))) == [("1",)]
+
+
+def test_narrow_stage_keeps_its_buckets_and_is_looked_up_packed(spark_shuffling, delta, tmp_path):
+    transaction, key = Vault(spark_shuffling, str(tmp_path)).begin(), TRANSACTION_HUB.key
+    stage_valid_changes(transaction, delta)
+    # A join relies on the buckets, so it would lose any row that lay in the wrong one.
+    staged = read_bucketed(transaction, NARROW_STAGE).join(delta.select(key), key)
+    assert bag(staged) == bag(NARROW_STAGE.conform(delta))
+    sides = HISTORY_TABLE.conform(delta), delta.select(key, "transactions_bk"), [key]
+    packed, plain = lookup(*sides, digests=TRANSACTIONS.digests), lookup(*sides)
+    assert shuffled_bytes(packed) < 0.8 * shuffled_bytes(plain)
+    assert bag(packed) == bag(plain)
