@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import bag, inserts, mapped_inserts, shuffled_bytes
-from vaultwright import TRANSACTIONS, Vault
+from vaultwright import TRANSACTIONS, Vault, settings
 from vaultwright.operators.changes import detect_changes
 from vaultwright.operators.skew import lookup
 from vaultwright.operators.targets import rows_to_add
@@ -63,3 +63,13 @@ def test_narrow_stage_keeps_its_buckets_and_is_looked_up_packed(spark_shuffling,
     packed, plain = lookup(*sides, digests=TRANSACTIONS.digests), lookup(*sides)
     assert shuffled_bytes(packed) < 0.8 * shuffled_bytes(plain)
     assert bag(packed) == bag(plain)
+
+
+def test_link_rows_too_many_for_any_filter_are_shuffled_with_packed_hub_keys(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(settings.MAX_FILTER_KEYS.name, "0")
+    added = rows_to_add(mapped_inserts(session, 0, ROWS), mapped_inserts(session, 0, 100), CLIENT_LINK, ROWS)
+    assert shuffled_bytes(added) < 2.5 * DIGEST * ROWS
+    keys = [CLIENT_LINK.key, *CLIENT_LINK.hub_keys]
+    assert bag(added.select(keys)) == bag(mapped_inserts(session, 100, ROWS).select(keys))

@@ -53,7 +53,8 @@ def link_rows(
         return _first_seen_if_new(delta, stored, [link.key, *link.hub_keys])
     changes = delta.select(link.key, *link.hub_keys, SRC_SYSTEM, F.col(CHANGE_TIME).alias(FIRST_LOAD))
     known = _stored_keys(stored, link.key)
-    return lookup(changes, known, [link.key], "left_anti", delta_rows, skewed_like=skewed_like)
+    # The link's own key stays text, since an index of the stored keys is distributed by that.
+    return lookup(changes, known, [link.key], "left_anti", delta_rows, skewed_like=skewed_like, digests=link.hub_keys)
 
 
 def rows_to_add(
