@@ -5,12 +5,14 @@ import pytest
 from tests.support import bag, inserts, mapped_inserts, shuffled_bytes
 from vaultwright import TRANSACTIONS, Vault, settings
 from vaultwright.operators.changes import detect_changes
+from vaultwright.operators.pruning import prune_to_batch
 from vaultwright.operators.skew import lookup
 from vaultwright.operators.targets import rows_to_add
 from vaultwright.plans.inspection import key_summary
 from vaultwright.plans.split_load import NARROW_STAGE, stage_valid_changes
 from vaultwright.plans.transactions import CLIENT_LINK, HISTORY_TABLE, TRANSACTION_HUB
 from vaultwright.sources.buckets import read_bucketed
+from vaultwright.sources.tables import materialize
 
 ROWS = 20_000
 DIGEST = 32
@@ -73,3 +75,17 @@ def test_link_rows_too_many_for_any_filter_are_shuffled_with_packed_hub_keys(spa
     assert shuffled_bytes(added) < 2.5 * DIGEST * ROWS
     keys = [CLIENT_LINK.key, *CLIENT_LINK.hub_keys]
     assert bag(added.select(keys)) == bag(mapped_inserts(session, 100, ROWS).select(keys))
+
+
+def test_filter_of_a_batch_is_not_shuffled_once_per_task(spark_at_scale):
+    batch, stored = spark_at_scale.range(0, ROWS, 1, 40), spark_at_scale.range(-ROWS, 100)
+    pruned = prune_to_batch(stored, batch, ["id"], ROWS)
+    assert shuffled_bytes(pruned) < 0.5 * DIGEST * ROWS
+    assert bag(spark_at_scale.range(100)) <= bag(pruned) and pruned.count() < 200
+
+
+def test_history_no_larger_than_the_batch_is_shuffled_only_where_they_overlap(spark_shuffling):
+    batch = materialize(inserts(spark_shuffling, 0, ROWS), TRANSACTIONS.feed).rows
+    changes = detect_changes(batch, mapped_inserts(spark_shuffling, 100 - ROWS, 100), TRANSACTIONS, "PG", ROWS)
+    assert shuffled_bytes(changes) < 1.5 * DIGEST * ROWS
+    assert bag(changes) == bag(mapped_inserts(spark_shuffling, 100, ROWS))

@@ -13,7 +13,7 @@ from vaultwright.functions.hashing import hash_key
 from vaultwright.model import CHANGE_TIME, ROW_HASH, Hub, VaultModel
 from vaultwright.operators.mapping import map_changes, with_row_hash, with_vault_columns
 from vaultwright.operators.ordering import first_per_key, last_per_key
-from vaultwright.operators.pruning import prune_to_batch
+from vaultwright.operators.pruning import split_by_overlap
 from vaultwright.operators.timeline import Timeline
 from vaultwright.runtime import spread
 
@@ -75,7 +75,7 @@ def compare_with_history(
     # The other keys are derived afterwards, so they aren't shuffled, nor computed for dropped rows.
     keyed = with_vault_columns(batch, model).select(*model.feed.columns, key)
     order = [CHANGE_TIME, *model.tie_breakers]
-    stored = prune_to_batch(satellite.select(key, *order), keyed, [key], batch_rows)
+    _, stored = split_by_overlap(satellite.select(key, *order), keyed, [key], batch_rows)[0]
     latest = last_per_key(pack(stored, [ROW_HASH]), [key], order).select(key, unpacked(ROW_HASH).alias("_stored_hash"))
 
     fingerprint = partial(with_row_hash, model=model)
