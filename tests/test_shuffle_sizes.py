@@ -1,10 +1,13 @@
 """How many bytes the steps of a load shuffle for each change."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.support import bag, inserts, mapped_inserts, shuffled_bytes
 from vaultwright import TRANSACTIONS, Vault, settings
 from vaultwright.operators.changes import detect_changes
+from vaultwright.operators.mapping import map_changes
 from vaultwright.operators.pruning import prune_to_batch
 from vaultwright.operators.skew import lookup
 from vaultwright.operators.targets import rows_to_add
@@ -89,3 +92,15 @@ def test_history_no_larger_than_the_batch_is_shuffled_only_where_they_overlap(sp
     changes = detect_changes(batch, mapped_inserts(spark_shuffling, 100 - ROWS, 100), TRANSACTIONS, "PG", ROWS)
     assert shuffled_bytes(changes) < 1.5 * DIGEST * ROWS
     assert bag(changes) == bag(mapped_inserts(spark_shuffling, 100, ROWS))
+
+
+@pytest.mark.parametrize(
+    "target", [TRANSACTION_HUB, replace(CLIENT_LINK, deduplicate=True)], ids=["hub", "deduplicated link"]
+)
+def test_new_keys_are_shuffled_as_business_keys_and_hashed_afterwards(spark_shuffling, target):
+    feed = inserts(spark_shuffling, 0, ROWS).replace(500, None, ["id", "client_id"])
+    changes = materialize(map_changes(feed, TRANSACTIONS, "PG"), TRANSACTIONS.mapped_for([target])).rows
+    sides = changes, mapped_inserts(spark_shuffling, -100, 100), target, ROWS
+    short, hashed = rows_to_add(*sides, TRANSACTIONS), rows_to_add(*sides)
+    assert shuffled_bytes(short) < 0.6 * shuffled_bytes(hashed)
+    assert bag(short) == bag(hashed)
