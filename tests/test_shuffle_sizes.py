@@ -104,3 +104,11 @@ def test_new_keys_are_shuffled_as_business_keys_and_hashed_afterwards(spark_shuf
     short, hashed = rows_to_add(*sides, TRANSACTIONS), rows_to_add(*sides)
     assert shuffled_bytes(short) < 0.6 * shuffled_bytes(hashed)
     assert bag(short) == bag(hashed)
+
+
+def test_rows_that_one_task_sorts_do_not_grow_with_the_batch(spark):
+    session, most = spark.newSession(), 1_000
+    session.conf.set(settings.MAX_SORTED_ROWS.name, str(most))
+    changes = detect_changes(inserts(session, 0, ROWS), HISTORY_TABLE.empty(session), TRANSACTIONS, "PG", ROWS)
+    per_task = bag(changes.selectExpr("spark_partition_id()"))
+    assert max(per_task.values()) <= most and per_task.total() == ROWS
